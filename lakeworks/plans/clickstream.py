@@ -58,3 +58,127 @@ FROM (
 ORDER BY total DESC, traffic_source ASC NULLS LAST
 LIMIT 3
 """
+
+
+# The tracked event names, in the column order of the per-user pivot.
+EVENT_NAMES = [
+    "home", "browse", "search", "product_view", "add_item", "remove_item", "cart", "checkout",
+    "shipping_info", "payment_info", "finalize", "promo_view", "email_click", "register", "login",
+    "logout", "wishlist_add", "review", "compare", "size_guide", "store_locator", "help_center",
+    "support_chat",
+]
+
+
+def purchase_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events that carry purchase revenue, with the nested revenue lifted to
+    a top-level column. A narrow, pushed-down scan; no shuffle."""
+    events = read_table(spark, data_dir, "web_events")
+    revenue = F.col("ecommerce.purchase_revenue_in_usd")
+    return events.where(revenue.isNotNull()).select(
+        "user_id", "event_name", "event_timestamp", revenue.alias("revenue")
+    )
+
+
+PURCHASE_EVENTS_SQL = """
+SELECT user_id, event_name, event_timestamp, ecommerce.purchase_revenue_in_usd AS revenue
+FROM web_events WHERE ecommerce.purchase_revenue_in_usd IS NOT NULL
+"""
+
+
+def device_events(spark: SparkSession, data_dir: str, device: str = "macOS") -> DataFrame:
+    """Events from one device type, newest first. The equality filter is
+    pushed into the Parquet scan; the sort is a range-partitioned global sort."""
+    events = read_table(spark, data_dir, "web_events")
+    return (
+        events.where(F.col("device") == F.lit(device))
+        .select(
+            "user_id",
+            "event_name",
+            "event_timestamp",
+            F.timestamp_micros("event_timestamp").alias("event_time"),
+        )
+        .orderBy(F.col("event_timestamp").desc())
+    )
+
+
+DEVICE_EVENTS_SQL = """
+SELECT user_id, event_name, event_timestamp, make_timestamp(event_timestamp) AS event_time
+FROM web_events WHERE device = 'macOS'
+ORDER BY event_timestamp DESC
+"""
+
+
+def event_type_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per user with a count per event name (NULL when the user never
+    had it). The pivot values are given, so Spark needs no extra job to find
+    them, and the count is aggregated map-side per (user, name) first, which
+    absorbs a hot user before the shuffle."""
+    events = read_table(spark, data_dir, "web_events")
+    return events.groupBy("user_id").pivot("event_name", EVENT_NAMES).count()
+
+
+EVENT_TYPE_PIVOT_SQL = (
+    "SELECT user_id, "
+    + ", ".join(
+        f"CAST(NULLIF(COUNT(*) FILTER (WHERE event_name = '{n}'), 0) AS BIGINT) AS {n}" for n in EVENT_NAMES
+    )
+    + " FROM web_events GROUP BY user_id"
+)
+
+
+def revenue_by_geo(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event counts, purchase revenue and mean item quantity per state and
+    city; null geography forms its own group."""
+    events = read_table(spark, data_dir, "web_events")
+    revenue = F.col("ecommerce.purchase_revenue_in_usd")
+    return (
+        events.select(
+            F.col("geo.state").alias("state"),
+            F.col("geo.city").alias("city"),
+            revenue.cast(MONEY).alias("revenue"),
+            F.col("ecommerce.total_item_quantity").alias("quantity"),
+        )
+        .groupBy("state", "city")
+        .agg(
+            F.count(F.lit(1)).alias("events"),
+            F.count("revenue").alias("purchases"),
+            F.sum("revenue").cast("double").alias("total_revenue"),
+            F.avg("quantity").alias("avg_quantity"),
+        )
+    )
+
+
+REVENUE_BY_GEO_SQL = """
+SELECT geo.state AS state, geo.city AS city, COUNT(*) AS events,
+       COUNT(ecommerce.purchase_revenue_in_usd) AS purchases,
+       CAST(SUM(CAST(ecommerce.purchase_revenue_in_usd AS DECIMAL(38,10))) AS DOUBLE) AS total_revenue,
+       AVG(ecommerce.total_item_quantity) AS avg_quantity
+FROM web_events GROUP BY geo.state, geo.city
+"""
+
+
+def daily_unique_users_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
+    """Approximate distinct users per UTC day with HyperLogLog++ sketches:
+    each task builds a fixed-size sketch per day and only sketches are
+    shuffled, so memory does not grow with the number of users."""
+    events = read_table(spark, data_dir, "web_events")
+    return (
+        events.select(F.to_date(F.timestamp_micros("event_timestamp")).alias("event_date"), "user_id")
+        .groupBy("event_date")
+        .agg(F.approx_count_distinct("user_id", rsd).alias("approx_users"))
+    )
+
+
+DAILY_UNIQUE_USERS_EXACT_SQL = """
+SELECT CAST(make_timestamp(event_timestamp) AS DATE) AS event_date, COUNT(DISTINCT user_id) AS approx_users
+FROM web_events GROUP BY 1
+"""
+
+
+def event_sample(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    """Bernoulli sample of event rows: each row, repeats included, is kept
+    independently with probability ``fraction``. Sampling happens inside each
+    scan task (no shuffle); the same files, fraction and seed give the same
+    rows."""
+    events = read_table(spark, data_dir, "web_events")
+    return events.sample(withReplacement=False, fraction=fraction, seed=seed)
