@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from lakeworks.plans import clickstream, feeds, messages, monitoring, retail, shop
+from lakeworks.plans import clickstream, customers, feeds, messages, monitoring, retail, shop
 
 from .oracle import assert_same, duck
 
@@ -64,3 +64,22 @@ def test_heartrate_statistics(spark, data_root, folder):
             assert (a is None) == (b is None)
             if a is not None:
                 assert abs(a - b) <= 1e-6 * max(1.0, abs(b))
+
+
+CUSTOMER_CASES = [
+    (customers.customer_rule_metrics, customers.CUSTOMER_RULE_METRICS_SQL),
+    (customers.customer_rejects, customers.CUSTOMER_REJECTS_SQL),
+    (customers.customers_current, customers.CUSTOMERS_CURRENT_SQL),
+    (customers.customers_by_state, customers.CUSTOMERS_BY_STATE_SQL),
+]
+
+
+@pytest.mark.parametrize("fn,sql", CUSTOMER_CASES, ids=[c[0].__name__ for c in CUSTOMER_CASES])
+def test_customer_queries(spark, sf001, fn, sql):
+    assert_same(fn(spark, sf001), duck(sf001), sql)
+
+
+def test_missing_customer_id_aborts_the_run(spark, odd_dir):
+    # The odd folder holds change rows without a customer id.
+    with pytest.raises(Exception, match="valid_id"):
+        customers.customers_current(spark, odd_dir).collect()
