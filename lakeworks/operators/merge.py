@@ -79,11 +79,11 @@ def merge(
 
     if check_unique_source:
         key_t = [F.col(f"`t.{k}`") for k in on]
-        dup = F.count(F.lit(1)).over(_window(key_t)) > 1
-        staged = staged.where(
-            F.when(matched & dup, F.raise_error(F.lit("merge: several source rows match one target row"))).otherwise(
-                F.lit(True)
-            )
+        staged = staged.withColumn("__matches", F.count(F.col(S_MARK)).over(_window(key_t))).where(
+            F.when(
+                matched & (F.col("__matches") > 1),
+                F.raise_error(F.lit("merge: several source rows match one target row")),
+            ).otherwise(F.lit(True))
         )
 
     out = []

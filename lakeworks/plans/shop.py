@@ -423,3 +423,60 @@ SELECT order_id, CAST(position AS INTEGER) AS position, it.item_id AS item_id,
        it.item_name || ' on sale: $' || CAST(CAST(round(CAST(it.price_in_usd * 0.8 AS DECIMAL(38,10)), 0) AS BIGINT) AS VARCHAR) AS sale_label
 FROM lines
 """
+
+
+SPEND_SCHEMA = "email string, order_count bigint, total_revenue double, first_day date, last_day date"
+
+
+def merge_daily_spend(table: DataFrame, day_batch: DataFrame) -> DataFrame:
+    """One day's merge into the spend table: a known email adds the day's
+    order count and revenue and moves its last day; a new one is inserted."""
+    from lakeworks.operators.merge import WhenMatched, WhenNotMatched, merge
+
+    daily = day_batch.groupBy("email", "day").agg(
+        F.count(F.lit(1)).alias("order_count"), F.sum("purchase_revenue_in_usd").alias("total_revenue")
+    )
+    source = daily.select(
+        "email", "order_count", "total_revenue", F.col("day").alias("first_day"), F.col("day").alias("last_day")
+    )
+    return merge(
+        table,
+        source,
+        ["email"],
+        [
+            WhenMatched(
+                set={
+                    "order_count": F.col("`t.order_count`") + F.col("`s.order_count`"),
+                    "total_revenue": F.col("`t.total_revenue`") + F.col("`s.total_revenue`"),
+                    "last_day": F.col("`s.last_day`"),
+                }
+            ),
+            WhenNotMatched(),
+        ],
+        check_unique_source=False,
+    )
+
+
+def user_spend_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-email spend built by merging each day's purchase totals, in date
+    order, into a written table (one merge per day)."""
+    from lakeworks.operators.incremental import apply_in_order
+    from lakeworks.session import scratch_dir
+    from pyspark.sql import types as T
+
+    purchases = read_table(spark, data_dir, "purchases").where(F.col("email").isNotNull())
+    days = purchases.select(
+        "email",
+        "purchase_revenue_in_usd",
+        F.to_date(F.timestamp_micros("transaction_timestamp")).alias("day"),
+    )
+    schema = T._parse_datatype_string(SPEND_SCHEMA)
+    return apply_in_order(spark, days, "day", merge_daily_spend, scratch_dir(spark, "user_spend"), schema)
+
+
+USER_SPEND_UPSERT_SQL = """
+SELECT email, COUNT(*) AS order_count, SUM(purchase_revenue_in_usd) AS total_revenue,
+       MIN(CAST(make_timestamp(transaction_timestamp) AS DATE)) AS first_day,
+       MAX(CAST(make_timestamp(transaction_timestamp) AS DATE)) AS last_day
+FROM purchases WHERE email IS NOT NULL GROUP BY email
+"""
