@@ -480,3 +480,29 @@ SELECT email, COUNT(*) AS order_count, SUM(purchase_revenue_in_usd) AS total_rev
        MAX(CAST(make_timestamp(transaction_timestamp) AS DATE)) AS last_day
 FROM purchases WHERE email IS NOT NULL GROUP BY email
 """
+
+
+def transaction_date() -> "F.Column":
+    return F.to_date(F.timestamp_micros("transaction_timestamp"))
+
+
+def purchases_generated_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases written to a table whose ``transaction_date`` is generated
+    from the epoch-microsecond transaction time; a write supplying a wrong
+    date fails and writes nothing."""
+    from lakeworks.operators.generated import with_generated
+    from lakeworks.session import scratch_dir
+
+    purchases = read_table(spark, data_dir, "purchases").select(
+        "order_id", "email", "transaction_timestamp", "purchase_revenue_in_usd"
+    )
+    path = scratch_dir(spark, "purchase_dates")
+    with_generated(purchases, {"transaction_date": transaction_date()}).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+PURCHASES_GENERATED_DATE_SQL = """
+SELECT order_id, email, transaction_timestamp, purchase_revenue_in_usd,
+       CAST(make_timestamp(transaction_timestamp) AS DATE) AS transaction_date
+FROM purchases
+"""
