@@ -107,13 +107,40 @@ class VersionedTable:
         self.spark.createDataFrame(stamped, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self._path("_log"))
 
     def _full_versions(self) -> DataFrame:
-        return self.spark.read.schema("version bigint").parquet(self._path("_full_index"))
+        return self.spark.read.schema("version bigint, location string").parquet(self._path("_full_index"))
 
-    def _index_full(self, version: int) -> None:
-        self.spark.createDataFrame([(version,)], "version bigint").coalesce(1).write.mode("append").parquet(
-            self._path("_full_index")
+    def _index_full(self, version: int, location: str | None = None) -> None:
+        self.spark.createDataFrame([(version, location)], "version bigint, location string").coalesce(
+            1
+        ).write.mode("append").parquet(self._path("_full_index"))
+
+    def adopt(self, location: str, operation: str = "WRITE", parameters: dict | None = None) -> int:
+        """Commit Parquet files already written at ``location`` (with this
+        table's columns) as a full snapshot at the next version, without
+        copying them."""
+        version = self.latest_version() + 1
+        rows = self.spark.read.schema(self.schema).parquet(location).count()
+        self._index_full(version, location)
+        self._append_log([(version, operation, location, "full", None, None, None, rows, json.dumps(parameters or {}))])
+        return version
+
+    def scan(self, version: int | None = None) -> DataFrame:
+        """Direct scan of a full-snapshot version's files (file-level
+        metadata such as ``_metadata.file_path`` stays available)."""
+        v = self.latest_version() if version is None else version
+        row = self._full_versions().where(F.col("version") == v).first()
+        if row is None:
+            raise VersionNotReadable(f"version {v} is not stored as a full snapshot")
+        if row["location"]:
+            return self.spark.read.schema(self.schema).parquet(row["location"])
+        return self.spark.read.parquet(os.path.join(self._path("full"), f"{VERSION}={v}")).select(
+            *self.schema.fieldNames()
         )
 
+    def file_count(self, version: int | None = None) -> int:
+        """Number of data files holding a full-snapshot version."""
+        return self.scan(version).select(F.col("_metadata.file_path")).distinct().count()
+
     def history(self) -> DataFrame:
         """The commit log: one row per version."""
         return self.spark.read.schema(LOG_SCHEMA).parquet(self._path("_log"))
@@ -171,7 +198,11 @@ class VersionedTable:
 
     def _state(self, version: int) -> DataFrame:
         base = self._full_versions().where(F.col("version") <= version).agg(F.max("version")).first()[0]
-        full = self._read_part("full", [(F.col(VERSION) == base)])
+        location = self._full_versions().where(F.col("version") == base).first()["location"]
+        if location:
+            full = self.spark.read.schema(self.schema).parquet(location).withColumn(VERSION, F.lit(base).cast("long"))
+        else:
+            full = self._read_part("full", [(F.col(VERSION) == base)])
         if base == version:
             return full.drop(VERSION)
         changes = self._read_part(
