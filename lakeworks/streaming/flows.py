@@ -148,3 +148,100 @@ def run_status_flow(spark: SparkSession, landing_dir: str, root: str) -> DataFra
 
     run_batches(_bronze_stream(spark, bronze, ORDER_STATUS), handle, os.path.join(root, "_cp", "status_silver"))
     return spark.read.parquet(paths.status_silver).drop("batch_id")
+
+
+def run_retail_flow(
+    spark: SparkSession, orders_landing: str, customers_csv: str, root: str, city: str = "Los Angeles"
+) -> DataFrame:
+    """One update of the retail pipeline; returns the cleaned sales orders.
+
+    The customer master is read as CSV with a header. New order files are
+    ingested raw; each batch drops (and counts) orders without a number and
+    is left-joined to the master as it is at that moment, so rows already
+    written keep the customer values they were joined with. The per-city
+    daily sales are recomputed from the cleaned orders after the update."""
+    from lakeworks.operators.quality import DROP, Rule
+    from lakeworks.plans.retail import clean_sales_orders, sales_by_city
+    from lakeworks.schemas import RETAIL_CUSTOMER, RETAIL_ORDER
+
+    paths = FlowPaths(root)
+    master = spark.read.option("header", True).schema(RETAIL_CUSTOMER).csv(customers_csv)
+    bronze = ingest(spark, orders_landing, RETAIL_ORDER, paths, "retail_orders_bronze")
+    rules = [Rule("valid_order_number", F.col("order_number").isNotNull(), DROP)]
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select(*RETAIL_ORDER.fieldNames())
+        _write_keyed(rule_metrics(rows, rules, "sales_orders_cleaned"), paths.retail_metrics, batch_id)
+        _write_keyed(clean_sales_orders(rows, master), paths.sales_orders_cleaned, batch_id)
+
+    run_batches(_bronze_stream(spark, bronze, RETAIL_ORDER), handle, os.path.join(root, "_cp", "retail_clean"))
+    cleaned = spark.read.parquet(paths.sales_orders_cleaned).drop("batch_id")
+    sales_by_city(cleaned, city).write.mode("overwrite").parquet(paths.city_sales)
+    return cleaned
+
+
+def run_readings_flow(spark: SparkSession, recordings_landing: str, patients_landing: str, root: str,
+                      watermark: str | None = None) -> DataFrame:
+    """One update of the heart-rate pipeline; returns the daily averages.
+
+    Readings (JSON, ``time`` hinted as DOUBLE) and patients (CSV with
+    header, types inferred from the landed files) are both streams. Their
+    inner join on mrn is written by a first query, which counts and drops
+    non-positive heart rates per batch. A second query folds each batch of
+    joined rows into per-(mrn, name, day) partial sums keyed by batch id,
+    and the daily means are recomputed from those partials, so late rows
+    count toward their own day whenever they arrive. With no watermark the
+    join keeps all rows as state (nothing is ever late); ``watermark``
+    bounds that state at the price of dropping later rows."""
+    from lakeworks.operators.quality import DROP, Rule
+    from lakeworks.streaming.ingest import hinted_schema
+
+    paths = FlowPaths(root)
+    reading_schema = hinted_schema(spark, recordings_landing, "json", {"time": T.DoubleType()})
+    patient_schema = hinted_schema(spark, patients_landing, "csv", {}, {"header": "true"})
+    readings = spark.readStream.schema(reading_schema).json(recordings_landing)
+    patients = spark.readStream.schema(patient_schema).option("header", True).csv(patients_landing)
+    if watermark:
+        readings = readings.withColumn("_t", F.timestamp_seconds("time")).withWatermark("_t", watermark).drop("_t")
+    joined = readings.select("device_id", "mrn", "heartrate", "time").join(
+        patients.select(F.col("mrn").cast("long").alias("mrn"), F.col("name").cast("string").alias("name")), "mrn"
+    )
+    rules = [Rule("positive_heartrate", F.col("heartrate") > 0, DROP)]
+
+    def enrich(batch: DataFrame, batch_id: int) -> None:
+        _write_keyed(rule_metrics(batch, rules, "recordings_enriched"), paths.readings_metrics, batch_id)
+        kept = apply_rules(batch, rules).select(
+            "device_id", "mrn", "heartrate", F.timestamp_seconds(F.col("time").cast("bigint")).alias("time"), "name"
+        )
+        _write_keyed(kept, paths.recordings_enriched, batch_id)
+
+    run_batches(joined, enrich, os.path.join(root, "_cp", "recordings_enriched"))
+    enriched_schema = T.StructType(
+        [
+            T.StructField("device_id", T.LongType()),
+            T.StructField("mrn", T.LongType()),
+            T.StructField("heartrate", T.DoubleType()),
+            T.StructField("time", T.TimestampType()),
+            T.StructField("name", T.StringType()),
+            T.StructField("batch_id", T.LongType()),
+        ]
+    )
+
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        partial = batch.groupBy("mrn", "name", F.to_date("time").alias("date")).agg(
+            F.sum("heartrate").alias("hr_sum"), F.count(F.lit(1)).alias("hr_n")
+        )
+        _write_keyed(partial, paths.daily_partials, batch_id)
+
+    enriched_stream = spark.readStream.schema(enriched_schema).parquet(paths.recordings_enriched)
+    run_batches(enriched_stream, fold, os.path.join(root, "_cp", "daily_partials"))
+    partials = spark.read.parquet(paths.daily_partials)
+    daily = partials.groupBy("mrn", "name", "date").agg(
+        (F.sum("hr_sum") / F.sum("hr_n")).alias("avg_heartrate")
+    ).select("mrn", "name", "avg_heartrate", "date")
+    daily.write.mode("overwrite").parquet(paths.daily_patient_avg)
+    return spark.read.parquet(paths.daily_patient_avg)
+
+
+def enriched_readings(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.parquet(FlowPaths(root).recordings_enriched).drop("batch_id")

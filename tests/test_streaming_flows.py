@@ -65,3 +65,33 @@ def test_copy_new_files_twice_adds_nothing(spark, sf0001, tmp_path):
     once = copy_new_files(spark, landing, ORDER_STATUS, target, cp).count()
     twice = copy_new_files(spark, landing, ORDER_STATUS, target, cp).count()
     assert once == twice == spark.read.parquet(os.path.join(sf0001, "order_status.parquet")).count()
+
+
+def test_retail_flow_equals_batch(spark, sf0001, tmp_path):
+    from lakeworks.plans import retail
+
+    landing, root, csv = str(tmp_path / "landing"), str(tmp_path / "flow"), str(tmp_path / "customers_csv")
+    master = spark.read.parquet(os.path.join(sf0001, "retail_customers.parquet"))
+    master.write.options(header="true", ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false").csv(csv)
+    land(spark, sf0001, "retail_orders", landing, 1, 1)
+    flows.run_retail_flow(spark, landing, csv, root)
+    land(spark, sf0001, "retail_orders", landing, 2, 99)
+    cleaned = flows.run_retail_flow(spark, landing, csv, root)
+    con = duck(sf0001)
+    assert_same(cleaned.select(*retail.sales_orders_cleaned(spark, sf0001).columns), con, retail.SALES_ORDERS_CLEANED_SQL)
+    assert_same(spark.read.parquet(os.path.join(root, "city_sales")), con, retail.CITY_SALES_SQL)
+
+
+def test_readings_flow_equals_batch(spark, sf0001, tmp_path):
+    from lakeworks.plans import monitoring
+
+    rec, pat, root = str(tmp_path / "rec"), str(tmp_path / "pat"), str(tmp_path / "flow")
+    patients = spark.read.parquet(os.path.join(sf0001, "patients.parquet"))
+    patients.write.option("header", "true").csv(pat)
+    land(spark, sf0001, "recordings", rec, 1, 2)
+    flows.run_readings_flow(spark, rec, pat, root)
+    land(spark, sf0001, "recordings", rec, 3, 99)
+    daily = flows.run_readings_flow(spark, rec, pat, root)
+    con = duck(sf0001)
+    assert_same(daily, con, monitoring.DAILY_PATIENT_AVG_SQL)
+    assert_same(flows.enriched_readings(spark, root), con, monitoring.RECORDINGS_ENRICHED_SQL)
