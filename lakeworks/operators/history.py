@@ -85,6 +85,11 @@ class VersionedTable:
         self.schema = schema
         self.keys = list(keys)
         self.clock = clock
+        # Metadata this instance has read or written (one writer assumed):
+        # version numbers, snapshot locations and expiry state are small.
+        self._latest: int | None = None
+        self._fulls: list[tuple[int, str | None]] | None = None
+        self._expiry_cache: tuple[int, set[int]] | None = None
 
     # ----- creation -------------------------------------------------------
 
@@ -105,14 +110,27 @@ class VersionedTable:
     def _append_log(self, rows: list[tuple]) -> None:
         stamped = [(r[0], self.clock(r[0])) + tuple(r[1:]) for r in rows]
         self.spark.createDataFrame(stamped, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self._path("_log"))
+        top = max(r[0] for r in rows)
+        self._latest = top if self._latest is None else max(self._latest, top)
+
+    def _full_list(self) -> list[tuple[int, str | None]]:
+        if self._fulls is None:
+            rows = self.spark.read.schema("version bigint, location string").parquet(self._path("_full_index")).collect()
+            self._fulls = sorted((r["version"], r["location"]) for r in rows)
+        return self._fulls
 
     def _full_versions(self) -> DataFrame:
-        return self.spark.read.schema("version bigint, location string").parquet(self._path("_full_index"))
+        return self.spark.createDataFrame(self._full_list(), "version bigint, location string")
+
+    def _base_of(self, version: int) -> tuple[int, str | None]:
+        return max((f for f in self._full_list() if f[0] <= version), key=lambda f: f[0])
 
     def _index_full(self, version: int, location: str | None = None) -> None:
         self.spark.createDataFrame([(version, location)], "version bigint, location string").coalesce(
             1
         ).write.mode("append").parquet(self._path("_full_index"))
+        if self._fulls is not None:
+            self._fulls = sorted(self._fulls + [(version, location)])
 
     def adopt(self, location: str, operation: str = "WRITE", parameters: dict | None = None) -> int:
         """Commit Parquet files already written at ``location`` (with this
@@ -128,11 +146,11 @@ class VersionedTable:
         """Direct scan of a full-snapshot version's files (file-level
         metadata such as ``_metadata.file_path`` stays available)."""
         v = self.latest_version() if version is None else version
-        row = self._full_versions().where(F.col("version") == v).first()
-        if row is None:
+        found = [f for f in self._full_list() if f[0] == v]
+        if not found:
             raise VersionNotReadable(f"version {v} is not stored as a full snapshot")
-        if row["location"]:
-            return self.spark.read.schema(self.schema).parquet(row["location"])
+        if found[0][1]:
+            return self.spark.read.schema(self.schema).parquet(found[0][1])
         return self.spark.read.parquet(os.path.join(self._path("full"), f"{VERSION}={v}")).select(
             *self.schema.fieldNames()
         )
@@ -146,7 +164,9 @@ class VersionedTable:
         return self.spark.read.schema(LOG_SCHEMA).parquet(self._path("_log"))
 
     def latest_version(self) -> int:
-        return int(self.history().agg(F.max("version")).first()[0])
+        if self._latest is None:
+            self._latest = int(self.history().agg(F.max("version")).first()[0])
+        return self._latest
 
     def _expiry(self) -> DataFrame | None:
         path = self._path("_expiry")
@@ -156,13 +176,13 @@ class VersionedTable:
             return None
 
     def _expiry_state(self) -> tuple[int, set[int]]:
-        records = self._expiry()
-        if records is None:
-            return 0, set()
-        rows = records.collect()
-        keep_from = max([r["version"] for r in rows if r["kind"] == "expire"], default=0)
-        pins = {r["version"] for r in rows if r["kind"] == "pin"}
-        return keep_from, pins
+        if self._expiry_cache is None:
+            records = self._expiry()
+            rows = [] if records is None else records.collect()
+            keep_from = max([r["version"] for r in rows if r["kind"] == "expire"], default=0)
+            pins = {r["version"] for r in rows if r["kind"] == "pin"}
+            self._expiry_cache = (keep_from, pins)
+        return self._expiry_cache
 
     def readable(self, version: int) -> bool:
         keep_from, pins = self._expiry_state()
@@ -197,14 +217,16 @@ class VersionedTable:
         return self._state(version)
 
     def _state(self, version: int) -> DataFrame:
-        base = self._full_versions().where(F.col("version") <= version).agg(F.max("version")).first()[0]
-        location = self._full_versions().where(F.col("version") == base).first()["location"]
+        base, location = self._base_of(version)
         if location:
             full = self.spark.read.schema(self.schema).parquet(location).withColumn(VERSION, F.lit(base).cast("long"))
         else:
             full = self._read_part("full", [(F.col(VERSION) == base)])
         if base == version:
             return full.drop(VERSION)
+        if not self.keys:
+            appended = self._read_part("appends", [(F.col(VERSION) > base), (F.col(VERSION) <= version)])
+            return full.unionByName(appended).drop(VERSION)
         changes = self._read_part(
             "changes", [(F.col(VERSION) > base), (F.col(VERSION) <= version)], deleted=True
         )
@@ -314,6 +336,38 @@ class VersionedTable:
         )
         return [r[VERSION] for r in rows]
 
+    def append_batches(self, rows: DataFrame, batch_col: str, operation: str = "APPEND") -> list[int]:
+        """Commit one version per distinct ``batch_col`` value (ascending),
+        each adding that batch's rows; all written in one job. Works for
+        tables without keys, where rows may repeat."""
+        first = self.latest_version() + 1
+        batches = rows.select(batch_col).distinct().withColumn(
+            VERSION, (F.row_number().over(Window.orderBy(batch_col)) + first - 1).cast("long")
+        )
+        staged = rows.join(batches, batch_col)
+        staged.select(*self.schema.fieldNames(), VERSION).write.mode("append").partitionBy(VERSION).parquet(
+            self._path("appends")
+        )
+        base_rows = self._row_count(first - 1)
+        written = self.spark.read.schema(T.StructType([T.StructField(VERSION, T.LongType())])).parquet(
+            self._path("appends")
+        ).where(F.col(VERSION) >= first)
+        counts = (
+            written.groupBy(VERSION).agg(F.count(F.lit(1)).alias("ins"))
+            .join(batches, VERSION, "right")
+            .na.fill(0, ["ins"])
+            .withColumn(
+                "rows",
+                F.lit(base_rows) + F.sum("ins").over(Window.orderBy(VERSION).rowsBetween(Window.unboundedPreceding, 0)),
+            )
+            .orderBy(VERSION)
+            .collect()
+        )
+        self._append_log(
+            [(r[VERSION], operation, r[batch_col], "append", r["ins"], 0, 0, r["rows"], "{}") for r in counts]
+        )
+        return [r[VERSION] for r in counts]
+
     def _row_count(self, version: int) -> int:
         row = self.history().where(F.col("version") == version).select("num_rows").first()
         if row is not None and row[0] is not None:
@@ -336,6 +390,7 @@ class VersionedTable:
         self.spark.createDataFrame([(kind, version, now)], EXPIRY_SCHEMA).coalesce(1).write.mode("append").parquet(
             self._path("_expiry")
         )
+        self._expiry_cache = None
 
     def expire(self, keep_from: int, now: dt.datetime, retention_hours: float = MIN_RETENTION_HOURS,
                override: bool = False, dry_run: bool = False) -> DataFrame:
@@ -370,7 +425,7 @@ class VersionedTable:
     def _write_full_at(self, version: int) -> None:
         """Store the state at ``version`` as a full snapshot of that version
         (no new version is created)."""
-        if self._full_versions().where(F.col("version") == version).limit(1).count() > 0:
+        if any(f[0] == version for f in self._full_list()):
             return
         state = self._state(version)
         state.withColumn(VERSION, F.lit(version).cast("long")).write.mode("append").partitionBy(VERSION).parquet(
@@ -403,7 +458,7 @@ def _changed_keys(table: VersionedTable, after: int, upto: int) -> DataFrame:
     range touches every key present before or after it."""
     keys = table.keys
     changed = table._read_part("changes", [F.col(VERSION) > after, F.col(VERSION) <= upto], deleted=True).select(*keys)
-    fulls = [r[0] for r in table._full_versions().where((F.col("version") > after) & (F.col("version") <= upto)).collect()]
+    fulls = [v for v, _ in table._full_list() if after < v <= upto]
     for v in fulls:
         changed = changed.unionByName(table._state(v).select(*keys)).unionByName(table._state(v - 1).select(*keys))
     return changed.distinct()

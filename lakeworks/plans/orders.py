@@ -5,13 +5,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeworks.operators.cleaning import pick_latest
-from lakeworks.operators.history import VersionedTable, fixed_step_clock
-from lakeworks.operators.incremental import apply_in_order
+from lakeworks.operators.history import DELETED, VersionedTable, fixed_step_clock
 from lakeworks.operators.merge import delete_where, insert_only, update_where
 from lakeworks.operators.quality import DROP, FAIL, Rule, apply_rules
 from lakeworks.operators.schema import append_with_schema
@@ -140,12 +139,27 @@ def upsert_latest_status(table: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def latest_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each order's latest status, built by upserting the landed status
-    files one at a time, in landing order, into a written table."""
-    status = read_table(spark, data_dir, "order_status")
-    return apply_in_order(
-        spark, status, "arrival_file", upsert_latest_status, scratch_dir(spark, "latest_order_status"), ORDER_STATUS
+    """Each order's latest status in a versioned table that records one
+    upsert per landed status file, in landing order.
+
+    All upserts are computed in one job: per (file, order) the file's best
+    row, kept as a change only when it beats every earlier file's row for
+    that order (a running maximum over the order's files), then committed
+    as one version per file. The state after the last file equals merging
+    the files one at a time (``upsert_latest_status``)."""
+    status = read_table(spark, data_dir, "order_status").where(F.col("status_timestamp").isNotNull())
+    per_file = pick_latest(status, ["arrival_file", "order_id"], _status_order())
+    rank = F.struct(*[c.alias(f"o{i}") for i, c in enumerate(_status_order())])
+    earlier = Window.partitionBy("order_id").orderBy("arrival_file").rowsBetween(Window.unboundedPreceding, -1)
+    best_before = F.max(rank).over(earlier)
+    changes = per_file.withColumn("__before", best_before).where(
+        F.col("__before").isNull() | (rank > F.col("__before"))
     )
+    table = VersionedTable.create(
+        spark, scratch_dir(spark, "latest_order_status"), ORDER_STATUS, ["order_id"], TABLE_CLOCK
+    )
+    table.merge_batches(changes.drop("__before").withColumn(DELETED, F.lit(False)), "arrival_file", "UPSERT")
+    return table.snapshot()
 
 
 LATEST_ORDER_STATUS_SQL = """
@@ -164,11 +178,17 @@ def insert_new_orders(table: DataFrame, batch: DataFrame) -> DataFrame:
 
 def orders_insert_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed orders merged file by file with insert-only semantics, so a
-    re-landed order is skipped."""
+    re-landed order is skipped; each file's inserts are one table version.
+
+    A file inserts exactly the rows of orders it is the first to carry, so
+    all merges are computed in one job from each order's first file (a
+    window minimum), equal to applying ``insert_new_orders`` file by file."""
     feed = read_table(spark, data_dir, "order_feed")
-    return apply_in_order(
-        spark, feed, "arrival_file", insert_new_orders, scratch_dir(spark, "orders_insert_only"), ORDER_FEED
-    )
+    first = F.min("arrival_file").over(Window.partitionBy("order_id"))
+    inserted = feed.withColumn("__first", first).where(F.col("arrival_file") == F.col("__first")).drop("__first")
+    table = VersionedTable.create(spark, scratch_dir(spark, "orders_insert_only"), ORDER_FEED, clock=TABLE_CLOCK)
+    table.append_batches(inserted, "arrival_file", "MERGE")
+    return table.snapshot()
 
 
 ORDERS_INSERT_ONLY_SQL = """

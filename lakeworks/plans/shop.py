@@ -457,21 +457,49 @@ def merge_daily_spend(table: DataFrame, day_batch: DataFrame) -> DataFrame:
     )
 
 
+def daily_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases with an email, with their UTC purchase day."""
+    purchases = read_table(spark, data_dir, "purchases").where(F.col("email").isNotNull())
+    return purchases.select(
+        "email",
+        "purchase_revenue_in_usd",
+        F.to_date(F.timestamp_micros("transaction_timestamp")).alias("day"),
+    )
+
+
 def user_spend_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-email spend built by merging each day's purchase totals, in date
-    order, into a written table (one merge per day)."""
-    from lakeworks.operators.incremental import apply_in_order
+    """Per-email spend in a versioned table that records one merge per day,
+    in date order.
+
+    The merge adds a day's totals to the stored ones, so the row an email
+    has after day d is its running total up to d: every day's merge is
+    computed in one job by running sums over (email, day) aggregates - at
+    most one row per email and day, so a heavy buyer stays small - and
+    committed as one version per day. Equal to applying
+    ``merge_daily_spend`` day by day."""
+    from pyspark.sql import Window
+
+    from lakeworks.operators.history import DELETED, VersionedTable
     from lakeworks.session import scratch_dir
     from pyspark.sql import types as T
 
-    purchases = read_table(spark, data_dir, "purchases").where(F.col("email").isNotNull())
-    days = purchases.select(
+    daily = daily_spend(spark, data_dir).groupBy("email", "day").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("purchase_revenue_in_usd").alias("revenue")
+    )
+    upto = Window.partitionBy("email").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    changes = daily.select(
         "email",
-        "purchase_revenue_in_usd",
-        F.to_date(F.timestamp_micros("transaction_timestamp")).alias("day"),
+        F.sum("n").over(upto).alias("order_count"),
+        F.sum("revenue").over(upto).alias("total_revenue"),
+        F.min("day").over(upto).alias("first_day"),
+        F.col("day").alias("last_day"),
+        F.col("day").cast("string").alias("day"),
+        F.lit(False).alias(DELETED),
     )
     schema = T._parse_datatype_string(SPEND_SCHEMA)
-    return apply_in_order(spark, days, "day", merge_daily_spend, scratch_dir(spark, "user_spend"), schema)
+    table = VersionedTable.create(spark, scratch_dir(spark, "user_spend"), schema, ["email"])
+    table.merge_batches(changes, "day", "MERGE")
+    return table.snapshot()
 
 
 USER_SPEND_UPSERT_SQL = """

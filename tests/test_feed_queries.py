@@ -87,3 +87,32 @@ def test_schema_evolution(spark, tmp_path):
     assert sorted(out.collect(), key=lambda r: r["id"]) == [(1, "a", None), (2, "b", "web")]
     narrow = spark.createDataFrame([(3,)], "id int")
     assert append_with_schema(spark, narrow, path).where("id = 3").first()["name"] is None
+
+
+def test_bulk_merges_equal_file_by_file_merges(spark, sf0001, tmp_path):
+    from lakeworks.operators.incremental import apply_in_order
+    from lakeworks.schemas import ORDER_FEED, ORDER_STATUS
+    from lakeworks.sources.tables import read_table
+
+    def rows(df):
+        return sorted(tuple(r) for r in df.collect())
+
+    status = read_table(spark, sf0001, "order_status")
+    stepwise = apply_in_order(spark, status, "arrival_file", orders.upsert_latest_status, str(tmp_path / "a"), ORDER_STATUS)
+    assert rows(stepwise) == rows(orders.latest_order_status(spark, sf0001))
+
+    feed = read_table(spark, sf0001, "order_feed")
+    stepwise = apply_in_order(spark, feed, "arrival_file", orders.insert_new_orders, str(tmp_path / "b"), ORDER_FEED)
+    assert rows(stepwise) == rows(orders.orders_insert_only(spark, sf0001))
+
+    from pyspark.sql import types as T
+
+    schema = T._parse_datatype_string(shop.SPEND_SCHEMA)
+    days = shop.daily_spend(spark, sf0001)
+    stepwise = apply_in_order(spark, days, "day", shop.merge_daily_spend, str(tmp_path / "c"), schema)
+    got = {r["email"]: r for r in shop.user_spend_upsert(spark, sf0001).collect()}
+    for r in stepwise.collect():
+        g = got.pop(r["email"])
+        assert (g["order_count"], g["first_day"], g["last_day"]) == (r["order_count"], r["first_day"], r["last_day"])
+        assert abs(g["total_revenue"] - r["total_revenue"]) < 1e-6
+    assert not got
