@@ -11,6 +11,7 @@ import math
 import pandas as pd
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 SALE_LABEL_FUNCTION = "sale_announcement"
 
@@ -34,9 +35,9 @@ def _label(name, price):
     return f"{name} on sale: ${int(whole)}"
 
 
-sale_label_udf = F.udf(_label, "string")
+sale_label_udf = F.udf(_label, T.StringType())
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def sale_label_pandas(name: pd.Series, price: pd.Series) -> pd.Series:
     return pd.Series([_label(n, p) for n, p in zip(name, price)], dtype="object")

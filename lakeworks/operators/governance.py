@@ -52,3 +52,57 @@ def mask_columns(df: DataFrame, columns: Sequence[str], member: bool) -> DataFra
         else:
             out.append(F.col(c))
     return df.select(*out)
+
+
+def active_grants(grants: DataFrame) -> DataFrame:
+    """Grants in force: the latest GRANT/REVOKE event per (principal,
+    privilege, object) is a GRANT. ``grants`` has columns time, action,
+    principal, privilege, object."""
+    latest = grants.groupBy("principal", "privilege", "object").agg(
+        F.max_by("action", F.struct("time", F.col("action") == F.lit("REVOKE"))).alias("action")
+    )
+    return latest.where(F.col("action") == F.lit("GRANT")).drop("action")
+
+
+def access_audit(grants: DataFrame, members: DataFrame, objects: DataFrame) -> DataFrame:
+    """Who can read which table or view.
+
+    ``members`` maps users to groups (user, group); ``objects`` lists each
+    table or view with its schema, catalog and owner (object, schema,
+    catalog, owner). A user can read an object they own, or one on which
+    they (or a group they belong to) hold SELECT while also holding USAGE
+    on its schema and its catalog; nothing is inherited from the parents.
+    A grant principal that is not a group is a user. Only (user, object)
+    pairs with a grant or ownership are considered, so no user-by-object
+    product is formed."""
+    groups = members.select(F.col("group").alias("principal")).distinct()
+    direct = grants.select("principal").distinct().join(groups, "principal", "left_anti")
+    principals = (
+        members.select(F.col("user"), F.col("group").alias("principal"))
+        .unionByName(members.select("user", F.col("user").alias("principal")))
+        .unionByName(direct.select(F.col("principal").alias("user"), "principal"))
+        .unionByName(objects.select(F.col("owner").alias("user"), F.col("owner").alias("principal")))
+        .distinct()
+    )
+    held = active_grants(grants).join(principals, "principal").select("user", "privilege", "object").distinct()
+    usage = held.where(F.col("privilege") == F.lit("USAGE")).select("user", F.col("object").alias("parent"))
+    owned = objects.select(F.col("owner").alias("user"), F.col("object").alias("parent"))
+    usable = usage.unionByName(owned).distinct()
+    selects = held.where(F.col("privilege") == F.lit("SELECT")).select("user", "object")
+    candidates = selects.unionByName(objects.select(F.col("owner").alias("user"), "object")).distinct()
+    with_parents = candidates.join(objects, "object")
+    schema_ok = usable.select("user", F.col("parent").alias("schema"), F.lit(True).alias("schema_usage"))
+    catalog_ok = usable.select("user", F.col("parent").alias("catalog"), F.lit(True).alias("catalog_usage"))
+    checked = with_parents.join(schema_ok, ["user", "schema"], "left").join(catalog_ok, ["user", "catalog"], "left")
+    is_owner = F.col("owner") == F.col("user")
+    grants_ok = F.coalesce("schema_usage", F.lit(False)) & F.coalesce("catalog_usage", F.lit(False))
+    return checked.select(
+        "user",
+        "object",
+        (is_owner | grants_ok).alias("can_read"),
+        F.when(is_owner, F.lit("owner"))
+        .when(grants_ok, F.lit("grant"))
+        .when(~F.coalesce("schema_usage", F.lit(False)), F.lit("missing schema usage"))
+        .otherwise(F.lit("missing catalog usage"))
+        .alias("reason"),
+    )
