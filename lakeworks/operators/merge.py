@@ -52,8 +52,9 @@ def merge(
     (NULL is not true) and a row that meets no clause is left as it was.
     Assignments read the old values. Null keys never match.
 
-    With ``check_unique_source`` the plan raises when a target row is
-    matched by more than one source row."""
+    With ``check_unique_source`` a small aggregate first checks that no
+    target row is matched by more than one source row (``MergeConflict``
+    otherwise); the count per key combines map-side, so a hot key is cheap."""
     cols = target.columns
     t = target.select(*[F.col(c).alias(f"t.{c}") for c in cols], F.lit(True).alias(T_MARK))
     s = source.select(*[F.col(c).alias(f"s.{c}") for c in source.columns], F.lit(True).alias(S_MARK))
@@ -78,13 +79,15 @@ def merge(
     staged = joined.withColumn(ACTION, action)
 
     if check_unique_source:
-        key_t = [F.col(f"`t.{k}`") for k in on]
-        staged = staged.withColumn("__matches", F.count(F.col(S_MARK)).over(_window(key_t))).where(
-            F.when(
-                matched & (F.col("__matches") > 1),
-                F.raise_error(F.lit("merge: several source rows match one target row")),
-            ).otherwise(F.lit(True))
+        conflicts = (
+            source.where(_all_not_null(on))
+            .groupBy(*on)
+            .agg(F.count(F.lit(1)).alias("n"))
+            .where(F.col("n") > 1)
+            .join(target.select(*on), list(on), "left_semi")
         )
+        if conflicts.limit(1).count() > 0:
+            raise MergeConflict("several source rows match one target row")
 
     out = []
     for name in cols:
@@ -100,10 +103,11 @@ def merge(
     return staged.where(~F.col(ACTION).isin("delete", "skip")).select(*out)
 
 
-def _window(keys: Sequence[Column]):
-    from pyspark.sql import Window
-
-    return Window.partitionBy(*keys)
+def _all_not_null(keys: Sequence[str]) -> Column:
+    cond = F.lit(True)
+    for k in keys:
+        cond = cond & F.col(k).isNotNull()
+    return cond
 
 
 def update_where(df: DataFrame, condition: Column, assignments: Mapping[str, Column]) -> DataFrame:

@@ -181,11 +181,14 @@ def orders_insert_only(spark: SparkSession, data_dir: str) -> DataFrame:
     re-landed order is skipped; each file's inserts are one table version.
 
     A file inserts exactly the rows of orders it is the first to carry, so
-    all merges are computed in one job from each order's first file (a
-    window minimum), equal to applying ``insert_new_orders`` file by file."""
+    all merges are computed in one job: each order's first file comes from
+    a partial aggregate (a hot order costs one row per task), and a semi
+    join on (order, file) keeps those rows; AQE can split a skewed join
+    partition, which a window could not. Equal to applying
+    ``insert_new_orders`` file by file."""
     feed = read_table(spark, data_dir, "order_feed")
-    first = F.min("arrival_file").over(Window.partitionBy("order_id"))
-    inserted = feed.withColumn("__first", first).where(F.col("arrival_file") == F.col("__first")).drop("__first")
+    firsts = feed.groupBy("order_id").agg(F.min("arrival_file").alias("arrival_file"))
+    inserted = feed.join(firsts, ["order_id", "arrival_file"], "left_semi")
     table = VersionedTable.create(spark, scratch_dir(spark, "orders_insert_only"), ORDER_FEED, clock=TABLE_CLOCK)
     table.append_batches(inserted, "arrival_file", "MERGE")
     return table.snapshot()

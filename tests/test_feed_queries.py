@@ -4,7 +4,15 @@ edge cases of the merge, schema and rule operators on small made-up rows."""
 import pytest
 from pyspark.sql import functions as F
 
-from lakeworks.operators.merge import WhenMatched, WhenNotMatched, delete_where, insert_only, merge, update_where
+from lakeworks.operators.merge import (
+    MergeConflict,
+    WhenMatched,
+    WhenNotMatched,
+    delete_where,
+    insert_only,
+    merge,
+    update_where,
+)
 from lakeworks.operators.schema import SchemaMismatch, append_with_schema
 from lakeworks.plans import orders, shop
 
@@ -63,8 +71,8 @@ def test_merge_clauses_first_true_wins(spark):
 def test_merge_rejects_two_source_rows_for_one_target(spark):
     target = spark.createDataFrame([(1, "a")], "id int, name string")
     source = spark.createDataFrame([(1, "x"), (1, "y")], "id int, name string")
-    with pytest.raises(Exception, match="several source rows"):
-        merge(target, source, ["id"], [WhenMatched()]).collect()
+    with pytest.raises(MergeConflict):
+        merge(target, source, ["id"], [WhenMatched()])
 
 
 def test_update_delete_insert_only_handle_nulls(spark):
