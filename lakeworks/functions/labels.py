@@ -30,7 +30,7 @@ def register_sale_label(spark: SparkSession) -> str:
 def _label(name, price):
     if name is None or price is None or (isinstance(price, float) and math.isnan(price)):
         return None
-    scaled = price * 0.8
+    scaled = float(price) * 0.8
     whole = math.floor(abs(scaled) + 0.5) * (1 if scaled >= 0 else -1)
     return f"{name} on sale: ${int(whole)}"
 
@@ -41,3 +41,9 @@ sale_label_udf = F.udf(_label, T.StringType())
 @F.pandas_udf(T.StringType())
 def sale_label_pandas(name: pd.Series, price: pd.Series) -> pd.Series:
     return pd.Series([_label(n, p) for n, p in zip(name, price)], dtype="object")
+
+
+def register_python_sale_label(spark: SparkSession, name: str = "sale_label_py") -> str:
+    """Register the row-at-a-time Python label for use from SQL."""
+    spark.udf.register(name, _label, T.StringType())
+    return name

@@ -534,3 +534,56 @@ SELECT order_id, email, transaction_timestamp, purchase_revenue_in_usd,
        CAST(make_timestamp(transaction_timestamp) AS DATE) AS transaction_date
 FROM purchases
 """
+
+
+def buyer_item_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per buyer email (null is its own group): the sorted distinct item ids
+    over all their purchases, built by collecting each purchase's id array,
+    flattening and de-duplicating; and the total units bought, folded per
+    purchase with ``aggregate`` (reduce) and summed.
+
+    Arrays are de-duplicated per email map-side (``collect_set`` of arrays),
+    so a heavy buyer ships one bounded set per task."""
+    purchases = read_table(spark, data_dir, "purchases")
+    units = F.coalesce(
+        F.aggregate("items", F.lit(0).cast("bigint"), lambda acc, x: acc + F.coalesce(x["quantity"], F.lit(0))),
+        F.lit(0).cast("bigint"),
+    )
+    return (
+        purchases.select("email", F.col("items.item_id").alias("ids"), units.alias("units"))
+        .groupBy("email")
+        .agg(F.collect_set("ids").alias("id_sets"), F.sum("units").alias("total_units"))
+        .select(
+            "email",
+            F.array_sort(F.array_compact(F.array_distinct(F.flatten("id_sets")))).alias("item_ids"),
+            "total_units",
+        )
+    )
+
+
+BUYER_ITEM_SETS_SQL = """
+SELECT email,
+       list_sort(list_distinct(flatten(list(list_transform(items, lambda x: x.item_id)))))
+         AS item_ids,
+       CAST(SUM(list_reduce(list_prepend(0, list_transform(items, lambda x: COALESCE(x.quantity, 0))),
+                            lambda a, b: a + b)) AS BIGINT) AS total_units
+FROM purchases GROUP BY email
+"""
+
+
+def user_contact_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct contactable users: rows missing every field are dropped, the
+    email is normalised (surrounding spaces removed, lower case) and a
+    missing email is filled with an empty string; users without an id are
+    dropped."""
+    users = read_table(spark, data_dir, "web_users").na.drop(how="all")
+    normalised = users.select(
+        "user_id", F.lower(F.trim(F.col("email"))).alias("email"), "user_first_touch_timestamp"
+    )
+    return normalised.na.drop(subset=["user_id"]).na.fill({"email": ""}).distinct()
+
+
+USER_CONTACT_LIST_SQL = """
+SELECT DISTINCT user_id, COALESCE(lower(trim(email)), '') AS email, user_first_touch_timestamp
+FROM web_users WHERE user_id IS NOT NULL
+"""
