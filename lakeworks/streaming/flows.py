@@ -66,14 +66,23 @@ def _bronze_stream(spark: SparkSession, path: str, schema: T.StructType) -> Data
 def run_customer_flow(spark: SparkSession, landing_dir: str, root: str) -> DataFrame:
     """One update of the customer pipeline; returns the current customers.
 
-    Change records are ingested with every value as text. Each new batch
-    has its five rule counts recorded under its batch id, loses the rows the
-    drop rules reject (a missing key aborts it), and is folded into the
-    change-capture state, a versioned table keyed by customer id that keeps
-    delete markers. Folding is idempotent, so a replayed batch changes
-    nothing."""
+    Change records are ingested with every value as text, and each ingested
+    batch has its five rule counts recorded under its batch id. The refining
+    stage then drops the rows the drop rules reject (a missing key aborts
+    it) and folds each batch into the change-capture state, a versioned
+    table keyed by customer id that keeps delete markers. Folding is
+    idempotent, so a replayed batch changes nothing."""
     paths = FlowPaths(root)
-    bronze = ingest(spark, landing_dir, CUSTOMER_FEED, paths, "customers_bronze")
+    bronze = paths.customers_bronze
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        # Rule counts are taken at ingest, over every landed row, so they are
+        # complete even when a later stage stops on a fail rule.
+        _write_keyed(batch, bronze, batch_id)
+        rows = batch.select(*CUSTOMER_FEED.fieldNames())
+        _write_keyed(rule_metrics(rows, cust.customer_rules(), cust.RULES_DATASET), paths.rule_metrics, batch_id)
+
+    run_batches(file_stream(spark, landing_dir, CUSTOMER_FEED, "json"), land, os.path.join(root, "_cp", "customers_bronze"))
     state_root = paths.customers_state
     state_schema = T.StructType(
         [T.StructField(c, T.StringType()) for c in [*cust.CURRENT_COLUMNS, "operation", "arrival_file"]]
@@ -86,12 +95,13 @@ def run_customer_flow(spark: SparkSession, landing_dir: str, root: str) -> DataF
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*CUSTOMER_FEED.fieldNames())
-        _write_keyed(rule_metrics(rows, cust.customer_rules(), cust.RULES_DATASET), paths.rule_metrics, batch_id)
         clean = apply_rules(rows, cust.customer_rules()).select(*state_schema.fieldNames())
         winners = _fold_state(state.snapshot(), clean)
         state.merge_changes(winners.withColumn("_deleted", F.lit(False)), "APPLY_CHANGES", source=f"batch {batch_id}")
 
-    run_batches(_bronze_stream(spark, bronze, CUSTOMER_FEED), handle, os.path.join(root, "_cp", "customers_clean"))
+    bronze_schema = T.StructType(_with_provenance(CUSTOMER_FEED).fields + [T.StructField("batch_id", T.LongType())])
+    bronze_stream = spark.readStream.schema(bronze_schema).parquet(bronze)
+    run_batches(bronze_stream, handle, os.path.join(root, "_cp", "customers_clean"))
     current = cust.current_from_state(state.snapshot())
     current.write.mode("overwrite").parquet(paths.customers_silver)
     silver = spark.read.parquet(paths.customers_silver)
