@@ -268,13 +268,20 @@ class VersionedTable:
         return version
 
     def merge_changes(self, changes: DataFrame, operation: str = "MERGE", source: str | None = None,
-                      parameters: dict | None = None) -> int:
+                      parameters: dict | None = None, snapshot_every: int | None = None) -> int:
         """Commit a keyed change set (one row per key; ``_deleted`` marks a
-        delete) as the next version. Delete markers for absent keys and
-        changes are recorded; metrics count keys inserted, replaced and
-        removed."""
+        delete) as the next version; metrics count keys inserted, replaced
+        and removed.
+
+        With ``snapshot_every``, once that many change sets have piled up
+        since the newest full snapshot, the state is also stored as a full
+        snapshot of the new version (not a new version), which bounds how
+        many change sets any later read has to overlay."""
         batch = changes.withColumn("__batch", F.lit(source or ""))
-        return self.merge_batches(batch, "__batch", operation, parameters)[-1]
+        version = self.merge_batches(batch, "__batch", operation, parameters)[-1]
+        if snapshot_every and version - self._base_of(version)[0] >= snapshot_every:
+            self._write_full_at(version)
+        return version
 
     def merge_batches(self, changes: DataFrame, batch_col: str, operation: str = "MERGE",
                       parameters: dict | None = None) -> list[int]:

@@ -25,6 +25,10 @@ from lakeworks.plans import orders as ords
 from lakeworks.schemas import CUSTOMER_FEED, ORDER_FEED, ORDER_STATUS
 from lakeworks.streaming.ingest import file_stream, run_available, run_batches
 
+# The change-capture state stores a full snapshot after this many batches,
+# so reading it never overlays more than this many change sets.
+STATE_SNAPSHOT_EVERY = 16
+
 PROVENANCE = [T.StructField("_load_time", T.TimestampType()), T.StructField("_source_path", T.StringType())]
 
 
@@ -97,7 +101,10 @@ def run_customer_flow(spark: SparkSession, landing_dir: str, root: str) -> DataF
         rows = batch.select(*CUSTOMER_FEED.fieldNames())
         clean = apply_rules(rows, cust.customer_rules()).select(*state_schema.fieldNames())
         winners = _fold_state(state.snapshot(), clean)
-        state.merge_changes(winners.withColumn("_deleted", F.lit(False)), "APPLY_CHANGES", source=f"batch {batch_id}")
+        state.merge_changes(
+            winners.withColumn("_deleted", F.lit(False)), "APPLY_CHANGES", source=f"batch {batch_id}",
+            snapshot_every=STATE_SNAPSHOT_EVERY,
+        )
 
     bronze_schema = T.StructType(_with_provenance(CUSTOMER_FEED).fields + [T.StructField("batch_id", T.LongType())])
     bronze_stream = spark.readStream.schema(bronze_schema).parquet(bronze)

@@ -108,3 +108,30 @@ def test_restore_and_expire(spark, sf001, model):
 def test_clone_sync_equals_source(spark, sf001, model):
     _, versions, _ = model
     assert _rows(h.customer_clone_sync(spark, sf001)) == versions[-1]
+
+
+def test_periodic_full_snapshots_keep_every_version(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from lakeworks.operators.history import DELETED, VersionedTable
+
+    # Made-up keyed rows for the test: key k gets value v at version v.
+    table = VersionedTable.create(spark, str(tmp_path / "t"), h.TABLE_SCHEMA, ["customer_id"])
+    expected = {}
+    for v in range(1, 8):
+        rows = [(f"c{k}", str(v), None, None, None, None, None, None) for k in range(v)]
+        batch = spark.createDataFrame(rows, h.TABLE_SCHEMA).withColumn(DELETED, F.lit(v == 7))
+        table.merge_changes(batch.where(F.col("customer_id") != "c0") if v == 7 else batch, snapshot_every=3)
+        state = {} if v == 1 else dict(expected[v - 1])
+        for k in range(v):
+            key = f"c{k}"
+            if v == 7:
+                if key != "c0":
+                    state.pop(key, None)
+            else:
+                state[key] = str(v)
+        expected[v] = state
+    assert len(table._full_list()) > 1
+    for v in range(1, 8):
+        got = {r["customer_id"]: r["timestamp"] for r in table.snapshot(v).collect()}
+        assert got == expected[v], v
