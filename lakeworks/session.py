@@ -34,6 +34,27 @@ def builder(master: str = "local[*]", shuffle_partitions: int = 8) -> SparkSessi
     )
 
 
+def cluster_settings(input_bytes: int, target_partition_bytes: int = 256 * 1024 * 1024,
+                     broadcast_limit_bytes: int = 64 * 1024 * 1024) -> dict[str, str]:
+    """Settings sized for a large input: enough shuffle partitions that each
+    holds about ``target_partition_bytes`` before AQE coalesces small ones,
+    scan splits of the same size, skew-join splitting for hot keys, and a
+    broadcast limit that caps what a join may ship to every executor."""
+    partitions = max(200, -(-int(input_bytes) // target_partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_partition_bytes),
+        "spark.sql.autoBroadcastJoinThreshold": str(broadcast_limit_bytes),
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": str(broadcast_limit_bytes),
+        "spark.sql.session.timeZone": "UTC",
+    }
+
+
 def ensure_utc(spark: SparkSession) -> None:
     """All times in the data are UTC; date parts and formats must be too."""
     if spark.conf.get("spark.sql.session.timeZone") != "UTC":

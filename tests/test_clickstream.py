@@ -16,3 +16,13 @@ def test_revenue_by_source_plan_prunes_and_pushes(spark, sf001):
     assert "TakeOrderedAndProject" in plan
     assert "IsNotNull(ecommerce.purchase_revenue_in_usd)" in plan
     assert "items" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_cluster_settings_scale_with_input():
+    from lakeworks.session import cluster_settings
+
+    small = cluster_settings(10 * 1024**3)
+    big = cluster_settings(100 * 1024**4)
+    assert int(small["spark.sql.shuffle.partitions"]) == 200
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (256 * 1024**2)
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"

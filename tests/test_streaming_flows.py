@@ -3,7 +3,6 @@ files are split into runs, and a rerun with nothing new changes nothing."""
 
 import os
 
-import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
