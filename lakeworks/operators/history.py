@@ -15,7 +15,10 @@ The state at version v is the newest full snapshot c <= v, overlaid with
 the change sets of versions c+1..v: per key the newest change wins and a
 delete marker removes the key. Readers only see versions present in the
 log, and a log row is appended after its data is written, so a reader never
-sees a partial commit. Reading a version is a partition-pruned scan plus
+sees a partial commit. Data files of a commit sit under their own
+``_commit=<id>`` folder; a commit whose log row was never written (the
+driver died in between) is ignored by readers, and retrying it cannot mix
+its rows with the abandoned attempt. Reading a version is a partition-pruned scan plus
 one aggregate by key; nothing passes through the driver except version
 numbers and per-commit metrics.
 """
@@ -25,6 +28,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -32,6 +36,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 VERSION = "_version"
+COMMIT = "_commit"
 DELETED = "_deleted"
 WAS_PRESENT = "_was_present"
 MIN_RETENTION_HOURS = 7 * 24
@@ -48,9 +53,12 @@ LOG_SCHEMA = T.StructType(
         T.StructField("num_deleted", T.LongType()),
         T.StructField("num_rows", T.LongType()),
         T.StructField("parameters", T.StringType()),
+        T.StructField("commit_id", T.StringType()),
     ]
 )
 
+INDEX_SCHEMA = "version bigint, location string, commit_id string, kind string"
+
 EXPIRY_SCHEMA = T.StructType(
     [
         T.StructField("kind", T.StringType()),
@@ -68,6 +76,15 @@ class RetentionTooShort(Exception):
     """Expiry would drop versions younger than the minimum retention."""
 
 
+def _new_commit() -> str:
+    return uuid.uuid4().hex
+
+
+def _write_versioned(df: DataFrame, path: str, commit_id: str) -> None:
+    """Append rows (carrying ``_version``) under ``_version=v/_commit=id``."""
+    df.withColumn(COMMIT, F.lit(commit_id)).write.mode("append").partitionBy(VERSION, COMMIT).parquet(path)
+
+
 def fixed_step_clock(start: dt.datetime, step: dt.timedelta) -> Callable[[int], dt.datetime]:
     """A clock for repeatable histories: version v commits at start + v * step."""
     return lambda version: start + version * step
@@ -90,6 +107,7 @@ class VersionedTable:
         self._latest: int | None = None
         self._fulls: list[tuple[int, str | None]] | None = None
         self._expiry_cache: tuple[int, set[int]] | None = None
+        self._commits: set[str] | None = None
 
     # ----- creation -------------------------------------------------------
 
@@ -98,8 +116,9 @@ class VersionedTable:
                clock: Callable[[int], dt.datetime] = wall_clock) -> "VersionedTable":
         """A new table whose version 0 is empty."""
         table = cls(spark, root, schema, keys, clock)
-        table._index_full(0)
-        table._append_log([(0, "CREATE", None, "full", 0, 0, 0, 0, json.dumps({"keys": list(keys)}))])
+        cid = _new_commit()
+        table._index_full(0, None, cid, "version")
+        table._append_log([(0, "CREATE", None, "full", 0, 0, 0, 0, json.dumps({"keys": list(keys)}))], cid)
         return table
 
     # ----- paths and log --------------------------------------------------
@@ -107,30 +126,45 @@ class VersionedTable:
     def _path(self, part: str) -> str:
         return os.path.join(self.root, part)
 
-    def _append_log(self, rows: list[tuple]) -> None:
-        stamped = [(r[0], self.clock(r[0])) + tuple(r[1:]) for r in rows]
+    def _append_log(self, rows: list[tuple], commit_id: str) -> None:
+        """The commit point: versions become visible when their log rows land."""
+        stamped = [(r[0], self.clock(r[0])) + tuple(r[1:]) + (commit_id,) for r in rows]
         self.spark.createDataFrame(stamped, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self._path("_log"))
         top = max(r[0] for r in rows)
         self._latest = top if self._latest is None else max(self._latest, top)
-
-    def _full_list(self) -> list[tuple[int, str | None]]:
+        if self._commits is not None:
+            self._commits.add(commit_id)
+        self._fulls = None
+
+    def _committed(self) -> set[str]:
+        if self._commits is None:
+            self._commits = {r[0] for r in self.history().select("commit_id").distinct().collect()}
+        return self._commits
+
+    def _full_list(self) -> list[tuple[int, str | None, str]]:
+        """Readable full snapshots: those of committed versions, plus
+        snapshots stored later for versions already committed."""
         if self._fulls is None:
-            rows = self.spark.read.schema("version bigint, location string").parquet(self._path("_full_index")).collect()
-            self._fulls = sorted((r["version"], r["location"]) for r in rows)
+            rows = self.spark.read.schema(INDEX_SCHEMA).parquet(self._path("_full_index")).collect()
+            committed = self._committed()
+            self._fulls = sorted(
+                (r["version"], r["location"], r["commit_id"])
+                for r in rows
+                if r["kind"] == "checkpoint" or r["commit_id"] in committed
+            )
         return self._fulls
 
     def _full_versions(self) -> DataFrame:
-        return self.spark.createDataFrame(self._full_list(), "version bigint, location string")
+        return self.spark.createDataFrame(self._full_list(), "version bigint, location string, commit_id string")
 
-    def _base_of(self, version: int) -> tuple[int, str | None]:
+    def _base_of(self, version: int) -> tuple[int, str | None, str]:
         return max((f for f in self._full_list() if f[0] <= version), key=lambda f: f[0])
 
-    def _index_full(self, version: int, location: str | None = None) -> None:
-        self.spark.createDataFrame([(version, location)], "version bigint, location string").coalesce(
+    def _index_full(self, version: int, location: str | None, commit_id: str, kind: str) -> None:
+        self.spark.createDataFrame([(version, location, commit_id, kind)], INDEX_SCHEMA).coalesce(
             1
         ).write.mode("append").parquet(self._path("_full_index"))
-        if self._fulls is not None:
-            self._fulls = sorted(self._fulls + [(version, location)])
+        self._fulls = None
 
     def adopt(self, location: str, operation: str = "WRITE", parameters: dict | None = None) -> int:
         """Commit Parquet files already written at ``location`` (with this
@@ -138,8 +172,11 @@ class VersionedTable:
         copying them."""
         version = self.latest_version() + 1
         rows = self.spark.read.schema(self.schema).parquet(location).count()
-        self._index_full(version, location)
-        self._append_log([(version, operation, location, "full", None, None, None, rows, json.dumps(parameters or {}))])
+        cid = _new_commit()
+        self._index_full(version, location, cid, "version")
+        self._append_log(
+            [(version, operation, location, "full", None, None, None, rows, json.dumps(parameters or {}))], cid
+        )
         return version
 
     def scan(self, version: int | None = None) -> DataFrame:
@@ -151,9 +188,8 @@ class VersionedTable:
             raise VersionNotReadable(f"version {v} is not stored as a full snapshot")
         if found[0][1]:
             return self.spark.read.schema(self.schema).parquet(found[0][1])
-        return self.spark.read.parquet(os.path.join(self._path("full"), f"{VERSION}={v}")).select(
-            *self.schema.fieldNames()
-        )
+        folder = os.path.join(self._path("full"), f"{VERSION}={v}", f"{COMMIT}={found[0][2]}")
+        return self.spark.read.schema(self.schema).parquet(folder)
 
     def file_count(self, version: int | None = None) -> int:
         """Number of data files holding a full-snapshot version."""
@@ -217,11 +253,11 @@ class VersionedTable:
         return self._state(version)
 
     def _state(self, version: int) -> DataFrame:
-        base, location = self._base_of(version)
+        base, location, base_commit = self._base_of(version)
         if location:
             full = self.spark.read.schema(self.schema).parquet(location).withColumn(VERSION, F.lit(base).cast("long"))
         else:
-            full = self._read_part("full", [(F.col(VERSION) == base)])
+            full = self._read_part("full", [(F.col(VERSION) == base), (F.col(COMMIT) == base_commit)])
         if base == version:
             return full.drop(VERSION)
         if not self.keys:
@@ -236,18 +272,22 @@ class VersionedTable:
         return latest.where(~F.col(DELETED)).select(*self.schema.fieldNames())
 
     def _read_part(self, part: str, filters: list[Column], deleted: bool = False) -> DataFrame:
+        """Committed rows of one storage area; partition filters prune the
+        folders of other versions and of abandoned commits."""
         fields = list(self.schema.fields)
         if deleted:
             fields.append(T.StructField(DELETED, T.BooleanType()))
-        fields.append(T.StructField(VERSION, T.LongType()))
+        fields += [T.StructField(VERSION, T.LongType()), T.StructField(COMMIT, T.StringType())]
         path = self._path(part)
         try:
             df = self.spark.read.schema(T.StructType(fields)).parquet(path)
         except Exception:
             df = self.spark.createDataFrame([], T.StructType(fields))
+        if part != "full":
+            df = df.where(F.col(COMMIT).isin(sorted(self._committed())))
         for f in filters:
             df = df.where(f)
-        return df
+        return df.drop(COMMIT)
 
     # ----- writes ---------------------------------------------------------
 
@@ -256,15 +296,16 @@ class VersionedTable:
         """Commit ``df`` as a full snapshot at the next version. ``files``
         fixes the number of output files (e.g. for compaction)."""
         version = self.latest_version() + 1
+        cid = _new_commit()
         data = df.select(*self.schema.fieldNames())
         if files is not None:
             data = data.repartition(files)
-        data.withColumn(VERSION, F.lit(version).cast("long")).write.mode("append").partitionBy(VERSION).parquet(
-            self._path("full")
+        _write_versioned(data.withColumn(VERSION, F.lit(version).cast("long")), self._path("full"), cid)
+        rows = self._read_part("full", [F.col(VERSION) == version, F.col(COMMIT) == cid]).count()
+        self._index_full(version, None, cid, "version")
+        self._append_log(
+            [(version, operation, source, "full", None, None, None, rows, json.dumps(parameters or {}))], cid
         )
-        rows = self._read_part("full", [F.col(VERSION) == version]).count()
-        self._index_full(version)
-        self._append_log([(version, operation, source, "full", None, None, None, rows, json.dumps(parameters or {}))])
         return version
 
     def merge_changes(self, changes: DataFrame, operation: str = "MERGE", source: str | None = None,
@@ -308,13 +349,14 @@ class VersionedTable:
         )
         marked = ordered.withColumn(WAS_PRESENT, was_present)
         effective = marked.where(~F.col(DELETED) | F.col(WAS_PRESENT))
-        effective.select(*self.schema.fieldNames(), DELETED, WAS_PRESENT, VERSION).write.mode("append").partitionBy(
-            VERSION
-        ).parquet(self._path("changes"))
+        cid = _new_commit()
+        _write_versioned(
+            effective.select(*self.schema.fieldNames(), DELETED, WAS_PRESENT, VERSION), self._path("changes"), cid
+        )
         written = self.spark.read.schema(
             T.StructType([T.StructField(DELETED, T.BooleanType()), T.StructField(WAS_PRESENT, T.BooleanType()),
-                          T.StructField(VERSION, T.LongType())])
-        ).parquet(self._path("changes")).where(F.col(VERSION) >= first)
+                          T.StructField(VERSION, T.LongType()), T.StructField(COMMIT, T.StringType())])
+        ).parquet(self._path("changes")).where((F.col(VERSION) >= first) & (F.col(COMMIT) == cid))
         base_rows = self._row_count(first - 1)
         metrics = (
             written.groupBy(VERSION)
@@ -339,7 +381,8 @@ class VersionedTable:
                 (r[VERSION], operation, r[batch_col], "changes", r["ins"], r["upd"], r["dele"], r["rows"],
                  json.dumps(parameters or {}))
                 for r in rows
-            ]
+            ],
+            cid,
         )
         return [r[VERSION] for r in rows]
 
@@ -352,13 +395,12 @@ class VersionedTable:
             VERSION, (F.row_number().over(Window.orderBy(batch_col)) + first - 1).cast("long")
         )
         staged = rows.join(batches, batch_col)
-        staged.select(*self.schema.fieldNames(), VERSION).write.mode("append").partitionBy(VERSION).parquet(
-            self._path("appends")
-        )
+        cid = _new_commit()
+        _write_versioned(staged.select(*self.schema.fieldNames(), VERSION), self._path("appends"), cid)
         base_rows = self._row_count(first - 1)
-        written = self.spark.read.schema(T.StructType([T.StructField(VERSION, T.LongType())])).parquet(
-            self._path("appends")
-        ).where(F.col(VERSION) >= first)
+        written = self.spark.read.schema(
+            T.StructType([T.StructField(VERSION, T.LongType()), T.StructField(COMMIT, T.StringType())])
+        ).parquet(self._path("appends")).where((F.col(VERSION) >= first) & (F.col(COMMIT) == cid))
         counts = (
             written.groupBy(VERSION).agg(F.count(F.lit(1)).alias("ins"))
             .join(batches, VERSION, "right")
@@ -371,7 +413,7 @@ class VersionedTable:
             .collect()
         )
         self._append_log(
-            [(r[VERSION], operation, r[batch_col], "append", r["ins"], 0, 0, r["rows"], "{}") for r in counts]
+            [(r[VERSION], operation, r[batch_col], "append", r["ins"], 0, 0, r["rows"], "{}") for r in counts], cid
         )
         return [r[VERSION] for r in counts]
 
@@ -435,10 +477,9 @@ class VersionedTable:
         if any(f[0] == version for f in self._full_list()):
             return
         state = self._state(version)
-        state.withColumn(VERSION, F.lit(version).cast("long")).write.mode("append").partitionBy(VERSION).parquet(
-            self._path("full")
-        )
-        self._index_full(version)
+        cid = _new_commit()
+        _write_versioned(state.withColumn(VERSION, F.lit(version).cast("long")), self._path("full"), cid)
+        self._index_full(version, None, cid, "checkpoint")
 
 
 # ----- clones ---------------------------------------------------------------
@@ -465,7 +506,7 @@ def _changed_keys(table: VersionedTable, after: int, upto: int) -> DataFrame:
     range touches every key present before or after it."""
     keys = table.keys
     changed = table._read_part("changes", [F.col(VERSION) > after, F.col(VERSION) <= upto], deleted=True).select(*keys)
-    fulls = [v for v, _ in table._full_list() if after < v <= upto]
+    fulls = [v for v, _, _ in table._full_list() if after < v <= upto]
     for v in fulls:
         changed = changed.unionByName(table._state(v).select(*keys)).unionByName(table._state(v - 1).select(*keys))
     return changed.distinct()

@@ -135,3 +135,27 @@ def test_periodic_full_snapshots_keep_every_version(spark, tmp_path):
     for v in range(1, 8):
         got = {r["customer_id"]: r["timestamp"] for r in table.snapshot(v).collect()}
         assert got == expected[v], v
+
+
+def test_abandoned_commit_is_ignored(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from lakeworks.operators.history import DELETED, VERSION, VersionedTable, _write_versioned
+
+    # Made-up keyed rows for the test.
+    table = VersionedTable.create(spark, str(tmp_path / "t"), h.TABLE_SCHEMA, ["customer_id"])
+    rows = [("a", "1", None, None, None, None, None, None)]
+    table.merge_changes(spark.createDataFrame(rows, h.TABLE_SCHEMA).withColumn(DELETED, F.lit(False)))
+    # A writer that died after writing version 2's files but before logging it.
+    ghost = spark.createDataFrame([("ghost", "9", None, None, None, None, None, None)], h.TABLE_SCHEMA)
+    _write_versioned(
+        ghost.withColumn(DELETED, F.lit(False)).withColumn("_was_present", F.lit(False)).withColumn(VERSION, F.lit(2).cast("long")),
+        str(tmp_path / "t" / "changes"),
+        "abandoned",
+    )
+    assert {r["customer_id"] for r in table.snapshot().collect()} == {"a"}
+    retry = [("b", "2", None, None, None, None, None, None)]
+    v = table.merge_changes(spark.createDataFrame(retry, h.TABLE_SCHEMA).withColumn(DELETED, F.lit(False)))
+    assert v == 2
+    reopened = VersionedTable(spark, str(tmp_path / "t"), h.TABLE_SCHEMA, ["customer_id"])
+    assert {r["customer_id"] for r in reopened.snapshot().collect()} == {"a", "b"}
