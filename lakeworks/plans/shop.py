@@ -538,26 +538,25 @@ FROM purchases
 
 def buyer_item_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per buyer email (null is its own group): the sorted distinct item ids
-    over all their purchases, built by collecting each purchase's id array,
-    flattening and de-duplicating; and the total units bought, folded per
-    purchase with ``aggregate`` (reduce) and summed.
+    over all their purchases, and the total units bought, folded per
+    purchase with ``aggregate`` (a reduce over the items array) and summed.
 
-    Arrays are de-duplicated per email map-side (``collect_set`` of arrays),
-    so a heavy buyer ships one bounded set per task."""
+    Item ids are exploded before they are collected, so each email's set is
+    bounded by the catalogue and combines map-side; collecting whole id
+    arrays and flattening them afterwards would keep one array per distinct
+    basket, which grows without bound for a heavy buyer."""
     purchases = read_table(spark, data_dir, "purchases")
     units = F.coalesce(
         F.aggregate("items", F.lit(0).cast("bigint"), lambda acc, x: acc + F.coalesce(x["quantity"], F.lit(0))),
         F.lit(0).cast("bigint"),
     )
+    per_purchase = purchases.select("email", "items", units.alias("units"))
+    ids = per_purchase.select("email", F.explode_outer("items.item_id").alias("item_id"), F.lit(0).alias("units"))
+    totals = per_purchase.select("email", F.lit(None).cast("string").alias("item_id"), "units")
     return (
-        purchases.select("email", F.col("items.item_id").alias("ids"), units.alias("units"))
+        ids.unionByName(totals)
         .groupBy("email")
-        .agg(F.collect_set("ids").alias("id_sets"), F.sum("units").alias("total_units"))
-        .select(
-            "email",
-            F.array_sort(F.array_compact(F.array_distinct(F.flatten("id_sets")))).alias("item_ids"),
-            "total_units",
-        )
+        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"), F.sum("units").cast("bigint").alias("total_units"))
     )
 
 
