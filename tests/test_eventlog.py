@@ -42,6 +42,7 @@ def test_latest_update_and_audit_trail(spark, sf0001):
 
 
 def test_closure_on_a_chain_with_a_shortcut(spark):
+    # Made-up edges for the test.
     edges = spark.createDataFrame([("c", "b"), ("b", "a"), ("c", "a"), ("d", "c")], "dataset string, input_dataset string")
     got = sorted(tuple(r) for r in eventlog.transitive_sources(edges).collect())
     assert got == [("b", "a", 1), ("c", "a", 1), ("c", "b", 1), ("d", "a", 2), ("d", "b", 2), ("d", "c", 1)]
@@ -52,6 +53,7 @@ def test_generated_column_rejects_wrong_value(spark, tmp_path):
 
     from lakeworks.operators.generated import with_generated
 
+    # Made-up rows for the test; the second carries a wrong date.
     df = spark.createDataFrame([(1, 86_400_000_000, "1970-01-02"), (2, 0, "1999-01-01")], "id int, ts bigint, d string")
     df = df.withColumn("d", F.to_date("d"))
     gen = {"d": F.to_date(F.timestamp_micros("ts"))}

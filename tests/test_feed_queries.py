@@ -49,6 +49,7 @@ def test_bad_order_time_fails_the_update(spark, odd_dir):
 
 
 def test_merge_clauses_first_true_wins(spark):
+    # Made-up rows for the test.
     target = spark.createDataFrame([(1, "a", 1.0), (2, "b", 2.0), (4, "d", 4.0), (None, "n", 0.0)], "id int, name string, v double")
     source = spark.createDataFrame(
         [(2, "B", 20.0), (4, "D", None), (7, "g", 7.0), (11, "k", 11.0), (None, "m", 9.0)], "id int, name string, v double"
@@ -69,6 +70,7 @@ def test_merge_clauses_first_true_wins(spark):
 
 
 def test_merge_rejects_two_source_rows_for_one_target(spark):
+    # Made-up rows for the test.
     target = spark.createDataFrame([(1, "a")], "id int, name string")
     source = spark.createDataFrame([(1, "x"), (1, "y")], "id int, name string")
     with pytest.raises(MergeConflict):
@@ -76,6 +78,7 @@ def test_merge_rejects_two_source_rows_for_one_target(spark):
 
 
 def test_update_delete_insert_only_handle_nulls(spark):
+    # Made-up rows for the test.
     df = spark.createDataFrame([(1, "y"), (2, None), (3, "N")], "id int, flag string")
     upd = update_where(df, F.col("flag") == "y", {"flag": F.lit("Y")})
     assert sorted(upd.collect()) == sorted(spark.createDataFrame([(1, "Y"), (2, None), (3, "N")], df.schema).collect())
@@ -86,6 +89,7 @@ def test_update_delete_insert_only_handle_nulls(spark):
 
 def test_schema_evolution(spark, tmp_path):
     path = str(tmp_path / "t")
+    # Made-up rows for the test.
     base = spark.createDataFrame([(1, "a")], "id int, name string")
     append_with_schema(spark, base, path)
     wide = spark.createDataFrame([(2, "b", "web")], "id int, name string, channel string")
