@@ -118,9 +118,17 @@ class VersionedTable:
         table = cls(spark, root, schema, keys, clock)
         cid = _new_commit()
         table._index_full(0, None, cid, "version")
-        table._append_log([(0, "CREATE", None, "full", 0, 0, 0, 0, json.dumps({"keys": list(keys)}))], cid)
+        created = {"keys": list(keys), "schema": schema.json()}
+        table._append_log([(0, "CREATE", None, "full", 0, 0, 0, 0, json.dumps(created))], cid)
         return table
 
+    @classmethod
+    def open(cls, spark: SparkSession, root: str, clock: Callable[[int], dt.datetime] = wall_clock) -> "VersionedTable":
+        """An existing table, with the schema and keys it was created with."""
+        log = spark.read.schema(LOG_SCHEMA).parquet(os.path.join(root, "_log"))
+        created = json.loads(log.where(F.col("version") == 0).first()["parameters"])
+        return cls(spark, root, T.StructType.fromJson(json.loads(created["schema"])), created["keys"], clock)
+
     # ----- paths and log --------------------------------------------------
 
     def _path(self, part: str) -> str:

@@ -6,7 +6,8 @@ Each stage is a Structured Streaming query with its own checkpoint and an
 that landed since the last run and a restart after a stop resumes where it
 left off. Micro-batch handlers write their outputs keyed by batch id
 (dynamic partition overwrite), so a replayed batch replaces its own output
-instead of adding to it.
+instead of adding to it. Recomputed results are published as new versions
+of a versioned table, so a reader never sees one half-written.
 """
 
 from __future__ import annotations
@@ -48,6 +49,23 @@ def _write_keyed(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
+def publish(spark: SparkSession, df: DataFrame, path: str, operation: str = "REFRESH") -> DataFrame:
+    """Replace a materialised result as a new version of a versioned table:
+    readers keep seeing the previous version until the new one is complete.
+    Returns the published rows."""
+    try:
+        table = VersionedTable(spark, path, df.schema)
+        table.latest_version()
+    except Exception:
+        table = VersionedTable.create(spark, path, df.schema)
+    return table.snapshot(table.overwrite(df, operation))
+
+
+def published(spark: SparkSession, path: str) -> DataFrame:
+    """The latest published version of a materialised result."""
+    return VersionedTable.open(spark, path).snapshot()
+
+
 @dataclass
 class FlowPaths:
     root: str
@@ -110,11 +128,8 @@ def run_customer_flow(spark: SparkSession, landing_dir: str, root: str) -> DataF
     bronze_stream = spark.readStream.schema(bronze_schema).parquet(bronze)
     run_batches(bronze_stream, handle, os.path.join(root, "_cp", "customers_clean"))
     current = cust.current_from_state(state.snapshot())
-    current.write.mode("overwrite").parquet(paths.customers_silver)
-    silver = spark.read.parquet(paths.customers_silver)
-    silver.groupBy("state").agg(F.count(F.lit(1)).alias("customer_count")).write.mode("overwrite").parquet(
-        paths.customer_counts_state
-    )
+    silver = publish(spark, current, paths.customers_silver)
+    publish(spark, silver.groupBy("state").agg(F.count(F.lit(1)).alias("customer_count")), paths.customer_counts_state)
     return silver
 
 
@@ -148,8 +163,7 @@ def run_order_flow(spark: SparkSession, landing_dir: str, root: str) -> DataFram
 
     run_batches(_bronze_stream(spark, bronze, ORDER_FEED), handle, os.path.join(root, "_cp", "orders_silver"))
     silver = spark.read.parquet(paths.orders_silver).drop("batch_id")
-    ords.daily_orders(silver).write.mode("overwrite").parquet(paths.orders_by_date)
-    return spark.read.parquet(paths.orders_by_date)
+    return publish(spark, ords.daily_orders(silver), paths.orders_by_date)
 
 
 def run_status_flow(spark: SparkSession, landing_dir: str, root: str) -> DataFrame:
@@ -193,7 +207,7 @@ def run_retail_flow(
 
     run_batches(_bronze_stream(spark, bronze, RETAIL_ORDER), handle, os.path.join(root, "_cp", "retail_clean"))
     cleaned = spark.read.parquet(paths.sales_orders_cleaned).drop("batch_id")
-    sales_by_city(cleaned, city).write.mode("overwrite").parquet(paths.city_sales)
+    publish(spark, sales_by_city(cleaned, city), paths.city_sales)
     return cleaned
 
 
@@ -256,8 +270,7 @@ def run_readings_flow(spark: SparkSession, recordings_landing: str, patients_lan
     daily = partials.groupBy("mrn", "name", "date").agg(
         (F.sum("hr_sum") / F.sum("hr_n")).alias("avg_heartrate")
     ).select("mrn", "name", "avg_heartrate", "date")
-    daily.write.mode("overwrite").parquet(paths.daily_patient_avg)
-    return spark.read.parquet(paths.daily_patient_avg)
+    return publish(spark, daily, paths.daily_patient_avg)
 
 
 def enriched_readings(spark: SparkSession, root: str) -> DataFrame:
