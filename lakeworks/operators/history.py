@@ -4,8 +4,10 @@ expiry and clones, kept as plain Parquet folders plus a small commit log.
 Layout under the table root:
 
 * ``_log/``       one row per committed version: number, commit time (from
-                  a supplied clock), operation, source, row metrics and
-                  whether the version is a full snapshot or a keyed change set.
+                  a supplied clock), operation, source, row metrics, commit
+                  id and whether the version is a full snapshot, a keyed
+                  change set or appended rows; plus ``checkpoint`` rows for
+                  full snapshots stored later for an existing version.
 * ``full/``       full snapshots, partitioned by ``_version``.
 * ``changes/``    keyed change sets (upserts and delete markers),
                   partitioned by ``_version``.
@@ -31,7 +33,7 @@ import os
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,6 +41,7 @@ VERSION = "_version"
 COMMIT = "_commit"
 DELETED = "_deleted"
 WAS_PRESENT = "_was_present"
+FULL_KINDS = ("full", "checkpoint")
 MIN_RETENTION_HOURS = 7 * 24
 
 LOG_SCHEMA = T.StructType(
@@ -54,11 +57,10 @@ LOG_SCHEMA = T.StructType(
         T.StructField("num_rows", T.LongType()),
         T.StructField("parameters", T.StringType()),
         T.StructField("commit_id", T.StringType()),
+        T.StructField("location", T.StringType()),
     ]
 )
 
-INDEX_SCHEMA = "version bigint, location string, commit_id string, kind string"
-
 EXPIRY_SCHEMA = T.StructType(
     [
         T.StructField("kind", T.StringType()),
@@ -108,6 +110,7 @@ class VersionedTable:
         self._fulls: list[tuple[int, str | None]] | None = None
         self._expiry_cache: tuple[int, set[int]] | None = None
         self._commits: set[str] | None = None
+        self._last_rows: tuple[int, int] | None = None
 
     # ----- creation -------------------------------------------------------
 
@@ -117,7 +120,8 @@ class VersionedTable:
         """A new table whose version 0 is empty."""
         table = cls(spark, root, schema, keys, clock)
         cid = _new_commit()
-        table._index_full(0, None, cid, "version")
+        table._commits, table._fulls, table._last_rows = set(), [], (0, 0)
+        table._expiry_cache = (0, set())
         created = {"keys": list(keys), "schema": schema.json()}
         table._append_log([(0, "CREATE", None, "full", 0, 0, 0, 0, json.dumps(created))], cid)
         return table
@@ -134,15 +138,19 @@ class VersionedTable:
     def _path(self, part: str) -> str:
         return os.path.join(self.root, part)
 
-    def _append_log(self, rows: list[tuple], commit_id: str) -> None:
+    def _append_log(self, rows: list[tuple], commit_id: str, location: str | None = None) -> None:
         """The commit point: versions become visible when their log rows land."""
-        stamped = [(r[0], self.clock(r[0])) + tuple(r[1:]) + (commit_id,) for r in rows]
+        stamped = [(r[0], self.clock(r[0])) + tuple(r[1:]) + (commit_id, location) for r in rows]
         self.spark.createDataFrame(stamped, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self._path("_log"))
         top = max(r[0] for r in rows)
         self._latest = top if self._latest is None else max(self._latest, top)
         if self._commits is not None:
             self._commits.add(commit_id)
-        self._fulls = None
+        last = max(rows, key=lambda r: r[0])
+        if last[7] is not None and last[3] != "checkpoint":
+            self._last_rows = (last[0], int(last[7]))
+        if self._fulls is not None:
+            self._fulls = sorted(self._fulls + [(r[0], location, commit_id) for r in rows if r[3] in FULL_KINDS])
 
     def _committed(self) -> set[str]:
         if self._commits is None:
@@ -150,16 +158,11 @@ class VersionedTable:
         return self._commits
 
     def _full_list(self) -> list[tuple[int, str | None, str]]:
-        """Readable full snapshots: those of committed versions, plus
-        snapshots stored later for versions already committed."""
+        """Readable full snapshots: (version, external location, commit id)."""
         if self._fulls is None:
-            rows = self.spark.read.schema(INDEX_SCHEMA).parquet(self._path("_full_index")).collect()
-            committed = self._committed()
-            self._fulls = sorted(
-                (r["version"], r["location"], r["commit_id"])
-                for r in rows
-                if r["kind"] == "checkpoint" or r["commit_id"] in committed
-            )
+            log = self.spark.read.schema(LOG_SCHEMA).parquet(self._path("_log"))
+            rows = log.where(F.col("kind").isin(*FULL_KINDS)).select("version", "location", "commit_id").collect()
+            self._fulls = sorted((r["version"], r["location"], r["commit_id"]) for r in rows)
         return self._fulls
 
     def _full_versions(self) -> DataFrame:
@@ -168,12 +171,6 @@ class VersionedTable:
     def _base_of(self, version: int) -> tuple[int, str | None, str]:
         return max((f for f in self._full_list() if f[0] <= version), key=lambda f: f[0])
 
-    def _index_full(self, version: int, location: str | None, commit_id: str, kind: str) -> None:
-        self.spark.createDataFrame([(version, location, commit_id, kind)], INDEX_SCHEMA).coalesce(
-            1
-        ).write.mode("append").parquet(self._path("_full_index"))
-        self._fulls = None
-
     def adopt(self, location: str, operation: str = "WRITE", parameters: dict | None = None) -> int:
         """Commit Parquet files already written at ``location`` (with this
         table's columns) as a full snapshot at the next version, without
@@ -181,9 +178,8 @@ class VersionedTable:
         version = self.latest_version() + 1
         rows = self.spark.read.schema(self.schema).parquet(location).count()
         cid = _new_commit()
-        self._index_full(version, location, cid, "version")
         self._append_log(
-            [(version, operation, location, "full", None, None, None, rows, json.dumps(parameters or {}))], cid
+            [(version, operation, location, "full", None, None, None, rows, json.dumps(parameters or {}))], cid, location
         )
         return version
 
@@ -205,7 +201,8 @@ class VersionedTable:
 
     def history(self) -> DataFrame:
         """The commit log: one row per version."""
-        return self.spark.read.schema(LOG_SCHEMA).parquet(self._path("_log"))
+        log = self.spark.read.schema(LOG_SCHEMA).parquet(self._path("_log"))
+        return log.where(F.col("kind") != F.lit("checkpoint")).drop("location")
 
     def latest_version(self) -> int:
         if self._latest is None:
@@ -308,9 +305,10 @@ class VersionedTable:
         data = df.select(*self.schema.fieldNames())
         if files is not None:
             data = data.repartition(files)
-        _write_versioned(data.withColumn(VERSION, F.lit(version).cast("long")), self._path("full"), cid)
-        rows = self._read_part("full", [F.col(VERSION) == version, F.col(COMMIT) == cid]).count()
-        self._index_full(version, None, cid, "version")
+        counted = Observation("rows")
+        observed = data.withColumn(VERSION, F.lit(version).cast("long")).observe(counted, F.count(F.lit(1)).alias("n"))
+        _write_versioned(observed, self._path("full"), cid)
+        rows = int(counted.get["n"])
         self._append_log(
             [(version, operation, source, "full", None, None, None, rows, json.dumps(parameters or {}))], cid
         )
@@ -426,6 +424,8 @@ class VersionedTable:
         return [r[VERSION] for r in counts]
 
     def _row_count(self, version: int) -> int:
+        if self._last_rows is not None and self._last_rows[0] == version:
+            return self._last_rows[1]
         row = self.history().where(F.col("version") == version).select("num_rows").first()
         if row is not None and row[0] is not None:
             return int(row[0])
@@ -487,7 +487,7 @@ class VersionedTable:
         state = self._state(version)
         cid = _new_commit()
         _write_versioned(state.withColumn(VERSION, F.lit(version).cast("long")), self._path("full"), cid)
-        self._index_full(version, None, cid, "checkpoint")
+        self._append_log([(version, "CHECKPOINT", None, "checkpoint", None, None, None, None, "{}")], cid)
 
 
 # ----- clones ---------------------------------------------------------------
