@@ -8,19 +8,21 @@ Layout under the table root:
                   id and whether the version is a full snapshot, a keyed
                   change set or appended rows; plus ``checkpoint`` rows for
                   full snapshots stored later for an existing version.
-* ``full/``       full snapshots, partitioned by ``_version``.
-* ``changes/``    keyed change sets (upserts and delete markers),
-                  partitioned by ``_version``.
+* ``full/``       full snapshots, partitioned by ``_version`` and ``_commit``.
+* ``changes/``    keyed change sets (upserts and delete markers), same
+                  partitioning.
+* ``appends/``    rows added by appends to tables without keys.
 * ``_expiry/``    expiry and pin records.
 
 The state at version v is the newest full snapshot c <= v, overlaid with
 the change sets of versions c+1..v: per key the newest change wins and a
-delete marker removes the key. Readers only see versions present in the
-log, and a log row is appended after its data is written, so a reader never
-sees a partial commit. Data files of a commit sit under their own
-``_commit=<id>`` folder; a commit whose log row was never written (the
-driver died in between) is ignored by readers, and retrying it cannot mix
-its rows with the abandoned attempt. Reading a version is a partition-pruned scan plus
+delete marker removes the key (tables without keys add the appended rows
+instead). Readers only see versions present in the log, and a log row is
+appended after its data is written, so a reader never sees a partial
+commit. Data files of a commit sit under their own ``_commit=<id>``
+folder; a commit whose log row was never written (the driver died in
+between) is ignored by readers, and retrying it cannot mix its rows with
+the abandoned attempt. Reading a version is a partition-pruned scan plus
 one aggregate by key; nothing passes through the driver except version
 numbers and per-commit metrics.
 """
