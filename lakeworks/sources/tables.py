@@ -26,3 +26,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(data_dir, name))
+
+
+def register_views(spark: SparkSession, data_dir: str, names: list[str] | None = None) -> list[str]:
+    """Register each table as a temporary view under its own name, with its
+    declared schema, so the same queries can be written in SQL; both APIs
+    give the same optimised plan."""
+    from lakeworks.schemas import TABLES
+
+    registered = []
+    for name in names or list(TABLES):
+        read_table(spark, data_dir, name).createOrReplaceTempView(name)
+        registered.append(name)
+    return registered

@@ -26,3 +26,12 @@ def test_cluster_settings_scale_with_input():
     assert int(small["spark.sql.shuffle.partitions"]) == 200
     assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (256 * 1024**2)
     assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_sql_api_gives_the_same_result(spark, sf001):
+    from lakeworks.sources.tables import register_views
+
+    register_views(spark, sf001, ["web_events"])
+    by_sql = spark.sql(clickstream.REVENUE_BY_SOURCE_SQL).collect()
+    by_api = clickstream.revenue_by_source(spark, sf001).collect()
+    assert [tuple(r) for r in by_sql] == [tuple(r) for r in by_api]
