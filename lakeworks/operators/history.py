@@ -130,10 +130,19 @@ class VersionedTable:
 
     @classmethod
     def open(cls, spark: SparkSession, root: str, clock: Callable[[int], dt.datetime] = wall_clock) -> "VersionedTable":
-        """An existing table, with the schema and keys it was created with."""
-        log = spark.read.schema(LOG_SCHEMA).parquet(os.path.join(root, "_log"))
-        created = json.loads(log.where(F.col("version") == 0).first()["parameters"])
-        return cls(spark, root, T.StructType.fromJson(json.loads(created["schema"])), created["keys"], clock)
+        """An existing table, with the schema and keys it was created with.
+        The whole commit log (one small row per version) is read once."""
+        rows = spark.read.schema(LOG_SCHEMA).parquet(os.path.join(root, "_log")).collect()
+        created = json.loads(next(r for r in rows if r["version"] == 0 and r["kind"] == "full")["parameters"])
+        table = cls(spark, root, T.StructType.fromJson(json.loads(created["schema"])), created["keys"], clock)
+        versions = [r for r in rows if r["kind"] != "checkpoint"]
+        latest = max(versions, key=lambda r: r["version"])
+        table._latest = latest["version"]
+        table._commits = {r["commit_id"] for r in versions}
+        table._fulls = sorted((r["version"], r["location"], r["commit_id"]) for r in rows if r["kind"] in FULL_KINDS)
+        if latest["num_rows"] is not None:
+            table._last_rows = (latest["version"], int(latest["num_rows"]))
+        return table
 
     # ----- paths and log --------------------------------------------------
 

@@ -54,11 +54,10 @@ def publish(spark: SparkSession, df: DataFrame, path: str, operation: str = "REF
     readers keep seeing the previous version until the new one is complete.
     Returns the published rows."""
     try:
-        table = VersionedTable(spark, path, df.schema)
-        table.latest_version()
+        table = VersionedTable.open(spark, path)
     except Exception:
         table = VersionedTable.create(spark, path, df.schema)
-    return table.snapshot(table.overwrite(df, operation))
+    return table.scan(table.overwrite(df, operation))
 
 
 def published(spark: SparkSession, path: str) -> DataFrame:
@@ -110,8 +109,7 @@ def run_customer_flow(spark: SparkSession, landing_dir: str, root: str) -> DataF
         [T.StructField(c, T.StringType()) for c in [*cust.CURRENT_COLUMNS, "operation", "arrival_file"]]
     )
     try:
-        state = VersionedTable(spark, state_root, state_schema, [cust.KEY])
-        state.latest_version()
+        state = VersionedTable.open(spark, state_root)
     except Exception:
         state = VersionedTable.create(spark, state_root, state_schema, [cust.KEY])
 
