@@ -68,16 +68,15 @@ def run_batches(stream: DataFrame, handle, checkpoint_dir: str) -> None:
 
 def hinted_schema(
     spark: SparkSession, sample_dir: str, fmt: str, hints: Mapping[str, T.DataType] | None = None,
-    options: Mapping[str, str] | None = None, sample_ratio: float = 1.0,
+    options: Mapping[str, str] | None = None, sample_ratio: float = 0.1,
 ) -> T.StructType:
-    """A schema for a file stream: inferred by a batch read of the files
-    already landed (optionally a sampled fraction), with ``hints``
-    overriding the inferred type of named fields."""
-    reader = spark.read.format(fmt).options(**(options or {}))
+    """A schema for a file stream: inferred by a batch read of a sampled
+    fraction of the records already landed, with ``hints`` overriding the
+    inferred type of named fields (so a field the sample happens to miss or
+    mistype can be pinned)."""
+    reader = spark.read.format(fmt).options(**(options or {})).option("samplingRatio", sample_ratio)
     if fmt == "csv":
         reader = reader.option("inferSchema", True)
-    if fmt == "json" and sample_ratio < 1.0:
-        reader = reader.option("samplingRatio", sample_ratio)
     inferred = reader.load(sample_dir).schema
     hints = dict(hints or {})
     return T.StructType([T.StructField(f.name, hints.get(f.name, f.dataType), True) for f in inferred.fields])
