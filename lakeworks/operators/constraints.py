@@ -25,14 +25,18 @@ def violation_counts(df: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
 
 
 def checked_write(
-    spark: SparkSession, df: DataFrame, rules: Mapping[str, Column], path: str, mode: str = "overwrite"
+    spark: SparkSession, df: DataFrame, rules: Mapping[str, Column], path: str, mode: str = "overwrite",
+    raise_on_violation: bool = False,
 ) -> DataFrame:
     """Write ``df`` to ``path`` only when no rule is violated.
 
     Counts are computed first (a small aggregate collected to the driver);
     when any rule fails, nothing is written and the target stays as it was.
-    Returns the violation report (empty when the write happened)."""
+    Returns the violation report (empty when the write happened), or raises
+    ``ConstraintViolation`` with it when ``raise_on_violation``."""
     found = {r["rule"]: r["violations"] for r in violation_counts(df, rules).collect()}
+    if found and raise_on_violation:
+        raise ConstraintViolation(found)
     if not found:
         df.write.mode(mode).parquet(path)
     return spark.createDataFrame(sorted(found.items()), "rule string, violations bigint")

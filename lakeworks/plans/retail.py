@@ -131,7 +131,8 @@ FROM retail_orders
 """
 
 
-def retail_order_rules(df: DataFrame) -> dict[str, Column]:
+def retail_order_rules() -> dict[str, Column]:
+    """The order table's constraints; a null or unreadable value violates."""
     n = plain_int(F.col("number_of_line_items"))
     return {
         "valid_order_number": F.col("order_number").isNotNull(),
@@ -145,7 +146,7 @@ def retail_orders_constraints(spark: SparkSession, data_dir: str, out_dir: str |
     none is violated. Returns one row per violated rule with its count."""
     orders = read_table(spark, data_dir, "retail_orders")
     path = out_dir or scratch_dir(spark, "retail_orders_checked")
-    return checked_write(spark, orders, retail_order_rules(orders), path)
+    return checked_write(spark, orders, retail_order_rules(), path)
 
 
 RETAIL_ORDERS_CONSTRAINTS_SQL = """

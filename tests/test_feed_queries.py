@@ -128,3 +128,19 @@ def test_bulk_merges_equal_file_by_file_merges(spark, sf0001, tmp_path):
         assert (g["order_count"], g["first_day"], g["last_day"]) == (r["order_count"], r["first_day"], r["last_day"])
         assert abs(g["total_revenue"] - r["total_revenue"]) < 1e-6
     assert not got
+
+
+def test_rejected_write_leaves_target_unchanged(spark, tmp_path):
+    from lakeworks.operators.constraints import ConstraintViolation, checked_write
+
+    path = str(tmp_path / "t")
+    rules = {"positive": F.col("v") > 0}
+    # Made-up rows for the test; the second batch holds a null and a negative value.
+    good = spark.createDataFrame([(1, 1.0), (2, 2.0)], "id int, v double")
+    bad = spark.createDataFrame([(3, None), (4, -1.0), (5, 5.0)], "id int, v double")
+    assert checked_write(spark, good, rules, path).count() == 0
+    report = checked_write(spark, bad, rules, path)
+    assert [tuple(r) for r in report.collect()] == [("positive", 2)]
+    with pytest.raises(ConstraintViolation):
+        checked_write(spark, bad, rules, path, raise_on_violation=True)
+    assert sorted(r["id"] for r in spark.read.parquet(path).collect()) == [1, 2]
