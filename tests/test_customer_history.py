@@ -159,3 +159,25 @@ def test_abandoned_commit_is_ignored(spark, tmp_path):
     assert v == 2
     reopened = VersionedTable(spark, str(tmp_path / "t"), h.TABLE_SCHEMA, ["customer_id"])
     assert {r["customer_id"] for r in reopened.snapshot().collect()} == {"a", "b"}
+
+
+def test_change_capture_ignores_batch_split_and_order(spark, sf0001):
+    import random
+
+    from lakeworks.plans import customers
+    from lakeworks.sources.tables import read_table
+
+    feed = read_table(spark, sf0001, "customer_feed")
+    clean = customers.clean_changes(feed).cache()
+    once = sorted(tuple(r) for r in customers.current_from_state(customers.capture_changes(clean)).collect())
+    files = sorted(r[0] for r in clean.select("arrival_file").distinct().collect())
+    rng = random.Random(7)
+    for _ in range(2):
+        order = files[:]
+        rng.shuffle(order)
+        cut = rng.randrange(1, len(order))
+        state = None
+        for group in (order[:cut], order[cut:]):
+            state = customers.capture_changes(clean.where(clean.arrival_file.isin(group)), state)
+        folded = sorted(tuple(r) for r in customers.current_from_state(state).collect())
+        assert folded == once
