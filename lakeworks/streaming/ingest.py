@@ -74,9 +74,16 @@ def hinted_schema(
     fraction of the records already landed, with ``hints`` overriding the
     inferred type of named fields (so a field the sample happens to miss or
     mistype can be pinned)."""
-    reader = spark.read.format(fmt).options(**(options or {})).option("samplingRatio", sample_ratio)
-    if fmt == "csv":
-        reader = reader.option("inferSchema", True)
-    inferred = reader.load(sample_dir).schema
+    def infer(ratio: float) -> T.StructType:
+        reader = spark.read.format(fmt).options(**(options or {})).option("samplingRatio", ratio)
+        if fmt == "csv":
+            reader = reader.option("inferSchema", True)
+        return reader.load(sample_dir).schema
+
+    inferred = infer(sample_ratio)
+    if not inferred.fields and sample_ratio < 1.0:
+        inferred = infer(1.0)
     hints = dict(hints or {})
+    missing = [T.StructField(n, t, True) for n, t in hints.items() if n not in inferred.fieldNames()]
+    inferred = T.StructType(list(inferred.fields) + missing)
     return T.StructType([T.StructField(f.name, hints.get(f.name, f.dataType), True) for f in inferred.fields])

@@ -94,3 +94,17 @@ def test_readings_flow_equals_batch(spark, sf0001, tmp_path):
     con = duck(sf0001)
     assert_same(daily, con, monitoring.DAILY_PATIENT_AVG_SQL)
     assert_same(flows.enriched_readings(spark, root), con, monitoring.RECORDINGS_ENRICHED_SQL)
+
+
+def test_hinted_schema_on_a_tiny_landing(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from lakeworks.streaming.ingest import hinted_schema
+
+    folder = tmp_path / "one"
+    folder.mkdir()
+    # A made-up single reading for the test: a 10% sample may hold no record.
+    (folder / "r.json").write_text('{"device_id": 1, "mrn": 2, "heartrate": 70.5, "time": 5}\n')
+    schema = hinted_schema(spark, str(folder), "json", {"time": T.DoubleType(), "note": T.StringType()})
+    assert schema["time"].dataType == T.DoubleType()
+    assert set(schema.fieldNames()) == {"device_id", "mrn", "heartrate", "time", "note"}
