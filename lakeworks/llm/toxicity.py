@@ -96,7 +96,7 @@ class Classifier:
             best = np.maximum.reduceat(out, first[:-1], axis=0)
             best[empty] = 0
             pooled.append(best + bias)
-        return np.maximum(np.concatenate(pooled, 1), 0) @ self.weigh + self.start
+        return np.concatenate(pooled, 1) @ self.weigh + self.start
 
     def scores(self, logits: np.ndarray, spelling: np.ndarray) -> np.ndarray:
         language = (spelling @ self.spelling.T).argmax(1)
@@ -118,10 +118,11 @@ def _features(rows: DataFrame) -> list[dict]:
     return sorted(rows.mapInArrow(run, "label int, lang string, ids binary, bytes array<long>").toArrow().to_pylist(), key=lambda r: (r["label"], r["ids"], r["lang"]))
 
 
-def fit(rows: DataFrame, rounds: int = 4, rate: float = 0.05, seed: int = 1) -> Classifier:
+def fit(rows: DataFrame, steps: int = 10_000, rate: float = 0.003, seed: int = 1) -> Classifier:
     """Fit on labelled rows (text, label 0 or 1, lang), a bounded sample.
 
-    Null texts count as empty, a null lang as a language of its own. Without
+    The sample is read again and again until about ``steps`` texts have
+    corrected the model, four times at least. Null texts count as empty, a null lang as a language of its own. Without
     rows of both classes the model gives every text the same low score.
     """
     rng = np.random.default_rng(seed)
@@ -146,17 +147,17 @@ def fit(rows: DataFrame, rounds: int = 4, rate: float = 0.05, seed: int = 1) ->
         return model
     kept = rng.random(len(docs)) < 0.8
     weight = np.where(label == 1, (label == 0).sum() / (label == 1).sum(), 1.0).clip(0.2, 5)
+    rounds = min(40, max(4, steps // len(docs)))
     for turn in range(rounds):
-        step = rate / (1 + turn)
+        step = rate / (1 + 4 * turn / rounds)
         for i in rng.permutation(np.flatnonzero(kept)):
             vectors = table[ids[i]].sum(1)
             best, places = model.pooled(vectors)
-            on = best > 0
-            error = weight[i] * (1 / (1 + np.exp(-float(np.clip((best * on) @ model.weigh + model.start, -40, 40)))) - label[i])
+            error = weight[i] * (1 / (1 + np.exp(-float(np.clip(best @ model.weigh + model.start, -40, 40)))) - label[i])
             if abs(error) < 0.01:
                 continue
-            back = np.clip(error * model.weigh * on, -1, 1)
-            model.weigh -= step * np.clip(error * best * on, -1, 1)
+            back = np.clip(error * model.weigh, -1, 1)
+            model.weigh -= step * np.clip(error * best, -1, 1) / parts
             model.start -= step * error
             for k, (filters_, bias, place) in enumerate(zip(model.filters, model.bias, places, strict=True)):
                 own = back[k * FILTERS:(k + 1) * FILTERS]
@@ -173,17 +174,17 @@ def fit(rows: DataFrame, rounds: int = 4, rate: float = 0.05, seed: int = 1) ->
     counts = np.array([d["bytes"] for d in docs], np.float64)
     spelling = np.array([counts[of == i].sum(0) + 0.5 for i in range(len(langs))])
     model.spelling = np.log(spelling / spelling.sum(1, keepdims=True))
-    found = np.array([np.maximum(model.pooled(table[x].sum(1))[0], 0) @ model.weigh + model.start for x in ids])
+    found = np.array([model.pooled(table[x].sum(1))[0] @ model.weigh + model.start for x in ids])
     guess = (counts @ model.spelling.T).argmax(1)
-    everywhere = _threshold(found[~kept], label[~kept])
+    everywhere = _threshold(found[~kept], label[~kept], _threshold(found, label, 0.0, 3))
     model.shift = np.array([_threshold(found[(guess == i) & ~kept], label[(guess == i) & ~kept], everywhere) for i in range(len(langs))])
     return model
 
 
-def _threshold(logits: np.ndarray, label: np.ndarray, default: float = 0.0) -> float:
+def _threshold(logits: np.ndarray, label: np.ndarray, default: float, least: int = 10) -> float:
     """The middle of the cut with the fewest errors, a clean text weighing
-    twice; the default without ten texts of each class."""
-    if min((label == 1).sum(), (label == 0).sum()) < 10:
+    twice; the default without ``least`` texts of each class."""
+    if min((label == 1).sum(), (label == 0).sum()) < least:
         return default
     order = np.argsort(logits)
     logits, label = logits[order], label[order]

@@ -35,7 +35,7 @@ def test_batch_scoring_equals_text_by_text(corpus):
     model = toxicity.fit(corpus.limit(200))
     texts = ["", "a1", None, "a1 grumbka", "grumbka a1 bb3 cc4", "", "é " * 50, "x", None]
     words = split(pa.array(texts))
-    one = [np.maximum(model.pooled(model.table[toxicity._rows(w)].sum(1))[0], 0) @ model.weigh + model.start for w in (split(pa.array([t])) for t in texts)]
+    one = [model.pooled(model.table[toxicity._rows(w)].sum(1))[0] @ model.weigh + model.start for w in (split(pa.array([t])) for t in texts)]
     assert np.allclose(model.logits(words), one, atol=1e-4)
 
 
