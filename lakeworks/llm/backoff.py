@@ -31,7 +31,7 @@ from lakeworks.session import scratch_dir
 START, END = np.uint64(0x5354415254), np.uint64(0x454E44)
 #: Counts above this one are taken as they are.
 RELIABLE = 5
-BLOCK_BYTES = 24 << 20
+BLOCK_BYTES = 12 << 20
 #: About so many n-grams are added up by one part.
 PART = 2 << 20
 
