@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakeworks.schemas import WEB_EVENT
 
@@ -14,9 +18,15 @@ def value_text(col: str = "value") -> Column:
 
 
 def is_json_object(text: Column) -> Column:
-    """True when the text is a well-formed JSON object (false for arrays,
-    scalars, truncated or malformed text)."""
-    return F.json_object_keys(text).isNotNull()
+    """True when the text is one well-formed JSON object (false for arrays,
+    scalars, truncated or malformed text, and text after the object)."""
+    return F.json_object_keys(text).isNotNull() & is_json(text)
+
+
+def is_json(text: Column) -> Column:
+    """True when the text is exactly one JSON value: as the only entry of an
+    array it still parses, and makes an array of length one."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
 
 
 def parse_event(text: Column) -> Column:
@@ -34,13 +44,33 @@ def _ill_typed_case(value: str, key: str) -> str:
     return f"(NOT is_variant_null({value}) AND CASE {key} {' '.join(branches)} ELSE FALSE END)"
 
 
+def _as_text(kind: T.DataType) -> T.DataType:
+    """The same layout with every single value as text."""
+    if isinstance(kind, T.StructType):
+        return T.StructType([T.StructField(f.name, _as_text(f.dataType)) for f in kind.fields])
+    return T.ArrayType(_as_text(kind.elementType)) if isinstance(kind, T.ArrayType) else T.StringType()
+
+
+def _loses(typed: Column, text: Column, kind: T.DataType) -> Column:
+    """True when a value that reads as text became null as its type, at any depth."""
+    if isinstance(kind, T.StructType):
+        return reduce(or_, [_loses(typed[f.name], text[f.name], f.dataType) for f in kind.fields])
+    if isinstance(kind, T.ArrayType):
+        both = F.zip_with(typed, text, lambda a, b: _loses(a, b, kind.elementType))
+        return F.coalesce(F.exists(both, lambda lost: lost), F.lit(False))
+    return text.isNotNull() & typed.isNull()
+
+
 def rescued_fields(text_col: str) -> Column:
     """JSON object text of the top-level fields that do not fit the event
     layout: unknown names, and known names whose value cannot be read as the
-    declared type. Each keeps its original JSON value. Null when nothing is
+    declared type, also in parts of it. Each keeps its original JSON value. Null when nothing is
     rescued or the text is not a JSON object."""
     layout = ", ".join(f"'{f.name}'" for f in WEB_EVENT.fields)
     fields = f"from_json({text_col}, 'map<string,variant>')"
     keep = f"(k, v) -> NOT array_contains(array({layout}), k) OR {_ill_typed_case('v', 'k')}"
-    kept = F.expr(f"map_filter({fields}, {keep})")
+    text, typed = F.from_json(text_col, _as_text(WEB_EVENT)), parse_event(F.col(text_col))
+    lost = F.array(*[F.when(_loses(typed[f.name], text[f.name], f.dataType), F.lit(f.name)) for f in WEB_EVENT.fields])
+    misfits = F.map_keys(F.expr(f"map_filter({fields}, {keep})"))
+    kept = F.map_filter(F.expr(fields), lambda k, v: F.array_contains(F.array_compact(F.concat(misfits, lost)), k))
     return F.when(F.size(kept) > 0, F.to_json(kept))

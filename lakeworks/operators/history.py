@@ -39,6 +39,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakeworks.session import path_exists
+
 VERSION = "_version"
 COMMIT = "_commit"
 DELETED = "_deleted"
@@ -151,6 +153,8 @@ class VersionedTable:
 
     def _append_log(self, rows: list[tuple], commit_id: str, location: str | None = None) -> None:
         """The commit point: versions become visible when their log rows land."""
+        if not rows:
+            return
         stamped = [(r[0], self.clock(r[0])) + tuple(r[1:]) + (commit_id, location) for r in rows]
         self.spark.createDataFrame(stamped, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self._path("_log"))
         top = max(r[0] for r in rows)
@@ -222,10 +226,7 @@ class VersionedTable:
 
     def _expiry(self) -> DataFrame | None:
         path = self._path("_expiry")
-        try:
-            return self.spark.read.schema(EXPIRY_SCHEMA).parquet(path)
-        except Exception:
-            return None
+        return self.spark.read.schema(EXPIRY_SCHEMA).parquet(path) if path_exists(self.spark, path) else None
 
     def _expiry_state(self) -> tuple[int, set[int]]:
         if self._expiry_cache is None:
@@ -295,9 +296,9 @@ class VersionedTable:
             fields.append(T.StructField(DELETED, T.BooleanType()))
         fields += [T.StructField(VERSION, T.LongType()), T.StructField(COMMIT, T.StringType())]
         path = self._path(part)
-        try:
+        if path_exists(self.spark, path):
             df = self.spark.read.schema(T.StructType(fields)).parquet(path)
-        except Exception:
+        else:
             df = self.spark.createDataFrame([], T.StructType(fields))
         if part != "full":
             df = df.where(F.col(COMMIT).isin(sorted(self._committed())))
@@ -336,16 +337,18 @@ class VersionedTable:
         snapshot of the new version (not a new version), which bounds how
         many change sets any later read has to overlay."""
         batch = changes.withColumn("__batch", F.lit(source or ""))
-        version = self.merge_batches(batch, "__batch", operation, parameters)[-1]
+        only = self.spark.createDataFrame([(source or "",)], "__batch string")
+        version = self.merge_batches(batch, "__batch", operation, parameters, only)[-1]
         if snapshot_every and version - self._base_of(version)[0] >= snapshot_every:
             self._write_full_at(version)
         return version
 
     def merge_batches(self, changes: DataFrame, batch_col: str, operation: str = "MERGE",
-                      parameters: dict | None = None) -> list[int]:
+                      parameters: dict | None = None, batches: DataFrame | None = None) -> list[int]:
         """Commit one version per distinct ``batch_col`` value, in ascending
         order, as if each batch were merged separately; all versions are
-        computed and written in one job.
+        computed and written in one job. ``batches`` lists the values when
+        some of them may have no changes: they get a version as well.
 
         ``changes`` holds at most one row per (batch, key) with a ``_deleted``
         flag. A key's presence before each change comes from a window over
@@ -353,7 +356,7 @@ class VersionedTable:
         wait for each other. A delete of an absent key changes nothing and
         is not stored."""
         first = self.latest_version() + 1
-        batches = changes.select(batch_col).distinct().withColumn(
+        batches = (changes if batches is None else batches).select(batch_col).distinct().withColumn(
             VERSION, (F.row_number().over(Window.orderBy(batch_col)) + first - 1).cast("long")
         )
         staged = changes.join(batches, batch_col)
@@ -450,7 +453,10 @@ class VersionedTable:
     # ----- expiry and pins --------------------------------------------------
 
     def pin(self, version: int) -> None:
-        """Keep ``version`` readable through expiry (used by shallow clones)."""
+        """Keep ``version`` readable through expiry (used by shallow clones).
+        An expired version cannot be pinned."""
+        if not self.readable(version):
+            raise VersionNotReadable(f"version {version} is not readable")
         self._record_expiry("pin", version)
 
     def _record_expiry(self, kind: str, version: int) -> None:

@@ -19,7 +19,9 @@ TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 def planned_files(table: VersionedTable, target_bytes: int = TARGET_FILE_BYTES) -> int:
     """Number of output files for ~``target_bytes`` each, from the sizes of
-    the current files (file metadata only; no data is read)."""
+    the current files (file metadata only). A version that is made of changes
+    is stored as a snapshot first."""
+    table._write_full_at(table.latest_version())
     sizes = table.scan().select("_metadata.file_path", "_metadata.file_size").distinct()
     total = sizes.agg(F.sum("file_size")).first()[0] or 0
     return max(1, -(-int(total) // target_bytes))

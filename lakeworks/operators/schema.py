@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakeworks.session import path_exists
+
 SCHEMA_LOG = T.StructType([T.StructField("seq", T.LongType()), T.StructField("schema", T.StringType())])
 
 
@@ -24,10 +26,10 @@ class SchemaMismatch(Exception):
 
 
 def stored_schema(spark: SparkSession, path: str) -> tuple[int, T.StructType] | None:
-    try:
-        row = spark.read.schema(SCHEMA_LOG).parquet(os.path.join(path, "_schema")).orderBy(F.col("seq").desc()).first()
-    except Exception:
+    log = os.path.join(path, "_schema")
+    if not path_exists(spark, log):
         return None
+    row = spark.read.schema(SCHEMA_LOG).parquet(log).orderBy(F.col("seq").desc()).first()
     if row is None:
         return None
     return row["seq"], T.StructType.fromJson(json.loads(row["schema"]))

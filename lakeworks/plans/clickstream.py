@@ -177,8 +177,9 @@ FROM web_events GROUP BY 1
 
 def event_sample(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Bernoulli sample of event rows: each row, repeats included, is kept
-    independently with probability ``fraction``. Sampling happens inside each
-    scan task (no shuffle); the same files, fraction and seed give the same
-    rows."""
+    independently with probability ``fraction``. The draw hashes the row's
+    place in its file with the seed, so the same files, fraction and seed give
+    the same rows however the scan is split; nothing is shuffled."""
     events = read_table(spark, data_dir, "web_events")
-    return events.sample(withReplacement=False, fraction=fraction, seed=seed)
+    draw = F.pmod(F.xxhash64("_metadata.file_name", "_metadata.row_index", F.lit(seed)), F.lit(1 << 30))
+    return events.where(draw < fraction * (1 << 30))

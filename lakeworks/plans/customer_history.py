@@ -54,12 +54,13 @@ def build_customer_table(
     first ``upto``). Returns the table and the per-file changes."""
     root = root or scratch_dir(spark, "customers_versioned")
     table = VersionedTable.create(spark, root, TABLE_SCHEMA, [KEY], HISTORY_CLOCK)
-    changes = file_changes(read_table(spark, data_dir, "customer_feed"))
+    feed = read_table(spark, data_dir, "customer_feed")
+    changes, files = file_changes(feed), feed.select("arrival_file").distinct()
     if upto is not None:
-        files = changes.select("arrival_file").distinct().orderBy("arrival_file").limit(upto)
-        table.merge_batches(changes.join(files, "arrival_file", "left_semi"), "arrival_file")
+        files = files.orderBy("arrival_file").limit(upto)
+        table.merge_batches(changes.join(files, "arrival_file", "left_semi"), "arrival_file", batches=files)
     else:
-        table.merge_batches(changes, "arrival_file")
+        table.merge_batches(changes, "arrival_file", batches=files)
     return table, changes
 
 
@@ -129,8 +130,11 @@ def customer_clone_sync(spark: SparkSession, data_dir: str, clone_at: int | None
     a = files // 2 if clone_at is None else clone_at
     source, changes = build_customer_table(spark, data_dir, upto=a)
     clone = deep_clone(source, scratch_dir(spark, "customers_clone"), a)
-    done = changes.select("arrival_file").distinct().orderBy("arrival_file").limit(a)
-    source.merge_batches(changes.join(done, "arrival_file", "left_anti"), "arrival_file")
+    landed = read_table(spark, data_dir, "customer_feed").select("arrival_file").distinct()
+    done = landed.orderBy("arrival_file").limit(a)
+    source.merge_batches(
+        changes.join(done, "arrival_file", "left_anti"), "arrival_file", batches=landed.join(done, "arrival_file", "left_anti")
+    )
     in_clone = clone.snapshot()
     deletes = in_clone.where(F.col("state") == F.lit("CA")).withColumn(DELETED, F.lit(True))
     clone.merge_changes(deletes, "DELETE", source="state = 'CA'")

@@ -14,6 +14,7 @@ replayed update does not double its metrics.
 from __future__ import annotations
 
 import datetime as dt
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from lakeworks.operators.merge import insert_only
 from lakeworks.operators.quality import Rule
 from lakeworks.plans.customers import RULES_DATASET, customer_rules
 from lakeworks.plans.orders import order_rules, status_rules
-from lakeworks.session import checkpoint_root, scratch_dir
+from lakeworks.session import checkpoint_root, path_exists, scratch_dir
 from lakeworks.sources.tables import read_table
 
 PIPELINE = "orders_customers_status"
@@ -231,11 +232,9 @@ def flow_events(spark: SparkSession, data_dir: str, operator: str = "pipeline-op
 def append_events(spark: SparkSession, events: DataFrame, log_dir: str) -> DataFrame:
     """Append events whose id is not yet in the log (a replayed update adds
     nothing) and return the log."""
-    try:
-        existing = spark.read.schema(EVENT_SCHEMA).parquet(log_dir)
-        new = insert_only(existing, events.dropDuplicates(["id"]), ["id"])
-    except Exception:
-        new = events.dropDuplicates(["id"])
+    new = events.dropDuplicates(["id"])
+    if path_exists(spark, log_dir):
+        new = insert_only(spark.read.schema(EVENT_SCHEMA).parquet(log_dir), new, ["id"])
     new.write.mode("append").parquet(log_dir)
     return spark.read.schema(EVENT_SCHEMA).parquet(log_dir)
 
@@ -308,17 +307,17 @@ def lineage_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return edges_of_latest_update(event_log(spark, data_dir))
 
 
-def transitive_sources(edges: DataFrame, max_depth: int = 64) -> DataFrame:
+def transitive_sources(edges: DataFrame) -> DataFrame:
     """Every (dataset, source) pair reachable by following edges towards
     inputs, with the least number of edges. Breadth-first: each round joins
     the newest frontier to the edges and keeps pairs not seen before; it
-    stops when a round finds nothing (or at ``max_depth``). The frontier and
+    stops when a round finds nothing. The frontier and
     result are written and re-read each round so lineage stays short."""
     checkpoint_root(edges.sparkSession)
     step = edges.select(F.col("dataset"), F.col("input_dataset").alias("via")).distinct().cache()
     reached = step.select("dataset", F.col("via").alias("source"), F.lit(1).alias("depth")).checkpoint()
     frontier = reached
-    for depth in range(2, max_depth + 1):
+    for depth in count(2):
         nxt = (
             frontier.select("dataset", F.col("source").alias("mid"))
             .join(step.withColumnRenamed("dataset", "mid"), "mid")

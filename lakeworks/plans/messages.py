@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeworks.functions.messages import is_json_object, parse_event, rescued_fields, value_text
+from lakeworks.functions.messages import is_json, is_json_object, parse_event, rescued_fields, value_text
 from lakeworks.schemas import WEB_EVENT
 from lakeworks.session import scratch_dir
 from lakeworks.sources.tables import read_table
@@ -51,7 +51,7 @@ def message_json_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """A few nested fields pulled from each raw record by JSON path, without
     parsing the whole document into a struct. Malformed JSON gives nulls."""
     messages = read_table(spark, data_dir, "event_messages")
-    text = value_text()
+    text = F.when(is_json(value_text()), value_text())
     return messages.select(
         "partition",
         "offset",

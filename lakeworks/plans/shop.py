@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeworks.operators.cleaning import dedupe_coalesce, null_profile
+from lakeworks.plans.clickstream import EVENT_TYPE_PIVOT_SQL, event_type_pivot
 from lakeworks.sources.tables import read_table
 
 # Catalogue item ids: kind, tier and size codes, in the column order of the
@@ -27,11 +28,10 @@ def user_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every known email marked converted when it appears among purchase
     emails. A full outer join on the exact email text, so buyer emails with
     no user appear with a null user id."""
-    users = read_table(spark, data_dir, "web_users").select("user_id", "email").distinct()
+    users = read_table(spark, data_dir, "web_users").select("user_id", "email").where("email is not null").distinct()
     buyers = _buyer_emails(read_table(spark, data_dir, "purchases")).withColumn("buyer", F.lit(True))
     return (
         users.join(buyers, "email", "full")
-        .where(F.col("email").isNotNull())
         .select("user_id", "email", F.coalesce("buyer", F.lit(False)).alias("converted"))
     )
 
@@ -371,6 +371,33 @@ ORDER_PRODUCT_PIVOT_SQL = (
 )
 
 
+def clickpaths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What buyers did before and what they bought: one row per purchase with
+    its quantity of each catalogue item and its buyer's count of each event.
+
+    The buyer is the user with the purchase's email (the smallest id if there
+    are several); without one the event counts are NULL."""
+    purchases = read_table(spark, data_dir, "purchases").select("order_id", "email")
+    users = (
+        read_table(spark, data_dir, "web_users").where("email is not null and user_id is not null")
+        .groupBy("email").agg(F.min("user_id").alias("user_id"))
+    )
+    buyers = purchases.where("email is not null").join(users, "email").select("order_id", "user_id")
+    paths = buyers.join(event_type_pivot(spark, data_dir), "user_id")
+    orders = purchases.select("order_id").join(order_product_pivot(spark, data_dir), "order_id", "left")
+    return orders.join(paths, "order_id", "left")
+
+
+CLICKPATHS_SQL = f"""
+WITH items AS ({ORDER_PRODUCT_PIVOT_SQL}), events AS ({EVENT_TYPE_PIVOT_SQL}),
+     users AS (SELECT email, MIN(user_id) AS user_id FROM web_users WHERE email IS NOT NULL AND user_id IS NOT NULL GROUP BY email),
+     buyers AS (SELECT order_id, user_id FROM purchases JOIN users USING (email))
+SELECT order_id, items.* EXCLUDE (order_id), events.*
+FROM (SELECT order_id FROM purchases) LEFT JOIN items USING (order_id) LEFT JOIN buyers USING (order_id)
+LEFT JOIN events ON events.user_id = buyers.user_id
+"""
+
+
 def purchase_item_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchase lines (1-based position) matched to the catalogue on item id.
 

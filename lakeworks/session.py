@@ -65,19 +65,27 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     Reads ``spark.checkpoint.dir`` (or the context's checkpoint dir). If
-    neither is set, a local folder is created and registered; that only
-    happens in local runs, where no cluster has named a shared folder.
+    neither is set, a local master gets a new local folder; elsewhere
+    executors would write to their own disks, so that raises.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="lakeworks-")
         spark.sparkContext.setCheckpointDir(root)
         spark.conf.set(CHECKPOINT_CONF, root)
     return root.removeprefix("file:")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there; any other trouble raises."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of one job under the checkpoint root."""
     path = os.path.join(checkpoint_root(spark), "lakeworks", f"{name}-{uuid.uuid4().hex[:12]}")

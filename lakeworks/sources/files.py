@@ -14,7 +14,8 @@ def read_csv_strict(
 ) -> DataFrame:
     """Delimited text bound to a declared schema by position. ``FAILFAST``
     makes any malformed line (wrong field count or a value that does not
-    parse as its type) fail the read instead of yielding nulls."""
+    parse as its type) fail the read instead of yielding nulls. Only columns
+    that a query reads are checked; ``load_csv_strict`` checks all."""
     return (
         spark.read.schema(schema)
         .option("header", header)
@@ -25,6 +26,17 @@ def read_csv_strict(
     )
 
 
+def load_csv_strict(
+    spark: SparkSession, path: str, schema: T.StructType | str, target: str, sep: str = ",", header: bool = True
+) -> DataFrame:
+    """Delimited text written as a Parquet table at ``target``, which is
+    returned. Every value of every line is read, so one bad line fails the
+    load and nothing is published."""
+    rows = read_csv_strict(spark, path, schema, sep, header)
+    rows.write.parquet(target)
+    return spark.read.schema(rows.schema).parquet(target)
+
+
 def read_csv_inferred(spark: SparkSession, path: str, sep: str = ",", header: bool = True) -> DataFrame:
     """Delimited text with types inferred by a full pass over the data
     (opt-in: a declared schema avoids that extra pass)."""

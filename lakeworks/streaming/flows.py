@@ -24,6 +24,7 @@ from lakeworks.operators.quality import apply_rules, rule_metrics
 from lakeworks.plans import customers as cust
 from lakeworks.plans import orders as ords
 from lakeworks.schemas import CUSTOMER_FEED, ORDER_FEED, ORDER_STATUS
+from lakeworks.session import path_exists
 from lakeworks.streaming.ingest import file_stream, run_available, run_batches
 
 # The change-capture state stores a full snapshot after this many batches,
@@ -53,9 +54,9 @@ def publish(spark: SparkSession, df: DataFrame, path: str, operation: str = "REF
     """Replace a materialised result as a new version of a versioned table:
     readers keep seeing the previous version until the new one is complete.
     Returns the published rows."""
-    try:
+    if path_exists(spark, path):
         table = VersionedTable.open(spark, path)
-    except Exception:
+    else:
         table = VersionedTable.create(spark, path, df.schema)
     return table.scan(table.overwrite(df, operation))
 
@@ -108,9 +109,9 @@ def run_customer_flow(spark: SparkSession, landing_dir: str, root: str) -> DataF
     state_schema = T.StructType(
         [T.StructField(c, T.StringType()) for c in [*cust.CURRENT_COLUMNS, "operation", "arrival_file"]]
     )
-    try:
+    if path_exists(spark, state_root):
         state = VersionedTable.open(spark, state_root)
-    except Exception:
+    else:
         state = VersionedTable.create(spark, state_root, state_schema, [cust.KEY])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -213,8 +214,8 @@ def run_readings_flow(spark: SparkSession, recordings_landing: str, patients_lan
                       watermark: str | None = None) -> DataFrame:
     """One update of the heart-rate pipeline; returns the daily averages.
 
-    Readings (JSON, ``time`` hinted as DOUBLE) and patients (CSV with
-    header, types inferred from the landed files) are both streams. Their
+    Readings (JSON) and patients (CSV with header), with the types of all
+    columns that the flow uses declared, are both streams. Their
     inner join on mrn is written by a first query, which counts and drops
     non-positive heart rates per batch. A second query folds each batch of
     joined rows into per-(mrn, name, day) partial sums keyed by batch id,
@@ -226,8 +227,13 @@ def run_readings_flow(spark: SparkSession, recordings_landing: str, patients_lan
     from lakeworks.streaming.ingest import hinted_schema
 
     paths = FlowPaths(root)
-    reading_schema = hinted_schema(spark, recordings_landing, "json", {"time": T.DoubleType()})
-    patient_schema = hinted_schema(spark, patients_landing, "csv", {}, {"header": "true"})
+    reading_schema = hinted_schema(
+        spark, recordings_landing, "json",
+        {"device_id": T.LongType(), "mrn": T.LongType(), "heartrate": T.DoubleType(), "time": T.DoubleType()},
+    )
+    patient_schema = hinted_schema(
+        spark, patients_landing, "csv", {"mrn": T.LongType(), "name": T.StringType()}, {"header": "true"}
+    )
     readings = spark.readStream.schema(reading_schema).json(recordings_landing)
     patients = spark.readStream.schema(patient_schema).option("header", True).csv(patients_landing)
     if watermark:

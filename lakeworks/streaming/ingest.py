@@ -68,21 +68,15 @@ def run_batches(stream: DataFrame, handle, checkpoint_dir: str) -> None:
 
 def hinted_schema(
     spark: SparkSession, sample_dir: str, fmt: str, hints: Mapping[str, T.DataType] | None = None,
-    options: Mapping[str, str] | None = None, sample_ratio: float = 0.1,
+    options: Mapping[str, str] | None = None,
 ) -> T.StructType:
-    """A schema for a file stream: inferred by a batch read of a sampled
-    fraction of the records already landed, with ``hints`` overriding the
-    inferred type of named fields (so a field the sample happens to miss or
-    mistype can be pinned)."""
-    def infer(ratio: float) -> T.StructType:
-        reader = spark.read.format(fmt).options(**(options or {})).option("samplingRatio", ratio)
-        if fmt == "csv":
-            reader = reader.option("inferSchema", True)
-        return reader.load(sample_dir).schema
-
-    inferred = infer(sample_ratio)
-    if not inferred.fields and sample_ratio < 1.0:
-        inferred = infer(1.0)
+    """A schema for a file stream: inferred from all records already landed,
+    with ``hints`` overriding the inferred type of named fields (so a field
+    whose later values need a wider type can be pinned)."""
+    reader = spark.read.format(fmt).options(**(options or {}))
+    if fmt == "csv":
+        reader = reader.option("inferSchema", True)
+    inferred = reader.load(sample_dir).schema
     hints = dict(hints or {})
     missing = [T.StructField(n, t, True) for n, t in hints.items() if n not in inferred.fieldNames()]
     inferred = T.StructType(list(inferred.fields) + missing)
