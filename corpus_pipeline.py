@@ -21,8 +21,6 @@ from lakeworks.session import scratch_dir
 
 #: Up to this number, rejected ids are sent to every task (16 MB); beyond it they are joined by shuffle.
 SMALL = 2_000_000
-#: A byte costs eight bits without any model; a language that needs more does not describe the text.
-RAW_BITS = 8.0
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
@@ -39,9 +37,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Texts without letters, and those that the best language fails to compress."""
+    """Texts without a letter are in no language; short or mixed ones stay."""
     found = languages.predict(docs, languages.fit(languages.sample(docs)))
-    return _without(docs, found.where((F.col("lang_pred") == languages.UNKNOWN) | (F.col("bits") >= RAW_BITS)))
+    return _without(docs, found.where(F.col("lang_pred") == languages.UNKNOWN))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
