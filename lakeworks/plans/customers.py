@@ -73,7 +73,7 @@ def customer_rule_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return rule_metrics(feed, customer_rules(), RULES_DATASET)
 
 
-def _rule_sql(name: str) -> str:
+def rule_sql(name: str) -> str:
     return {
         "valid_id": "customer_id IS NOT NULL",
         "valid_operation": "operation IS NOT NULL",
@@ -87,8 +87,8 @@ RULE_NAMES = ["valid_id", "valid_operation", "valid_name", "valid_address", "val
 
 CUSTOMER_RULE_METRICS_SQL = " UNION ALL ".join(
     f"SELECT 'customers_bronze_clean' AS dataset, '{r}' AS rule, "
-    f"COUNT(*) FILTER (WHERE COALESCE({_rule_sql(r)}, FALSE)) AS passed_records, "
-    f"COUNT(*) FILTER (WHERE NOT COALESCE({_rule_sql(r)}, FALSE)) AS failed_records FROM customer_feed"
+    f"COUNT(*) FILTER (WHERE COALESCE({rule_sql(r)}, FALSE)) AS passed_records, "
+    f"COUNT(*) FILTER (WHERE NOT COALESCE({rule_sql(r)}, FALSE)) AS failed_records FROM customer_feed"
     for r in RULE_NAMES
 )
 
@@ -106,14 +106,14 @@ def customer_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def _failed_list_sql() -> str:
-    parts = [f"CASE WHEN NOT COALESCE({_rule_sql(r)}, FALSE) THEN '{r}' END" for r in sorted(RULE_NAMES)]
+    parts = [f"CASE WHEN NOT COALESCE({rule_sql(r)}, FALSE) THEN '{r}' END" for r in sorted(RULE_NAMES)]
     return f"list_sort(list_filter([{', '.join(parts)}], lambda x: x IS NOT NULL))"
 
 
 CUSTOMER_REJECTS_SQL = f"""
 SELECT customer_id, operation, timestamp, email, arrival_file, {_failed_list_sql()} AS failed_rules
 FROM customer_feed
-WHERE NOT COALESCE({_rule_sql('valid_operation')}, FALSE) OR NOT COALESCE({_rule_sql('valid_email')}, FALSE)
+WHERE NOT COALESCE({rule_sql('valid_operation')}, FALSE) OR NOT COALESCE({rule_sql('valid_email')}, FALSE)
 """
 
 
@@ -128,7 +128,7 @@ def customers_current(spark: SparkSession, data_dir: str) -> DataFrame:
 CUSTOMERS_CURRENT_SQL = f"""
 WITH clean AS (
   SELECT * FROM customer_feed
-  WHERE COALESCE({_rule_sql('valid_operation')}, FALSE) AND COALESCE({_rule_sql('valid_email')}, FALSE)),
+  WHERE COALESCE({rule_sql('valid_operation')}, FALSE) AND COALESCE({rule_sql('valid_email')}, FALSE)),
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY TRY_CAST(timestamp AS DOUBLE) DESC NULLS LAST,
          (operation = 'DELETE') DESC, arrival_file DESC, name DESC NULLS LAST, email DESC NULLS LAST,

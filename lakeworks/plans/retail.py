@@ -157,3 +157,45 @@ WITH t AS (SELECT CASE WHEN regexp_matches(number_of_line_items, '^[+-]?[0-9]+$'
            UNION ALL SELECT 'line_count_matches', COUNT(*) FILTER (WHERE NOT COALESCE(n = len(ordered_products), FALSE)) FROM t)
 SELECT rule, violations FROM c WHERE violations > 0
 """
+
+
+REPORTS = "reports"
+
+
+def monthly_product_sales(spark: SparkSession, data_dir: str, table: str = "monthly_product_sales") -> DataFrame:
+    """Monthly units and revenue per product over web shop and retail chain,
+    published as a managed table of the ``reports`` schema. A rerun replaces the
+    whole table. Repeated retail rows count once."""
+    web = read_table(spark, data_dir, "purchases").select("transaction_timestamp", F.explode("items").alias("item")).select(
+        F.timestamp_micros("transaction_timestamp").alias("at"), F.lit("web").alias("channel"), "item.item_id",
+        F.lit("USD").alias("currency"), F.col("item.quantity").alias("units"), F.col("item.item_revenue_in_usd").alias("revenue"),
+    )
+    retail = read_table(spark, data_dir, "retail_orders").distinct().select("order_datetime", F.explode("ordered_products").alias("item")).select(
+        F.timestamp_seconds(F.col("order_datetime").try_cast("bigint")).alias("at"), F.lit("retail").alias("channel"),
+        F.col("item.id").alias("item_id"), F.col("item.curr").alias("currency"), F.col("item.qty").alias("units"),
+        F.col("item.price").cast("double").alias("revenue"),
+    )
+    products = read_table(spark, data_dir, "products").select("item_id", F.col("name").alias("item_name"))
+    sales = (
+        web.unionByName(retail)
+        .groupBy(F.trunc(F.to_date("at"), "month").alias("month"), "channel", "item_id", "currency")
+        .agg(F.sum("units").alias("units"), F.sum("revenue").alias("revenue"))
+        .join(products, "item_id", "left")
+        .select("month", "channel", "item_id", "currency", "item_name", "units", "revenue")
+    )
+    if not spark.catalog.databaseExists(REPORTS):
+        spark.sql(f"CREATE SCHEMA {REPORTS} LOCATION '{scratch_dir(spark, REPORTS)}'")
+    sales.write.mode("overwrite").saveAsTable(f"{REPORTS}.{table}")
+    return spark.table(f"{REPORTS}.{table}")
+
+
+MONTHLY_PRODUCT_SALES_SQL = """
+WITH w AS (SELECT make_timestamp(transaction_timestamp) AS sold, 'web' AS channel, unnest(items) AS i FROM purchases),
+r AS (SELECT make_timestamp(TRY_CAST(order_datetime AS BIGINT) * 1000000) AS sold, 'retail' AS channel, unnest(ordered_products) AS i
+      FROM (SELECT DISTINCT * FROM retail_orders)),
+s AS (SELECT sold, channel, i.item_id AS item_id, 'USD' AS currency, i.quantity AS units, i.item_revenue_in_usd AS revenue FROM w
+      UNION ALL SELECT sold, channel, i.id, i.curr, i.qty, CAST(i.price AS DOUBLE) FROM r),
+g AS (SELECT CAST(date_trunc('month', sold) AS DATE) AS month, channel, item_id, currency, CAST(SUM(units) AS BIGINT) AS units,
+             SUM(revenue) AS revenue FROM s GROUP BY ALL)
+SELECT month, channel, g.item_id, currency, name AS item_name, units, revenue FROM g LEFT JOIN products p ON g.item_id = p.item_id
+"""

@@ -270,11 +270,16 @@ def run_readings_flow(spark: SparkSession, recordings_landing: str, patients_lan
 
     enriched_stream = spark.readStream.schema(enriched_schema).parquet(paths.recordings_enriched)
     run_batches(enriched_stream, fold, os.path.join(root, "_cp", "daily_partials"))
-    partials = spark.read.parquet(paths.daily_partials)
-    daily = partials.groupBy("mrn", "name", "date").agg(
-        (F.sum("hr_sum") / F.sum("hr_n")).alias("avg_heartrate")
-    ).select("mrn", "name", "avg_heartrate", "date")
-    return publish(spark, daily, paths.daily_patient_avg)
+    return publish(spark, daily_means(spark, root).drop("readings"), paths.daily_patient_avg)
+
+
+def daily_means(spark: SparkSession, root: str) -> DataFrame:
+    """Mean heart rate and number of joined readings per patient and day, over
+    all that the heart-rate pipeline has processed."""
+    partials = spark.read.parquet(FlowPaths(root).daily_partials)
+    return partials.groupBy("mrn", "name", "date").agg(
+        (F.sum("hr_sum") / F.sum("hr_n")).alias("avg_heartrate"), F.sum("hr_n").alias("readings")
+    ).select("mrn", "name", "avg_heartrate", "date", "readings")
 
 
 def enriched_readings(spark: SparkSession, root: str) -> DataFrame:
