@@ -1,47 +1,48 @@
-"""The flow event log of the order, customer and status pipeline, and the
-reports read from it: rule totals, latest update, operator actions,
-lineage edges and their transitive closure.
-
-The pipeline runs once per landed file: update i processes the i-th landed
-file of each feed (in landing order). Every update records a
-``create_update`` event, the operator's ``user_action``, one
-``flow_definition`` per dataset and one ``flow_progress`` per dataset with
-its rule counts. The per-update counts of all updates come from one grouped
-aggregate per feed; events are keyed by id and appended insert-only, so a
-replayed update does not double its metrics.
+"""The event log of the incremental pipelines, and the reports read from it:
+rule totals, latest updates, operator actions, lineage edges and their
+transitive closure.
+
+Each pipeline appends the events of every update (one batch of landed files) as
+it runs: who started it, the datasets it defines with their inputs, and its rule
+counts. Events are keyed by pipeline and batch, so a replayed update replaces its
+own events and never doubles a count.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
+from collections.abc import Mapping, Sequence
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeworks.operators.merge import insert_only
 from lakeworks.operators.quality import Rule
-from lakeworks.plans.customers import RULES_DATASET, customer_rules
-from lakeworks.plans.orders import order_rules, status_rules
-from lakeworks.session import checkpoint_root, path_exists, scratch_dir
-from lakeworks.sources.tables import read_table
-
-PIPELINE = "orders_customers_status"
+from lakeworks.session import checkpoint_root
 
-# The flow graph: each dataset with the datasets it reads.
+# Each pipeline's datasets with the datasets they read.
 FLOW_GRAPH = {
-    "orders_bronze": [],
-    "orders_silver": ["orders_bronze"],
-    "orders_by_date": ["orders_silver"],
-    "customers_bronze": [],
-    "customers_bronze_clean": ["customers_bronze"],
-    "customers_silver": ["customers_bronze_clean"],
-    "customer_counts_state": ["customers_silver"],
-    "subscribed_order_emails_v": ["orders_silver", "customers_silver"],
-    "status_bronze": [],
-    "status_silver": ["status_bronze"],
-    "email_updates": ["status_silver", "subscribed_order_emails_v"],
+    "orders": {
+        "orders_bronze": [],
+        "orders_silver": ["orders_bronze"],
+        "orders_by_date": ["orders_silver"],
+        "subscribed_order_emails_v": ["orders_silver", "customers_silver"],
+    },
+    "customers": {
+        "customers_bronze": [],
+        "customers_bronze_clean": ["customers_bronze"],
+        "customers_silver": ["customers_bronze_clean"],
+        "customer_counts_state": ["customers_silver"],
+    },
+    "status": {
+        "status_bronze": [],
+        "status_silver": ["status_bronze"],
+        "email_updates": ["status_silver", "subscribed_order_emails_v"],
+    },
+    "retail": {"retail_orders_bronze": [], "sales_orders_cleaned": ["retail_orders_bronze"], "city_sales": ["sales_orders_cleaned"]},
+    "readings": {"recordings_enriched": [], "daily_patient_avg": ["recordings_enriched"]},
 }
 
 EVENT_SCHEMA = T.StructType(
@@ -55,7 +56,7 @@ EVENT_SCHEMA = T.StructType(
                 [
                     T.StructField("pipeline_name", T.StringType()),
                     T.StructField("update_id", T.StringType()),
-                    T.StructField("flow_name", T.StringType()),
+                    T.StructField("dataset", T.StringType()),
                 ]
             ),
         ),
@@ -109,139 +110,27 @@ DEFINITION = T.StructType(
     ]
 )
 
-START = dt.datetime(2023, 1, 1)
-
-
-def update_id(index: Column) -> Column:
-    return F.format_string("update-%06d", index)
-
-
-def _with_update_index(feed: DataFrame) -> DataFrame:
-    files = feed.select("arrival_file").distinct()
-    files = files.withColumn("update_index", F.row_number().over(Window.orderBy("arrival_file")))
-    return feed.join(files, "arrival_file")
-
-
-def _rule_progress(feed: DataFrame, rules: list[Rule], dataset: str) -> DataFrame:
-    """(update_index, dataset, rows, dropped, expectations) for one feed."""
-    indexed = _with_update_index(feed)
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    dropped = F.lit(False)
-    for i, r in enumerate(rules):
-        aggs.append(F.count_if(r.passed()).alias(f"p{i}"))
-        if r.action == "drop":
-            dropped = dropped | ~r.passed()
-    aggs.append(F.count_if(dropped).alias("dropped"))
-    grouped = indexed.groupBy("update_index").agg(*aggs)
-    expectations = F.array(
-        *[
-            F.struct(
-                F.lit(r.name).alias("name"),
-                F.lit(dataset).alias("dataset"),
-                F.col(f"p{i}").alias("passed_records"),
-                (F.col("rows") - F.col(f"p{i}")).alias("failed_records"),
-            )
-            for i, r in enumerate(rules)
-        ]
-    )
-    return grouped.select(
-        "update_index",
-        F.lit(dataset).alias("dataset"),
-        (F.col("rows") - F.col("dropped")).alias("rows"),
-        "dropped",
-        expectations.alias("expectations"),
-    )
-
-
-def flow_events(spark: SparkSession, data_dir: str, operator: str = "pipeline-operator",
-                start: dt.datetime = START) -> DataFrame:
-    """Every event of every update, derived from the landed feeds."""
-    feeds = {
-        "orders_silver": (read_table(spark, data_dir, "order_feed"), order_rules()),
-        RULES_DATASET: (read_table(spark, data_dir, "customer_feed"), customer_rules()),
-        "status_silver": (read_table(spark, data_dir, "order_status"), status_rules()),
-    }
-    progress = None
-    for dataset, (feed, rules) in feeds.items():
-        typed = feed
-        if dataset == "orders_silver":
-            typed = feed.withColumn(
-                "order_timestamp", F.try_to_timestamp("order_timestamp", F.lit("yyyy-MM-dd HH:mm:ss"))
-            )
-        part = _rule_progress(typed, rules, dataset)
-        progress = part if progress is None else progress.unionByName(part)
-    updates = progress.select("update_index").distinct()
-    stamp = F.timestamp_seconds(F.lit(int(start.replace(tzinfo=dt.timezone.utc).timestamp())) + F.col("update_index") * 3600)
-    uid = update_id(F.col("update_index"))
-
-    def origin(flow: Column) -> Column:
-        return F.struct(F.lit(PIPELINE).alias("pipeline_name"), uid.alias("update_id"), flow.alias("flow_name"))
-
-    create = updates.select(
-        F.concat(uid, F.lit(":create")).alias("id"),
-        stamp.alias("timestamp"),
-        F.lit("create_update").alias("event_type"),
-        origin(F.lit(None).cast("string")).alias("origin"),
-        F.to_json(F.struct(F.struct(F.lit("USER_ACTION").alias("cause")).alias("create_update"))).alias("details"),
-    )
-    action = updates.select(
-        F.concat(uid, F.lit(":user_action")).alias("id"),
-        (stamp - F.expr("INTERVAL 1 SECOND")).alias("timestamp"),
-        F.lit("user_action").alias("event_type"),
-        origin(F.lit(None).cast("string")).alias("origin"),
-        F.to_json(
-            F.struct(F.struct(F.lit("START").alias("action"), F.lit(operator).alias("user_name")).alias("user_action"))
-        ).alias("details"),
-    )
-    graph = F.array(
-        *[
-            F.struct(
-                F.lit(d).alias("output_dataset"),
-                F.array(*[F.lit(i) for i in inputs]).cast("array<string>").alias("input_datasets"),
-            )
-            for d, inputs in FLOW_GRAPH.items()
-        ]
-    )
-    definitions = updates.select("update_index", F.explode(graph).alias("g")).select(
-        "update_index", "g.*"
-    ).select(
-        F.concat(uid, F.lit(":definition:"), F.col("output_dataset")).alias("id"),
-        (stamp + F.expr("INTERVAL 1 SECOND")).alias("timestamp"),
-        F.lit("flow_definition").alias("event_type"),
-        origin(F.col("output_dataset")).alias("origin"),
-        F.to_json(F.struct(F.struct("output_dataset", "input_datasets").alias("flow_definition"))).alias("details"),
-    )
-    done = progress.select(
-        F.concat(uid, F.lit(":progress:"), F.col("dataset")).alias("id"),
-        (stamp + F.expr("INTERVAL 2 SECONDS")).alias("timestamp"),
-        F.lit("flow_progress").alias("event_type"),
-        origin(F.col("dataset")).alias("origin"),
-        F.to_json(
-            F.struct(
-                F.struct(
-                    F.lit("COMPLETED").alias("status"),
-                    F.struct(F.col("rows").alias("num_output_rows")).alias("metrics"),
-                    F.struct("dropped", "expectations").alias("data_quality"),
-                ).alias("flow_progress")
-            )
-        ).alias("details"),
+def update_events(spark: SparkSession, pipeline: str, batch_id: int, dataset: str, rules: Sequence[Rule],
+                  counts: Mapping[str, int]) -> DataFrame:
+    """The events of one update. ``counts`` holds the number of ``rows`` and, by
+    rule name, of rows that passed."""
+    update = f"{pipeline}-{batch_id:06d}"
+    now = dt.datetime.now(dt.timezone.utc)
+    expectations = [
+        {"name": r.name, "dataset": dataset, "passed_records": counts[r.name], "failed_records": counts["rows"] - counts[r.name]}
+        for r in rules
+    ]
+    progress = {"status": "COMPLETED", "metrics": {"num_input_rows": counts["rows"]}, "data_quality": {"expectations": expectations}}
+    events = [
+        ("create_update", None, {"batch_id": batch_id}),
+        ("user_action", None, {"action": "START", "user_name": spark.sparkContext.sparkUser()}),
+        *[("flow_definition", d, {"output_dataset": d, "input_datasets": i}) for d, i in FLOW_GRAPH[pipeline].items()],
+        ("flow_progress", dataset, progress),
+    ]
+    return spark.createDataFrame(
+        [(f"{update}:{kind}:{name or ''}", now, kind, (pipeline, update, name), json.dumps({kind: details})) for kind, name, details in events],
+        EVENT_SCHEMA,
     )
-    return create.unionByName(action).unionByName(definitions).unionByName(done)
-
-
-def append_events(spark: SparkSession, events: DataFrame, log_dir: str) -> DataFrame:
-    """Append events whose id is not yet in the log (a replayed update adds
-    nothing) and return the log."""
-    new = events.dropDuplicates(["id"])
-    if path_exists(spark, log_dir):
-        new = insert_only(spark.read.schema(EVENT_SCHEMA).parquet(log_dir), new, ["id"])
-    new.write.mode("append").parquet(log_dir)
-    return spark.read.schema(EVENT_SCHEMA).parquet(log_dir)
-
-
-def event_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the updates and return their written event log."""
-    return append_events(spark, flow_events(spark, data_dir), scratch_dir(spark, "event_log"))
 
 
 def quality_report(log: DataFrame, update: str | None = None) -> DataFrame:
@@ -256,29 +145,15 @@ def quality_report(log: DataFrame, update: str | None = None) -> DataFrame:
     )
 
 
-def update_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rule results parsed from the event log and totalled per dataset and
-    rule across all updates."""
-    return quality_report(event_log(spark, data_dir))
-
-
-def newest_update(log: DataFrame) -> DataFrame:
-    """The newest ``create_update`` event: one row, found with ``max_by``
-    (no sort, nothing collected)."""
-    creates = log.where(F.col("event_type") == "create_update")
-    return creates.agg(
+def latest_updates(log: DataFrame) -> DataFrame:
+    """Id and start time of the newest update of each pipeline."""
+    return log.where(F.col("event_type") == "create_update").groupBy("origin.pipeline_name").agg(
         F.max_by("origin.update_id", "timestamp").alias("update_id"), F.max("timestamp").alias("timestamp")
     )
 
 
-def latest_update(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Id and start time of the newest update in the event log."""
-    return newest_update(event_log(spark, data_dir))
-
-
-def audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Time, action and user of every operator action in the event log."""
-    log = event_log(spark, data_dir)
+def operator_actions(log: DataFrame) -> DataFrame:
+    """Time, action and user of every operator action."""
     return log.where(F.col("event_type") == "user_action").select(
         "timestamp",
         F.get_json_object("details", "$.user_action.action").alias("action"),
@@ -287,26 +162,18 @@ def audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def edges_of_latest_update(log: DataFrame) -> DataFrame:
-    """(dataset, input_dataset) from the flow definitions of the newest
-    update; the newest update id is joined back, not collected."""
-    latest = newest_update(log).select(F.col("update_id").alias("latest_id"))
-    defs = log.where(F.col("event_type") == "flow_definition").join(
-        latest, F.col("origin.update_id") == F.col("latest_id")
-    )
-    parsed = defs.select(F.from_json("details", DEFINITION).alias("d"))
+def lineage(log: DataFrame) -> DataFrame:
+    """Each dataset with its direct inputs, as the newest update of its pipeline
+    defined them."""
+    latest = latest_updates(log).select("update_id")
+    definitions = log.where(F.col("event_type") == "flow_definition").withColumn("update_id", F.col("origin.update_id"))
+    parsed = definitions.join(latest, "update_id", "left_semi").select(F.from_json("details", DEFINITION).alias("d"))
     return parsed.select(
         F.col("d.flow_definition.output_dataset").alias("dataset"),
         F.explode("d.flow_definition.input_datasets").alias("input_dataset"),
     )
 
 
-def lineage_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each dataset with its direct inputs, from the newest update's flow
-    definitions."""
-    return edges_of_latest_update(event_log(spark, data_dir))
-
-
 def transitive_sources(edges: DataFrame) -> DataFrame:
     """Every (dataset, source) pair reachable by following edges towards
     inputs, with the least number of edges. Breadth-first: each round joins
@@ -335,11 +202,6 @@ def transitive_sources(edges: DataFrame) -> DataFrame:
     return reached.select("dataset", "source", F.col("depth").cast("int").alias("depth"))
 
 
-def lineage_closure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every dataset traced back to all datasets it depends on."""
-    return transitive_sources(lineage_edges(spark, data_dir))
-
-
 def _quality_sql() -> str:
     from lakeworks.plans.customers import CUSTOMER_RULE_METRICS_SQL
 
@@ -362,7 +224,7 @@ FROM order_status
 UPDATE_QUALITY_REPORT_SQL = _quality_sql()
 
 LINEAGE_EDGES_SQL = "SELECT * FROM (VALUES " + ", ".join(
-    f"('{d}', '{i}')" for d, inputs in FLOW_GRAPH.items() for i in inputs
+    f"('{d}', '{i}')" for p in ("orders", "customers", "status") for d, inputs in FLOW_GRAPH[p].items() for i in inputs
 ) + ") AS t(dataset, input_dataset)"
 
 LINEAGE_CLOSURE_SQL = f"""

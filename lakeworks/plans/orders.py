@@ -30,6 +30,12 @@ def order_rules() -> list[Rule]:
     return [Rule("valid_date", F.col("order_timestamp") > F.lit(ORDER_TIME_FLOOR), FAIL)]
 
 
+def landed_order_rules() -> list[Rule]:
+    """The same rule on landed rows, whose order time is still text."""
+    time = F.try_to_timestamp("order_timestamp", F.lit(ORDER_TIME_FORMAT))
+    return [Rule("valid_date", time > F.lit(ORDER_TIME_FLOOR), FAIL)]
+
+
 def refine_orders(bronze: DataFrame) -> DataFrame:
     """Typed order time and the file each row came from; a row failing the
     date rule aborts the job that writes the result."""

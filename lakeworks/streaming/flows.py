@@ -15,17 +15,18 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeworks.operators.history import VersionedTable
-from lakeworks.operators.quality import apply_rules, rule_metrics
+from lakeworks.operators.quality import DROP, Rule, apply_rules
 from lakeworks.plans import customers as cust
+from lakeworks.plans import eventlog
 from lakeworks.plans import orders as ords
 from lakeworks.schemas import CUSTOMER_FEED, ORDER_FEED, ORDER_STATUS
 from lakeworks.session import path_exists
-from lakeworks.streaming.ingest import file_stream, run_available, run_batches
+from lakeworks.streaming.ingest import file_stream, run_batches
 
 # The change-capture state stores a full snapshot after this many batches,
 # so reading it never overlays more than this many change sets.
@@ -34,10 +35,6 @@ STATE_SNAPSHOT_EVERY = 16
 PROVENANCE = [T.StructField("_load_time", T.TimestampType()), T.StructField("_source_path", T.StringType())]
 
 
-def _with_provenance(schema: T.StructType) -> T.StructType:
-    return T.StructType(list(schema.fields) + PROVENANCE)
-
-
 def _write_keyed(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch's output under ``batch_id=<id>``; a replay of
     the same batch replaces it."""
@@ -74,15 +71,53 @@ class FlowPaths:
         return os.path.join(self.root, name)
 
 
-def ingest(spark: SparkSession, landing_dir: str, schema: T.StructType, paths: FlowPaths, name: str) -> str:
-    """Raw ingest of newly landed JSON files, with load time and source."""
-    target = getattr(paths, name)
-    run_available(file_stream(spark, landing_dir, schema, "json"), target, os.path.join(paths.root, "_cp", name))
-    return target
+def _write_counted(batch: DataFrame, rules: list[Rule], refine, path: str, batch_id: int) -> dict[str, int]:
+    """Write one micro-batch, after ``refine``, and return the number of its rows
+    and of those that passed each rule, counted by the same job. Only for batches
+    that are written without a further shuffle, so no retried task counts twice."""
+    seen = Observation()
+    counted = batch.observe(seen, F.count(F.lit(1)).alias("rows"), *[F.count_if(r.passed()).alias(r.name) for r in rules])
+    _write_keyed(refine(counted), path, batch_id)
+    return seen.get
+
+
+def _log(spark: SparkSession, root: str, pipeline: str, batch_id: int, dataset: str, rules: list[Rule], counts: dict[str, int]) -> None:
+    events = eventlog.update_events(spark, pipeline, batch_id, dataset, rules, counts)
+    _write_keyed(events, os.path.join(root, "event_log", f"pipeline={pipeline}"), batch_id)
+
+
+def event_log(spark: SparkSession, root: str) -> DataFrame:
+    """The events of all pipelines that keep their tables under ``root``."""
+    return spark.read.schema(eventlog.EVENT_SCHEMA).parquet(os.path.join(root, "event_log"))
+
+
+def ingest(spark: SparkSession, landing_dir: str, schema: T.StructType, root: str, pipeline: str, table: str,
+           dataset: str, rules: list[Rule]) -> DataFrame:
+    """Add newly landed JSON files to a raw table, with load time and source, and
+    log each batch's rule counts under ``dataset``, the table that applies the
+    rules. Counts cover every landed row, also if a rule stops that table later.
+    Returns the raw table as a stream."""
+    target = os.path.join(root, table)
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        counts = _write_counted(batch, rules, lambda rows: rows, target, batch_id)
+        _log(batch.sparkSession, root, pipeline, batch_id, dataset, rules, counts)
+
+    run_batches(file_stream(spark, landing_dir, schema, "json"), land, os.path.join(root, "_cp", table))
+    stored = T.StructType([*schema.fields, *PROVENANCE, T.StructField("batch_id", T.LongType())])
+    return spark.readStream.schema(stored).parquet(target)
+
+
+def ingest_orders(spark: SparkSession, landing_dir: str, root: str) -> DataFrame:
+    return ingest(spark, landing_dir, ORDER_FEED, root, "orders", "orders_bronze", "orders_silver", ords.landed_order_rules())
+
 
+def ingest_customers(spark: SparkSession, landing_dir: str, root: str) -> DataFrame:
+    return ingest(spark, landing_dir, CUSTOMER_FEED, root, "customers", "customers_bronze", cust.RULES_DATASET, cust.customer_rules())
 
-def _bronze_stream(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.readStream.schema(_with_provenance(schema)).parquet(path)
+
+def ingest_status(spark: SparkSession, landing_dir: str, root: str) -> DataFrame:
+    return ingest(spark, landing_dir, ORDER_STATUS, root, "status", "status_bronze", "status_silver", ords.status_rules())
 
 
 def run_customer_flow(spark: SparkSession, landing_dir: str, root: str) -> DataFrame:
@@ -95,16 +130,7 @@ def run_customer_flow(spark: SparkSession, landing_dir: str, root: str) -> DataF
     table keyed by customer id that keeps delete markers. Folding is
     idempotent, so a replayed batch changes nothing."""
     paths = FlowPaths(root)
-    bronze = paths.customers_bronze
-
-    def land(batch: DataFrame, batch_id: int) -> None:
-        # Rule counts are taken at ingest, over every landed row, so they are
-        # complete even when a later stage stops on a fail rule.
-        _write_keyed(batch, bronze, batch_id)
-        rows = batch.select(*CUSTOMER_FEED.fieldNames())
-        _write_keyed(rule_metrics(rows, cust.customer_rules(), cust.RULES_DATASET), paths.rule_metrics, batch_id)
-
-    run_batches(file_stream(spark, landing_dir, CUSTOMER_FEED, "json"), land, os.path.join(root, "_cp", "customers_bronze"))
+    bronze = ingest_customers(spark, landing_dir, root)
     state_root = paths.customers_state
     state_schema = T.StructType(
         [T.StructField(c, T.StringType()) for c in [*cust.CURRENT_COLUMNS, "operation", "arrival_file"]]
@@ -123,9 +149,7 @@ def run_customer_flow(spark: SparkSession, landing_dir: str, root: str) -> DataF
             snapshot_every=STATE_SNAPSHOT_EVERY,
         )
 
-    bronze_schema = T.StructType(_with_provenance(CUSTOMER_FEED).fields + [T.StructField("batch_id", T.LongType())])
-    bronze_stream = spark.readStream.schema(bronze_schema).parquet(bronze)
-    run_batches(bronze_stream, handle, os.path.join(root, "_cp", "customers_clean"))
+    run_batches(bronze, handle, os.path.join(root, "_cp", "customers_clean"))
     current = cust.current_from_state(state.snapshot())
     silver = publish(spark, current, paths.customers_silver)
     publish(spark, silver.groupBy("state").agg(F.count(F.lit(1)).alias("customer_count")), paths.customer_counts_state)
@@ -140,11 +164,9 @@ def _fold_state(previous: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def customer_rule_totals(spark: SparkSession, root: str) -> DataFrame:
-    """Rule counts summed over every batch the flow has processed."""
-    metrics = spark.read.parquet(FlowPaths(root).rule_metrics)
-    return metrics.groupBy("dataset", "rule").agg(
-        F.sum("passed_records").alias("passed_records"), F.sum("failed_records").alias("failed_records")
-    )
+    """Rule counts summed over every batch of customer changes."""
+    totals = eventlog.quality_report(event_log(spark, root)).where(F.col("dataset") == cust.RULES_DATASET)
+    return totals.withColumnsRenamed({"passing_records": "passed_records", "failing_records": "failed_records"})
 
 
 def run_order_flow(spark: SparkSession, landing_dir: str, root: str) -> DataFrame:
@@ -155,12 +177,12 @@ def run_order_flow(spark: SparkSession, landing_dir: str, root: str) -> DataFram
     written) into the silver table keyed by batch id; the daily counts are
     then recomputed from all of silver and overwritten."""
     paths = FlowPaths(root)
-    bronze = ingest(spark, landing_dir, ORDER_FEED, paths, "orders_bronze")
+    bronze = ingest_orders(spark, landing_dir, root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         _write_keyed(ords.refine_orders(batch), paths.orders_silver, batch_id)
 
-    run_batches(_bronze_stream(spark, bronze, ORDER_FEED), handle, os.path.join(root, "_cp", "orders_silver"))
+    run_batches(bronze, handle, os.path.join(root, "_cp", "orders_silver"))
     silver = spark.read.parquet(paths.orders_silver).drop("batch_id")
     return publish(spark, ords.daily_orders(silver), paths.orders_by_date)
 
@@ -169,14 +191,12 @@ def run_status_flow(spark: SparkSession, landing_dir: str, root: str) -> DataFra
     """One update of the status pipeline: raw ingest, then each batch's
     valid_timestamp counts recorded and failing rows dropped into silver."""
     paths = FlowPaths(root)
-    bronze = ingest(spark, landing_dir, ORDER_STATUS, paths, "status_bronze")
+    bronze = ingest_status(spark, landing_dir, root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*ORDER_STATUS.fieldNames())
-        _write_keyed(rule_metrics(rows, ords.status_rules(), "status_silver"), paths.status_metrics, batch_id)
-        _write_keyed(ords.refine_status(rows), paths.status_silver, batch_id)
+        _write_keyed(ords.refine_status(batch), paths.status_silver, batch_id)
 
-    run_batches(_bronze_stream(spark, bronze, ORDER_STATUS), handle, os.path.join(root, "_cp", "status_silver"))
+    run_batches(bronze, handle, os.path.join(root, "_cp", "status_silver"))
     return spark.read.parquet(paths.status_silver).drop("batch_id")
 
 
@@ -190,21 +210,18 @@ def run_retail_flow(
     is left-joined to the master as it is at that moment, so rows already
     written keep the customer values they were joined with. The per-city
     daily sales are recomputed from the cleaned orders after the update."""
-    from lakeworks.operators.quality import DROP, Rule
     from lakeworks.plans.retail import clean_sales_orders, sales_by_city
     from lakeworks.schemas import RETAIL_CUSTOMER, RETAIL_ORDER
 
     paths = FlowPaths(root)
     master = spark.read.option("header", True).schema(RETAIL_CUSTOMER).csv(customers_csv)
-    bronze = ingest(spark, orders_landing, RETAIL_ORDER, paths, "retail_orders_bronze")
     rules = [Rule("valid_order_number", F.col("order_number").isNotNull(), DROP)]
+    bronze = ingest(spark, orders_landing, RETAIL_ORDER, root, "retail", "retail_orders_bronze", "sales_orders_cleaned", rules)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*RETAIL_ORDER.fieldNames())
-        _write_keyed(rule_metrics(rows, rules, "sales_orders_cleaned"), paths.retail_metrics, batch_id)
-        _write_keyed(clean_sales_orders(rows, master), paths.sales_orders_cleaned, batch_id)
+        _write_keyed(clean_sales_orders(batch, master), paths.sales_orders_cleaned, batch_id)
 
-    run_batches(_bronze_stream(spark, bronze, RETAIL_ORDER), handle, os.path.join(root, "_cp", "retail_clean"))
+    run_batches(bronze, handle, os.path.join(root, "_cp", "retail_clean"))
     cleaned = spark.read.parquet(paths.sales_orders_cleaned).drop("batch_id")
     publish(spark, sales_by_city(cleaned, city), paths.city_sales)
     return cleaned
@@ -223,7 +240,6 @@ def run_readings_flow(spark: SparkSession, recordings_landing: str, patients_lan
     count toward their own day whenever they arrive. With no watermark the
     join keeps all rows as state (nothing is ever late); ``watermark``
     bounds that state at the price of dropping later rows."""
-    from lakeworks.operators.quality import DROP, Rule
     from lakeworks.streaming.ingest import hinted_schema
 
     paths = FlowPaths(root)
@@ -244,11 +260,12 @@ def run_readings_flow(spark: SparkSession, recordings_landing: str, patients_lan
     rules = [Rule("positive_heartrate", F.col("heartrate") > 0, DROP)]
 
     def enrich(batch: DataFrame, batch_id: int) -> None:
-        _write_keyed(rule_metrics(batch, rules, "recordings_enriched"), paths.readings_metrics, batch_id)
-        kept = apply_rules(batch, rules).select(
-            "device_id", "mrn", "heartrate", F.timestamp_seconds(F.col("time").cast("bigint")).alias("time"), "name"
-        )
-        _write_keyed(kept, paths.recordings_enriched, batch_id)
+        def refine(rows: DataFrame) -> DataFrame:
+            time = F.timestamp_seconds(F.col("time").cast("bigint")).alias("time")
+            return apply_rules(rows, rules).select("device_id", "mrn", "heartrate", time, "name")
+
+        counts = _write_counted(batch, rules, refine, paths.recordings_enriched, batch_id)
+        _log(batch.sparkSession, root, "readings", batch_id, "recordings_enriched", rules, counts)
 
     run_batches(joined, enrich, os.path.join(root, "_cp", "recordings_enriched"))
     enriched_schema = T.StructType(

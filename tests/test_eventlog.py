@@ -1,44 +1,33 @@
 import pytest
 
 from lakeworks.plans import eventlog, shop
+from lakeworks.streaming import flows
 
 from .oracle import assert_same, duck
-
-
-@pytest.mark.parametrize(
-    "fn,sql",
-    [
-        (eventlog.update_quality_report, eventlog.UPDATE_QUALITY_REPORT_SQL),
-        (eventlog.lineage_edges, eventlog.LINEAGE_EDGES_SQL),
-        (eventlog.lineage_closure, eventlog.LINEAGE_CLOSURE_SQL),
-        (shop.purchases_generated_date, shop.PURCHASES_GENERATED_DATE_SQL),
-    ],
-    ids=["update_quality_report", "lineage_edges", "lineage_closure", "purchases_generated_date"],
-)
-def test_matches_reference_sql(spark, sf001, fn, sql):
-    assert_same(fn(spark, sf001), duck(sf001), sql)
-
-
-def test_replayed_update_does_not_double_metrics(spark, sf0001, tmp_path):
-    log_dir = str(tmp_path / "log")
-    events = eventlog.flow_events(spark, sf0001)
-    once = eventlog.append_events(spark, events, log_dir)
-    n = once.count()
-    twice = eventlog.append_events(spark, events, log_dir)
-    assert twice.count() == n
-    assert_same(eventlog.quality_report(twice), duck(sf0001), eventlog.UPDATE_QUALITY_REPORT_SQL)
-
-
-def test_latest_update_and_audit_trail(spark, sf0001):
-    latest = eventlog.latest_update(spark, sf0001).collect()
-    files = duck(sf0001).sql(
-        "SELECT MAX(n) FROM (SELECT COUNT(DISTINCT arrival_file) n FROM customer_feed UNION ALL "
-        "SELECT COUNT(DISTINCT arrival_file) FROM order_feed UNION ALL SELECT COUNT(DISTINCT arrival_file) FROM order_status)"
-    ).fetchall()[0][0]
-    assert latest[0]["update_id"] == "update-%06d" % files
-    trail = eventlog.audit_trail(spark, sf0001)
-    assert trail.count() == files
-    assert {r["action"] for r in trail.collect()} == {"START"}
+from .test_streaming_flows import land
+
+FEEDS = {"order_feed": flows.ingest_orders, "customer_feed": flows.ingest_customers, "order_status": flows.ingest_status}
+
+
+def test_generated_date_matches_reference_sql(spark, sf001):
+    assert_same(shop.purchases_generated_date(spark, sf001), duck(sf001), shop.PURCHASES_GENERATED_DATE_SQL)
+
+
+def test_pipelines_log_their_updates(spark, sf0001, tmp_path):
+    root = str(tmp_path / "flow")
+    for first, last in [(1, 1), (2, 99), (100, 101)]:  # the last run finds nothing new
+        for feed, ingest in FEEDS.items():
+            landing = str(tmp_path / feed)
+            land(spark, sf0001, feed, landing, first, last)
+            ingest(spark, landing, root)
+    log, con = flows.event_log(spark, root), duck(sf0001)
+    assert_same(eventlog.quality_report(log), con, eventlog.UPDATE_QUALITY_REPORT_SQL)
+    assert_same(eventlog.lineage(log), con, eventlog.LINEAGE_EDGES_SQL)
+    assert_same(eventlog.transitive_sources(eventlog.lineage(log)), con, eventlog.LINEAGE_CLOSURE_SQL)
+    latest = {r["pipeline_name"]: r["update_id"] for r in eventlog.latest_updates(log).collect()}
+    assert latest == {p: f"{p}-000001" for p in ("orders", "customers", "status")}
+    actions = eventlog.operator_actions(log).collect()
+    assert len(actions) == 6 and {(r["action"], r["user_name"]) for r in actions} == {("START", spark.sparkContext.sparkUser())}
 
 
 def test_closure_on_a_chain_with_a_shortcut(spark):
