@@ -1,568 +1,148 @@
-"""Versioned Parquet tables: numbered versions, time travel, restore,
-expiry and clones, kept as plain Parquet folders plus a small commit log.
+"""A keyed table with its history: reading earlier versions, restoring and
+expiring them, and clones that follow their source.
 
-Layout under the table root:
-
-* ``_log/``       one row per committed version: number, commit time (from
-                  a supplied clock), operation, source, row metrics, commit
-                  id and whether the version is a full snapshot, a keyed
-                  change set or appended rows; plus ``checkpoint`` rows for
-                  full snapshots stored later for an existing version.
-* ``full/``       full snapshots, partitioned by ``_version`` and ``_commit``.
-* ``changes/``    keyed change sets (upserts and delete markers), same
-                  partitioning.
-* ``appends/``    rows added by appends to tables without keys.
-* ``_expiry/``    expiry and pin records.
-
-The state at version v is the newest full snapshot c <= v, overlaid with
-the change sets of versions c+1..v: per key the newest change wins and a
-delete marker removes the key (tables without keys add the appended rows
-instead). Readers only see versions present in the log, and a log row is
-appended after its data is written, so a reader never sees a partial
-commit. Data files of a commit sit under their own ``_commit=<id>``
-folder; a commit whose log row was never written (the driver died in
-between) is ignored by readers, and retrying it cannot mix its rows with
-the abandoned attempt. Reading a version is a partition-pruned scan plus
-one aggregate by key; nothing passes through the driver except version
-numbers and per-commit metrics.
+A history is two Parquet tables. ``rows`` holds each state of a key once, with the
+version that brought it (``valid_from``) and the one that ended it (``valid_to``,
+null if it still holds). ``versions`` holds one row per version. Operations write
+both anew under another path and leave the old ones as they are.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import json
 import os
-import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from lakeworks.session import path_exists
 
-VERSION = "_version"
-COMMIT = "_commit"
+FROM, TO = "valid_from", "valid_to"
 DELETED = "_deleted"
-WAS_PRESENT = "_was_present"
-FULL_KINDS = ("full", "checkpoint")
-MIN_RETENTION_HOURS = 7 * 24
-
-LOG_SCHEMA = T.StructType(
-    [
-        T.StructField("version", T.LongType()),
-        T.StructField("committed_at", T.TimestampType()),
-        T.StructField("operation", T.StringType()),
-        T.StructField("source", T.StringType()),
-        T.StructField("kind", T.StringType()),
-        T.StructField("num_inserted", T.LongType()),
-        T.StructField("num_updated", T.LongType()),
-        T.StructField("num_deleted", T.LongType()),
-        T.StructField("num_rows", T.LongType()),
-        T.StructField("parameters", T.StringType()),
-        T.StructField("commit_id", T.StringType()),
-        T.StructField("location", T.StringType()),
-    ]
-)
-
-EXPIRY_SCHEMA = T.StructType(
-    [
-        T.StructField("kind", T.StringType()),
-        T.StructField("version", T.LongType()),
-        T.StructField("recorded_at", T.TimestampType()),
-    ]
-)
+RETENTION = dt.timedelta(days=7)
 
 
 class VersionNotReadable(Exception):
-    """The requested version does not exist or has been expired."""
+    """The version doesn't exist or has expired."""
 
 
 class RetentionTooShort(Exception):
-    """Expiry would drop versions younger than the minimum retention."""
-
-
-def _new_commit() -> str:
-    return uuid.uuid4().hex
-
-
-def _write_versioned(df: DataFrame, path: str, commit_id: str) -> None:
-    """Append rows (carrying ``_version``) under ``_version=v/_commit=id``."""
-    df.withColumn(COMMIT, F.lit(commit_id)).write.mode("append").partitionBy(VERSION, COMMIT).parquet(path)
-
-
-def fixed_step_clock(start: dt.datetime, step: dt.timedelta) -> Callable[[int], dt.datetime]:
-    """A clock for repeatable histories: version v commits at start + v * step."""
-    return lambda version: start + version * step
-
-
-def wall_clock(version: int) -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-
-
-class VersionedTable:
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, keys: Sequence[str] = (),
-                 clock: Callable[[int], dt.datetime] = wall_clock):
-        self.spark = spark
-        self.root = root
-        self.schema = schema
-        self.keys = list(keys)
-        self.clock = clock
-        # Metadata this instance has read or written (one writer assumed):
-        # version numbers, snapshot locations and expiry state are small.
-        self._latest: int | None = None
-        self._fulls: list[tuple[int, str | None]] | None = None
-        self._expiry_cache: tuple[int, set[int]] | None = None
-        self._commits: set[str] | None = None
-        self._last_rows: tuple[int, int] | None = None
-
-    # ----- creation -------------------------------------------------------
-
-    @classmethod
-    def create(cls, spark: SparkSession, root: str, schema: T.StructType, keys: Sequence[str] = (),
-               clock: Callable[[int], dt.datetime] = wall_clock) -> "VersionedTable":
-        """A new table whose version 0 is empty."""
-        table = cls(spark, root, schema, keys, clock)
-        cid = _new_commit()
-        table._commits, table._fulls, table._last_rows = set(), [], (0, 0)
-        table._expiry_cache = (0, set())
-        created = {"keys": list(keys), "schema": schema.json()}
-        table._append_log([(0, "CREATE", None, "full", 0, 0, 0, 0, json.dumps(created))], cid)
-        return table
-
-    @classmethod
-    def open(cls, spark: SparkSession, root: str, clock: Callable[[int], dt.datetime] = wall_clock) -> "VersionedTable":
-        """An existing table, with the schema and keys it was created with.
-        The whole commit log (one small row per version) is read once."""
-        rows = spark.read.schema(LOG_SCHEMA).parquet(os.path.join(root, "_log")).collect()
-        created = json.loads(next(r for r in rows if r["version"] == 0 and r["kind"] == "full")["parameters"])
-        table = cls(spark, root, T.StructType.fromJson(json.loads(created["schema"])), created["keys"], clock)
-        versions = [r for r in rows if r["kind"] != "checkpoint"]
-        latest = max(versions, key=lambda r: r["version"])
-        table._latest = latest["version"]
-        table._commits = {r["commit_id"] for r in versions}
-        table._fulls = sorted((r["version"], r["location"], r["commit_id"]) for r in rows if r["kind"] in FULL_KINDS)
-        if latest["num_rows"] is not None:
-            table._last_rows = (latest["version"], int(latest["num_rows"]))
-        return table
-
-    # ----- paths and log --------------------------------------------------
-
-    def _path(self, part: str) -> str:
-        return os.path.join(self.root, part)
-
-    def _append_log(self, rows: list[tuple], commit_id: str, location: str | None = None) -> None:
-        """The commit point: versions become visible when their log rows land."""
-        if not rows:
-            return
-        stamped = [(r[0], self.clock(r[0])) + tuple(r[1:]) + (commit_id, location) for r in rows]
-        self.spark.createDataFrame(stamped, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self._path("_log"))
-        top = max(r[0] for r in rows)
-        self._latest = top if self._latest is None else max(self._latest, top)
-        if self._commits is not None:
-            self._commits.add(commit_id)
-        last = max(rows, key=lambda r: r[0])
-        if last[7] is not None and last[3] != "checkpoint":
-            self._last_rows = (last[0], int(last[7]))
-        if self._fulls is not None:
-            self._fulls = sorted(self._fulls + [(r[0], location, commit_id) for r in rows if r[3] in FULL_KINDS])
-
-    def _committed(self) -> set[str]:
-        if self._commits is None:
-            self._commits = {r[0] for r in self.history().select("commit_id").distinct().collect()}
-        return self._commits
-
-    def _full_list(self) -> list[tuple[int, str | None, str]]:
-        """Readable full snapshots: (version, external location, commit id)."""
-        if self._fulls is None:
-            log = self.spark.read.schema(LOG_SCHEMA).parquet(self._path("_log"))
-            rows = log.where(F.col("kind").isin(*FULL_KINDS)).select("version", "location", "commit_id").collect()
-            self._fulls = sorted((r["version"], r["location"], r["commit_id"]) for r in rows)
-        return self._fulls
-
-    def _full_versions(self) -> DataFrame:
-        return self.spark.createDataFrame(self._full_list(), "version bigint, location string, commit_id string")
-
-    def _base_of(self, version: int) -> tuple[int, str | None, str]:
-        return max((f for f in self._full_list() if f[0] <= version), key=lambda f: f[0])
-
-    def adopt(self, location: str, operation: str = "WRITE", parameters: dict | None = None) -> int:
-        """Commit Parquet files already written at ``location`` (with this
-        table's columns) as a full snapshot at the next version, without
-        copying them."""
-        version = self.latest_version() + 1
-        rows = self.spark.read.schema(self.schema).parquet(location).count()
-        cid = _new_commit()
-        self._append_log(
-            [(version, operation, location, "full", None, None, None, rows, json.dumps(parameters or {}))], cid, location
-        )
-        return version
-
-    def scan(self, version: int | None = None) -> DataFrame:
-        """Direct scan of a full-snapshot version's files (file-level
-        metadata such as ``_metadata.file_path`` stays available)."""
-        v = self.latest_version() if version is None else version
-        found = [f for f in self._full_list() if f[0] == v]
-        if not found:
-            raise VersionNotReadable(f"version {v} is not stored as a full snapshot")
-        if found[0][1]:
-            return self.spark.read.schema(self.schema).parquet(found[0][1])
-        folder = os.path.join(self._path("full"), f"{VERSION}={v}", f"{COMMIT}={found[0][2]}")
-        return self.spark.read.schema(self.schema).parquet(folder)
-
-    def file_count(self, version: int | None = None) -> int:
-        """Number of data files holding a full-snapshot version."""
-        return self.scan(version).select(F.col("_metadata.file_path")).distinct().count()
-
-    def history(self) -> DataFrame:
-        """The commit log: one row per version."""
-        log = self.spark.read.schema(LOG_SCHEMA).parquet(self._path("_log"))
-        return log.where(F.col("kind") != F.lit("checkpoint")).drop("location")
-
-    def latest_version(self) -> int:
-        if self._latest is None:
-            self._latest = int(self.history().agg(F.max("version")).first()[0])
-        return self._latest
-
-    def _expiry(self) -> DataFrame | None:
-        path = self._path("_expiry")
-        return self.spark.read.schema(EXPIRY_SCHEMA).parquet(path) if path_exists(self.spark, path) else None
-
-    def _expiry_state(self) -> tuple[int, set[int]]:
-        if self._expiry_cache is None:
-            records = self._expiry()
-            rows = [] if records is None else records.collect()
-            keep_from = max([r["version"] for r in rows if r["kind"] == "expire"], default=0)
-            pins = {r["version"] for r in rows if r["kind"] == "pin"}
-            self._expiry_cache = (keep_from, pins)
-        return self._expiry_cache
+    """The expiry would remove versions younger than the retention."""
 
-    def readable(self, version: int) -> bool:
-        keep_from, pins = self._expiry_state()
-        return 0 <= version <= self.latest_version() and (version >= keep_from or version in pins)
 
-    def readability(self) -> DataFrame:
-        """(version, readable) for every committed version."""
-        keep_from, pins = self._expiry_state()
-        readable = (F.col("version") >= keep_from) | F.col("version").isin(list(pins) or [-1])
-        return self.history().select("version", readable.alias("readable"))
+def _valid_at(version: int) -> Column:
+    return (F.col(FROM) <= version) & (F.col(TO).isNull() | (F.col(TO) > version))
 
-    # ----- reads ----------------------------------------------------------
 
-    def version_at(self, timestamp: dt.datetime) -> int:
-        """The latest version committed at or before ``timestamp``."""
-        v = self.history().where(F.col("committed_at") <= F.lit(timestamp)).agg(F.max("version")).first()[0]
-        if v is None:
-            raise VersionNotReadable(f"no version committed at or before {timestamp}")
-        return int(v)
+@dataclass(frozen=True)
+class History:
+    spark: SparkSession
+    path: str
 
-    def snapshot(self, version: int | None = None, timestamp: dt.datetime | None = None) -> DataFrame:
-        """The table as of a version (default: latest) or a commit time."""
-        if timestamp is not None:
-            version = self.version_at(timestamp)
-        latest = self.latest_version()
-        if version is None:
-            version = latest
-        if version > latest or version < 0:
-            raise VersionNotReadable(f"version {version} does not exist (latest is {latest})")
-        if not self.readable(version):
-            raise VersionNotReadable(f"version {version} has been expired")
-        return self._state(version)
+    @property
+    def rows(self) -> DataFrame:
+        return self.spark.read.parquet(os.path.join(self.path, "rows"))
 
-    def _state(self, version: int) -> DataFrame:
-        base, location, base_commit = self._base_of(version)
-        if location:
-            full = self.spark.read.schema(self.schema).parquet(location).withColumn(VERSION, F.lit(base).cast("long"))
-        else:
-            full = self._read_part("full", [(F.col(VERSION) == base), (F.col(COMMIT) == base_commit)])
-        if base == version:
-            return full.drop(VERSION)
-        if not self.keys:
-            appended = self._read_part("appends", [(F.col(VERSION) > base), (F.col(VERSION) <= version)])
-            return full.unionByName(appended).drop(VERSION)
-        changes = self._read_part(
-            "changes", [(F.col(VERSION) > base), (F.col(VERSION) <= version)], deleted=True
-        )
-        overlay = full.withColumn(DELETED, F.lit(False)).unionByName(changes)
-        best = F.max_by(F.struct(*[F.col(c) for c in self.schema.fieldNames()], F.col(DELETED)), F.col(VERSION))
-        latest = overlay.groupBy(*self.keys).agg(best.alias("__row")).select("__row.*")
-        return latest.where(~F.col(DELETED)).select(*self.schema.fieldNames())
-
-    def _read_part(self, part: str, filters: list[Column], deleted: bool = False) -> DataFrame:
-        """Committed rows of one storage area; partition filters prune the
-        folders of other versions and of abandoned commits."""
-        fields = list(self.schema.fields)
-        if deleted:
-            fields.append(T.StructField(DELETED, T.BooleanType()))
-        fields += [T.StructField(VERSION, T.LongType()), T.StructField(COMMIT, T.StringType())]
-        path = self._path(part)
-        if path_exists(self.spark, path):
-            df = self.spark.read.schema(T.StructType(fields)).parquet(path)
-        else:
-            df = self.spark.createDataFrame([], T.StructType(fields))
-        if part != "full":
-            df = df.where(F.col(COMMIT).isin(sorted(self._committed())))
-        for f in filters:
-            df = df.where(f)
-        return df.drop(COMMIT)
+    @property
+    def versions(self) -> DataFrame:
+        return self.spark.read.parquet(os.path.join(self.path, "versions"))
 
-    # ----- writes ---------------------------------------------------------
+    def latest(self) -> int:
+        return self.versions.agg(F.max("version")).first()[0]
 
-    def overwrite(self, df: DataFrame, operation: str = "WRITE", source: str | None = None,
-                  parameters: dict | None = None, files: int | None = None) -> int:
-        """Commit ``df`` as a full snapshot at the next version. ``files``
-        fixes the number of output files (e.g. for compaction)."""
-        version = self.latest_version() + 1
-        cid = _new_commit()
-        data = df.select(*self.schema.fieldNames())
-        if files is not None:
-            data = data.repartition(files)
-        counted = Observation("rows")
-        observed = data.withColumn(VERSION, F.lit(version).cast("long")).observe(counted, F.count(F.lit(1)).alias("n"))
-        _write_versioned(observed, self._path("full"), cid)
-        rows = int(counted.get["n"])
-        self._append_log(
-            [(version, operation, source, "full", None, None, None, rows, json.dumps(parameters or {}))], cid
-        )
-        return version
+    def version_at(self, time: dt.datetime) -> int | None:
+        """The latest version committed at or before ``time``."""
+        return self.versions.where(F.col("committed") <= F.lit(time)).agg(F.max("version")).first()[0]
 
-    def merge_changes(self, changes: DataFrame, operation: str = "MERGE", source: str | None = None,
-                      parameters: dict | None = None, snapshot_every: int | None = None) -> int:
-        """Commit a keyed change set (one row per key; ``_deleted`` marks a
-        delete) as the next version; metrics count keys inserted, replaced
-        and removed.
+    def snapshot(self, version: int | None = None) -> DataFrame:
+        """The table as it was at a version, by default the latest."""
+        version = self.latest() if version is None else version
+        if self.versions.where((F.col("version") == version) & F.col("readable")).isEmpty():
+            raise VersionNotReadable(f"version {version} of {self.path}")
+        return self.rows.where(_valid_at(version)).drop(FROM, TO)
 
-        With ``snapshot_every``, once that many change sets have piled up
-        since the newest full snapshot, the state is also stored as a full
-        snapshot of the new version (not a new version), which bounds how
-        many change sets any later read has to overlay."""
-        batch = changes.withColumn("__batch", F.lit(source or ""))
-        only = self.spark.createDataFrame([(source or "",)], "__batch string")
-        version = self.merge_batches(batch, "__batch", operation, parameters, only)[-1]
-        if snapshot_every and version - self._base_of(version)[0] >= snapshot_every:
-            self._write_full_at(version)
-        return version
+    def _store(self, rows: DataFrame, versions: DataFrame, path: str) -> History:
+        rows.write.parquet(os.path.join(path, "rows"))
+        versions.write.parquet(os.path.join(path, "versions"))
+        return History(self.spark, path)
 
-    def merge_batches(self, changes: DataFrame, batch_col: str, operation: str = "MERGE",
-                      parameters: dict | None = None, batches: DataFrame | None = None) -> list[int]:
-        """Commit one version per distinct ``batch_col`` value, in ascending
-        order, as if each batch were merged separately; all versions are
-        computed and written in one job. ``batches`` lists the values when
-        some of them may have no changes: they get a version as well.
-
-        ``changes`` holds at most one row per (batch, key) with a ``_deleted``
-        flag. A key's presence before each change comes from a window over
-        that key's own changes (plus the current state), so batches do not
-        wait for each other. A delete of an absent key changes nothing and
-        is not stored."""
-        first = self.latest_version() + 1
-        batches = (changes if batches is None else batches).select(batch_col).distinct().withColumn(
-            VERSION, (F.row_number().over(Window.orderBy(batch_col)) + first - 1).cast("long")
-        )
-        staged = changes.join(batches, batch_col)
-        current = self._state(first - 1).select(*self.keys).withColumn("__present_before", F.lit(True))
-        ordered = staged.join(current, self.keys, "left")
-        w = Window.partitionBy(*self.keys).orderBy(VERSION)
-        prev_deleted = F.lag(DELETED).over(w)
-        was_present = F.when(prev_deleted.isNull(), F.coalesce("__present_before", F.lit(False))).otherwise(
-            ~prev_deleted
+    def restore(self, version: int, path: str, committed: dt.datetime) -> History:
+        """The history with one more version, whose rows are those of ``version``."""
+        new, old = self.latest() + 1, self.snapshot(version)
+        ended = self.rows.withColumn(TO, F.coalesce(TO, F.lit(new).cast("bigint")))
+        restored = old.withColumn(FROM, F.lit(new).cast("bigint")).withColumn(TO, F.lit(None).cast("bigint"))
+        entry = old.agg(F.count("*").alias("num_rows")).select(
+            F.lit(new).cast("bigint").alias("version"), F.lit(committed).alias("committed"), F.lit("RESTORE").alias("operation"),
+            F.lit(True).alias("readable"), "num_rows",
         )
-        marked = ordered.withColumn(WAS_PRESENT, was_present)
-        effective = marked.where(~F.col(DELETED) | F.col(WAS_PRESENT))
-        cid = _new_commit()
-        _write_versioned(
-            effective.select(*self.schema.fieldNames(), DELETED, WAS_PRESENT, VERSION), self._path("changes"), cid
-        )
-        written = self.spark.read.schema(
-            T.StructType([T.StructField(DELETED, T.BooleanType()), T.StructField(WAS_PRESENT, T.BooleanType()),
-                          T.StructField(VERSION, T.LongType()), T.StructField(COMMIT, T.StringType())])
-        ).parquet(self._path("changes")).where((F.col(VERSION) >= first) & (F.col(COMMIT) == cid))
-        base_rows = self._row_count(first - 1)
-        metrics = (
-            written.groupBy(VERSION)
-            .agg(
-                F.count_if(~F.col(DELETED) & ~F.col(WAS_PRESENT)).alias("ins"),
-                F.count_if(~F.col(DELETED) & F.col(WAS_PRESENT)).alias("upd"),
-                F.count_if(F.col(DELETED)).alias("dele"),
-            )
-            .join(batches, VERSION, "right")
-            .na.fill(0, ["ins", "upd", "dele"])
-            .withColumn(
-                "rows",
-                F.lit(base_rows)
-                + F.sum(F.col("ins") - F.col("dele")).over(
-                    Window.orderBy(VERSION).rowsBetween(Window.unboundedPreceding, 0)
-                ),
-            )
-        )
-        rows = metrics.orderBy(VERSION).collect()
-        self._append_log(
-            [
-                (r[VERSION], operation, r[batch_col], "changes", r["ins"], r["upd"], r["dele"], r["rows"],
-                 json.dumps(parameters or {}))
-                for r in rows
-            ],
-            cid,
-        )
-        return [r[VERSION] for r in rows]
-
-    def append_batches(self, rows: DataFrame, batch_col: str, operation: str = "APPEND") -> list[int]:
-        """Commit one version per distinct ``batch_col`` value (ascending),
-        each adding that batch's rows; all written in one job. Works for
-        tables without keys, where rows may repeat."""
-        first = self.latest_version() + 1
-        batches = rows.select(batch_col).distinct().withColumn(
-            VERSION, (F.row_number().over(Window.orderBy(batch_col)) + first - 1).cast("long")
-        )
-        staged = rows.join(batches, batch_col)
-        cid = _new_commit()
-        _write_versioned(staged.select(*self.schema.fieldNames(), VERSION), self._path("appends"), cid)
-        base_rows = self._row_count(first - 1)
-        written = self.spark.read.schema(
-            T.StructType([T.StructField(VERSION, T.LongType()), T.StructField(COMMIT, T.StringType())])
-        ).parquet(self._path("appends")).where((F.col(VERSION) >= first) & (F.col(COMMIT) == cid))
-        counts = (
-            written.groupBy(VERSION).agg(F.count(F.lit(1)).alias("ins"))
-            .join(batches, VERSION, "right")
-            .na.fill(0, ["ins"])
-            .withColumn(
-                "rows",
-                F.lit(base_rows) + F.sum("ins").over(Window.orderBy(VERSION).rowsBetween(Window.unboundedPreceding, 0)),
-            )
-            .orderBy(VERSION)
-            .collect()
-        )
-        self._append_log(
-            [(r[VERSION], operation, r[batch_col], "append", r["ins"], 0, 0, r["rows"], "{}") for r in counts], cid
-        )
-        return [r[VERSION] for r in counts]
-
-    def _row_count(self, version: int) -> int:
-        if self._last_rows is not None and self._last_rows[0] == version:
-            return self._last_rows[1]
-        row = self.history().where(F.col("version") == version).select("num_rows").first()
-        if row is not None and row[0] is not None:
-            return int(row[0])
-        return self._state(version).count()
-
-    def restore(self, version: int) -> int:
-        """Make a new version whose rows equal ``version``; earlier versions
-        stay readable."""
-        return self.overwrite(self.snapshot(version), "RESTORE", parameters={"version": version})
-
-    # ----- expiry and pins --------------------------------------------------
-
-    def pin(self, version: int) -> None:
-        """Keep ``version`` readable through expiry (used by shallow clones).
-        An expired version cannot be pinned."""
-        if not self.readable(version):
-            raise VersionNotReadable(f"version {version} is not readable")
-        self._record_expiry("pin", version)
-
-    def _record_expiry(self, kind: str, version: int) -> None:
-        now = wall_clock(version)
-        self.spark.createDataFrame([(kind, version, now)], EXPIRY_SCHEMA).coalesce(1).write.mode("append").parquet(
-            self._path("_expiry")
-        )
-        self._expiry_cache = None
-
-    def expire(self, keep_from: int, now: dt.datetime, retention_hours: float = MIN_RETENTION_HOURS,
-               override: bool = False, dry_run: bool = False) -> DataFrame:
-        """Stop serving versions older than ``keep_from`` (pinned versions are
-        spared). Refuses when a dropped version was committed within the
-        minimum retention (7 days) unless ``override``; also refuses a
-        ``retention_hours`` below that minimum without ``override``. A dry
-        run changes nothing. Returns the versions that expire (or would).
-
-        Versions from ``keep_from`` on are untouched: the newest full snapshot
-        at or below ``keep_from`` is rewritten at ``keep_from`` first so that
-        no readable version depends on an expired one. Dropped data files are
-        left for the storage's lifecycle rules; readers never touch them."""
-        if retention_hours < MIN_RETENTION_HOURS and not override:
-            raise RetentionTooShort(f"retention {retention_hours}h is below {MIN_RETENTION_HOURS}h")
-        _, pins = self._expiry_state()
-        cutoff = now - dt.timedelta(hours=retention_hours)
-        doomed = self.history().where((F.col("version") < keep_from) & ~F.col("version").isin(list(pins) or [-1]))
-        if not override and doomed.where(F.col("committed_at") > F.lit(cutoff)).limit(1).count() > 0:
-            raise RetentionTooShort("versions committed within the retention period would expire")
-        report = doomed.select("version", "committed_at", "operation")
-        if dry_run:
-            return report
-        expiring = [r["version"] for r in report.collect()]
-        for p in sorted(pins):
-            if p < keep_from:
-                self._write_full_at(p)
-        self._write_full_at(keep_from)
-        self._record_expiry("expire", keep_from)
-        return self.spark.createDataFrame([(v,) for v in expiring], "version bigint")
-
-    def _write_full_at(self, version: int) -> None:
-        """Store the state at ``version`` as a full snapshot of that version
-        (no new version is created)."""
-        if any(f[0] == version for f in self._full_list()):
-            return
-        state = self._state(version)
-        cid = _new_commit()
-        _write_versioned(state.withColumn(VERSION, F.lit(version).cast("long")), self._path("full"), cid)
-        self._append_log([(version, "CHECKPOINT", None, "checkpoint", None, None, None, None, "{}")], cid)
-
-
-# ----- clones ---------------------------------------------------------------
-
-
-def deep_clone(source: VersionedTable, root: str, version: int | None = None) -> VersionedTable:
-    """Copy the source's state at ``version`` into a new table whose
-    version 1 records where it came from. Later changes to the clone never
-    reach the source."""
-    v = source.latest_version() if version is None else version
-    clone = VersionedTable.create(source.spark, root, source.schema, source.keys, source.clock)
-    clone.overwrite(source.snapshot(v), "CLONE", source=source.root, parameters={"source_version": v})
-    return clone
-
-
-def _synced_version(clone: VersionedTable) -> tuple[int, int]:
-    """(source version last copied, clone version at that time)."""
-    rows = clone.history().where(F.col("operation").isin("CLONE", "SYNC")).orderBy(F.col("version").desc()).first()
-    return int(json.loads(rows["parameters"])["source_version"]), int(rows["version"])
-
-
-def _changed_keys(table: VersionedTable, after: int, upto: int) -> DataFrame:
-    """Keys touched by versions after..upto. A full-snapshot version in the
-    range touches every key present before or after it."""
-    keys = table.keys
-    changed = table._read_part("changes", [F.col(VERSION) > after, F.col(VERSION) <= upto], deleted=True).select(*keys)
-    fulls = [v for v, _, _ in table._full_list() if after < v <= upto]
-    for v in fulls:
-        changed = changed.unionByName(table._state(v).select(*keys)).unionByName(table._state(v - 1).select(*keys))
-    return changed.distinct()
-
-
-def resync(clone: VersionedTable, source: VersionedTable, version: int | None = None) -> int:
-    """Bring a deep clone back to the source's state at ``version`` (default:
-    latest), copying only keys that changed in the source since the last
-    sync or in the clone since then. Commits one SYNC version on the clone."""
-    target = source.latest_version() if version is None else version
-    synced, clone_base = _synced_version(clone)
-    touched = _changed_keys(source, synced, target).unionByName(
-        _changed_keys(clone, clone_base, clone.latest_version())
-    ).distinct()
-    live = source.snapshot(target).withColumn("__live", F.lit(True))
-    changes = touched.join(live, source.keys, "left").withColumn(DELETED, F.col("__live").isNull())
-    version_made = clone.merge_changes(
-        changes.select(*source.schema.fieldNames(), DELETED), "SYNC", source=source.root,
-        parameters={"source_version": target},
+        return self._store(ended.unionByName(restored), self.versions.unionByName(entry, allowMissingColumns=True), path)
+
+    def expirable(self, keep_from: int, pinned: Sequence[int] = ()) -> DataFrame:
+        """The versions that ``expire`` would end; nothing is changed."""
+        return self.versions.where((F.col("version") < keep_from) & F.col("readable") & ~F.col("version").isin(list(pinned)))
+
+    def expire(self, keep_from: int, path: str, now: dt.datetime, pinned: Sequence[int] = (), force: bool = False) -> History:
+        """The history without versions before ``keep_from`` and without the rows
+        that only they held. Pinned versions stay. Versions younger than a week
+        are refused unless ``force`` is set."""
+        going = self.expirable(keep_from, pinned)
+        if not force and not going.where(F.col("committed") > F.lit(now - RETENTION)).isEmpty():
+            raise RetentionTooShort(f"versions before {keep_from} are younger than {RETENTION}")
+        needed = F.col(TO).isNull() | (F.col(TO) > keep_from)
+        for version in pinned:
+            needed = needed | _valid_at(version)
+        readable = F.col("readable") & ((F.col("version") >= keep_from) | F.col("version").isin(list(pinned)))
+        return self._store(self.rows.where(needed), self.versions.withColumn("readable", readable), path)
+
+
+def from_changes(changes: DataFrame, batches: DataFrame, batch: str, key: str, path: str, start: dt.datetime, step: dt.timedelta) -> History:
+    """The history of merging batches in ascending order of column ``batch``.
+
+    ``changes`` has at most one row per batch and key, marked ``_deleted`` if it
+    removes the key; ``batches`` lists all batches, also those without changes.
+    Version 0 is empty and version v, committed ``step`` after the one before,
+    follows the v-th batch. A null key is a key like any other. All merges are
+    computed in one job, from each key's own changes."""
+    numbered = batches.select(batch).distinct().withColumn("version", F.row_number().over(Window.orderBy(batch)).cast("bigint"))
+    own = Window.partitionBy(key).orderBy("version")
+    there = ~F.coalesce(F.lag(DELETED).over(own), F.lit(True))
+    states = (
+        changes.join(numbered, batch).withColumn("_there", there)
+        .withColumn(TO, F.lead("version").over(own)).withColumnRenamed("version", FROM)
+    )
+    spark = changes.sparkSession
+    states.write.parquet(os.path.join(path, "states"))
+    states = spark.read.parquet(os.path.join(path, "states"))
+    states.where(~F.col(DELETED)).drop(DELETED, "_there", batch).write.parquet(os.path.join(path, "rows"))
+    gone = F.col(DELETED)
+    counts = states.groupBy(F.col(FROM).alias("version")).agg(
+        F.count_if(~gone & ~F.col("_there")).alias("num_inserted"),
+        F.count_if(~gone & F.col("_there")).alias("num_updated"),
+        F.count_if(gone & F.col("_there")).alias("num_deleted"),
+    )
+    first = spark.range(1).select(F.lit(None).cast("string").alias(batch), F.col("id").alias("version"))
+    (
+        numbered.unionByName(first).join(counts, "version", "left").na.fill(0, ["num_inserted", "num_updated", "num_deleted"])
+        .select(
+            "version",
+            F.timestamp_seconds(F.lit(start.replace(tzinfo=dt.timezone.utc).timestamp()) + F.col("version") * step.total_seconds()).alias("committed"),
+            F.when(F.col("version") == 0, "CREATE").otherwise("MERGE").alias("operation"),
+            F.col(batch).alias("source"), F.lit(True).alias("readable"), "num_inserted", "num_updated", "num_deleted",
+            F.sum(F.col("num_inserted") - F.col("num_deleted")).over(Window.orderBy("version")).alias("num_rows"),
+        ).write.parquet(os.path.join(path, "versions"))
     )
-    return version_made
+    return History(spark, path)
 
 
-class ShallowClone:
-    """A read-only view of a source table pinned at one version: no data is
-    copied, and the pin keeps that version readable through expiry."""
+def _with_keys(rows: DataFrame, keys: DataFrame, key: str, how: str) -> DataFrame:
+    """Semi or anti join on a key that may be null."""
+    other = keys.select(F.col(key).alias("_key")).distinct()
+    return rows.join(other, F.col(key).eqNullSafe(F.col("_key")), how)
 
-    def __init__(self, source: VersionedTable, version: int):
-        self.source = source
-        self.version = version
-        source.pin(version)
 
-    def read(self) -> DataFrame:
-        return self.source.snapshot(self.version)
+def resync(clone: DataFrame, edited: DataFrame, source: History, cloned_at: int, key: str) -> DataFrame:
+    """A deep clone brought up to the source's latest version. Only keys that
+    changed in the source since ``cloned_at``, or that were ``edited`` in the
+    clone, are read from the source; the other rows are the clone's own."""
+    changed = source.rows.where((F.col(FROM) > cloned_at) | (F.col(TO) > cloned_at)).select(key).unionByName(edited.select(key))
+    return _with_keys(clone, changed, key, "left_anti").unionByName(_with_keys(source.snapshot(), changed, key, "left_semi"))

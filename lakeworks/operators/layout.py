@@ -1,8 +1,7 @@
 """File layout jobs: compaction and multi-column clustering (Z-order).
 
-Both rewrite a versioned table's current state into a new version, so
-readers switch from the old files to the new ones in one commit and never
-see a half-written layout.
+Both publish the rewritten rows as the table's next version, so readers switch
+from the old files to the new ones at once and never see a half-written layout.
 """
 
 from __future__ import annotations
@@ -12,28 +11,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeworks.operators.history import VersionedTable
+from lakeworks.sources.published import publish
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 
-def planned_files(table: VersionedTable, target_bytes: int = TARGET_FILE_BYTES) -> int:
+def planned_files(rows: DataFrame, target_bytes: int = TARGET_FILE_BYTES) -> int:
     """Number of output files for ~``target_bytes`` each, from the sizes of
-    the current files (file metadata only). A version that is made of changes
-    is stored as a snapshot first."""
-    table._write_full_at(table.latest_version())
-    sizes = table.scan().select("_metadata.file_path", "_metadata.file_size").distinct()
+    the files that hold ``rows`` (file metadata only)."""
+    sizes = rows.select("_metadata.file_path", "_metadata.file_size").distinct()
     total = sizes.agg(F.sum("file_size")).first()[0] or 0
     return max(1, -(-int(total) // target_bytes))
 
 
-def compact(table: VersionedTable, files: int | None = None, target_bytes: int = TARGET_FILE_BYTES) -> int:
-    """Rewrite the current rows into fewer, larger files as a new version
-    (same multiset of rows). ``coalesce`` merges existing partitions without
-    a shuffle."""
-    n = files or planned_files(table, target_bytes)
-    state = table.snapshot().coalesce(n)
-    return table.overwrite(state, "OPTIMIZE", parameters={"files": n}, files=None)
+def compact(rows: DataFrame, table: str, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """Publish a stored table's rows in fewer, larger files. ``coalesce`` merges
+    partitions without a shuffle."""
+    return publish(rows.coalesce(planned_files(rows, target_bytes)), table)
 
 
 def rank_bucket(col: Column, quantiles: Sequence[float]) -> Column:
@@ -56,15 +50,14 @@ def z_value(buckets: Sequence[Column], bits: int) -> Column:
     return z
 
 
-def zorder(table: VersionedTable, columns: Sequence[str], files: int, bits: int = 8) -> int:
-    """Cluster the current rows by the Z-order of ``columns`` into ``files``
-    range partitions, sorted within each file, as a new version.
+def zorder(state: DataFrame, table: str, columns: Sequence[str], files: int, bits: int = 8) -> DataFrame:
+    """Publish the rows clustered by the Z-order of ``columns`` in ``files``
+    range partitions, sorted within each file.
 
     Each column is bucketed by 2^bits approximate quantiles (one small
     aggregate of mergeable sketches), the buckets are bit-interleaved, and
     ``repartitionByRange`` samples the Z-values for file boundaries, so no
     global sort of the data is needed."""
-    state = table.snapshot()
     probs = [(i + 1) / (1 << bits) for i in range((1 << bits) - 1)]
     stats = state.agg(*[F.percentile_approx(F.col(c).cast("double"), probs, 10000).alias(f"q{i}") for i, c in enumerate(columns)]).first()
     buckets = [rank_bucket(F.col(c), [q for q in (stats[f"q{i}"] or []) if q is not None]) for i, c in enumerate(columns)]
@@ -74,14 +67,13 @@ def zorder(table: VersionedTable, columns: Sequence[str], files: int, bits: int
         .sortWithinPartitions("__z")
         .drop("__z")
     )
-    return table.overwrite(clustered, "OPTIMIZE", parameters={"zorder_by": list(columns), "files": files})
+    return publish(clustered, table)
 
 
-def file_ranges(table: VersionedTable, columns: Sequence[str], version: int | None = None) -> DataFrame:
+def file_ranges(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per data file: row count and min/max of each column - what a reader
     uses to skip files."""
-    scan = table.scan(version)
     aggs = [F.count(F.lit(1)).alias("rows")]
     for c in columns:
         aggs += [F.min(c).alias(f"min_{c}"), F.max(c).alias(f"max_{c}")]
-    return scan.groupBy(F.col("_metadata.file_name").alias("file")).agg(*aggs)
+    return rows.groupBy(F.col("_metadata.file_name").alias("file")).agg(*aggs)

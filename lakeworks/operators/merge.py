@@ -2,7 +2,7 @@
 insert-only merge.
 
 Each operator returns the new table as a DataFrame; the caller publishes
-it (for example as a new version of a ``VersionedTable``). A merge is one
+it (for example with ``sources.published.publish``). A merge is one
 full outer join on the keys plus one projection; nothing is collected.
 """
 

@@ -15,25 +15,15 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from lakeworks.operators.cleaning import pick_latest
-from lakeworks.operators.history import (
-    DELETED,
-    ShallowClone,
-    VersionedTable,
-    deep_clone,
-    fixed_step_clock,
-    resync,
-)
+from lakeworks.operators.history import DELETED, History, from_changes, resync
 from lakeworks.plans.customers import ATTRIBUTES, CURRENT_COLUMNS, KEY, sequence_number
 from lakeworks.session import scratch_dir
 from lakeworks.sources.tables import read_table
 
-TABLE_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in CURRENT_COLUMNS])
-
 # Commit times for repeatable histories: one landed file per day.
-HISTORY_CLOCK = fixed_step_clock(dt.datetime(2023, 1, 1), dt.timedelta(days=1))
+START, STEP = dt.datetime(2023, 1, 1), dt.timedelta(days=1)
 
 
 def file_changes(feed: DataFrame) -> DataFrame:
@@ -47,31 +37,16 @@ def file_changes(feed: DataFrame) -> DataFrame:
     return best.select(*CURRENT_COLUMNS, (F.col("operation") == F.lit("DELETE")).alias(DELETED), "arrival_file")
 
 
-def build_customer_table(
-    spark: SparkSession, data_dir: str, root: str | None = None, upto: int | None = None
-) -> tuple[VersionedTable, DataFrame]:
-    """Create the table and merge the landed files in order (all, or the
-    first ``upto``). Returns the table and the per-file changes."""
-    root = root or scratch_dir(spark, "customers_versioned")
-    table = VersionedTable.create(spark, root, TABLE_SCHEMA, [KEY], HISTORY_CLOCK)
+def build_history(spark: SparkSession, data_dir: str) -> History:
+    """Merge the landed files in order."""
     feed = read_table(spark, data_dir, "customer_feed")
-    changes, files = file_changes(feed), feed.select("arrival_file").distinct()
-    if upto is not None:
-        files = files.orderBy("arrival_file").limit(upto)
-        table.merge_batches(changes.join(files, "arrival_file", "left_semi"), "arrival_file", batches=files)
-    else:
-        table.merge_batches(changes, "arrival_file", batches=files)
-    return table, changes
-
-
-def file_count(spark: SparkSession, data_dir: str) -> int:
-    return read_table(spark, data_dir, "customer_feed").select("arrival_file").distinct().count()
+    path = scratch_dir(spark, "customer_history")
+    return from_changes(file_changes(feed), feed, "arrival_file", KEY, path, START, STEP)
 
 
 def customer_merge_by_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer table after merging every landed change file in order."""
-    table, _ = build_customer_table(spark, data_dir)
-    return table.snapshot()
+    return build_history(spark, data_dir).snapshot()
 
 
 def customer_snapshot_as_of(
@@ -79,69 +54,47 @@ def customer_snapshot_as_of(
 ) -> DataFrame:
     """The table as it was at a version (default: half the files merged) or
     at a commit time. A version beyond the latest raises."""
-    table, _ = build_customer_table(spark, data_dir)
+    table = build_history(spark, data_dir)
     if timestamp is not None:
-        return table.snapshot(timestamp=timestamp)
-    if version is None:
-        version = table.latest_version() // 2
-    return table.snapshot(version)
+        version = table.version_at(timestamp)
+    return table.snapshot(table.latest() // 2 if version is None else version)
 
 
 def customer_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per version with its operation, merged file and key counts."""
-    table, _ = build_customer_table(spark, data_dir)
-    return table.history().select(
-        "version",
-        "operation",
-        F.col("source").alias("source_file"),
-        "num_inserted",
-        "num_updated",
-        "num_deleted",
-        "num_rows",
+    return build_history(spark, data_dir).versions.select(
+        "version", "operation", F.col("source").alias("source_file"), "num_inserted", "num_updated", "num_deleted", "num_rows"
     )
 
 
 def customer_restore_version(spark: SparkSession, data_dir: str, version: int | None = None) -> DataFrame:
     """Restore to an earlier version (default: half the files), recorded as
     a new RESTORE version; returns the rows of that new version."""
-    table, _ = build_customer_table(spark, data_dir)
-    latest = table.latest_version()
-    restored = table.restore(latest // 2 if version is None else version)
-    return table.snapshot(restored)
+    table = build_history(spark, data_dir)
+    latest = table.latest()
+    version = latest // 2 if version is None else version
+    return table.restore(version, scratch_dir(spark, "customers_restored"), START + (latest + 1) * STEP).snapshot()
 
 
 def customer_history_expire(spark: SparkSession, data_dir: str, keep_from: int | None = None) -> DataFrame:
     """Expire versions before ``keep_from`` (default: half the files) and
     report which versions remain readable. The expiry runs a week after the
     last commit, so the seven-day retention rule is met."""
-    table, _ = build_customer_table(spark, data_dir)
-    latest = table.latest_version()
-    k = latest // 2 if keep_from is None else keep_from
-    table.expire(k, now=HISTORY_CLOCK(latest) + dt.timedelta(days=7))
-    return table.readability()
+    table = build_history(spark, data_dir)
+    latest = table.latest()
+    keep_from = latest // 2 if keep_from is None else keep_from
+    now = START + latest * STEP + dt.timedelta(days=7)
+    return table.expire(keep_from, scratch_dir(spark, "customers_expired"), now).versions.select("version", "readable")
 
 
 def customer_clone_sync(spark: SparkSession, data_dir: str, clone_at: int | None = None) -> DataFrame:
-    """Deep-clone the table at ``clone_at`` (default: half the files),
-    advance the source to the last file, delete the clone's 'CA' rows (a
-    change made only in the clone), then re-sync the clone, which then
-    equals the source's latest version."""
-    files = file_count(spark, data_dir)
-    a = files // 2 if clone_at is None else clone_at
-    source, changes = build_customer_table(spark, data_dir, upto=a)
-    clone = deep_clone(source, scratch_dir(spark, "customers_clone"), a)
-    landed = read_table(spark, data_dir, "customer_feed").select("arrival_file").distinct()
-    done = landed.orderBy("arrival_file").limit(a)
-    source.merge_batches(
-        changes.join(done, "arrival_file", "left_anti"), "arrival_file", batches=landed.join(done, "arrival_file", "left_anti")
-    )
-    in_clone = clone.snapshot()
-    deletes = in_clone.where(F.col("state") == F.lit("CA")).withColumn(DELETED, F.lit(True))
-    clone.merge_changes(deletes, "DELETE", source="state = 'CA'")
-    resync(clone, source)
-    return clone.snapshot()
-
-
-def customer_shallow_view(table: VersionedTable, version: int) -> ShallowClone:
-    """A shallow clone: reads the pinned source version without copying."""
-    return ShallowClone(table, version)
+    """Copy the table as of ``clone_at`` (default: half the files), delete the
+    copy's 'CA' rows, then bring it up to the source's latest version, which it
+    equals afterwards. The source never sees the copy's change."""
+    source = build_history(spark, data_dir)
+    clone_at = source.latest() // 2 if clone_at is None else clone_at
+    path = scratch_dir(spark, "customers_clone")
+    source.snapshot(clone_at).write.parquet(path)
+    clone = spark.read.parquet(path)
+    in_state = F.coalesce(F.col("state") == "CA", F.lit(False))
+    return resync(clone.where(~in_state), clone.where(in_state), source, clone_at, KEY)

@@ -5,25 +5,22 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from lakeworks.operators.cleaning import pick_latest
-from lakeworks.operators.history import DELETED, VersionedTable, fixed_step_clock
 from lakeworks.operators.merge import delete_where, insert_only, update_where
 from lakeworks.operators.quality import DROP, FAIL, Rule, apply_rules
 from lakeworks.operators.schema import append_with_schema
 from lakeworks.plans.customers import customers_current
-from lakeworks.schemas import ORDER_FEED, ORDER_STATUS
 from lakeworks.session import scratch_dir
+from lakeworks.sources.published import publish
 from lakeworks.sources.tables import read_table
 
 ORDER_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 ORDER_TIME_FLOOR = dt.datetime(2021, 1, 1)
 # Status times at or before 2022-01-01 00:00:00 UTC are bogus.
 STATUS_TIME_CUTOFF = 1640995200
-TABLE_CLOCK = fixed_step_clock(dt.datetime(2023, 1, 1), dt.timedelta(hours=1))
 
 
 def order_rules() -> list[Rule]:
@@ -145,27 +142,12 @@ def upsert_latest_status(table: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def latest_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each order's latest status in a versioned table that records one
-    upsert per landed status file, in landing order.
-
-    All upserts are computed in one job: per (file, order) the file's best
-    row, kept as a change only when it beats every earlier file's row for
-    that order (a running maximum over the order's files), then committed
-    as one version per file. The state after the last file equals merging
-    the files one at a time (``upsert_latest_status``)."""
-    status = read_table(spark, data_dir, "order_status").where(F.col("status_timestamp").isNotNull())
-    per_file = pick_latest(status, ["arrival_file", "order_id"], _status_order())
-    rank = F.struct(*[c.alias(f"o{i}") for i, c in enumerate(_status_order())])
-    earlier = Window.partitionBy("order_id").orderBy("arrival_file").rowsBetween(Window.unboundedPreceding, -1)
-    best_before = F.max(rank).over(earlier)
-    changes = per_file.withColumn("__before", best_before).where(
-        F.col("__before").isNull() | (rank > F.col("__before"))
-    )
-    table = VersionedTable.create(
-        spark, scratch_dir(spark, "latest_order_status"), ORDER_STATUS, ["order_id"], TABLE_CLOCK
-    )
-    table.merge_batches(changes.drop("__before").withColumn(DELETED, F.lit(False)), "arrival_file", "UPSERT")
-    return table.snapshot()
+    """Each order's latest status. The winner doesn't depend on how rows are
+    split into files, so one aggregate over all landed rows equals merging them
+    file by file with ``upsert_latest_status``."""
+    status = read_table(spark, data_dir, "order_status")
+    latest = pick_latest(status.where("status_timestamp is not null"), ["order_id"], _status_order())
+    return publish(latest, scratch_dir(spark, "latest_order_status"))
 
 
 LATEST_ORDER_STATUS_SQL = """
@@ -184,7 +166,7 @@ def insert_new_orders(table: DataFrame, batch: DataFrame) -> DataFrame:
 
 def orders_insert_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed orders merged file by file with insert-only semantics, so a
-    re-landed order is skipped; each file's inserts are one table version.
+    re-landed order is skipped.
 
     A file inserts exactly the rows of orders it is the first to carry, so
     all merges are computed in one job: each order's first file comes from
@@ -195,9 +177,7 @@ def orders_insert_only(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = read_table(spark, data_dir, "order_feed")
     firsts = feed.groupBy("order_id").agg(F.min("arrival_file").alias("arrival_file"))
     inserted = feed.join(firsts, ["order_id", "arrival_file"], "left_semi")
-    table = VersionedTable.create(spark, scratch_dir(spark, "orders_insert_only"), ORDER_FEED, clock=TABLE_CLOCK)
-    table.append_batches(inserted, "arrival_file", "MERGE")
-    return table.snapshot()
+    return publish(inserted.select(*feed.columns), scratch_dir(spark, "orders_insert_only"))
 
 
 ORDERS_INSERT_ONLY_SQL = """
@@ -207,18 +187,13 @@ JOIN (SELECT order_id, MIN(arrival_file) AS first_file FROM order_feed GROUP BY
 """
 
 
-def _keyless_table(spark: SparkSession, name: str, schema: T.StructType) -> VersionedTable:
-    return VersionedTable.create(spark, scratch_dir(spark, name), schema, clock=TABLE_CLOCK)
-
-
 def notifications_update(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the orders into a versioned table, then set the lower-case
+    """Load the orders into a table, then set the lower-case
     notification flag 'y' to 'Y' as a new version."""
-    table = _keyless_table(spark, "orders_table", ORDER_FEED)
-    table.overwrite(read_table(spark, data_dir, "order_feed"), "WRITE")
-    updated = update_where(table.snapshot(), F.col("notifications") == F.lit("y"), {"notifications": F.lit("Y")})
-    table.overwrite(updated, "UPDATE", parameters={"predicate": "notifications = 'y'"})
-    return table.snapshot()
+    table = scratch_dir(spark, "orders_table")
+    loaded = publish(read_table(spark, data_dir, "order_feed"), table)
+    updated = update_where(loaded, F.col("notifications") == F.lit("y"), {"notifications": F.lit("Y")})
+    return publish(updated, table)
 
 
 NOTIFICATIONS_UPDATE_SQL = """
@@ -229,13 +204,12 @@ FROM order_feed
 
 
 def status_purge_bogus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the status rows into a versioned table, then delete rows at or
+    """Load the status rows into a table, then delete rows at or
     before the 2022 cut-off as a new version (null times stay)."""
-    table = _keyless_table(spark, "status_table", ORDER_STATUS)
-    table.overwrite(read_table(spark, data_dir, "order_status"), "WRITE")
-    kept = delete_where(table.snapshot(), F.col("status_timestamp") <= F.lit(STATUS_TIME_CUTOFF))
-    table.overwrite(kept, "DELETE", parameters={"predicate": f"status_timestamp <= {STATUS_TIME_CUTOFF}"})
-    return table.snapshot()
+    table = scratch_dir(spark, "status_table")
+    loaded = publish(read_table(spark, data_dir, "order_status"), table)
+    kept = delete_where(loaded, F.col("status_timestamp") <= F.lit(STATUS_TIME_CUTOFF))
+    return publish(kept, table)
 
 
 STATUS_PURGE_BOGUS_SQL = f"""

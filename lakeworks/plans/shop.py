@@ -495,38 +495,17 @@ def daily_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_spend_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-email spend in a versioned table that records one merge per day,
-    in date order.
-
-    The merge adds a day's totals to the stored ones, so the row an email
-    has after day d is its running total up to d: every day's merge is
-    computed in one job by running sums over (email, day) aggregates - at
-    most one row per email and day, so a heavy buyer stays small - and
-    committed as one version per day. Equal to applying
-    ``merge_daily_spend`` day by day."""
-    from pyspark.sql import Window
-
-    from lakeworks.operators.history import DELETED, VersionedTable
+    """Per-email spend: order count, revenue, first and last day. Daily totals add
+    up in any order, so one aggregate over all days equals merging them day by day
+    with ``merge_daily_spend``."""
     from lakeworks.session import scratch_dir
-    from pyspark.sql import types as T
+    from lakeworks.sources.published import publish
 
-    daily = daily_spend(spark, data_dir).groupBy("email", "day").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("purchase_revenue_in_usd").alias("revenue")
+    spend = daily_spend(spark, data_dir).groupBy("email").agg(
+        F.count(F.lit(1)).alias("order_count"), F.sum("purchase_revenue_in_usd").alias("total_revenue"),
+        F.min("day").alias("first_day"), F.max("day").alias("last_day"),
     )
-    upto = Window.partitionBy("email").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    changes = daily.select(
-        "email",
-        F.sum("n").over(upto).alias("order_count"),
-        F.sum("revenue").over(upto).alias("total_revenue"),
-        F.min("day").over(upto).alias("first_day"),
-        F.col("day").alias("last_day"),
-        F.col("day").cast("string").alias("day"),
-        F.lit(False).alias(DELETED),
-    )
-    schema = T._parse_datatype_string(SPEND_SCHEMA)
-    table = VersionedTable.create(spark, scratch_dir(spark, "user_spend"), schema, ["email"])
-    table.merge_batches(changes, "day", "MERGE")
-    return table.snapshot()
+    return publish(spend, scratch_dir(spark, "user_spend"))
 
 
 USER_SPEND_UPSERT_SQL = """

@@ -7,7 +7,7 @@ that landed since the last run and a restart after a stop resumes where it
 left off. Micro-batch handlers write their outputs keyed by batch id
 (dynamic partition overwrite), so a replayed batch replaces its own output
 instead of adding to it. Recomputed results are published as new versions
-of a versioned table, so a reader never sees one half-written.
+of their table, so a reader never sees one half-written.
 """
 
 from __future__ import annotations
@@ -19,19 +19,14 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeworks.operators.history import VersionedTable
 from lakeworks.operators.quality import DROP, Rule, apply_rules
 from lakeworks.plans import customers as cust
 from lakeworks.plans import eventlog
 from lakeworks.plans import orders as ords
 from lakeworks.schemas import CUSTOMER_FEED, ORDER_FEED, ORDER_STATUS
-from lakeworks.session import path_exists
+from lakeworks.sources.published import publish
 from lakeworks.streaming.ingest import file_stream, run_batches
 
-# The change-capture state stores a full snapshot after this many batches,
-# so reading it never overlays more than this many change sets.
-STATE_SNAPSHOT_EVERY = 16
-
 PROVENANCE = [T.StructField("_load_time", T.TimestampType()), T.StructField("_source_path", T.StringType())]
 
 
@@ -47,22 +42,6 @@ def _write_keyed(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
-def publish(spark: SparkSession, df: DataFrame, path: str, operation: str = "REFRESH") -> DataFrame:
-    """Replace a materialised result as a new version of a versioned table:
-    readers keep seeing the previous version until the new one is complete.
-    Returns the published rows."""
-    if path_exists(spark, path):
-        table = VersionedTable.open(spark, path)
-    else:
-        table = VersionedTable.create(spark, path, df.schema)
-    return table.scan(table.overwrite(df, operation))
-
-
-def published(spark: SparkSession, path: str) -> DataFrame:
-    """The latest published version of a materialised result."""
-    return VersionedTable.open(spark, path).snapshot()
-
-
 @dataclass
 class FlowPaths:
     root: str
@@ -124,45 +103,24 @@ def run_customer_flow(spark: SparkSession, landing_dir: str, root: str) -> DataF
     """One update of the customer pipeline; returns the current customers.
 
     Change records are ingested with every value as text, and each ingested
-    batch has its five rule counts recorded under its batch id. The refining
-    stage then drops the rows the drop rules reject (a missing key aborts
-    it) and folds each batch into the change-capture state, a versioned
-    table keyed by customer id that keeps delete markers. Folding is
-    idempotent, so a replayed batch changes nothing."""
+    batch has its five rule counts logged. The refining stage drops the rows that
+    the drop rules reject (a missing key aborts it). The current customers are the
+    latest changes over all clean rows, an aggregate that needs no earlier state,
+    so late files count and a replayed batch changes nothing."""
     paths = FlowPaths(root)
     bronze = ingest_customers(spark, landing_dir, root)
-    state_root = paths.customers_state
-    state_schema = T.StructType(
-        [T.StructField(c, T.StringType()) for c in [*cust.CURRENT_COLUMNS, "operation", "arrival_file"]]
-    )
-    if path_exists(spark, state_root):
-        state = VersionedTable.open(spark, state_root)
-    else:
-        state = VersionedTable.create(spark, state_root, state_schema, [cust.KEY])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*CUSTOMER_FEED.fieldNames())
-        clean = apply_rules(rows, cust.customer_rules()).select(*state_schema.fieldNames())
-        winners = _fold_state(state.snapshot(), clean)
-        state.merge_changes(
-            winners.withColumn("_deleted", F.lit(False)), "APPLY_CHANGES", source=f"batch {batch_id}",
-            snapshot_every=STATE_SNAPSHOT_EVERY,
-        )
+        clean = apply_rules(batch.select(*CUSTOMER_FEED.fieldNames()), cust.customer_rules())
+        _write_keyed(clean, paths.customers_bronze_clean, batch_id)
 
     run_batches(bronze, handle, os.path.join(root, "_cp", "customers_clean"))
-    current = cust.current_from_state(state.snapshot())
-    silver = publish(spark, current, paths.customers_silver)
-    publish(spark, silver.groupBy("state").agg(F.count(F.lit(1)).alias("customer_count")), paths.customer_counts_state)
+    clean = spark.read.schema(CUSTOMER_FEED).parquet(paths.customers_bronze_clean)
+    silver = publish(cust.current_from_state(cust.capture_changes(clean)), paths.customers_silver)
+    publish(silver.groupBy("state").agg(F.count(F.lit(1)).alias("customer_count")), paths.customer_counts_state)
     return silver
 
 
-def _fold_state(previous: DataFrame, batch: DataFrame) -> DataFrame:
-    """Winners, per key touched by ``batch``, over the previous state and the
-    batch: only those keys are rewritten."""
-    prior = previous.join(batch.select(cust.KEY).distinct(), cust.KEY, "left_semi")
-    return cust.capture_changes(batch.unionByName(prior)).select(*previous.columns)
-
-
 def customer_rule_totals(spark: SparkSession, root: str) -> DataFrame:
     """Rule counts summed over every batch of customer changes."""
     totals = eventlog.quality_report(event_log(spark, root)).where(F.col("dataset") == cust.RULES_DATASET)
@@ -184,7 +142,7 @@ def run_order_flow(spark: SparkSession, landing_dir: str, root: str) -> DataFram
 
     run_batches(bronze, handle, os.path.join(root, "_cp", "orders_silver"))
     silver = spark.read.parquet(paths.orders_silver).drop("batch_id")
-    return publish(spark, ords.daily_orders(silver), paths.orders_by_date)
+    return publish(ords.daily_orders(silver), paths.orders_by_date)
 
 
 def run_status_flow(spark: SparkSession, landing_dir: str, root: str) -> DataFrame:
@@ -223,7 +181,7 @@ def run_retail_flow(
 
     run_batches(bronze, handle, os.path.join(root, "_cp", "retail_clean"))
     cleaned = spark.read.parquet(paths.sales_orders_cleaned).drop("batch_id")
-    publish(spark, sales_by_city(cleaned, city), paths.city_sales)
+    publish(sales_by_city(cleaned, city), paths.city_sales)
     return cleaned
 
 
@@ -287,7 +245,7 @@ def run_readings_flow(spark: SparkSession, recordings_landing: str, patients_lan
 
     enriched_stream = spark.readStream.schema(enriched_schema).parquet(paths.recordings_enriched)
     run_batches(enriched_stream, fold, os.path.join(root, "_cp", "daily_partials"))
-    return publish(spark, daily_means(spark, root).drop("readings"), paths.daily_patient_avg)
+    return publish(daily_means(spark, root).drop("readings"), paths.daily_patient_avg)
 
 
 def daily_means(spark: SparkSession, root: str) -> DataFrame:

@@ -1,11 +1,12 @@
 """The versioned customer table against a brute-force model that applies
 the landed files one merge at a time in plain Python."""
 
+import datetime as dt
 import os
 
 import pytest
 
-from lakeworks.operators.history import VersionNotReadable
+from lakeworks.operators.history import RetentionTooShort, VersionNotReadable
 from lakeworks.plans import customer_history as h
 from lakeworks.plans.customers import ATTRIBUTES, CURRENT_COLUMNS
 
@@ -64,11 +65,11 @@ def _rows(df):
 
 def test_every_version_matches_sequential_merges(spark, sf001, model):
     files, versions, history = model
-    table, _ = h.build_customer_table(spark, sf001)
-    assert table.latest_version() == len(files)
+    table = h.build_history(spark, sf001)
+    assert table.latest() == len(files)
     for v in [0, 1, len(files) // 2, len(files)]:
         assert _rows(table.snapshot(v)) == versions[v]
-    got = {r["version"]: r for r in table.history().collect()}
+    got = {r["version"]: r for r in table.versions.collect()}
     for v, (f, ins, upd, dele, n) in enumerate(history, start=1):
         g = got[v]
         assert (g["source"], g["num_inserted"], g["num_updated"], g["num_deleted"], g["num_rows"]) == (f, ins, upd, dele, n)
@@ -76,89 +77,27 @@ def test_every_version_matches_sequential_merges(spark, sf001, model):
         table.snapshot(len(files) + 1)
 
 
-def test_restore_and_expire(spark, sf001, model):
+def test_restore_and_expire(spark, sf001, model, tmp_path):
     files, versions, _ = model
-    table, _ = h.build_customer_table(spark, sf001)
-    half = len(files) // 2
-    new = table.restore(half)
-    assert new == len(files) + 1
-    assert _rows(table.snapshot(new)) == versions[half]
+    half, new = len(files) // 2, len(files) + 1
+    table = h.build_history(spark, sf001).restore(half, str(tmp_path / "restored"), h.START + new * h.STEP)
+    assert table.latest() == new
+    assert _rows(table.snapshot()) == versions[half]
     assert _rows(table.snapshot(len(files))) == versions[-1]
-    assert table.history().where("version = %d" % new).first()["operation"] == "RESTORE"
-    import datetime as dt
-
-    from lakeworks.operators.history import RetentionTooShort
-
-    now = h.HISTORY_CLOCK(new) + dt.timedelta(days=7)
+    assert table.versions.where(f"version = {new}").first()["operation"] == "RESTORE"
     with pytest.raises(RetentionTooShort):
-        table.expire(half, now=now, retention_hours=1)
-    pinned = h.customer_shallow_view(table, 1)
-    dry = table.expire(half, now=now, dry_run=True)
-    assert sorted(r["version"] for r in dry.collect()) == [v for v in range(half) if v != 1]
-    assert table.readable(0)
-    table.expire(half, now=now)
-    assert not table.readable(0)
+        table.expire(half, str(tmp_path / "refused"), h.START + half * h.STEP)
+    assert sorted(r["version"] for r in table.expirable(half, pinned=[1]).collect()) == [v for v in range(half) if v != 1]
+    expired = table.expire(half, str(tmp_path / "expired"), h.START + new * h.STEP + dt.timedelta(days=7), pinned=[1])
     with pytest.raises(VersionNotReadable):
-        table.snapshot(0)
-    assert _rows(pinned.read()) == versions[1]
-    assert _rows(table.snapshot(half)) == versions[half]
-    assert _rows(table.snapshot(new)) == versions[half]
-
-
-def test_clone_sync_equals_source(spark, sf001, model):
-    _, versions, _ = model
-    assert _rows(h.customer_clone_sync(spark, sf001)) == versions[-1]
-
-
-def test_periodic_full_snapshots_keep_every_version(spark, tmp_path):
-    from pyspark.sql import functions as F
-
-    from lakeworks.operators.history import DELETED, VersionedTable
-
-    # Made-up keyed rows for the test: key k gets value v at version v.
-    table = VersionedTable.create(spark, str(tmp_path / "t"), h.TABLE_SCHEMA, ["customer_id"])
-    expected = {}
-    for v in range(1, 8):
-        rows = [(f"c{k}", str(v), None, None, None, None, None, None) for k in range(v)]
-        batch = spark.createDataFrame(rows, h.TABLE_SCHEMA).withColumn(DELETED, F.lit(v == 7))
-        table.merge_changes(batch.where(F.col("customer_id") != "c0") if v == 7 else batch, snapshot_every=3)
-        state = {} if v == 1 else dict(expected[v - 1])
-        for k in range(v):
-            key = f"c{k}"
-            if v == 7:
-                if key != "c0":
-                    state.pop(key, None)
-            else:
-                state[key] = str(v)
-        expected[v] = state
-    assert len(table._full_list()) > 1
-    for v in range(1, 8):
-        got = {r["customer_id"]: r["timestamp"] for r in table.snapshot(v).collect()}
-        assert got == expected[v], v
-
-
-def test_abandoned_commit_is_ignored(spark, tmp_path):
-    from pyspark.sql import functions as F
-
-    from lakeworks.operators.history import DELETED, VERSION, VersionedTable, _write_versioned
-
-    # Made-up keyed rows for the test.
-    table = VersionedTable.create(spark, str(tmp_path / "t"), h.TABLE_SCHEMA, ["customer_id"])
-    rows = [("a", "1", None, None, None, None, None, None)]
-    table.merge_changes(spark.createDataFrame(rows, h.TABLE_SCHEMA).withColumn(DELETED, F.lit(False)))
-    # A writer that died after writing version 2's files but before logging it.
-    ghost = spark.createDataFrame([("ghost", "9", None, None, None, None, None, None)], h.TABLE_SCHEMA)
-    _write_versioned(
-        ghost.withColumn(DELETED, F.lit(False)).withColumn("_was_present", F.lit(False)).withColumn(VERSION, F.lit(2).cast("long")),
-        str(tmp_path / "t" / "changes"),
-        "abandoned",
-    )
-    assert {r["customer_id"] for r in table.snapshot().collect()} == {"a"}
-    retry = [("b", "2", None, None, None, None, None, None)]
-    v = table.merge_changes(spark.createDataFrame(retry, h.TABLE_SCHEMA).withColumn(DELETED, F.lit(False)))
-    assert v == 2
-    reopened = VersionedTable(spark, str(tmp_path / "t"), h.TABLE_SCHEMA, ["customer_id"])
-    assert {r["customer_id"] for r in reopened.snapshot().collect()} == {"a", "b"}
+        expired.snapshot(0)
+    for v, rows in [(1, versions[1]), (half, versions[half]), (len(files), versions[-1]), (new, versions[half])]:
+        assert _rows(expired.snapshot(v)) == rows
+
+
+@pytest.mark.parametrize("clone_at", [None, 0])
+def test_clone_sync_equals_source(spark, sf001, model, clone_at):
+    assert _rows(h.customer_clone_sync(spark, sf001, clone_at)) == model[1][-1]
 
 
 def test_change_capture_ignores_batch_split_and_order(spark, sf0001):

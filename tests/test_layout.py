@@ -1,22 +1,16 @@
 """Compaction and Z-order keep the same multiset of rows and publish a new
-version; earlier versions stay readable."""
+version of the table."""
 
 import os
 
-from pyspark.sql import functions as F
-
-from lakeworks.operators.history import VersionedTable
 from lakeworks.operators.layout import compact, file_ranges, zorder
 from lakeworks.schemas import RECORDING
+from lakeworks.sources.published import publish, published
 
 
 def _small_files(spark, data_dir, tmp_path):
     rec = spark.read.parquet(os.path.join(data_dir, "recordings.parquet"))
-    files = str(tmp_path / "small")
-    rec.repartition("arrival_file").write.partitionBy("arrival_file").parquet(files)
-    table = VersionedTable.create(spark, str(tmp_path / "t"), RECORDING)
-    table.adopt(files)
-    return rec, table
+    return rec, publish(rec.repartition(12), str(tmp_path / "t"))
 
 
 def _rows(df):
@@ -24,22 +18,33 @@ def _rows(df):
     return sorted(rows, key=lambda r: tuple((v is None, v if v is not None else 0) for v in r))
 
 
+def _files(df):
+    return df.select("_metadata.file_path").distinct().count()
+
+
 def test_compaction_keeps_rows(spark, sf0001, tmp_path):
-    rec, table = _small_files(spark, sf0001, tmp_path)
-    before = table.file_count()
-    assert before == rec.select("arrival_file").distinct().count()
-    v = compact(table)
-    assert table.file_count() < before
-    assert _rows(table.snapshot(v)) == _rows(rec)
-    assert _rows(table.snapshot(v - 1)) == _rows(rec)
-    assert table.history().where(F.col("version") == v).first()["operation"] == "OPTIMIZE"
+    rec, small = _small_files(spark, sf0001, tmp_path)
+    compacted = compact(small, str(tmp_path / "t"))
+    assert (_files(small), _files(compacted)) == (12, 1)
+    assert _rows(compacted) == _rows(published(spark, str(tmp_path / "t"))) == _rows(small) == _rows(rec)
+
+
+def test_readers_skip_an_unfinished_version(spark, tmp_path):
+    publish(spark.range(3), str(tmp_path))
+    (tmp_path / "v00000002").mkdir()  # its writer was lost
+    assert published(spark, str(tmp_path)).count() == 3
+    assert publish(spark.range(5), str(tmp_path)).count() == 5
 
 
 def test_zorder_keeps_rows_and_clusters(spark, sf0001, tmp_path):
-    rec, table = _small_files(spark, sf0001, tmp_path)
-    v = zorder(table, ["mrn", "time"], files=4)
-    assert _rows(table.snapshot(v)) == _rows(rec)
-    ranges = file_ranges(table, ["time"]).collect()
-    assert len(ranges) == 4
-    span = max(r["max_time"] for r in ranges) - min(r["min_time"] for r in ranges)
-    assert sum(r["max_time"] - r["min_time"] for r in ranges) < 4 * span
+    rec, small = _small_files(spark, sf0001, tmp_path)
+    clustered = zorder(small, str(tmp_path / "t"), ["mrn", "time"], files=4)
+    assert _rows(clustered) == _rows(rec)
+
+    def share_read(table):
+        """Share of the files that a lookup of one reading has to open."""
+        files = file_ranges(table, ["mrn", "time"]).collect()
+        hits = [f["min_mrn"] <= r["mrn"] <= f["max_mrn"] and f["min_time"] <= r["time"] <= f["max_time"] for r in rec.collect() for f in files]
+        return sum(hits) / len(hits)
+
+    assert share_read(clustered) < 0.5 < 0.8 < share_read(small)

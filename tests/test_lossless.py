@@ -8,14 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeworks.functions.messages import is_json_object, rescued_fields
-from lakeworks.operators.history import VersionedTable, VersionNotReadable, deep_clone, resync
-from lakeworks.operators.layout import compact
+from lakeworks.operators.history import VersionNotReadable, from_changes, resync
 from lakeworks.plans.clickstream import event_sample
 from lakeworks.schemas import RETAIL_CUSTOMER
 from lakeworks.sources.files import load_csv_strict
 from lakeworks.streaming.ingest import hinted_schema
 
-ROW = T.StructType([T.StructField("id", T.StringType()), T.StructField("v", T.StringType())])
 CHANGE = "id string, v string, _deleted boolean, batch string"
 
 
@@ -60,18 +58,19 @@ def test_strict_load_fails_whatever_is_read(spark, tmp_path):
 
 
 def test_batches_without_changes_are_versions(spark, tmp_path):
-    table = VersionedTable.create(spark, str(tmp_path / "t"), ROW, ["id"])
-    empty = deep_clone(table, str(tmp_path / "c"), 0)
-    changes = spark.createDataFrame([("1", "a", False, "f1"), ("2", "b", False, "f3")], CHANGE)
-    files = spark.createDataFrame([("f1",), ("f2",), ("f3",)], "batch string")
-    assert table.merge_batches(changes, "batch", batches=files) == [1, 2, 3]
-    assert [table.snapshot(v).count() for v in range(4)] == [0, 1, 1, 2]
-    assert table.merge_changes(changes.drop("batch").limit(0)) == 4
-    for _ in range(2):  # the second time nothing has changed
-        resync(empty, table)
-        assert sorted(map(tuple, empty.snapshot().collect())) == [("1", "a"), ("2", "b")]
-    compact(table)
-    assert table.snapshot().count() == 2 and table.file_count() == 1
-    table.expire(2, dt.datetime(2100, 1, 1))
-    with pytest.raises(VersionNotReadable):
-        table.pin(1)
+    changes = spark.createDataFrame([("1", "a", False, "f1"), (None, "b", False, "f3")], CHANGE)
+    files = spark.createDataFrame([("f1",), ("f2",), ("f3",), ("f4",)], "batch string")
+    start = dt.datetime(2023, 1, 1)
+    table = from_changes(changes, files, "batch", "id", str(tmp_path / "t"), start, dt.timedelta(days=1))
+    assert [table.snapshot(v).count() for v in range(5)] == [0, 1, 1, 2, 2]
+    assert table.version_at(start + dt.timedelta(days=2, hours=1)) == 2
+    nothing = table.snapshot(0)
+    for cloned_at, clone in [(0, nothing), (4, table.snapshot()), (4, nothing)]:
+        edited = table.snapshot() if clone is nothing and cloned_at else nothing
+        found = resync(clone, edited, table, cloned_at, "id").collect()
+        assert sorted(map(tuple, found), key=str) == [("1", "a"), (None, "b")]
+    expired = table.expire(3, str(tmp_path / "e"), dt.datetime(2100, 1, 1), pinned=[1])
+    assert expired.snapshot(1).count() == 1
+    later = expired.expire(3, str(tmp_path / "l"), dt.datetime(2100, 1, 1), pinned=[2])
+    with pytest.raises(VersionNotReadable):  # a pin doesn't bring an expired version back
+        later.snapshot(2)

@@ -7,6 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from lakeworks.plans import customers, orders
+from lakeworks.sources.published import published
 from lakeworks.streaming import flows
 from lakeworks.streaming.ingest import copy_new_files
 from lakeworks.schemas import ORDER_STATUS
@@ -34,7 +35,7 @@ def test_customer_flow_in_runs_equals_batch(spark, sf0001, tmp_path):
     rerun = flows.run_customer_flow(spark, landing, root)
     assert_same(rerun, con, customers.CUSTOMERS_CURRENT_SQL)
     assert_same(flows.customer_rule_totals(spark, root), con, customers.CUSTOMER_RULE_METRICS_SQL)
-    by_state = flows.published(spark, os.path.join(root, "customer_counts_state"))
+    by_state = published(spark, os.path.join(root, "customer_counts_state"))
     assert_same(by_state, con, customers.CUSTOMERS_BY_STATE_SQL)
 
 
@@ -78,7 +79,7 @@ def test_retail_flow_equals_batch(spark, sf0001, tmp_path):
     cleaned = flows.run_retail_flow(spark, landing, csv, root)
     con = duck(sf0001)
     assert_same(cleaned.select(*retail.sales_orders_cleaned(spark, sf0001).columns), con, retail.SALES_ORDERS_CLEANED_SQL)
-    assert_same(flows.published(spark, os.path.join(root, "city_sales")), con, retail.CITY_SALES_SQL)
+    assert_same(published(spark, os.path.join(root, "city_sales")), con, retail.CITY_SALES_SQL)
 
 
 def test_readings_flow_equals_batch(spark, sf0001, tmp_path):
