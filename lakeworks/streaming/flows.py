@@ -185,8 +185,12 @@ def run_retail_flow(
     return cleaned
 
 
-def run_readings_flow(spark: SparkSession, recordings_landing: str, patients_landing: str, root: str,
-                      watermark: str | None = None) -> DataFrame:
+#: Parts into which a patient's readings are split for the join, so that a monitor
+#: that sends a large share of them doesn't fill one task.
+READING_PARTS = 8
+
+
+def run_readings_flow(spark: SparkSession, recordings_landing: str, patients_landing: str, root: str) -> DataFrame:
     """One update of the heart-rate pipeline; returns the daily averages.
 
     Readings (JSON) and patients (CSV with header), with the types of all
@@ -195,9 +199,8 @@ def run_readings_flow(spark: SparkSession, recordings_landing: str, patients_lan
     non-positive heart rates per batch. A second query folds each batch of
     joined rows into per-(mrn, name, day) partial sums keyed by batch id,
     and the daily means are recomputed from those partials, so late rows
-    count toward their own day whenever they arrive. With no watermark the
-    join keeps all rows as state (nothing is ever late); ``watermark``
-    bounds that state at the price of dropping later rows."""
+    count toward their own day whenever they arrive. The join keeps all rows as
+    state, as no reading or patient is ever too late."""
     from lakeworks.streaming.ingest import hinted_schema
 
     paths = FlowPaths(root)
@@ -210,10 +213,10 @@ def run_readings_flow(spark: SparkSession, recordings_landing: str, patients_lan
     )
     readings = spark.readStream.schema(reading_schema).json(recordings_landing)
     patients = spark.readStream.schema(patient_schema).option("header", True).csv(patients_landing)
-    if watermark:
-        readings = readings.withColumn("_t", F.timestamp_seconds("time")).withWatermark("_t", watermark).drop("_t")
-    joined = readings.select("device_id", "mrn", "heartrate", "time").join(
-        patients.select(F.col("mrn").cast("long").alias("mrn"), F.col("name").cast("string").alias("name")), "mrn"
+    part = F.pmod(F.xxhash64("device_id", "time"), F.lit(READING_PARTS)).cast("int").alias("part")
+    parts = F.explode(F.sequence(F.lit(0), F.lit(READING_PARTS - 1))).alias("part")
+    joined = readings.select("device_id", "mrn", "heartrate", "time", part).join(
+        patients.select(F.col("mrn").cast("long").alias("mrn"), F.col("name").cast("string").alias("name"), parts), ["mrn", "part"]
     )
     rules = [Rule("positive_heartrate", F.col("heartrate") > 0, DROP)]
 
