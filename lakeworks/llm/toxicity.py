@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeworks.llm.words import NOT_BLANK, Words, mix, pieces, split
+from lakeworks.llm.words import Words, mix, pieces, split
 
 ROWS = 1 << 16
 SIZE = 8
