@@ -3,7 +3,8 @@
 P(w | h) is the discounted count of hw over the count of h if hw was seen, and
 otherwise a(h) P(w | h'), where h' drops the first word of h and a(h) makes the
 sum over all words exactly one. Counts up to five are discounted by Good-Turing
-estimates. All words that were never seen share one unknown word.
+estimates from smoothed counts of counts. All words that were never seen share
+one unknown word.
 
 Counting and looking up take one shuffle. Texts are packed into blocks. A block
 asks for each of its n-grams once and says how often its training texts use it;
@@ -36,7 +37,7 @@ BLOCK_BYTES = 12 << 20
 PART = 2 << 20
 
 _ASKED = "block long, size int, part long, keys binary, first binary, second binary"
-_TOLD = "block long, size int, part long, first binary, second binary, stats array<long>"
+_TOLD = "block long, size int, part long, first binary, second binary, stats map<long,long>"
 
 
 def pack(values: np.ndarray) -> bytes:
@@ -135,8 +136,7 @@ _START_KEY = mix(np.array([START]))[0]
 
 def _add_counts(group: pa.Table) -> pa.Table:
     """Answers a part's questions: how often all blocks use each n-gram, and
-    whether the asking block owns it. Adds how many n-grams occur 1, 2, ...
-    times, and their number and uses."""
+    whether the asking block owns it. Adds how many n-grams occur how often."""
     rows = group.sort_by("block").to_pylist()
     keys = [_unpack_sorted(r["keys"]) for r in rows]
     uses = np.concatenate([unpack(r["first"], np.uint32) for r in rows]).astype(np.int64)
@@ -148,9 +148,8 @@ def _add_counts(group: pa.Table) -> pa.Table:
     used = np.flatnonzero(uses)
     owner[used[np.unique(at[used], return_index=True)[1]]] = 1
     told = np.split((total[at] * 2 + owner).astype(np.uint64), ends[:-1])
-    seen = total[(total > 0) & (known != _START_KEY)]
-    stats = [*np.bincount(np.minimum(seen, RELIABLE + 2), minlength=RELIABLE + 3)[1:RELIABLE + 2].tolist(), len(seen), int(seen.sum())]
-    return _answers(rows, told, [_EMPTY] * len(rows), stats)
+    counts, many = np.unique(total[(total > 0) & (known != _START_KEY)], return_counts=True)
+    return _answers(rows, told, [_EMPTY] * len(rows), list(zip(counts.tolist(), many.tolist(), strict=True)))
 
 
 def _add_weights(group: pa.Table) -> pa.Table:
@@ -163,29 +162,44 @@ def _add_weights(group: pa.Table) -> pa.Table:
     return _answers(rows, np.split(sums[0], ends), np.split(sums[1], ends), None)
 
 
-def _answers(rows: list[dict], first: list[np.ndarray], second: list[np.ndarray], stats: list[int] | None) -> pa.Table:
+def _answers(rows: list[dict], first: list[np.ndarray], second: list[np.ndarray], stats: list[tuple[int, int]] | None) -> pa.Table:
     column = lambda name, kind: pa.array([r[name] for r in rows], kind)
     return pa.table([column("block", pa.int64()), column("size", pa.int32()), column("part", pa.int64()), pa.array(map(pack, first), pa.binary()), pa.array(map(pack, second), pa.binary()),
-                     pa.array([stats] + [None] * (len(rows) - 1), pa.list_(pa.int64()))], ["block", "size", "part", "first", "second", "stats"])
+                     pa.array([stats] + [None] * (len(rows) - 1), pa.map_(pa.int64(), pa.int64()))], ["block", "size", "part", "first", "second", "stats"])
 
 
 class Discounts:
-    """Good-Turing discounts of one n-gram length. Where the counts of counts
-    allow none between 0 and 1, as with many copies, a fixed part of a use is
-    taken off each count instead."""
-
-    def __init__(self, stats: list[int]) -> None:
-        *n, self.types, self.uses = stats
-        self.keep = np.arange(RELIABLE + 1, dtype=np.float64)
-        with np.errstate(all="ignore"):
-            r, n = np.arange(1, RELIABLE + 1), np.array(n, np.float64)
-            above = (RELIABLE + 1) * n[RELIABLE] / n[0]
-            ratio = ((r + 1) * n[1:] / (r * n[:-1]) - above) / (1 - above)
-            if not ((ratio > 0) & (ratio < 1)).all():
-                off = n[0] / (n[0] + 2 * n[1]) if n[0] and n[1] else 0.5
-                ratio = (r - off) / r
-        self.keep[1:] *= ratio
-        self.missing = float((n[:RELIABLE] * (r - self.keep[1:])).sum())
+    """Good-Turing discounts of one n-gram length, from how many n-grams occur
+    how often.
+
+    The counts of counts are smoothed first (Simple Good-Turing): each is spread
+    over the gap to its neighbours, and a power of the count is fitted to them.
+    So texts with a few copies, which make some counts far too common, change
+    the discounts little.
+    """
+
+    def __init__(self, stats: dict[int, int]) -> None:
+        r = np.array(sorted(stats), np.float64)
+        n = np.array([stats[int(x)] for x in r], np.float64)
+        self.types, self.uses = int(n.sum()), sum(k * v for k, v in stats.items())
+        counts = np.arange(RELIABLE + 1, dtype=np.float64)
+        power = self._power(r, n) + 1
+        above = (RELIABLE + 1) ** power
+        self.keep = counts.copy()
+        self.keep[1:] *= ((1 + 1 / counts[1:]) ** power - above) / (1 - above)
+        few = r <= RELIABLE
+        self.missing = float((n[few] * (r[few] - self.keep[r[few].astype(int)])).sum())
+
+    @staticmethod
+    def _power(r: np.ndarray, n: np.ndarray) -> float:
+        """The fitted power; that of Zipf's law if there are no two counts. The
+        discounts have a limit at -1 and no value there, so it stays below."""
+        if len(r) < 2:
+            return -2.0
+        before = np.append(0, r[:-1])
+        after = np.append(r[1:], 2 * r[-1] - before[-1])
+        slope = np.polyfit(np.log(r), np.log(2 * n / (after - before)), 1)[0]
+        return min(float(slope), -1.001)
 
     def __call__(self, counts: np.ndarray) -> np.ndarray:
         return np.where(counts <= RELIABLE, self.keep[np.minimum(counts, RELIABLE)], counts)
@@ -263,18 +277,23 @@ def score_texts(docs: DataFrame, order: int = 2) -> DataFrame:
     tokens = blocks.agg(F.sum("tokens")).first()[0] or 0
     parts = 1 << max(0, (tokens // PART).bit_length())
 
+    def counts_of(row: dict) -> Iterator[pa.RecordBatch]:
+        block = Block(row, order)
+        for size in range(1, order + 1):
+            ends, n = block.ends[size - 1], len(block.grams[size - 1])
+            uses = np.bincount(block.at[size - 1][ends][block.learn[ends]], minlength=n).astype(np.uint32)
+            yield block.ask(size, size, parts, uses, np.zeros(n, np.uint8))
+
     def ask_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i in range(batch.num_rows):
-                block = Block(batch.slice(i, 1).to_pylist()[0], order)
-                for size in range(1, order + 1):
-                    ends, n = block.ends[size - 1], len(block.grams[size - 1])
-                    uses = np.bincount(block.at[size - 1][ends][block.learn[ends]], minlength=n).astype(np.uint32)
-                    yield block.ask(size, size, parts, uses, np.zeros(n, np.uint8))
+            for i in range(batch.num_rows):  # a block is freed before the next one is made
+                yield from counts_of(batch.slice(i, 1).to_pylist()[0])
 
     told = written(blocks.mapInArrow(ask_counts, _ASKED).groupBy("size", "part").applyInArrow(_add_counts, _TOLD), "counts")
-    stats = {r["size"]: r for r in told.where("stats is not null").groupBy("size").agg(*[F.sum(F.col("stats")[i]).alias(str(i)) for i in range(RELIABLE + 3)]).collect()}
-    discounts = [Discounts([stats[size][str(i)] if size in stats else 0 for i in range(RELIABLE + 3)]) for size in range(1, order + 1)]
+    stats: dict[int, dict[int, int]] = {size: {} for size in range(1, order + 1)}
+    for size, count, many in told.select("size", F.explode("stats")).groupBy("size", "key").agg(F.sum("value")).collect():
+        stats[size][count] = many
+    discounts = [Discounts(stats[size]) for size in range(1, order + 1)]
     by_block = blocks.groupBy("block")
     for size in range(2, order + 1):
         def ask_weights(block: Block, answers: list[dict], size: int = size) -> Iterator[pa.RecordBatch]:

@@ -1,12 +1,24 @@
 import math
 import random
 from collections import Counter
+from statistics import linear_regression
 
 import pytest
 
 from lakeworks.llm import backoff
 
 
+def good_turing(uses):
+    """What is left of the counts 0 to 5, by Katz's formula on the fitted line."""
+    n = Counter(uses)
+    r = sorted(n)
+    gaps = [(b - a) / 2 for a, b in zip([0, *r], [*r[1:], 2 * r[-1] - [0, *r][-2]])]
+    line = linear_regression([math.log(x) for x in r], [math.log(n[x] / gap) for x, gap in zip(r, gaps)])
+    smooth = lambda x: math.exp(line.intercept + line.slope * math.log(x))
+    above = 6 * smooth(6) / smooth(1)
+    return [0, *(x * ((x + 1) * smooth(x + 1) / (x * smooth(x)) - above) / (1 - above) for x in range(1, 6))]
+
+
 class Slow:
     """The same model by plain recursion over dictionaries."""
 
@@ -19,10 +31,7 @@ class Slow:
                     if i >= n - 1:
                         self.grams[n - 1][tuple(s[i - n + 1:i + 1])] += 1
         self.docs = self.grams[0].pop(("<s>",))
-        self.off = []
-        for g in self.grams:
-            c = Counter(min(v, 7) for v in g.values())
-            self.off.append(backoff.Discounts([*(c[r] for r in range(1, 7)), len(g), sum(g.values())]).keep)
+        self.off = [good_turing(g.values()) for g in self.grams]
 
     def kept(self, gram):
         c = self.grams[len(gram) - 1][gram]
@@ -55,6 +64,7 @@ def test_scores_equal_recursion(spark, monkeypatch, order):
     rng = random.Random(order)
     words = [f"w{i}" for i in range(60)]
     texts = [" ".join(rng.choices(words, [1 / (i + 1) for i in range(60)], k=rng.choice([0, 1, 8, 50]))) for _ in range(80)]
+    texts += texts[2:5] * 4  # copies make counts of five common
     rows = [(i, t, i % 5 != 1) for i, t in enumerate(texts)] + [(100, None, False), (101, "Zz new W1", None), (102, "zz W1\t w2", False), (None, "w1", False), (3, texts[3], False)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, train boolean").selectExpr("*", "1 as size").repartition(5)
     learned = [t for _, t, train in rows if train]
@@ -77,3 +87,21 @@ def test_no_training_texts_and_empty_table(spark):
     docs = spark.createDataFrame([(1, "a b", False), (2, None, None)], "doc_id long, text string, train boolean")
     assert {(r.doc_id, r.n_known, r.score) for r in backoff.score_texts(docs).collect()} == {(1, 0, 0.0), (2, 0, 0.0)}
     assert backoff.score_texts(docs.limit(0)).count() == 0
+
+
+def test_copies_leave_the_discounts():
+    once = {1: 9000, 2: 2000, 3: 800, 4: 400, 5: 250, 6: 170, 9: 60, 30: 4}
+    alone = backoff.Discounts(once)
+    assert all(0 < kept < r for r, kept in enumerate(alone.keep[1:], 1))
+    assert alone.keep[1] < 0.5  # fewer than half of the words seen once are expected again
+    five_times = backoff.Discounts({5 * r: n for r, n in once.items()})
+    assert five_times.keep == pytest.approx(alone.keep)
+    some = backoff.Discounts({**once, 5: 700})
+    assert some.keep == pytest.approx(alone.keep, rel=0.1)
+
+
+def test_discounts_of_few_or_flat_counts():
+    for stats in ({}, {1: 7}, {9: 1}, {1: 2, 2: 50, 3: 900}):
+        found = backoff.Discounts(stats)
+        assert all(0 < kept < r for r, kept in enumerate(found.keep[1:], 1))
+        assert (found.types, found.uses) == (sum(stats.values()), sum(r * n for r, n in stats.items()))
