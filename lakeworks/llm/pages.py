@@ -4,8 +4,9 @@ Pages of one host come from few templates. Every page lists its containers
 (the path of block tags with their class or id) and how often each occurs.
 Containers with the same occurrence vector over a host's pages form an
 equivalence class; classes that span enough of the pages nest into the host's
-template, and what lies between its tags are slots. The slot that holds most
-of the free text is the article, and its blocks are extracted.
+template, and what lies between its tags are slots. The innermost slot that
+still holds nearly all of the free text is the article, and its blocks are
+extracted.
 
 A vector is compared by a hash that adds up over pages in any order, so a host
 with a third of all pages is counted in every task and never gathered.
@@ -43,6 +44,10 @@ SIDE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies disqus footer "
     "header login masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo promoted recommended related search share sharing sidebar "
     "signup social sponsor sponsored subscribe toolbar widget".split())
+#: Share of a page's text that an article has at least, if no tag or class names it.
+WHOLE = 0.85
+#: A path that goes on below an article, by tag or class.
+_BELOW_ARTICLE = r"(?:^|\n)(?:(?:article|main)(?:\.[^\n]*)?|(?!html\.|body\.)[a-z]+\.(?:[^\n]* )?(?:article|entry|post|story)(?: [^\n]*)?)\n"
 
 
 def blocks(page: str | None) -> tuple[list[tuple[str, ...]], list[tuple[int, str]]]:
@@ -96,11 +101,11 @@ def _containers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for at, line in found:
                 for depth in range(len(paths[at]) + 1):
                     chars[paths[at][:depth]] += len(line)
-            rows += [(i, "\n".join(p), len(p), n, chars[p]) for p, n in uses.items()]
-        at, path, depth, uses, chars = zip(*rows, strict=True) if rows else ((),) * 5
+            rows += [(i, "\n".join(p), len(p), n, chars[p], chars[()]) for p, n in uses.items()]
+        at, path, depth, uses, chars, whole = zip(*rows, strict=True) if rows else ((),) * 6
         at = pa.array(at, pa.int64())
         yield pa.record_batch([batch.column("host").take(at), batch.column("page").take(at), pa.array(path, pa.string()), pa.array(depth, pa.int32()),
-                               pa.array(uses, pa.int64()), pa.array(chars, pa.int64())], ["host", "page", "path", "depth", "uses", "chars"])
+                               pa.array(uses, pa.int64()), pa.array(chars, pa.int64()), pa.array(whole, pa.int64())], ["host", "page", "path", "depth", "uses", "chars", "whole"])
 
 
 def deduce_templates(pages: DataFrame, share: float = 0.3) -> DataFrame:
@@ -109,20 +114,23 @@ def deduce_templates(pages: DataFrame, share: float = 0.3) -> DataFrame:
 
     A class of containers with equal occurrence vectors is valid if it is on
     at least ``share`` of the host's pages, each container once a page. The
-    slot is the deepest valid container with over half of the host's text.
+    slot is the deepest valid container with over half of the host's text and
+    nearly all text of the pages it is on. What an article consists of is never
+    a slot, however much of its text it has.
     """
     rows = pages.select("host", F.xxhash64("url", "html").alias("page"), "html").mapInArrow(
-        _containers, "host string, page long, path string, depth int, uses long, chars long")
+        _containers, "host string, page long, path string, depth int, uses long, chars long, whole long")
     tokens = rows.groupBy("host", "path", "depth").agg(
-        F.count("*").alias("pages"), F.sum("uses").alias("uses"), F.sum("chars").alias("chars"),
+        F.count("*").alias("pages"), F.sum("uses").alias("uses"), F.sum("chars").alias("chars"), F.sum("whole").alias("whole"),
         F.bit_xor(F.xxhash64("page", "uses")).alias("vector"))
     host = Window.partitionBy("host")
     classes = tokens.groupBy("host", "vector", "pages").agg(
-        F.max(F.col("uses") > F.col("pages")).alias("repeats"), F.collect_list(F.struct("depth", "path", "chars")).alias("containers"))
+        F.max(F.col("uses") > F.col("pages")).alias("repeats"), F.collect_list(F.struct("depth", "path", "chars", "whole")).alias("containers"))
     template = (classes.withColumn("all_pages", F.max("pages").over(host))
                 .where((F.col("pages") >= share * F.col("all_pages")) & ~F.col("repeats"))
                 .select("host", F.inline("containers")).withColumn("all_chars", F.max("chars").over(host)))
-    return template.where(F.col("chars") * 2 >= F.col("all_chars")).groupBy("host").agg(F.max_by("path", F.struct("depth", "chars", "path")).alias("slot"))
+    article = (F.col("chars") * 2 >= F.col("all_chars")) & ((F.col("chars") >= WHOLE * F.col("whole")) | F.concat("path", F.lit("\n")).rlike(_BELOW_ARTICLE + "$"))
+    return template.where(article & ~F.col("path").rlike(_BELOW_ARTICLE)).groupBy("host").agg(F.max_by("path", F.struct("depth", "chars", "path")).alias("slot"))
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -18,6 +18,21 @@ def test_articles(spark):
     assert main_text(pages.limit(0)).count() == 0
 
 
+def test_articles_of_several_parts_stay_whole(spark):
+    # made-up pages
+    quote = "<html><body><article><p>Intro {0}</p><blockquote><p>A quotation with most of the text {0}</p></blockquote></article></body></html>"
+    lead = "<html><body><{1}><div class=lead><p>Lead {0}</p></div><section class=body><p>The body of the article, much longer than its lead {0}</p></section></{2}><div class=x>tail</div></body></html>"
+    split = "<html><body><div class=a><p>First part of the text {0}</p></div><div class=b><p>The second and longer part of the text {0}</p></div></body></html>"
+    rows = [(0, "http://one.x/", quote.format(0))]
+    rows += [(i, f"http://two.x/{i}", lead.format(i, "article", "article")) for i in range(1, 9)]
+    rows += [(i, f"http://three.x/{i}", lead.format(i, "div class='big story'", "div")) for i in range(11, 19)]
+    rows += [(i, f"http://four.x/{i}", split.format(i)) for i in range(21, 29)]
+    got = {r.page_id: r.text for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {0: "Intro 0\nA quotation with most of the text 0"} | {
+        i: f"Lead {i}\nThe body of the article, much longer than its lead {i}" for i in (*range(1, 9), *range(11, 19))} | {
+        i: f"First part of the text {i}\nThe second and longer part of the text {i}" for i in range(21, 29)}
+
+
 def test_long_and_broken_markup():
     assert blocks("<p>" + "a" * 10**6 + "</p>")[1] == [(0, "a" * 10**6)]
     assert [t for _, t in blocks("a < b <p class='x>1</p> " + "\"'<" * 2000)[1]][0].startswith("a < b")
