@@ -44,6 +44,10 @@ SIDE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies disqus footer "
     "header login masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo promoted recommended related search share sharing sidebar "
     "signup social sponsor sponsored subscribe toolbar widget".split())
+#: Of these words, those for what readers wrote, which may well be longer than the article.
+REPLIES = frozenset("comment comments disqus".split())
+#: Side tags that also wrap whole pages; like a word, they count only if the text agrees.
+WRAPPERS = frozenset("form header".split())
 #: Share of a page's text that an article has at least, if no tag or class names it.
 WHOLE = 0.85
 #: A path that goes on below an article, by tag or class.
@@ -53,26 +57,41 @@ _BELOW_ARTICLE = r"(?:^|\n)(?:(?:article|main)(?:\.[^\n]*)?|(?!html\.|body\.)[a-
 def blocks(page: str | None) -> tuple[list[tuple[str, ...]], list[tuple[int, str]]]:
     """The containers of a page as paths, and its text blocks in order, each
     with the number of its container; side containers (menus and the like)
-    have no blocks. Containers that are never closed last to the end."""
+    have no blocks. Containers that are never closed last to the end.
+
+    Layout names such as has-sidebar mark wrappers of the article too. So an
+    article or main element ends the mark of the names around it, and a name
+    does not count if most text outside links and comments has it as its
+    closest mark.
+    """
     paths: list[tuple[str, ...]] = [()]
-    stack = [("", 0, False)]
-    found: list[tuple[int, str]] = []
+    # name, number, and the closest container that is marked as a side: 0 for none, -1 for one that is a side for sure
+    stack = [("", 0, 0)]
+    found: list[tuple[int, int, str]] = []
+    around = {0: 0}  # the next mark around each marked container
+    replies: set[int] = set()  # marked containers of comments
+    prose: Counter[int] = Counter()  # characters outside links by closest mark
+    linked = False
     text: list[str] = []
 
     def flush() -> None:
         if text:
             line = " ".join(html.unescape("".join(text)).split())
-            if line and not stack[-1][2]:
-                found.append((stack[-1][1], line))
+            if line and stack[-1][2] >= 0:
+                found.append((stack[-1][1], stack[-1][2], line))
             text.clear()
 
     for token in _TOKEN.finditer(page or ""):
         raw, closing, name, more, plain = token.groups()
         if plain:
             text.append(plain)
+            if not linked:
+                prose[stack[-1][2]] += len(plain.strip())
         elif name and (name := name.lower()) in INLINE:
             if name == "br":
                 text.append(" ")
+            elif name == "a":
+                linked = not closing
         elif name or raw and raw.lower() in ("title",):
             flush()
             if name not in CONTAINERS:
@@ -83,13 +102,30 @@ def blocks(page: str | None) -> tuple[list[tuple[str, ...]], list[tuple[int, str
                     del stack[at:]
             elif not more.endswith("/"):
                 marks = [(k.lower(), v.strip("\"'")) for k, v in _MARKS.findall(more)]
-                side = name in SIDE_TAGS or any(w in SIDE_WORDS for _, v in marks for w in re.split(r"[^a-z]+", v.lower()))
-                side = side and name not in ("html", "body", "article", "main")
+                named = SIDE_WORDS.intersection(w for _, v in marks for w in re.split(r"[^a-z]+", v.lower()))
+                mark = stack[-1][2]
+                if mark >= 0 and name in SIDE_TAGS - WRAPPERS:
+                    mark = -1
+                elif mark >= 0 and name in ("article", "main"):
+                    mark = mark if named else 0
+                elif mark >= 0 and (named or name in WRAPPERS) and name not in ("html", "body"):
+                    around[len(paths)] = mark
+                    mark = len(paths)
+                    if named & REPLIES:
+                        replies.add(mark)
                 label = name + "".join("." + " ".join(v.split()) for k, v in marks if k == "class")
                 paths.append((*paths[stack[-1][1]], label))
-                stack.append((name, len(paths) - 1, side or stack[-1][2]))
+                stack.append((name, len(paths) - 1, mark))
     flush()
-    return paths, found
+    for mark in (-1, *(replies if prose[0] else ())):
+        del prose[mark]
+    free = {0}
+    most = max(prose, key=prose.__getitem__, default=0)
+    if prose[most] * 2 > prose.total():
+        while most:
+            free.add(most)
+            most = around[most]
+    return paths, [(at, line) for at, mark, line in found if mark in free]
 
 
 def _containers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

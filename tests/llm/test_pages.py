@@ -33,6 +33,16 @@ def test_articles_of_several_parts_stay_whole(spark):
         i: f"First part of the text {i}\nThe second and longer part of the text {i}" for i in range(21, 29)}
 
 
+def test_layout_names_around_the_article():
+    lines = lambda page: [line for _, line in blocks(page)[1]]
+    menu = "<div class=menu>" + "<a href=/>Another page of this site</a> " * 20 + "</div>"
+    comments = "<ol class=comments>" + "<li class=comment><article class=comment-body><p>I liked this</p></article></li>" * 9 + "</ol>"
+    assert lines(f"{menu}<div class='content has-sidebar'><article><p>Story</p></article>{comments}<div class=sidebar>s</div></div>") == ["Story"]
+    assert lines(f"{menu}<main><h1>Title</h1><div class=no-header><div id=share-layout><p>The whole story</p></div></div></main><footer>f</footer>") == ["Title", "The whole story"]
+    assert lines("<form id=page><div><p>Story</p></div></form>") == ["Story"]
+    assert lines("<div><p>Story of the day</p></div><aside><article><p>Teaser</p></article></aside>") == ["Story of the day"]
+
+
 def test_long_and_broken_markup():
     assert blocks("<p>" + "a" * 10**6 + "</p>")[1] == [(0, "a" * 10**6)]
     assert [t for _, t in blocks("a < b <p class='x>1</p> " + "\"'<" * 2000)[1]][0].startswith("a < b")
