@@ -22,6 +22,9 @@ from lakeworks.session import scratch_dir
 #: Up to this number, rejected ids are sent to every task (16 MB); beyond it they are joined by shuffle.
 SMALL = 2_000_000
 
+#: A text is in no known language if it takes so many bits more than its plain bytes; short texts never do.
+FOREIGN_BITS = 1000
+
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents whose doc_id is not among the rejected ones."""
@@ -37,9 +40,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Texts without a letter are in no language; short or mixed ones stay."""
-    found = languages.predict(docs, languages.fit(languages.sample(docs)))
-    return _without(docs, found.where(F.col("lang_pred") == languages.UNKNOWN))
+    """Texts without a letter go, and those that every learned language makes
+    longer than their plain bytes, such as other scripts and encoded data. Short
+    or mixed ones stay. If no language can be learned, only letters count."""
+    trees = languages.fit(languages.sample(docs))
+    if not trees.languages:
+        return _without(docs, docs.where(~languages.has_letters()))
+    found = languages.predict(docs, trees)
+    return _without(docs, found.where((F.col("lang_pred") == languages.UNKNOWN) | (F.col("excess") > FOREIGN_BITS)))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -116,11 +116,16 @@ def fit(rows: DataFrame) -> Trees:
     return trees
 
 
+def has_letters():
+    return F.coalesce(F.col("text").cast("string").rlike(r"\p{L}"), F.lit(False))
+
+
 def predict(docs: DataFrame, trees: Trees) -> DataFrame:
-    """(doc_id, lang_pred, score, bits) for every document (doc_id, text).
+    """(doc_id, lang_pred, score, bits, excess) for every document (doc_id, text).
 
     score is the probability of the language if all learned ones are equally
-    likely beforehand, bits the code length of a byte in it. A text that is
+    likely beforehand, bits the code length of a byte in it, and excess how many
+    bits the whole text takes beyond 8 a byte (negative if fewer). A text that is
     null or has no letter is ``und`` with score 0, as are all if no language
     has been learned.
     """
@@ -142,11 +147,11 @@ def predict(docs: DataFrame, trees: Trees) -> DataFrame:
             least = total[np.arange(n), best]
             chance = 1 / np.exp2(np.maximum(least[:, None] - total[:, :-1], -1000)).sum(1).clip(min=1)
             yield pa.record_batch([batch.column("doc_id"), pa.array(names[best], pa.string()), pa.array(np.where(known, chance, 0.0)),
-                                   pa.array(np.where(known, least / np.maximum(size, 1), 0.0))], ["doc_id", "lang_pred", "score", "bits"])
+                                   pa.array(np.where(known, least / np.maximum(size, 1), 0.0)), pa.array(np.where(known, least - 8.0 * size, 0.0))],
+                                  ["doc_id", "lang_pred", "score", "bits", "excess"])
 
-    letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("letters")
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), letters).mapInArrow(
-        run, "doc_id long, lang_pred string, score double, bits double")
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), has_letters().alias("letters")).mapInArrow(
+        run, "doc_id long, lang_pred string, score double, bits double, excess double")
 
 
 def held_out():

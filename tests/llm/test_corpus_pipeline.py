@@ -1,3 +1,4 @@
+import base64
 import random
 
 import corpus_pipeline
@@ -19,3 +20,17 @@ def test_each_stage_takes_effect(spark, tmp_path):
     clean = {i for i in range(600) if i % 10}
     assert set(left) == clean
     assert sum(left.values()) > 0
+
+
+def test_only_texts_in_no_known_language_go(spark):
+    rng = random.Random(2)
+    syllables = [c + v for c in "bdfgklmnprst" for v in "aeiou"]
+    known = [(i, " ".join("".join(rng.choices(syllables, k=3)) for _ in range(80)), "xx") for i in range(300)]  # made-up prose
+    other = [(1000, "съешь ещё этих мягких французских булок " * 10, None), (1001, base64.b64encode(rng.randbytes(3000)).decode(), None), (1002, "12 34 !!", None)]
+    short = [(1003, "съешь ещё", None), (1004, "OK!", None), (1005, known[0][1] + " съешь ещё", None)]
+    schema = "doc_id long, text string, lang string"
+    left = corpus_pipeline.drop_unknown_languages(spark, spark.createDataFrame(known + other + short, schema), "")
+    assert {r.doc_id for r in left.collect()} == {*range(300), 1003, 1004, 1005}
+    unlabelled = spark.createDataFrame([(i, t, None) for i, t, _ in known + other], schema)
+    left = corpus_pipeline.drop_unknown_languages(spark, unlabelled, "")
+    assert {r.doc_id for r in left.collect()} == {*range(300), 1000, 1001}
