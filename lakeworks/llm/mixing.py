@@ -1,7 +1,8 @@
 """Mixing sources to target shares by Pareto order sampling.
 
 A source whose target exceeds its size gives every document as often as the
-target holds the whole source. What is left is a fixed-size sample: each
+target holds the whole source. What is left is a fixed-size sample in which long
+documents, which hold more connected text, are likelier than short ones: each
 document draws a random number u and is ranked by its odds u / (1 - u) divided
 by the odds of its inclusion probability, and the lowest ranks are taken until
 their words reach the target.
@@ -20,6 +21,8 @@ from lakeworks.session import checkpoint_root
 
 WORD = r"[^\x20\x09-\x0D]+"
 BINS = 1 << 14
+#: A document of so many words pulls half as much as an endless one.
+HALF_PULL = 500
 #: Sources up to this number are sent to every task; beyond it they are joined by shuffle.
 SMALL = 50_000
 
@@ -42,8 +45,22 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], budget: float,
     open_weight = F.sum("weight").over(everything) - F.coalesce(F.sum("weight").over(before), F.lit(0.0))
     level = left / open_weight  # if all sources before this one are capped, and no other
     rows = rows.withColumn("level", F.when(level <= F.col("cap") / F.col("weight"), level))
-    level = F.min("level").over(everything)
-    return rows.select("source", "source_size", F.least("cap", F.coalesce(level * F.col("weight"), F.col("cap"))).alias("target"))
+    level = F.max("level").over(everything)  # the first that holds; later ones fall
+    return rows.select(*sizes.columns, F.least("cap", F.coalesce(level * F.col("weight"), F.col("cap"))).alias("target"))
+
+
+def _pull() -> Column:
+    """What speaks for a document, from its size: 0 to 1000, a whole number so that sums don't depend on their order."""
+    return F.expr(f"1000 * size div (size + {HALF_PULL})")
+
+
+def _chance() -> Column:
+    """Inclusion probability of a document. It leans from the source's mean chance
+    towards documents with more pull, as far as all chances stay between 0 and 1,
+    and so that the expected words are those wanted."""
+    mean = F.col("rest") / F.col("source_size")
+    lean = (_pull() - F.col("pulled") / F.col("source_size")) / 1000
+    return F.when(F.col("rest") > 0, mean + F.least(mean, 1 - mean) * lean)
 
 
 def _rank(draw: Column, chance: Column) -> Column:
@@ -65,17 +82,17 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), budget: float =
     draw = (F.shiftrightunsigned(F.xxhash64("doc_id", "text", F.lit(seed)), 11) + F.lit(0.5)) / F.lit(float(1 << 53))
     rows = docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
                        draw.alias("draw")).checkpoint()
-    targets = source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights, budget, most)
+    sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.sum(F.col("size") * _pull()).alias("pulled"))
+    targets = source_targets(sizes, weights, budget, most)
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0).cast("long")
-    targets = (targets.withColumn("whole", whole).withColumn("rest", F.col("target") - F.col("whole") * F.col("source_size"))
-               .withColumn("chance", F.when(F.col("source_size") > 0, F.col("rest") / F.col("source_size")).otherwise(0.0)).checkpoint())
+    targets = targets.withColumn("whole", whole).withColumn("rest", F.col("target") - F.col("whole") * F.col("source_size")).checkpoint()
 
     def by_source(left: DataFrame, right: DataFrame) -> DataFrame:
         right = right.withColumnRenamed("source", "of")
         return left.join(F.broadcast(right) if few else right, F.col("source").eqNullSafe(F.col("of")), "left").drop("of")
 
     few = targets.count() <= SMALL
-    ranked = by_source(rows, targets).withColumn("rank", F.when(F.col("chance") > 0, _rank(F.col("draw"), F.col("chance"))))
+    ranked = by_source(rows, targets).withColumn("rank", _rank(F.col("draw"), _chance()))
     ranked = ranked.withColumn("bin", F.floor(F.col("rank") * BINS).cast("int"))
     running = Window.partitionBy("source").orderBy("bin")
     bins = ranked.where("bin is not null").groupBy("source", "bin").agg(F.sum("size").alias("words"), F.first("rest").alias("rest"))

@@ -16,10 +16,14 @@ def test_each_stage_takes_effect(spark, tmp_path):
     spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([(i, 1, int(i % 10 == 0)) for i in range(600)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
-    left = {r.doc_id: r.copies for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
+    left = corpus_pipeline.run(spark, str(tmp_path)).collect()
     clean = {i for i in range(600) if i % 10}
-    assert set(left) == clean
-    assert sum(left.values()) > 0
+    assert {r.doc_id for r in left} == clean
+    for i in range(3):
+        source = [r for r in left if r.doc_id % 3 == i]
+        assert 0 < source[0].target <= 2 * source[0].source_size
+        assert abs(sum(r.taken for r in source) - source[0].target) <= 75.5
+    assert abs(sum(r.taken for r in left) - 1.5 * sum(r.size for r in left)) <= 3 * 75.5
 
 
 def test_only_texts_in_no_known_language_go(spark):

@@ -41,3 +41,25 @@ def test_mix_reaches_targets_and_agrees(spark):
     again = mix(docs.repartition(7)).collect()
     assert sorted(map(str, again)) == sorted(map(str, got))
     assert mix(docs.limit(0)).count() == 0
+
+
+def test_many_sources_of_like_size_meet_their_targets(spark):
+    rng = random.Random(5)
+    docs = [(i, " ".join(["w"] * rng.choice([20, 300, 2500])), f"s{i % 20:02d}") for i in range(6000)]
+    got = mix(spark.createDataFrame(docs, "doc_id long, text string, source string")).collect()
+    sizes, taken, copies, number = defaultdict(int), defaultdict(int), defaultdict(int), defaultdict(int)
+    for d, t, s in docs:
+        sizes[s] += len(t.split())
+    expected = slow_targets(sizes)
+    assert all(0 < expected[s] <= 2 * sizes[s] for s in sizes)
+    for r in got:
+        source = f"s{r.doc_id % 20:02d}"
+        taken[source] += r.taken
+        assert abs(r.target - expected[source]) < 1e-6 * expected[source]
+        if expected[source] < sizes[source]:
+            copies[r.size] += r.copies
+            number[r.size] += 1
+    assert all(abs(taken[s] - expected[s]) <= 1250.5 for s in sizes)
+    # long documents are likelier, and short ones still come
+    share = {n: copies[n] / number[n] for n in copies}
+    assert 0.02 < share[20] < share[300] < share[2500] < 0.98
