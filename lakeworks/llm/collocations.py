@@ -18,6 +18,7 @@ then drop.
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -43,6 +44,8 @@ _WORD = ~(_BREAK | np.isin(np.arange(256), list(b" \t")))
 
 #: Bits of the bitmap (8 MB). More frequent phrases than that only make it let rare ones through.
 BITS = 1 << 26
+#: The part of a fingerprint that is shuffled. Shorter ones take less room, and shared ones do no harm.
+_MARK = np.uint64((1 << 40) - 1)
 #: Words that one step hashes, and fingerprints that a task gathers before it counts them.
 CHUNK, GATHERED = 1 << 19, 1 << 22
 #: Parts in which a language's phrases are ranked before the best of each are ranked together.
@@ -102,6 +105,13 @@ def _known(bits: np.ndarray, marks: np.ndarray) -> np.ndarray:
     return (bits[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Delete the shuffle files of finished steps now. Spark does so once the
+    driver has collected its garbage, which can take until the disks are full."""
+    gc.collect()
+    spark._jvm.System.gc()
+
+
 def _frequent(docs: DataFrame, n: int, least: int, bits: np.ndarray) -> np.ndarray:
     """The bits of phrases of ``n`` words whose fingerprints occur ``least`` times."""
 
@@ -109,7 +119,7 @@ def _frequent(docs: DataFrame, n: int, least: int, bits: np.ndarray) -> np.ndarr
         gathered, size = [], 0
 
         def count() -> pa.RecordBatch:
-            marks, many = np.unique(np.concatenate(gathered), return_counts=True)
+            marks, many = np.unique(np.concatenate(gathered) & _MARK, return_counts=True)
             return pa.record_batch([pa.array(marks.view(np.int64)), pa.array(many)], ["mark", "n"])
 
         for batch in pieces(batches):
@@ -126,9 +136,13 @@ def _frequent(docs: DataFrame, n: int, least: int, bits: np.ndarray) -> np.ndarr
         if size:
             yield count()
 
-    found = docs.mapInArrow(run, "mark long, n long").groupBy("mark").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    # already counted in each task, so the shuffle comes first and keeps the order, which compresses better
+    counted = docs.mapInArrow(run, "mark long, n long").repartition("mark")
+    found = counted.groupBy("mark").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
     at = F.col("mark").bitwiseAND(BITS - 1)
     set_bits = found.groupBy(F.shiftright(at, 6).alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, cast(mark & 63 as int))")).alias("bits")).toArrow()
+    del counted, found
+    release_shuffles(docs.sparkSession)
     out = bits.copy()
     out[set_bits.column("at").to_numpy()] |= set_bits.column("bits").to_numpy().view(np.uint64)
     return out
@@ -200,6 +214,7 @@ def collocations(docs: DataFrame, longest: int = LONGEST, least: int = LEAST, to
     Other columns are ignored."""
     checkpoint_root(docs.sparkSession)
     counts = phrase_counts(docs, longest, least).checkpoint()
+    release_shuffles(docs.sparkSession)
     phrases = counts.where("words > 0").select("lang", "phrase", "n")
     able = counts.where("words > 1").select("lang", "phrase", "words", F.col("n").alias("a"))
 
