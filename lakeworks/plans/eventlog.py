@@ -2,10 +2,11 @@
 rule totals, latest updates, operator actions, lineage edges and their
 transitive closure.
 
-Each pipeline appends the events of every update (one batch of landed files) as
-it runs: who started it, the datasets it defines with their inputs, and its rule
-counts. Events are keyed by pipeline and batch, so a replayed update replaces its
-own events and never doubles a count.
+Each pipeline appends events as it runs. Every landed file is an update: who
+started it, its rows and its rule counts. Every run replaces the pipeline's
+definitions: the tables that it wrote and what it read for each. Events are keyed by
+pipeline and batch, so a replayed update replaces its own events and never doubles a
+count.
 """
 
 from __future__ import annotations
@@ -15,36 +16,13 @@ import json
 from collections.abc import Mapping, Sequence
 from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeworks.operators.quality import Rule
 from lakeworks.session import checkpoint_root
 
-# Each pipeline's datasets with the datasets they read.
-FLOW_GRAPH = {
-    "orders": {
-        "orders_bronze": [],
-        "orders_silver": ["orders_bronze"],
-        "orders_by_date": ["orders_silver"],
-        "subscribed_order_emails_v": ["orders_silver", "customers_silver"],
-    },
-    "customers": {
-        "customers_bronze": [],
-        "customers_bronze_clean": ["customers_bronze"],
-        "customers_silver": ["customers_bronze_clean"],
-        "customer_counts_state": ["customers_silver"],
-    },
-    "status": {
-        "status_bronze": [],
-        "status_silver": ["status_bronze"],
-        "email_updates": ["status_silver", "subscribed_order_emails_v"],
-    },
-    "retail": {"retail_orders_bronze": [], "sales_orders_cleaned": ["retail_orders_bronze"], "city_sales": ["sales_orders_cleaned"]},
-    "readings": {"recordings_enriched": [], "daily_patient_avg": ["recordings_enriched"]},
-}
-
 EVENT_SCHEMA = T.StructType(
     [
         T.StructField("id", T.StringType()),
@@ -110,27 +88,44 @@ DEFINITION = T.StructType(
     ]
 )
 
-def update_events(spark: SparkSession, pipeline: str, batch_id: int, dataset: str, rules: Sequence[Rule],
-                  counts: Mapping[str, int]) -> DataFrame:
-    """The events of one update. ``counts`` holds the number of ``rows`` and, by
-    rule name, of rows that passed."""
-    update = f"{pipeline}-{batch_id:06d}"
+def _event(kind: str, dataset: str | None, details: Column) -> Column:
+    return F.struct(F.lit(kind).alias("event_type"), F.lit(dataset).cast("string").alias("dataset"), F.to_json(F.struct(details.alias(kind))).alias("details"))
+
+
+def update_events(landed: DataFrame, pipeline: str, batch_id: int, dataset: str, rules: Sequence[Rule]) -> DataFrame:
+    """The events of a batch of landed rows: each file (``_source_path``) is one
+    update, with the number of its rows and of those that pass and fail each rule."""
+    counts = landed.groupBy("_source_path").agg(F.count("*").alias("rows"), *[F.count_if(r.passed()).alias(f"passed_{i}") for i, r in enumerate(rules)])
+    counts = counts.withColumn("number", F.row_number().over(Window.orderBy("_source_path")))  # one row for each landed file
+    expectations = F.array(*[
+        F.struct(F.lit(r.name).alias("name"), F.lit(dataset).alias("dataset"), F.col(f"passed_{i}").alias("passed_records"),
+                 (F.col("rows") - F.col(f"passed_{i}")).alias("failed_records"))
+        for i, r in enumerate(rules)
+    ])
+    progress = F.struct(F.lit("COMPLETED").alias("status"), F.struct(F.col("rows").alias("num_input_rows")).alias("metrics"),
+                        F.struct(expectations.alias("expectations")).alias("data_quality"))
+    user = landed.sparkSession.sparkContext.sparkUser()
+    events = F.explode(F.array(
+        _event("create_update", None, F.struct(F.lit(batch_id).alias("batch_id"), F.col("_source_path").alias("file"))),
+        _event("user_action", None, F.struct(F.lit("START").alias("action"), F.lit(user).alias("user_name"))),
+        _event("flow_progress", dataset, progress),
+    )).alias("e")
+    update = F.format_string(f"{pipeline}-{batch_id:06d}-%06d", "number").alias("update_id")
+    return counts.select(update, events).select(
+        F.concat_ws(":", "update_id", "e.event_type", F.coalesce("e.dataset", F.lit(""))).alias("id"), F.current_timestamp().alias("timestamp"), "e.event_type",
+        F.struct(F.lit(pipeline).alias("pipeline_name"), "update_id", "e.dataset").alias("origin"), "e.details",
+    )
+
+
+def definition_events(spark: SparkSession, pipeline: str, inputs: Mapping[str, Sequence[str]]) -> DataFrame:
+    """The tables that a run of a pipeline wrote, each with the tables it read."""
     now = dt.datetime.now(dt.timezone.utc)
-    expectations = [
-        {"name": r.name, "dataset": dataset, "passed_records": counts[r.name], "failed_records": counts["rows"] - counts[r.name]}
-        for r in rules
-    ]
-    progress = {"status": "COMPLETED", "metrics": {"num_input_rows": counts["rows"]}, "data_quality": {"expectations": expectations}}
     events = [
-        ("create_update", None, {"batch_id": batch_id}),
-        ("user_action", None, {"action": "START", "user_name": spark.sparkContext.sparkUser()}),
-        *[("flow_definition", d, {"output_dataset": d, "input_datasets": i}) for d, i in FLOW_GRAPH[pipeline].items()],
-        ("flow_progress", dataset, progress),
+        (f"{pipeline}:flow_definition:{table}", now, "flow_definition", (pipeline, None, table),
+         json.dumps({"flow_definition": {"output_dataset": table, "input_datasets": list(read)}}))
+        for table, read in inputs.items()
     ]
-    return spark.createDataFrame(
-        [(f"{update}:{kind}:{name or ''}", now, kind, (pipeline, update, name), json.dumps({kind: details})) for kind, name, details in events],
-        EVENT_SCHEMA,
-    )
+    return spark.createDataFrame(events, EVENT_SCHEMA)
 
 
 def quality_report(log: DataFrame, update: str | None = None) -> DataFrame:
@@ -147,9 +142,9 @@ def quality_report(log: DataFrame, update: str | None = None) -> DataFrame:
 
 def latest_updates(log: DataFrame) -> DataFrame:
     """Id and start time of the newest update of each pipeline."""
-    return log.where(F.col("event_type") == "create_update").groupBy("origin.pipeline_name").agg(
-        F.max_by("origin.update_id", "timestamp").alias("update_id"), F.max("timestamp").alias("timestamp")
-    )
+    newest = F.max(F.struct("timestamp", "origin.update_id")).alias("newest")
+    started = log.where(F.col("event_type") == "create_update").groupBy("origin.pipeline_name").agg(newest)
+    return started.select("pipeline_name", "newest.update_id", "newest.timestamp")
 
 
 def operator_actions(log: DataFrame) -> DataFrame:
@@ -163,11 +158,8 @@ def operator_actions(log: DataFrame) -> DataFrame:
 
 
 def lineage(log: DataFrame) -> DataFrame:
-    """Each dataset with its direct inputs, as the newest update of its pipeline
-    defined them."""
-    latest = latest_updates(log).select("update_id")
-    definitions = log.where(F.col("event_type") == "flow_definition").withColumn("update_id", F.col("origin.update_id"))
-    parsed = definitions.join(latest, "update_id", "left_semi").select(F.from_json("details", DEFINITION).alias("d"))
+    """Each dataset with its direct inputs, as the newest run of its pipeline read them."""
+    parsed = log.where(F.col("event_type") == "flow_definition").select(F.from_json("details", DEFINITION).alias("d"))
     return parsed.select(
         F.col("d.flow_definition.output_dataset").alias("dataset"),
         F.explode("d.flow_definition.input_datasets").alias("input_dataset"),
@@ -223,9 +215,15 @@ FROM order_status
 
 UPDATE_QUALITY_REPORT_SQL = _quality_sql()
 
-LINEAGE_EDGES_SQL = "SELECT * FROM (VALUES " + ", ".join(
-    f"('{d}', '{i}')" for p in ("orders", "customers", "status") for d, inputs in FLOW_GRAPH[p].items() for i in inputs
-) + ") AS t(dataset, input_dataset)"
+# What the order, customer, status and notification pipelines read.
+LINEAGE_EDGES_SQL = """
+SELECT * FROM (VALUES
+  ('orders_silver', 'orders_bronze'), ('orders_by_date', 'orders_silver'),
+  ('customers_bronze_clean', 'customers_bronze'), ('customers_silver', 'customers_bronze_clean'),
+  ('customer_counts_state', 'customers_silver'), ('subscribed_order_emails_v', 'orders_silver'),
+  ('subscribed_order_emails_v', 'customers_silver'), ('status_silver', 'status_bronze'),
+  ('email_updates', 'status_silver'), ('email_updates', 'subscribed_order_emails_v')) AS t(dataset, input_dataset)
+"""
 
 LINEAGE_CLOSURE_SQL = f"""
 WITH RECURSIVE e AS ({LINEAGE_EDGES_SQL}),

@@ -122,12 +122,15 @@ FROM order_status WHERE status_timestamp > {STATUS_TIME_CUTOFF}
 """
 
 
+def status_emails(status: DataFrame, subscribed: DataFrame) -> DataFrame:
+    return status.join(subscribed, "order_id").select("order_id", "order_status", "status_timestamp", "email")
+
+
 def email_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status changes after the cut-off, each with the subscriber email to
     notify; repeated rows on either side multiply."""
     status = status_silver(spark, data_dir)
-    subs = subscribed_order_emails(spark, data_dir)
-    return status.join(subs, "order_id").select("order_id", "order_status", "status_timestamp", "email")
+    return status_emails(status, subscribed_order_emails(spark, data_dir))
 
 
 def _status_order():

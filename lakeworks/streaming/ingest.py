@@ -9,6 +9,7 @@ processing-time trigger.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,9 +55,10 @@ def copy_new_files(
     return spark.read.schema(schema).parquet(target_dir)
 
 
-def run_batches(stream: DataFrame, handle, checkpoint_dir: str) -> None:
+def run_batches(stream: DataFrame, handle, checkpoint_dir: str) -> list[str]:
     """Run ``handle(batch_df, batch_id)`` on each micro-batch of new data,
-    then stop. The batch id lets the handler make replays harmless."""
+    then stop. The batch id lets the handler make replays harmless. Returns the
+    folders that the stream read, as it reports them."""
     query = (
         stream.writeStream.foreachBatch(handle)
         .option("checkpointLocation", checkpoint_dir)
@@ -64,6 +66,8 @@ def run_batches(stream: DataFrame, handle, checkpoint_dir: str) -> None:
         .start()
     )
     query.awaitTermination()
+    sources = [source.description for progress in query.recentProgress for source in progress.sources]
+    return sorted({re.sub(r"^FileStreamSource\[(.*)\]$", r"\1", source) for source in sources})
 
 
 def hinted_schema(
