@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakeworks.plans.orders import STATUS_TIME_CUTOFF, status_silver
 from lakeworks.sources.tables import read_table
@@ -53,6 +54,13 @@ FROM d GROUP BY ALL
 
 CLOSED = ["delivered", "canceled"]
 
+BOARD = T.StructType([
+    T.StructField("order_id", T.LongType()),
+    T.StructField("closed", T.BooleanType()),
+    T.StructField("latest", T.StructType([T.StructField("status_timestamp", T.LongType()), T.StructField("order_status", T.StringType())])),
+    T.StructField("first", T.LongType()),
+])
+
 
 def merge_board(status: DataFrame, board: DataFrame | None = None) -> DataFrame:
     """The stored board after some more status rows: per order whether it was

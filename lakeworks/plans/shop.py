@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakeworks.operators.cleaning import dedupe_coalesce, null_profile
 from lakeworks.plans.clickstream import EVENT_TYPE_PIVOT_SQL, event_type_pivot
@@ -452,36 +453,38 @@ FROM lines
 """
 
 
-SPEND_SCHEMA = "email string, order_count bigint, total_revenue double, first_day date, last_day date"
-
-
-def merge_daily_spend(table: DataFrame, day_batch: DataFrame) -> DataFrame:
-    """One day's merge into the spend table: a known email adds the day's
-    order count and revenue and moves its last day; a new one is inserted."""
+SPEND = T.StructType([
+    T.StructField("email", T.StringType()),
+    T.StructField("order_count", T.LongType()),
+    T.StructField("total_revenue", T.DoubleType()),
+    T.StructField("first_day", T.DateType()),
+    T.StructField("last_day", T.DateType()),
+])
+DAILY_PURCHASES = T.StructType([
+    T.StructField("email", T.StringType()),
+    T.StructField("purchase_revenue_in_usd", T.DoubleType()),
+    T.StructField("day", T.DateType()),
+])
+
+
+def merge_daily_spend(table: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Merge some days' purchases into the spend table: a known email adds their
+    count and revenue and widens its span of days; a new one is inserted. Days
+    may come in any order."""
     from lakeworks.operators.merge import WhenMatched, WhenNotMatched, merge
 
-    daily = day_batch.groupBy("email", "day").agg(
-        F.count(F.lit(1)).alias("order_count"), F.sum("purchase_revenue_in_usd").alias("total_revenue")
-    )
-    source = daily.select(
-        "email", "order_count", "total_revenue", F.col("day").alias("first_day"), F.col("day").alias("last_day")
-    )
-    return merge(
-        table,
-        source,
-        ["email"],
-        [
-            WhenMatched(
-                set={
-                    "order_count": F.col("`t.order_count`") + F.col("`s.order_count`"),
-                    "total_revenue": F.col("`t.total_revenue`") + F.col("`s.total_revenue`"),
-                    "last_day": F.col("`s.last_day`"),
-                }
-            ),
-            WhenNotMatched(),
-        ],
-        check_unique_source=False,
+    source = purchases.where("email is not null").groupBy("email").agg(
+        F.count(F.lit(1)).alias("order_count"), F.sum("purchase_revenue_in_usd").alias("total_revenue"),
+        F.min("day").alias("first_day"), F.max("day").alias("last_day"),
     )
+    old, new = F.col("`t.total_revenue`"), F.col("`s.total_revenue`")
+    known = WhenMatched(set={
+        "order_count": F.col("`t.order_count`") + F.col("`s.order_count`"),
+        "total_revenue": F.coalesce(old + new, old, new),
+        "first_day": F.least("`t.first_day`", "`s.first_day`"),
+        "last_day": F.greatest("`t.last_day`", "`s.last_day`"),
+    })
+    return merge(table, source, ["email"], [known, WhenNotMatched()], check_unique_source=False)
 
 
 def daily_spend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -117,11 +117,8 @@ def test_bulk_merges_equal_file_by_file_merges(spark, sf0001, tmp_path):
     stepwise = apply_in_order(spark, feed, "arrival_file", orders.insert_new_orders, str(tmp_path / "b"), ORDER_FEED)
     assert rows(stepwise) == rows(orders.orders_insert_only(spark, sf0001))
 
-    from pyspark.sql import types as T
-
-    schema = T._parse_datatype_string(shop.SPEND_SCHEMA)
     days = shop.daily_spend(spark, sf0001)
-    stepwise = apply_in_order(spark, days, "day", shop.merge_daily_spend, str(tmp_path / "c"), schema)
+    stepwise = apply_in_order(spark, days, "day", shop.merge_daily_spend, str(tmp_path / "c"), shop.SPEND)
     got = {r["email"]: r for r in shop.user_spend_upsert(spark, sf0001).collect()}
     for r in stepwise.collect():
         g = got.pop(r["email"])

@@ -1,7 +1,9 @@
 """The streaming pipelines give the batch results, however the landed
 files are split into runs, and a rerun with nothing new changes nothing."""
 
+import glob
 import os
+import time
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -15,13 +17,23 @@ from lakeworks.schemas import ORDER_STATUS
 from .oracle import assert_same, duck
 
 
+def write_in_order(rows, by, landing):
+    """Write one JSON file for each value of ``by``; streams take files in order of their time."""
+    before = set(glob.glob(f"{landing}/{by}=*/part-*"))
+    rows.repartition(by).write.mode("append").partitionBy(by).json(landing)
+    new = sorted(set(glob.glob(f"{landing}/{by}=*/part-*")) - before)
+    now = time.time()
+    for i, file in enumerate(new):
+        os.utime(file, (now, now + (i - len(new)) / 100))
+
+
 def land(spark, data_dir, table, landing, lo, hi):
     """Write files lo..hi (1-based, landing order) of a feed as JSON."""
     feed = spark.read.parquet(os.path.join(data_dir, f"{table}.parquet"))
     files = feed.select("arrival_file").distinct().withColumn("i", F.row_number().over(Window.orderBy("arrival_file")))
     chosen = files.where((F.col("i") >= lo) & (F.col("i") <= hi))
     rows = feed.join(chosen, "arrival_file", "left_semi")
-    rows.repartition("arrival_file").write.mode("append").partitionBy("arrival_file").json(landing)
+    write_in_order(rows, "arrival_file", landing)
 
 
 def test_customer_flow_in_runs_equals_batch(spark, sf0001, tmp_path):
