@@ -5,7 +5,7 @@ from __future__ import annotations
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -61,16 +61,21 @@ def _loses(typed: Column, text: Column, kind: T.DataType) -> Column:
     return text.isNotNull() & typed.isNull()
 
 
-def rescued_fields(text_col: str) -> Column:
-    """JSON object text of the top-level fields that do not fit the event
-    layout: unknown names, and known names whose value cannot be read as the
-    declared type, also in parts of it. Each keeps its original JSON value. Null when nothing is
-    rescued or the text is not a JSON object."""
+def with_rescued_fields(rows: DataFrame, text: str, name: str) -> DataFrame:
+    """Replace the column ``text`` by ``name``: JSON object text of the top-level
+    fields that do not fit the event layout. These are unknown names, and known names
+    whose value cannot be read as the declared type, also in parts of it. Each keeps
+    its original JSON value. Null when nothing is rescued or the text is not a JSON
+    object."""
+    parsed = F.struct(
+        F.from_json(text, "map<string,variant>").alias("fields"), F.from_json(text, _as_text(WEB_EVENT)).alias("text"), parse_event(F.col(text)).alias("typed")
+    )
+    # Filters move below a projection and would parse again for every use; they don't move below explode.
+    once = rows.select(*[c for c in rows.columns if c != text], F.explode(F.array(parsed)).alias("_parsed"))
     layout = ", ".join(f"'{f.name}'" for f in WEB_EVENT.fields)
-    fields = f"from_json({text_col}, 'map<string,variant>')"
-    keep = f"(k, v) -> NOT array_contains(array({layout}), k) OR {_ill_typed_case('v', 'k')}"
-    text, typed = F.from_json(text_col, _as_text(WEB_EVENT)), parse_event(F.col(text_col))
-    lost = F.array(*[F.when(_loses(typed[f.name], text[f.name], f.dataType), F.lit(f.name)) for f in WEB_EVENT.fields])
-    misfits = F.map_keys(F.expr(f"map_filter({fields}, {keep})"))
-    kept = F.map_filter(F.expr(fields), lambda k, v: F.array_contains(F.array_compact(F.concat(misfits, lost)), k))
-    return F.when(F.size(kept) > 0, F.to_json(kept))
+    misfits = F.map_keys(F.expr(f"map_filter(_parsed.fields, (k, v) -> NOT array_contains(array({layout}), k) OR {_ill_typed_case('v', 'k')})"))
+    typed, plain = F.col("_parsed.typed"), F.col("_parsed.text")
+    lost = F.array(*[F.when(_loses(typed[f.name], plain[f.name], f.dataType), F.lit(f.name)) for f in WEB_EVENT.fields])
+    going = once.withColumn("_names", F.array_compact(F.concat(misfits, lost)))
+    kept = F.map_filter("_parsed.fields", lambda k, v: F.array_contains("_names", k))
+    return going.withColumn(name, F.when(F.size("_names") > 0, F.to_json(kept))).drop("_parsed", "_names")

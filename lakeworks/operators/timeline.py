@@ -21,16 +21,18 @@ def _block(at: str) -> Column:
 
 def with_next(changes: DataFrame, key: str, at: str, name: str) -> DataFrame:
     """Add the time of the key's next change, null for its last one. ``at`` is
-    a timestamp column without repeats in a key."""
+    a timestamp column without repeats in a key; a missing time comes first."""
     rows = changes.withColumn("_block", _block(at))
     later = (
         rows.groupBy(key, "_block").agg(F.min(at).alias("_first"))
         .select(key, "_block", F.lead("_first").over(Window.partitionBy(key).orderBy("_block")).alias("_later"))
     )
     inside = F.lead(at).over(Window.partitionBy(key, "_block").orderBy(at))
+    later = later.withColumnsRenamed({key: "_key", "_block": "_of"})
+    same = F.col(key).eqNullSafe(F.col("_key")) & F.col("_block").eqNullSafe(F.col("_of"))
     return (
-        rows.withColumn("_inside", inside).join(later, [key, "_block"])
-        .withColumn(name, F.coalesce("_inside", "_later")).drop("_block", "_inside", "_later")
+        rows.withColumn("_inside", inside).join(later, same)
+        .withColumn(name, F.coalesce("_inside", "_later")).drop("_block", "_inside", "_later", "_key", "_of")
     )
 
 

@@ -58,7 +58,7 @@ WITH ranked AS (
   WHERE customer_id IS NOT NULL AND COALESCE({rule_sql('valid_operation')}, FALSE) AND COALESCE({rule_sql('valid_email')}, FALSE)),
 spans AS (
   SELECT *, make_timestamp(CAST(changed * 1000000 AS BIGINT)) AS valid_from,
-         make_timestamp(CAST(lead(changed) OVER (PARTITION BY customer_id ORDER BY changed) * 1000000 AS BIGINT)) AS valid_to
+         make_timestamp(CAST(lead(changed) OVER (PARTITION BY customer_id ORDER BY changed NULLS FIRST) * 1000000 AS BIGINT)) AS valid_to
   FROM ranked WHERE rn = 1)
 SELECT customer_id, valid_from, valid_to, name, email, address, city, state, zip_code
 FROM spans WHERE operation <> 'DELETE'

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeworks.functions.messages import is_json, is_json_object, parse_event, rescued_fields, value_text
+from lakeworks.functions.messages import is_json, is_json_object, parse_event, value_text, with_rescued_fields
 from lakeworks.schemas import WEB_EVENT
 from lakeworks.session import scratch_dir
 from lakeworks.sources.tables import read_table
@@ -126,6 +126,6 @@ def messages_rescued_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     so only the few records with rescued fields reach the shuffle."""
     messages = read_table(spark, data_dir, "event_messages")
     with_text = messages.select(*RECORD_KEY, value_text().alias("text"))
-    rescued = with_text.select(*RECORD_KEY, rescued_fields("text").alias("rescued_data"))
+    rescued = with_rescued_fields(with_text, "text", "rescued_data")
     return rescued.where(F.col("rescued_data").isNotNull()).dropDuplicates(RECORD_KEY)
 

@@ -22,6 +22,10 @@ from lakeworks.schemas import ORDER_FEED, ORDER_STATUS
 from lakeworks.streaming.ingest import file_stream, run_batches
 
 
+#: Enough for tables of about a gigabyte; larger ones need more from their start.
+BUCKETS = 4
+
+
 def merge_landed(landing_dir: str, landed: T.StructType, table: KeyedTable, combine: Callable[[DataFrame, DataFrame], DataFrame],
                  files_per_merge: int = 1) -> DataFrame:
     """Merge JSON files into ``table`` with ``combine(stored rows, landed rows)``.
@@ -32,26 +36,27 @@ def merge_landed(landing_dir: str, landed: T.StructType, table: KeyedTable, comb
     return table.rows()
 
 
-def latest_order_status(spark: SparkSession, landing_dir: str, path: str, files_per_merge: int = 1) -> DataFrame:
+def latest_order_status(spark: SparkSession, landing_dir: str, path: str, files_per_merge: int = 1, buckets: int = BUCKETS) -> DataFrame:
     """Each order's latest status."""
-    table = KeyedTable(spark, path, ORDER_STATUS, ("order_id",))
+    table = KeyedTable(spark, path, ORDER_STATUS, ("order_id",), buckets)
     return merge_landed(landing_dir, ORDER_STATUS, table, upsert_latest_status, files_per_merge)
 
 
-def first_landed_orders(spark: SparkSession, landing_dir: str, path: str, files_per_merge: int = 1) -> DataFrame:
+def first_landed_orders(spark: SparkSession, landing_dir: str, path: str, files_per_merge: int = 1, buckets: int = BUCKETS) -> DataFrame:
     """Orders as the first file that holds them has them; later ones are skipped."""
-    table = KeyedTable(spark, path, ORDER_FEED, ("order_id",))
+    table = KeyedTable(spark, path, ORDER_FEED, ("order_id",), buckets)
     return merge_landed(landing_dir, ORDER_FEED, table, insert_new_orders, files_per_merge)
 
 
-def user_spend(spark: SparkSession, landing_dir: str, path: str, files_per_merge: int = 1) -> DataFrame:
+def user_spend(spark: SparkSession, landing_dir: str, path: str, files_per_merge: int = 1, buckets: int = BUCKETS) -> DataFrame:
     """Orders and revenue of every email, from files of daily purchases."""
-    table = KeyedTable(spark, path, SPEND, ("email",))
+    table = KeyedTable(spark, path, SPEND, ("email",), buckets)
     return merge_landed(landing_dir, DAILY_PURCHASES, table, merge_daily_spend, files_per_merge)
 
 
-def open_order_board(spark: SparkSession, landing_dir: str, orders: DataFrame, path: str, files_per_merge: int = 1) -> DataFrame:
+def open_order_board(spark: SparkSession, landing_dir: str, orders: DataFrame, path: str, files_per_merge: int = 1,
+                     buckets: int = BUCKETS) -> DataFrame:
     """Orders that are neither delivered nor canceled, with their customer."""
-    table = KeyedTable(spark, path, BOARD, ("order_id",))
+    table = KeyedTable(spark, path, BOARD, ("order_id",), buckets)
     board = merge_landed(landing_dir, ORDER_STATUS, table, lambda stored, landed: merge_board(refine_status(landed), stored), files_per_merge)
     return open_orders(board, orders)

@@ -3,11 +3,13 @@ and what late data does to them."""
 
 import os
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from lakeworks.plans import customer_periods as periods
 from lakeworks.plans import access, fulfilment, journeys, monitoring, retail
+from lakeworks.schemas import CUSTOMER_FEED, RECORDING
 from lakeworks.sources.tables import read_table
 
 from .oracle import assert_same, duck
@@ -63,3 +65,21 @@ def test_names_in_plain_capitals(spark):
     names = spark.createDataFrame([("Chloé Øst-Łuk",), ("ñandú ç",), ("",), (None,), ("Jose\u0301",)], "name string")
     function = register_plain_capitals(spark)
     assert [r[0] for r in names.selectExpr(f"{function}(name)").collect()] == ["CHLOE OST-LUK", "NANDU C", "", None, "JOSE"]
+
+
+def test_a_change_with_an_unreadable_time_is_kept(spark, tmp_path):
+    # Made-up changes for the test.
+    rows = [("c1", "INSERT", t, n, "a@example.com", "1 Road", "Town", "CA", "90000", "f") for t, n in (("soon", "Ann"), ("1670000000", "Bea"), ("1690000000", "Cay"))]
+    pq.write_table(spark.createDataFrame(rows, CUSTOMER_FEED).toArrow(), f"{tmp_path}/customer_feed.parquet")
+    got = periods.customer_periods(spark, str(tmp_path))
+    assert got.count() == 3
+    assert_same(got, duck(str(tmp_path)), periods.CUSTOMER_PERIODS_SQL)
+
+
+def test_outliers_of_any_size(spark, tmp_path):
+    # Made-up readings for the test: steady ones with many decimals, and single ones far away.
+    rows = [(1, m, r, float(t * 86400 + 1), "f") for m, base in ((1, 70.123456789), (2, 3e9), (3, 0.1)) for t in range(100)
+            for r in [base * (1000 if t in (50, 99) else 1 + (t % 3) * 1e-3 * (m < 3))]]
+    spark.createDataFrame(rows, RECORDING).write.parquet(f"{tmp_path}/recordings.parquet")
+    got = monitoring.heartrate_outliers(spark, str(tmp_path))
+    assert {(r.mrn, r.time // 86400) for r in got.collect()} == {(m, t) for m in (1, 2, 3) for t in (50, 99)}

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeworks.functions.messages import is_json_object, rescued_fields
+from lakeworks.functions.messages import is_json_object, with_rescued_fields
 from lakeworks.operators.history import VersionNotReadable, from_changes, resync
 from lakeworks.plans.clickstream import event_sample
 from lakeworks.schemas import RETAIL_CUSTOMER
@@ -34,7 +34,11 @@ def test_values_the_parser_loses_are_rescued(spark):
             ('{"items":[{"item_id":"a","quantity":"3"}],"user_id":"u"}', {"items": [{"item_id": "a", "quantity": "3"}]}),
             ('{"items":[{"item_id":"a","quantity":3}],"ecommerce":{}}', None), ('{"event_timestamp":null}', None)]
     import json
-    got = spark.createDataFrame([(t,) for t, _ in rows], "text string").select(rescued_fields("text")).collect()
+    messages = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(rows)], "i int, text string")
+    found = with_rescued_fields(messages, "text", "rescued").where("rescued is not null or i >= 0")
+    # three layouts, each parsed once, also below a filter
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 3
+    got = found.orderBy("i").select("rescued").collect()
     assert [r[0] and json.loads(r[0]) for r in got] == [kept for _, kept in rows]
 
 

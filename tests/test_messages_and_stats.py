@@ -70,14 +70,14 @@ def test_rescued_fields_match_a_plain_parser(spark, sf001):
 
 
 def test_rescued_fields_flag_ill_typed_values(spark):
-    from lakeworks.functions.messages import rescued_fields
+    from lakeworks.functions.messages import with_rescued_fields
 
     # Made-up bus payloads for the test.
     df = spark.createDataFrame(
         [('{"user_id":"u","event_timestamp":"soon","x":[1,2]}',), ('{"user_id":"u","event_timestamp":12}',), ("{bad",)],
         "text string",
     )
-    got = [r[0] for r in df.select(rescued_fields("text")).collect()]
+    got = [r[0] for r in with_rescued_fields(df, "text", "rescued").select("rescued").collect()]
     assert json.loads(got[0]) == {"event_timestamp": "soon", "x": [1, 2]}
     assert got[1] is None and got[2] is None
 
