@@ -92,10 +92,24 @@ class KeyedTable:
             before = self.contents(number)
             touched = {r[0] for r in changes.select(self._bucket()).distinct().collect()}  # at most one row a bucket
             stored = self._read({b: m for b, m in before.items() if b in touched})
-            merged = combine(stored, changes).select(*self.schema.fieldNames(), self._bucket().alias(BUCKET))
-            # buckets are written by one task each, or by several where they are large
-            merged.hint("rebalance", BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(os.path.join(self.path, f"merge={number}"))
-            written = {int(name.partition("=")[2]) for name in self._names(f"merge={number}", f"{BUCKET}=*")}
-            self._publish(number, {b: m for b, m in before.items() if b not in touched} | dict.fromkeys(sorted(written), number))
+            inside = F.when(self._bucket().isin(touched), self._bucket()).otherwise(F.raise_error(F.lit("a merge must keep the keys of its rows")).cast("int"))
+            self._write(number, combine(stored, changes), {b: m for b, m in before.items() if b not in touched}, inside)
         finally:
             changes.unpersist()
+
+    def _write(self, number: int, rows: DataFrame, kept: dict[int, int], bucket: Column) -> None:
+        placed = rows.select(*self.schema.fieldNames(), bucket.alias(BUCKET))
+        # buckets are written by one task each, or by several where they are large
+        placed.hint("rebalance", BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(os.path.join(self.path, f"merge={number}"))
+        written = {int(name.partition("=")[2]) for name in self._names(f"merge={number}", f"{BUCKET}=*")}
+        self._publish(number, kept | dict.fromkeys(sorted(written), number))
+
+    def load(self, rows: DataFrame) -> None:
+        """Fill a new table, as merge 0."""
+        self._write(0, rows, {}, self._bucket())
+
+    def change(self, number: int, hit: Column, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Update or delete rows: only buckets with a row that meets ``hit`` are
+        replaced, by ``change(their rows)``. The fewer buckets the hits share, the
+        less is written, so choose keys that keep them together."""
+        self.merge(number, self.rows().where(hit).select(*self.keys), lambda stored, _: change(stored))

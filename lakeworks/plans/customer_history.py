@@ -15,10 +15,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakeworks.operators.cleaning import pick_latest
-from lakeworks.operators.history import DELETED, History, from_changes, resync
-from lakeworks.plans.customers import ATTRIBUTES, CURRENT_COLUMNS, KEY, sequence_number
+from lakeworks.operators.history import DELETED, GrowingHistory, History, ShallowClone, from_changes, resync
+from lakeworks.plans.customers import ATTRIBUTES, CURRENT_COLUMNS, EMAIL_PATTERN, KEY, sequence_number
+from lakeworks.schemas import CUSTOMER_FEED
 from lakeworks.session import scratch_dir
 from lakeworks.sources.tables import read_table
 
@@ -44,6 +46,15 @@ def build_history(spark: SparkSession, data_dir: str) -> History:
     return from_changes(file_changes(feed), feed, "arrival_file", KEY, path, START, STEP)
 
 
+def merge_file(history: GrowingHistory, version: int, file: DataFrame, name: str) -> None:
+    """Add the next landed change file to a stored history."""
+    history.merge(version, file_changes(file).drop("arrival_file"), name, START + version * STEP)
+
+
+def growing_history(spark: SparkSession, path: str) -> GrowingHistory:
+    return GrowingHistory(spark, path, T.StructType([CUSTOMER_FEED[c] for c in CURRENT_COLUMNS]), KEY)
+
+
 def customer_merge_by_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer table after merging every landed change file in order."""
     return build_history(spark, data_dir).snapshot()
@@ -98,3 +109,20 @@ def customer_clone_sync(spark: SparkSession, data_dir: str, clone_at: int | None
     clone = spark.read.parquet(path)
     in_state = F.coalesce(F.col("state") == "CA", F.lit(False))
     return resync(clone.where(~in_state), clone.where(in_state), source, clone_at, KEY)
+
+
+def customer_cleanup_trial(spark: SparkSession, data_dir: str, clone_at: int | None = None) -> DataFrame:
+    """Try an email clean-up on a shallow clone of the table as of ``clone_at``
+    (default: half the files) and list what it changes. Repeated '@' become one, an
+    email without '@' gets it in place of the first '.at.', and customers whose email
+    is still malformed or missing are deleted. The source is not touched."""
+    source = build_history(spark, data_dir)
+    clone_at = source.latest() // 2 if clone_at is None else clone_at
+    clone = ShallowClone.create(source, clone_at, KEY, scratch_dir(spark, "customers_trial"))
+    once = F.regexp_replace("email", "@+", "@")
+    spelled = F.regexp_replace("email", r"^(.*?)\.at\.", "$1@")
+    clone.update(F.lit(True), {"email": F.when(F.contains("email", F.lit("@")), once).otherwise(spelled)})
+    clone.delete(~F.coalesce(F.rlike("email", F.lit(EMAIL_PATTERN)), F.lit(False)))
+    return clone.differences().select(
+        f"old.{KEY}", F.when(F.col("new").isNull(), "delete").otherwise("update").alias("change"), F.col("old.email").alias("old_email"), F.col("new.email").alias("new_email")
+    )

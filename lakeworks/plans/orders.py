@@ -7,12 +7,15 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakeworks.operators.cleaning import pick_latest
+from lakeworks.operators.keyed import KeyedTable
 from lakeworks.operators.merge import delete_where, insert_only, update_where
 from lakeworks.operators.quality import DROP, FAIL, Rule, apply_rules
 from lakeworks.operators.schema import append_with_schema
 from lakeworks.plans.customers import customers_current
+from lakeworks.schemas import ORDER_FEED, ORDER_STATUS
 from lakeworks.session import scratch_dir
 from lakeworks.sources.published import publish
 from lakeworks.sources.tables import read_table
@@ -191,12 +194,13 @@ JOIN (SELECT order_id, MIN(arrival_file) AS first_file FROM order_feed GROUP BY
 
 
 def notifications_update(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the orders into a table, then set the lower-case
-    notification flag 'y' to 'Y' as a new version."""
-    table = scratch_dir(spark, "orders_table")
-    loaded = publish(read_table(spark, data_dir, "order_feed"), table)
-    updated = update_where(loaded, F.col("notifications") == F.lit("y"), {"notifications": F.lit("Y")})
-    return publish(updated, table)
+    """Load the orders into a table, then set the lower-case notification flag 'y'
+    to 'Y'. Only buckets that hold such an order are rewritten."""
+    table = KeyedTable(spark, scratch_dir(spark, "orders_table"), ORDER_FEED, ("order_id",))
+    table.load(read_table(spark, data_dir, "order_feed"))
+    lower = F.col("notifications") == F.lit("y")
+    table.change(1, lower, lambda rows: update_where(rows, lower, {"notifications": F.lit("Y")}))
+    return table.rows()
 
 
 NOTIFICATIONS_UPDATE_SQL = """
@@ -207,12 +211,16 @@ FROM order_feed
 
 
 def status_purge_bogus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the status rows into a table, then delete rows at or
-    before the 2022 cut-off as a new version (null times stay)."""
-    table = scratch_dir(spark, "status_table")
-    loaded = publish(read_table(spark, data_dir, "order_status"), table)
-    kept = delete_where(loaded, F.col("status_timestamp") <= F.lit(STATUS_TIME_CUTOFF))
-    return publish(kept, table)
+    """Load the status rows into a table, then delete rows at or before the 2022
+    cut-off (null times stay). The table is laid out by month, so only months with
+    such rows are rewritten."""
+    schema = T.StructType([*ORDER_STATUS.fields, T.StructField("month", T.DateType())])
+    table = KeyedTable(spark, scratch_dir(spark, "status_table"), schema, ("month",))
+    month = F.trunc(F.timestamp_seconds("status_timestamp"), "month")
+    table.load(read_table(spark, data_dir, "order_status").withColumn("month", month))
+    bogus = F.col("status_timestamp") <= F.lit(STATUS_TIME_CUTOFF)
+    table.change(1, bogus, lambda rows: delete_where(rows, bogus))
+    return table.rows().drop("month")
 
 
 STATUS_PURGE_BOGUS_SQL = f"""

@@ -120,3 +120,60 @@ def test_change_capture_ignores_batch_split_and_order(spark, sf0001):
             state = customers.capture_changes(clean.where(clean.arrival_file.isin(group)), state)
         folded = sorted(tuple(r) for r in customers.current_from_state(state).collect())
         assert folded == once
+
+
+def test_one_more_merge_equals_building_anew(spark, sf0001, tmp_path):
+    feed = spark.read.parquet(os.path.join(sf0001, "customer_feed.parquet"))
+    files = sorted(r[0] for r in feed.select("arrival_file").distinct().collect())
+    whole, grown = h.build_history(spark, sf0001), h.growing_history(spark, str(tmp_path / "grown"))
+    grown.create(h.START)
+    for version, name in enumerate(files, start=1):
+        for _ in range(1 + (version == 3)):  # one file is merged again, as after a failure
+            h.merge_file(grown, version, feed.where(feed.arrival_file == name), name)
+    columns = [*CURRENT_COLUMNS, "valid_from", "valid_to"]
+    assert sorted(map(str, grown.rows.select(columns).collect())) == sorted(map(str, whole.rows.select(columns).collect()))
+    columns = whole.versions.columns
+    assert sorted(grown.versions.select(columns).collect()) == sorted(whole.versions.collect(), key=lambda r: r.version)
+    assert _rows(grown.restore(2, str(tmp_path / "restored"), h.START).snapshot()) == _rows(whole.snapshot(2))
+
+
+def test_cleanup_trial(spark, sf001, model):
+    import re
+
+    from lakeworks.plans.customers import EMAIL_PATTERN
+
+    files, versions, _ = model
+    at = CURRENT_COLUMNS.index("email")
+    expected = set()
+    for key, row in versions[len(files) // 2].items():
+        old = new = row[at]
+        if old is not None:
+            new = re.sub("@+", "@", old) if "@" in old else old.replace(".at.", "@", 1)
+        if new is None or not re.search(EMAIL_PATTERN, new):
+            expected.add((key, "delete", old, None))
+        elif new != old:
+            expected.add((key, "update", old, new))
+    got = [tuple(r) for r in h.customer_cleanup_trial(spark, sf001).collect()]
+    assert len(got) == len(set(got)) > 10 and set(got) == expected
+
+
+def test_shallow_clone_stores_only_its_changes(spark, sf0001, tmp_path):
+    from pyspark.sql import functions as F
+
+    from lakeworks.operators.history import ShallowClone
+
+    source = h.build_history(spark, sf0001)
+    before = {v: _rows(source.snapshot(v)) for v in (2, source.latest())}
+    clone = ShallowClone.create(source, 2, "customer_id", str(tmp_path / "clone"))
+    assert _rows(clone.rows()) == before[2] and not (tmp_path / "clone").exists()
+    first, second = sorted(k for k in before[2] if k)[:2]
+    clone.update(F.col("customer_id") == first, {"city": F.lit("Elsewhere")})
+    clone.delete(F.col("customer_id") == second)
+    assert spark.read.parquet(*clone._own().rows().inputFiles()).count() == 2
+    changed = _rows(clone.rows())
+    assert changed.keys() == before[2].keys() - {second} and changed[first][CURRENT_COLUMNS.index("city")] == "Elsewhere"
+    assert {v: _rows(source.snapshot(v)) for v in before} == before
+    expired = source.expire(source.latest(), str(tmp_path / "expired"), h.START + dt.timedelta(days=400))
+    assert _rows(ShallowClone(expired, 2, "customer_id", clone.path).rows()) == changed
+    with pytest.raises(VersionNotReadable):
+        expired.snapshot(3)

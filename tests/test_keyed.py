@@ -64,3 +64,21 @@ def test_buckets_can_become_empty(spark, tmp_path):
     table.merge(0, spark.createDataFrame([(1, 1), (2, 1), (3, 1)], SCHEMA), add)
     table.merge(1, spark.createDataFrame([(1, 0), (2, 0), (3, 0)], SCHEMA), lambda stored, changes: stored.where("id = 2"))
     assert rows(table) == {2: 1}
+
+
+def test_changes_replace_only_buckets_with_hits(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "t"), SCHEMA, ("total",), buckets=64)
+    table.load(spark.range(1000).select("id", (F.col("id") % 10).alias("total")))
+    files = lambda: {f: f.stat().st_mtime_ns for f in (tmp_path / "t").rglob("*.parquet")}
+    before, hit = files(), F.col("total") == 7
+    table.change(1, hit, lambda rows: rows.where(~hit))
+    assert table.rows().count() == 900 and before.items() <= files().items() and len(files()) - len(before) <= 1
+    assert len(table.rows().inputFiles()) in (len(before) - 1, len(before))
+
+
+def test_a_merge_that_moves_rows_is_refused(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "t"), SCHEMA, ("id",), buckets=64)
+    table.load(spark.range(100).select("id", F.lit(1).cast("long").alias("total")))
+    with pytest.raises(Exception, match="keep the keys"):
+        table.change(1, F.col("id") == 7, lambda rows: rows.withColumn("id", F.col("id") + 1))
+    assert table.rows().count() == 100
