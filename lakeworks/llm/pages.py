@@ -1,12 +1,15 @@
 """Main text of web pages by deducing the template of each site.
 
-Pages of one host come from few templates. Every page lists its containers
-(the path of block tags with their class or id) and how often each occurs.
-Containers with the same occurrence vector over a host's pages form an
-equivalence class; classes that span enough of the pages nest into the host's
-template, and what lies between its tags are slots. The innermost slot that
-still holds nearly all of the free text is the article, and its blocks are
-extracted.
+Pages of one host come from few templates. The tokens of a page are its containers
+(the chain of block tags with their classes around each) and its lines of text.
+Tokens with the same occurrence vector over a host's pages form an equivalence class.
+
+First, a line that shares its class with containers comes with the layout: it stands on
+exactly the pages that have these, each time as often. Such menus and footers are
+template text and don't count any more, whatever their tags are called. Then classes
+of containers that span enough of the pages nest into the host's template, and what
+lies between them are slots. The innermost slot that still holds nearly all of the
+remaining text is the article, and its blocks are extracted.
 
 A vector is compared by a hash that adds up over pages in any order, so a host
 with a third of all pages is counted in every task and never gathered.
@@ -20,7 +23,8 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+import xxhash
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeworks.llm.urls import host_and_path
@@ -50,21 +54,25 @@ REPLIES = frozenset("comment comments disqus".split())
 WRAPPERS = frozenset("form header".split())
 #: Share of a page's text that an article has at least, if no tag or class names it.
 WHOLE = 0.85
-#: A path that goes on below an article, by tag or class.
-_BELOW_ARTICLE = r"(?:^|\n)(?:(?:article|main)(?:\.[^\n]*)?|(?!html\.|body\.)[a-z]+\.(?:[^\n]* )?(?:article|entry|post|story)(?: [^\n]*)?)\n"
+#: Tags and classes that name an article.
+_ARTICLE = re.compile(r"(article|main)(\.|$)|(?!html\.|body\.)[a-z]+\.(.* )?(article|entry|post|story)( |$)", re.S)
+#: Share of a host's pages that a template class covers, and how many pages it takes to tell.
+SHARE, LEAST_PAGES = 0.3, 3
 
 
-def blocks(page: str | None) -> tuple[list[tuple[str, ...]], list[tuple[int, str]]]:
-    """The containers of a page as paths, and its text blocks in order, each
-    with the number of its container; side containers (menus and the like)
-    have no blocks. Containers that are never closed last to the end.
+def blocks(page: str | None) -> tuple[list[tuple[int, str]], list[tuple[int, str]]]:
+    """The containers of a page, each with the number of the one around it and its
+    tag and class, and its text blocks in order, each with the number of its
+    container. Side containers (menus and the like) have no blocks. Containers
+    that are never closed last to the end.
 
     Layout names such as has-sidebar mark wrappers of the article too. So an
     article or main element ends the mark of the names around it, and a name
     does not count if most text outside links and comments has it as its
     closest mark.
     """
-    paths: list[tuple[str, ...]] = [()]
+    containers = [(0, "")]
+    unclosed: Counter[str] = Counter()
     # name, number, and the closest container that is marked as a side: 0 for none, -1 for one that is a side for sure
     stack = [("", 0, 0)]
     found: list[tuple[int, int, str]] = []
@@ -97,9 +105,11 @@ def blocks(page: str | None) -> tuple[list[tuple[str, ...]], list[tuple[int, str
             if name not in CONTAINERS:
                 continue
             if closing:
-                at = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == name), 0)
-                if at:
-                    del stack[at:]
+                while unclosed[name]:
+                    last = stack.pop()[0]
+                    unclosed[last] -= 1
+                    if last == name:
+                        break
             elif not more.endswith("/"):
                 marks = [(k.lower(), v.strip("\"'")) for k, v in _MARKS.findall(more)]
                 named = SIDE_WORDS.intersection(w for _, v in marks for w in re.split(r"[^a-z]+", v.lower()))
@@ -109,13 +119,14 @@ def blocks(page: str | None) -> tuple[list[tuple[str, ...]], list[tuple[int, str
                 elif mark >= 0 and name in ("article", "main"):
                     mark = mark if named else 0
                 elif mark >= 0 and (named or name in WRAPPERS) and name not in ("html", "body"):
-                    around[len(paths)] = mark
-                    mark = len(paths)
+                    around[len(containers)] = mark
+                    mark = len(containers)
                     if named & REPLIES:
                         replies.add(mark)
                 label = name + "".join("." + " ".join(v.split()) for k, v in marks if k == "class")
-                paths.append((*paths[stack[-1][1]], label))
-                stack.append((name, len(paths) - 1, mark))
+                containers.append((stack[-1][1], label))
+                stack.append((name, len(containers) - 1, mark))
+                unclosed[name] += 1
     flush()
     for mark in (-1, *(replies if prose[0] else ())):
         del prose[mark]
@@ -125,61 +136,120 @@ def blocks(page: str | None) -> tuple[list[tuple[str, ...]], list[tuple[int, str
         while most:
             free.add(most)
             most = around[most]
-    return paths, [(at, line) for at, mark, line in found if mark in free]
+    return containers, [(at, line) for at, mark, line in found if mark in free]
+
+
+def _signed(value: int) -> int:
+    return value - (1 << 64) if value >> 63 else value
+
+
+class Page:
+    """A page's containers and text blocks. A container's path is the hash of its own
+    tag and class and of all those around it."""
+
+    def __init__(self, page: str | None) -> None:
+        self.containers, self.lines = blocks(page)
+        self.path, self.depth, self.named, self.below, self.tagged = [0], [0], [False], [False], [False]
+        for around, label in self.containers[1:]:
+            self.path.append(_signed(xxhash.xxh64_intdigest(label.encode(), seed=self.path[around] & 0xFFFFFFFFFFFFFFFF)))
+            self.depth.append(self.depth[around] + 1)
+            self.named.append(bool(_ARTICLE.match(label)))
+            self.below.append(self.below[around] or self.named[around])
+            self.tagged.append(self.tagged[around] or label.partition(".")[0] in ("article", "main"))
+
+    def loose(self, at: int) -> bool:
+        """Whether a block lies outside of what its tags and classes call an article."""
+        return not (self.named[at] or self.below[at])
+
+    def mark(self, at: int, line: str) -> int:
+        return _signed(xxhash.xxh64_intdigest(line.encode(), seed=self.path[at] & 0xFFFFFFFFFFFFFFFF))
+
+    def without(self, fixed: list[int] | None) -> list[tuple[int, str]]:
+        """The blocks that are no template text; all of them if nothing else is there."""
+        fixed = frozenset(fixed or ())
+        return [(at, line) for at, line in self.lines if not (fixed and self.loose(at) and self.mark(at, line) in fixed)] or self.lines
+
+
+def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Containers and loose lines of text with their number of uses."""
+    for batch in pieces(batches, "html"):
+        rows = []
+        for i, html_text in enumerate(batch.column("html").to_pylist()):
+            page = Page(html_text)
+            rows += [(i, path, False, n) for path, n in Counter(page.path).items()]
+            rows += [(i, mark, True, n) for mark, n in Counter(page.mark(at, line) for at, line in page.lines if page.loose(at)).items()]
+        at, token, text, uses = zip(*rows, strict=True) if rows else ((),) * 4
+        at = pa.array(at, pa.int64())
+        yield pa.record_batch([batch.column("host").take(at), batch.column("page").take(at), pa.array(token, pa.int64()), pa.array(text, pa.bool_()),
+                               pa.array(uses, pa.int64())], ["host", "page", "token", "text", "uses"])
+
+
+def template_text(pages: DataFrame) -> DataFrame:
+    """(host, fixed): hashes of the lines that belong to each host's template.
+
+    ``pages`` has host, page (a number that copies share) and html. A class is valid
+    if it has a container and is on at least three pages and a third of the host's,
+    so a host's list is at most a few times as long as one of its pages."""
+    found = pages.select("host", "page", "html").mapInArrow(_tokens, "host string, page long, token long, text boolean, uses long").distinct()
+    tokens = found.groupBy("host", "token", "text").agg(F.count("*").alias("pages"), F.bit_xor(F.xxhash64("page", "uses")).alias("vector"))
+    tokens = tokens.where(F.col("pages") >= LEAST_PAGES)
+    whole = tokens.where("token = 0 and not text").select(F.col("host").alias("of"), F.col("pages").alias("all_pages"))
+    spread = tokens.join(whole, F.col("host").eqNullSafe(F.col("of"))).where(F.col("pages") >= SHARE * F.col("all_pages"))
+    classes = spread.groupBy("host", "vector").agg(F.bool_or(~F.col("text")).alias("laid_out"), F.collect_list(F.when(F.col("text"), F.col("token"))).alias("lines"))
+    return classes.where("laid_out").groupBy("host").agg(F.flatten(F.collect_list("lines")).alias("fixed")).where(F.size("fixed") > 0)
 
 
 def _containers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in pieces(batches, "html"):
         rows = []
-        for i, page in enumerate(batch.column("html").to_pylist()):
-            paths, found = blocks(page)
-            uses, chars = Counter(paths), Counter()
-            for at, line in found:
-                for depth in range(len(paths[at]) + 1):
-                    chars[paths[at][:depth]] += len(line)
-            rows += [(i, "\n".join(p), len(p), n, chars[p], chars[()]) for p, n in uses.items()]
-        at, path, depth, uses, chars, whole = zip(*rows, strict=True) if rows else ((),) * 6
+        for i, (html_text, fixed) in enumerate(zip(batch.column("html").to_pylist(), batch.column("fixed").to_pylist(), strict=True)):
+            page = Page(html_text)
+            chars = [0] * len(page.path)
+            for at, line in page.without(fixed):
+                chars[at] += len(line)
+            for at in range(len(chars) - 1, 0, -1):  # containers come after those around them
+                chars[page.containers[at][0]] += chars[at]
+            seen: dict[int, list[int]] = {}
+            for at, path in enumerate(page.path):
+                entry = seen.setdefault(path, [at, 0, 0])
+                entry[1] += 1
+                entry[2] += chars[at]
+            rows += [(i, path, page.depth[at], page.named[at], page.below[at], n, own, chars[0]) for path, (at, n, own) in seen.items()]
+        at, path, depth, named, below, uses, own, whole = zip(*rows, strict=True) if rows else ((),) * 8
         at = pa.array(at, pa.int64())
-        yield pa.record_batch([batch.column("host").take(at), batch.column("page").take(at), pa.array(path, pa.string()), pa.array(depth, pa.int32()),
-                               pa.array(uses, pa.int64()), pa.array(chars, pa.int64()), pa.array(whole, pa.int64())], ["host", "page", "path", "depth", "uses", "chars", "whole"])
+        columns = [batch.column("host").take(at), pa.array(path, pa.int64()), pa.array(depth, pa.int32()), pa.array(named, pa.bool_()), pa.array(below, pa.bool_()),
+                   *(pa.array(c, pa.int64()) for c in (uses, own, whole))]
+        yield pa.record_batch(columns, ["host", "path", "depth", "named", "below", "uses", "chars", "whole"])
 
 
-def deduce_templates(pages: DataFrame, share: float = 0.3) -> DataFrame:
-    """(host, slot) for every host of ``pages`` (host, url, html): the path of
+def deduce_slots(pages: DataFrame) -> DataFrame:
+    """(host, slot) for every host of ``pages`` (host, html, fixed): the path of
     the container that holds the articles.
 
-    A class of containers with equal occurrence vectors is valid if it is on
-    at least ``share`` of the host's pages, each container once a page. The
-    slot is the deepest valid container with over half of the host's text and
-    nearly all text of the pages it is on. What an article consists of is never
-    a slot, however much of its text it has.
+    It is the deepest container with over half of the host's text and nearly all
+    text of the pages it is on, which are at least a third of the host's, once a
+    page. What an article consists of is never a slot, however much of its text it has.
     """
-    rows = pages.select("host", F.xxhash64("url", "html").alias("page"), "html").mapInArrow(
-        _containers, "host string, page long, path string, depth int, uses long, chars long, whole long")
-    tokens = rows.groupBy("host", "path", "depth").agg(
-        F.count("*").alias("pages"), F.sum("uses").alias("uses"), F.sum("chars").alias("chars"), F.sum("whole").alias("whole"),
-        F.bit_xor(F.xxhash64("page", "uses")).alias("vector"))
-    host = Window.partitionBy("host")
-    classes = tokens.groupBy("host", "vector", "pages").agg(
-        F.max(F.col("uses") > F.col("pages")).alias("repeats"), F.collect_list(F.struct("depth", "path", "chars", "whole")).alias("containers"))
-    template = (classes.withColumn("all_pages", F.max("pages").over(host))
-                .where((F.col("pages") >= share * F.col("all_pages")) & ~F.col("repeats"))
-                .select("host", F.inline("containers")).withColumn("all_chars", F.max("chars").over(host)))
-    article = (F.col("chars") * 2 >= F.col("all_chars")) & ((F.col("chars") >= WHOLE * F.col("whole")) | F.concat("path", F.lit("\n")).rlike(_BELOW_ARTICLE + "$"))
-    return template.where(article & ~F.col("path").rlike(_BELOW_ARTICLE)).groupBy("host").agg(F.max_by("path", F.struct("depth", "chars", "path")).alias("slot"))
+    rows = pages.select("host", "html", "fixed").mapInArrow(
+        _containers, "host string, path long, depth int, named boolean, below boolean, uses long, chars long, whole long")
+    tokens = rows.groupBy("host", "path", "depth", "named", "below").agg(
+        F.count("*").alias("pages"), F.sum("uses").alias("uses"), F.sum("chars").alias("chars"), F.sum("whole").alias("whole"))
+    whole = tokens.where("path = 0").select(F.col("host").alias("of"), F.col("pages").alias("all_pages"), F.col("chars").alias("all_chars"))
+    template = tokens.where("uses = pages and not below").join(whole, F.col("host").eqNullSafe(F.col("of"))).where(F.col("pages") >= SHARE * F.col("all_pages"))
+    article = (F.col("chars") * 2 >= F.col("all_chars")) & ((F.col("chars") >= WHOLE * F.col("whole")) | F.col("named"))
+    return template.where(article).groupBy("host").agg(F.max_by("path", F.struct("depth", "chars", "path")).alias("slot"))
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in pieces(batches, "html"):
         texts = []
-        for page, slot in zip(batch.column("html").to_pylist(), batch.column("slot").to_pylist(), strict=True):
-            paths, found = blocks(page)
-            inside = tuple(slot.split("\n")) if slot else ()
+        for html_text, slot, fixed in zip(*(batch.column(c).to_pylist() for c in ("html", "slot", "fixed")), strict=True):
+            page = Page(html_text)
+            found, inside = page.without(fixed), []
+            for (around, _), path in zip(page.containers, page.path, strict=True):
+                inside.append(path == (slot or 0) or bool(inside) and inside[around])
             # a page of another kind than most of its host: its own article, else all but the sides
-            for start in (inside, None):
-                kept = [line for at, line in found if (paths[at][:len(inside)] == inside if start is not None else any(re.match(r"(article|main)\b", p) for p in paths[at]))]
-                if kept:
-                    break
+            kept = [line for at, line in found if inside[at]] or [line for at, line in found if page.tagged[at]]
             texts.append("\n".join(kept or [line for _, line in found]))
         yield pa.record_batch([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
@@ -190,15 +260,21 @@ def main_text(pages: DataFrame) -> DataFrame:
     Blocks of the article in page order, one on a line, white space within a
     block turned into single spaces, character references decoded. A null or
     empty page has the empty text. Pages without a host in their url count as
-    one host. Other columns are ignored.
+    one host. Copies of a page count once when the template is deduced, and a page
+    with nothing but template text keeps it. Other columns are ignored.
     """
     host, _ = host_and_path(F.col("url"))
-    pages = pages.select("page_id", "url", "html", host.alias("host"))
-    # written first, so that the join knows its size and sends it to every task if it is small
-    path = scratch_dir(pages.sparkSession, "templates")
-    deduce_templates(pages).write.parquet(path)
-    templates = pages.sparkSession.read.parquet(path)
-    return pages.join(templates, "host", "left").select("page_id", "url", "html", "slot").mapInArrow(_extract, pages.select("page_id", "url", F.lit("").alias("text")).schema)
+    pages = pages.select("page_id", "url", "html", host.alias("host"), F.xxhash64("html").alias("page"))
+
+    def with_found(rows: DataFrame, found: DataFrame, name: str) -> DataFrame:
+        # written first, so that the join knows its size and sends it to every task if it is small
+        path = scratch_dir(rows.sparkSession, name)
+        found.write.parquet(path)
+        return rows.join(rows.sparkSession.read.parquet(path), "host", "left")
+
+    pages = with_found(pages, template_text(pages), "template-text")
+    pages = with_found(pages, deduce_slots(pages), "slots")
+    return pages.select("page_id", "url", "html", "slot", "fixed").mapInArrow(_extract, pages.select("page_id", "url", F.lit("").alias("text")).schema)
 
 
 def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:

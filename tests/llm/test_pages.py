@@ -1,4 +1,6 @@
-from lakeworks.llm.pages import blocks, main_text
+import time
+
+from lakeworks.llm.pages import Page, blocks, main_text
 
 # Made-up pages of two site designs.
 FIRST = """<!DOCTYPE html><html><head><title>t &amp; u</title><style>p{{}}</style><script>var t="</p>";</script></head><body><nav><ul><li><a href="/x">Menu</a></li></ul></nav>
@@ -47,3 +49,24 @@ def test_long_and_broken_markup():
     assert blocks("<p>" + "a" * 10**6 + "</p>")[1] == [(0, "a" * 10**6)]
     assert [t for _, t in blocks("a < b <p class='x>1</p> " + "\"'<" * 2000)[1]][0].startswith("a < b")
     assert blocks("<div>" * 3000 + "x")[1][0][1] == "x"
+    began = time.process_time()
+    assert blocks("<div>" * 100_000 + "x" + "</table></ul>" * 50_000)[1] == [(100_000, "x")]
+    Page("<div class=a>" * 100_000 + "x").without([1])
+    assert time.process_time() - began < 10
+
+
+def test_layout_with_meaningless_names(spark):
+    """The template alone tells the article: nothing on these made-up pages has a telling tag or name."""
+    menu = "".join(f"<a href=/{i}>Section number {i} of this site</a><br>" for i in range(12))
+    page = "<div class=q1>" + menu + "</div><div class=q2><p>Buy {0} now</p></div><div class=q3><h1>Head {0}</h1><p>" + "Long story {0} that says much. " * 9 + "</p></div><div class=q4><p>All rights are ours</p></div>"
+    rows = [(i, f"http://a.x/{i}", page.format(i)) for i in range(12)]
+    # without a menu of its own, every page of this host has two parts between the same lines
+    parts = "<div class=z1><p>Welcome to our site</p></div><div class=z2><p>The first part {0} of it</p></div><div class=z3><p>The second part {0} of it</p></div><div class=z4><p>Call us</p></div>"
+    rows += [(i, f"http://b.x/{i}", parts.format(i)) for i in range(20, 30)]
+    # copies tell nothing about a template, and neither do few pages
+    rows += [(i, f"http://c.x/{i}", page.format(0)) for i in range(40, 50)] + [(50, "http://d.x/", parts.format(50))]
+    got = {r.page_id: r.text for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    story = lambda i: f"Head {i}\n" + " ".join([f"Long story {i} that says much."] * 9)
+    assert {i: got[i] for i in range(12)} == {i: story(i) for i in range(12)}
+    assert {i: got[i] for i in range(20, 30)} == {i: f"The first part {i} of it\nThe second part {i} of it" for i in range(20, 30)}
+    assert all(story(0) in got[i] for i in range(40, 50)) and "Welcome" in got[50]
