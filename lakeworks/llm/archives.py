@@ -72,11 +72,12 @@ def _derive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in pieces(batches, "payload"):
         rows = []
         for r in batch.to_pylist():
-            payload, source = r["payload"] or "", r["record_id"] or ""
+            payload = r["payload"] or ""
             status, headers = http_headers(r["http_headers"] or "")
             kind = headers.get("content-type", "").partition(";")[0].strip().lower()
             is_page = kind in ("text/html", "application/xhtml+xml")
             carried = digest(payload.encode()) if r["payload_digest"] is None else r["payload_digest"]
+            source = r["record_id"] or " ".join((r["target_uri"] or "", r["date"] or "", r["http_headers"] or "", digest(payload.encode())))
             title = _TITLE.search(payload) if is_page else None
             about = {"status": status, "headers": headers, "title": plain_text(title[1]) if title else None,
                      "links": _LINK.findall(payload) if is_page else [], "payload-length": len(payload.encode()), "payload-digest": carried}
@@ -97,7 +98,8 @@ def derive_records(responses: DataFrame) -> DataFrame:
 
     A missing digest is computed from the payload. Null headers or payloads
     count as empty; a response without a text content type has no conversion.
-    A repeated response has its records repeated. Other columns are ignored.
+    Without a record id, the new ids follow from all of the response. A
+    repeated response has its records repeated. Other columns are ignored.
     """
     names = ["record_id", "target_uri", "date", "http_headers", "payload_digest", "payload"]
     return responses.select(*[F.col(n).cast("string") for n in names]).mapInArrow(_derive, SCHEMA)

@@ -21,9 +21,13 @@ RULES = T.StructType([
     T.StructField("verdict", T.StringType())])
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+_LOWER = str.maketrans(_UPPER, _UPPER.lower())
 
-#: Host or path words of sites that carry no prose worth learning from.
-JUNK_WORDS = ("casino", "free-bets", "porn", "spam-farm", "torrent", "viagra", "xxx")
+#: Host or path words, in any case, of sites that carry no prose worth learning from.
+JUNK_WORDS = (
+    "bet", "bets", "betting", "casino", "casinos", "cialis", "escort", "escorts", "gambling", "jackpot", "payday", "pills", "poker",
+    "porn", "porno", "roulette", "slots", "spam", "torrent", "torrents", "viagra", "warez", "xxx",
+)
 
 
 def site_rule(rule: str, verdict: str) -> tuple:
@@ -31,12 +35,12 @@ def site_rule(rule: str, verdict: str) -> tuple:
     host, _, path = rule.partition("/")
     # the last word of a path may go on in the URL, so it is no whole word there
     sure = re.split("[^0-9A-Za-z]+", host) + re.split("[^0-9A-Za-z]+", path)[:-1]
-    return rule, rf"^(?:[^/]*\.)?{re.escape(host)}/{re.escape(path)}", sorted({w for w in sure if w} or {""}), len(rule), verdict
+    return rule, rf"^(?:[^/]*\.)?{re.escape(host)}/{re.escape(path)}", sorted({w.translate(_LOWER) for w in sure if w} or {""}), len(rule), verdict
 
 
 def word_rule(word: str, verdict: str = "block") -> tuple:
-    """A rule without a name that fits any URL with the word in host or path."""
-    return None, rf"(?:^|[^0-9A-Za-z]){re.escape(word)}(?:[^0-9A-Za-z]|$)", re.split("[^0-9A-Za-z]+", word), 0, verdict
+    """A rule without a name that fits any URL with the word, in any case, in host or path."""
+    return None, rf"(?i)(?:^|[^0-9a-z]){re.escape(word)}(?:[^0-9a-z]|$)", re.split("[^0-9a-z]+", word.translate(_LOWER)), 0, verdict
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -59,7 +63,7 @@ def judge(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFra
     sites = (pages.select("host", "path").distinct()
              .withColumn("site", F.concat("host", "path"))
              .select("host", "path", "site", F.explode(F.array_distinct(F.concat(
-                 F.split("site", "[^0-9A-Za-z]+"), F.array(F.lit(""))))).alias("word")))
+                 F.split(F.translate("site", _UPPER, _UPPER.lower()), "[^0-9a-z]+"), F.array(F.lit(""))))).alias("word")))
     wanted = rules.select("*", F.explode("words").alias("word")).drop("words")
     seen = sites.join(wanted.select("word").distinct(), "word", "left_semi").groupBy("word").agg(F.count("*").alias("seen"))
     rare = (wanted.join(seen, "word", "left").groupBy("rule", "pattern", "rank", "verdict")

@@ -34,3 +34,5 @@ def test_records_link_and_round_trip(spark):
         assert block.decode() == r["block"] and archives.digest(block) == headers["WARC-Block-Digest"]
         assert headers.get("WARC-Refers-To") == r["refers_to"]
     assert archives.derive_records(table.limit(0)).count() == 0
+    nameless = archives.derive_records(table.selectExpr("cast(null as string) as record_id", "target_uri", "date", "http_headers", "payload_digest", "payload")).collect()
+    assert len({r.record_id for r in nameless}) == len(nameless) == 6
