@@ -5,9 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from lakeworks.operators.keyed import KeyedTable
 from lakeworks.plans import fulfilment, orders, shop
-from lakeworks.schemas import ORDER_STATUS
 from lakeworks.sources.tables import read_table
 from lakeworks.streaming import flows, merges
 
