@@ -106,6 +106,18 @@ class History:
         )
         return self._store(ended.unionByName(restored), self.versions.unionByName(entry, allowMissingColumns=True), path)
 
+    def erase(self, keys: DataFrame, key: str, path: str) -> History:
+        """The history as if the rows of ``keys`` had never been in any version. Row
+        counts follow; the numbers of inserts, updates and deletes stay, as they name
+        nobody. The old files still hold the rows until their owner removes them."""
+        gone = _with_keys(self.rows, keys, key, "left_semi")
+        change = gone.select(F.inline(F.array(
+            F.struct(F.col(FROM).alias("version"), F.lit(1).alias("rows")), F.struct(F.col(TO).alias("version"), F.lit(-1).alias("rows")))))
+        fewer = change.where("version is not null").groupBy("version").agg(F.sum("rows").alias("_fewer"))
+        left = F.col("num_rows") - F.sum(F.coalesce("_fewer", F.lit(0))).over(Window.orderBy("version"))
+        versions = self.versions.join(fewer, "version", "left").withColumn("num_rows", left).drop("_fewer")
+        return self._store(_with_keys(self.rows, keys, key, "left_anti"), versions, path)
+
     def expirable(self, keep_from: int, pinned: Sequence[int] = ()) -> DataFrame:
         """The versions that ``expire`` would end; nothing is changed."""
         pinned = self._pinned(pinned)

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from lakeworks.operators.cleaning import pick_latest
 from lakeworks.operators.history import DELETED, GrowingHistory, History, ShallowClone, from_changes, resync
+from lakeworks.plans.customer_periods import CUSTOMER_PERIODS_SQL, counting_changes
 from lakeworks.plans.customers import ATTRIBUTES, CURRENT_COLUMNS, EMAIL_PATTERN, KEY, sequence_number
 from lakeworks.schemas import CUSTOMER_FEED
 from lakeworks.session import scratch_dir
@@ -39,10 +40,10 @@ def file_changes(feed: DataFrame) -> DataFrame:
     return best.select(*CURRENT_COLUMNS, (F.col("operation") == F.lit("DELETE")).alias(DELETED), "arrival_file")
 
 
-def build_history(spark: SparkSession, data_dir: str) -> History:
+def build_history(spark: SparkSession, data_dir: str, path: str | None = None) -> History:
     """Merge the landed files in order."""
     feed = read_table(spark, data_dir, "customer_feed")
-    path = scratch_dir(spark, "customer_history")
+    path = path or scratch_dir(spark, "customer_history")
     return from_changes(file_changes(feed), feed, "arrival_file", KEY, path, START, STEP)
 
 
@@ -126,3 +127,45 @@ def customer_cleanup_trial(spark: SparkSession, data_dir: str, clone_at: int | N
     return clone.differences().select(
         f"old.{KEY}", F.when(F.col("new").isNull(), "delete").otherwise("update").alias("change"), F.col("old.email").alias("old_email"), F.col("new.email").alias("new_email")
     )
+
+
+class NotErased(Exception):
+    """A customer who is to be erased is still named somewhere."""
+
+
+def deleted_customers(feed: DataFrame) -> DataFrame:
+    """Ids of customers whose latest counting change deletes them."""
+    return pick_latest(counting_changes(feed), [KEY], [F.col("valid_from")]).where("operation = 'DELETE'").select(KEY)
+
+
+def erase_from_orders(orders: DataFrame, erased: DataFrame) -> DataFrame:
+    """Orders without the ids of erased customers; the orders themselves stay."""
+    ids = erased.select(F.col(KEY).alias("_erased"))
+    return orders.join(ids, F.col(KEY) == F.col("_erased"), "left").withColumn(KEY, F.when(F.col("_erased").isNull(), F.col(KEY))).drop("_erased")
+
+
+def customer_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase deleted customers from the orders and from every version of the customer
+    table, and return the orders. Fails if a trace of them is left in either."""
+    built, kept, cleaned, listed = (scratch_dir(spark, name) for name in ("customers_built", "customers_kept", "orders_cleaned", "customers_erased"))
+    history = build_history(spark, data_dir, built)
+    deleted_customers(read_table(spark, data_dir, "customer_feed")).write.parquet(listed)
+    erased = spark.read.parquet(listed)
+    after = history.erase(erased, KEY, kept)
+    erase_from_orders(read_table(spark, data_dir, "order_feed"), erased).write.parquet(cleaned)
+    orders = spark.read.parquet(cleaned)
+    for rows in (after.rows, orders):
+        if not rows.join(erased, KEY, "left_semi").isEmpty():
+            raise NotErased(f"{KEY} of a deleted customer")
+    for folder in (built, listed):  # both written above; they name the erased customers
+        place = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        place.getFileSystem(spark._jsc.hadoopConfiguration()).delete(place, True)
+    return orders
+
+
+CUSTOMER_ERASURE_SQL = f"""
+{CUSTOMER_PERIODS_SQL[:CUSTOMER_PERIODS_SQL.index("spans AS")].rstrip().rstrip(",")},
+gone AS (SELECT customer_id FROM ranked WHERE rn = 1 GROUP BY customer_id HAVING arg_max(operation, COALESCE(changed, -1e300)) = 'DELETE')
+SELECT order_id, order_timestamp, CASE WHEN customer_id NOT IN (SELECT customer_id FROM gone) THEN customer_id END AS customer_id,
+       notifications, arrival_file FROM order_feed
+"""

@@ -3,7 +3,7 @@ signing up, and what to offer them next."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeworks.sources.tables import read_table
@@ -180,3 +180,72 @@ s AS (SELECT b.email, t.item_id, CAST(SUM(together) AS BIGINT) AS score FROM b J
 r AS (SELECT *, CAST(row_number() OVER (PARTITION BY email ORDER BY score DESC, item_id) AS INT) AS rank FROM s)
 SELECT email, rank, item_id, name AS item_name, score FROM r JOIN products USING (item_id) WHERE rank <= 3
 """
+
+
+#: How long before a purchase a visit can have led to it, in days.
+ATTRIBUTION_DAYS = 30
+DAY = 24 * HOUR
+
+
+def revenue_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue credited to the traffic sources that brought the buyers: all to the
+    first visit's source, all to the last one's, or shared between all of them.
+    Visits count for 30 days; revenue without a visit goes to a null source.
+
+    Visits are reduced to one row per buyer and day. A purchase is joined with the
+    29 whole days before it, and single visits are compared only on the two days that
+    are partly inside, so a crawler's events never meet all of its purchases."""
+    email = F.lower(F.trim("email")).alias("email")
+    purchases = read_table(spark, data_dir, "purchases").select(
+        "order_id", email, F.col("transaction_timestamp").alias("end"), F.coalesce("purchase_revenue_in_usd", F.lit(0.0)).alias("revenue"))
+    timed = purchases.where("email is not null and end is not null").select("order_id", "email", "end")
+    users = read_table(spark, data_dir, "web_users").where("user_id is not null").select("user_id", email).distinct().join(timed, "email", "left_semi")
+    visits = (
+        read_table(spark, data_dir, "web_events").where("traffic_source is not null and event_timestamp is not null")
+        .select("user_id", F.col("event_timestamp").alias("at"), "traffic_source").join(users, "user_id")
+        .select("email", F.floor(F.col("at") / DAY).alias("day"), "at", "traffic_source")
+    )
+    source = F.col("traffic_source")
+    found = {  # structs order by time, then by source
+        "first": F.min(F.when(source.isNotNull(), F.struct("at", source))),
+        "last": F.min(F.when(source.isNotNull(), F.struct(-F.col("at"), source))),
+        "sources": F.collect_set(source),
+    }
+
+    def partly(edge: Column, ascending: bool) -> DataFrame:
+        """What a purchase finds on the day of ``edge``, on its own side of it."""
+        marks = timed.select("order_id", "email", edge.alias("at")).withColumn("day", F.floor(F.col("at") / DAY))
+        span = Window.partitionBy("email", "day").orderBy(F.col("at") if ascending else -F.col("at")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+        rows = visits.unionByName(marks, allowMissingColumns=True).select("order_id", *[value.over(span).alias(name) for name, value in found.items()])
+        return rows.where("order_id is not null and first is not null")
+
+    days = visits.groupBy("email", "day").agg(*[value.alias(name) for name, value in found.items()])
+    today = F.floor(F.col("end") / DAY)
+    between = timed.select("order_id", "email", F.explode(F.sequence(today - (ATTRIBUTION_DAYS - 1), today - 1)).alias("day")).join(days, ["email", "day"])
+    touched = (
+        between.select("order_id", *found).unionByName(partly(F.col("end"), True)).unionByName(partly(F.col("end") - ATTRIBUTION_DAYS * DAY, False))
+        .groupBy("order_id").agg(
+            F.min("first").getField("traffic_source").alias("first"), F.min("last").getField("traffic_source").alias("last"),
+            F.array_distinct(F.flatten(F.collect_list("sources"))).alias("sources"))  # at most 31 short lists
+    )
+    credited = purchases.select("order_id", "revenue").join(touched, "order_id", "left").withColumn("traffic_source", F.explode_outer("sources"))
+    whole = lambda place: F.sum(F.when(F.col(place).eqNullSafe(source), F.col("revenue")).otherwise(0.0))
+    return credited.groupBy("traffic_source").agg(
+        F.count("*").alias("purchases"), whole("first").alias("first_revenue"), whole("last").alias("last_revenue"),
+        F.sum(F.col("revenue") / F.greatest(F.lit(1), F.coalesce(F.size("sources"), F.lit(1)))).alias("shared_revenue"),
+    )
+
+
+REVENUE_ATTRIBUTION_SQL = """
+WITH u AS (SELECT DISTINCT user_id, lower(trim(email, ' ')) AS email FROM web_users),
+v AS (SELECT DISTINCT email, event_timestamp AS ts, traffic_source FROM web_events JOIN u USING (user_id)
+      WHERE traffic_source IS NOT NULL AND email IS NOT NULL),
+p AS (SELECT order_id, lower(trim(email, ' ')) AS email, transaction_timestamp AS t, COALESCE(purchase_revenue_in_usd, 0) AS revenue FROM purchases),
+s AS (SELECT order_id, revenue, traffic_source, MIN(ts) AS first, MAX(ts) AS last
+      FROM p LEFT JOIN v ON v.email = p.email AND ts BETWEEN t - 2592000000000 AND t GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY first, traffic_source) AS from_first,
+             row_number() OVER (PARTITION BY order_id ORDER BY last DESC, traffic_source) AS from_last, COUNT(*) OVER (PARTITION BY order_id) AS n FROM s)
+SELECT traffic_source, COUNT(*) AS purchases, SUM(CASE WHEN from_first = 1 THEN revenue ELSE 0 END) AS first_revenue,
+       SUM(CASE WHEN from_last = 1 THEN revenue ELSE 0 END) AS last_revenue, SUM(revenue / n) AS shared_revenue
+FROM r GROUP BY traffic_source
+"""

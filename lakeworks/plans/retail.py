@@ -162,10 +162,9 @@ SELECT rule, violations FROM c WHERE violations > 0
 REPORTS = "reports"
 
 
-def monthly_product_sales(spark: SparkSession, data_dir: str, table: str = "monthly_product_sales") -> DataFrame:
-    """Monthly units and revenue per product over web shop and retail chain,
-    published as a managed table of the ``reports`` schema. A rerun replaces the
-    whole table. Repeated retail rows count once."""
+def product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every product line sold in the web shop and the retail chain. Repeated retail
+    rows count once; ``at`` is null where the time can't be read."""
     web = read_table(spark, data_dir, "purchases").select("transaction_timestamp", F.explode("items").alias("item")).select(
         F.timestamp_micros("transaction_timestamp").alias("at"), F.lit("web").alias("channel"), "item.item_id",
         F.lit("USD").alias("currency"), F.col("item.quantity").alias("units"), F.col("item.item_revenue_in_usd").alias("revenue"),
@@ -175,9 +174,16 @@ def monthly_product_sales(spark: SparkSession, data_dir: str, table: str = "mont
         F.col("item.id").alias("item_id"), F.col("item.curr").alias("currency"), F.col("item.qty").alias("units"),
         F.col("item.price").cast("double").alias("revenue"),
     )
+    return web.unionByName(retail)
+
+
+def monthly_product_sales(spark: SparkSession, data_dir: str, table: str = "monthly_product_sales") -> DataFrame:
+    """Monthly units and revenue per product over web shop and retail chain,
+    published as a managed table of the ``reports`` schema. A rerun replaces the
+    whole table."""
     products = read_table(spark, data_dir, "products").select("item_id", F.col("name").alias("item_name"))
     sales = (
-        web.unionByName(retail)
+        product_sales(spark, data_dir)
         .groupBy(F.trunc(F.to_date("at"), "month").alias("month"), "channel", "item_id", "currency")
         .agg(F.sum("units").alias("units"), F.sum("revenue").alias("revenue"))
         .join(products, "item_id", "left")

@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from lakeworks.operators.keyed import KeyedTable
+from lakeworks.plans.carts import CART_EVENT, cart_events, carts, merge_carts
 from lakeworks.plans.fulfilment import BOARD, merge_board, open_orders
 from lakeworks.plans.orders import insert_new_orders, refine_status, upsert_latest_status
 from lakeworks.plans.shop import DAILY_PURCHASES, SPEND, merge_daily_spend
-from lakeworks.schemas import ORDER_FEED, ORDER_STATUS
+from lakeworks.schemas import EVENT_MESSAGE, ORDER_FEED, ORDER_STATUS
 from lakeworks.streaming.ingest import file_stream, run_batches
 
 
@@ -27,12 +28,12 @@ BUCKETS = 4
 
 
 def merge_landed(landing_dir: str, landed: T.StructType, table: KeyedTable, combine: Callable[[DataFrame, DataFrame], DataFrame],
-                 files_per_merge: int = 1) -> DataFrame:
-    """Merge JSON files into ``table`` with ``combine(stored rows, landed rows)``.
+                 files_per_merge: int = 1, fmt: str = "json", changes: Callable[[DataFrame], DataFrame] = lambda batch: batch) -> DataFrame:
+    """Merge landed files into ``table`` with ``combine(stored rows, changes(landed rows))``.
     All functions of this module also allow several files a merge, which suits
     backlogs of many small files."""
-    stream = file_stream(table.spark, landing_dir, landed, options={"maxFilesPerTrigger": str(files_per_merge)}, provenance=False)
-    run_batches(stream, lambda batch, number: table.merge(number, batch, combine), os.path.join(table.path, "_stream"))
+    stream = file_stream(table.spark, landing_dir, landed, fmt, {"maxFilesPerTrigger": str(files_per_merge)}, provenance=False)
+    run_batches(stream, lambda batch, number: table.merge(number, changes(batch), combine), os.path.join(table.path, "_stream"))
     return table.rows()
 
 
@@ -60,3 +61,10 @@ def open_order_board(spark: SparkSession, landing_dir: str, orders: DataFrame, p
     table = KeyedTable(spark, path, BOARD, ("order_id",), buckets)
     board = merge_landed(landing_dir, ORDER_STATUS, table, lambda stored, landed: merge_board(refine_status(landed), stored), files_per_merge)
     return open_orders(board, orders)
+
+
+def open_carts(spark: SparkSession, landing_dir: str, path: str, files_per_merge: int = 1000, buckets: int = BUCKETS) -> DataFrame:
+    """What lies in each user's cart, from Parquet files of bus messages. Carts don't
+    depend on the order of messages, so many files are merged at once."""
+    table = KeyedTable(spark, path, CART_EVENT, ("user_id",), buckets)
+    return carts(merge_landed(landing_dir, EVENT_MESSAGE, table, merge_carts, files_per_merge, "parquet", cart_events))
