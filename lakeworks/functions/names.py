@@ -1,10 +1,13 @@
-"""Plain capital letters for printed names."""
+"""Plain capital letters for printed names, and keys to find names by."""
 
 from __future__ import annotations
 
 import unicodedata
 
+import pandas as pd
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 PLAIN_CAPITALS = "plain_capitals"
 
@@ -31,3 +34,27 @@ def register_plain_capitals(spark: SparkSession) -> str:
         f"translate(regexp_replace(upper(name), '[\\\\x{{300}}-\\\\x{{36F}}]', ''), '{''.join(letters)}', '{''.join(letters.values())}')"
     )
     return PLAIN_CAPITALS
+
+
+SEARCH_KEY = "search_key"
+
+
+def _search_key(name: str | None) -> str | None:
+    if name is None:
+        return None
+    letters = (c if c.isalnum() else " " for c in unicodedata.normalize("NFKD", name.casefold()) if not unicodedata.combining(c))
+    return " ".join(sorted("".join(letters).split()))
+
+
+@F.pandas_udf(T.StringType())
+def search_key(names: pd.Series) -> pd.Series:
+    """The words of a name in alphabetical order, without case, accents and
+    punctuation, so that 'López, Ana' and 'ana lopez' have the same key. SQL can't
+    take compatibility characters apart, so this runs on batches in Python."""
+    return names.map(_search_key, na_action="ignore").astype("object")
+
+
+def register_search_key(spark: SparkSession) -> str:
+    """Make ``search_key(name)`` callable from SQL."""
+    spark.udf.register(SEARCH_KEY, search_key)
+    return SEARCH_KEY

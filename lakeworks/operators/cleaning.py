@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +25,16 @@ def null_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFra
     ).select("column_name", "total_rows", F.col("null_count").cast("bigint").alias("null_count"))
 
 
+def value_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """For numeric columns, their values and sum, and the same for distinct values
+    only: the gap shows how much of a column comes from repeated values."""
+    figures = [df.agg(
+        F.lit(c).alias("column_name"), F.count(c).alias("value_count"), F.count_distinct(c).alias("distinct_values"),
+        F.sum(F.col(c).cast("double")).alias("total"), F.sum_distinct(F.col(c).cast("double")).alias("distinct_total"),
+    ) for c in columns]
+    return reduce(DataFrame.union, figures)
+
+
 def dedupe_coalesce(df: DataFrame, keys: Sequence[str], latest: Sequence[str] = ()) -> DataFrame:
     """One row per key: every other column takes its greatest value, so a
     non-null value beats a null one. Values may come from different input

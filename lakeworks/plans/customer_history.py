@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from lakeworks.operators.cleaning import pick_latest
 from lakeworks.operators.history import DELETED, GrowingHistory, History, ShallowClone, from_changes, resync
+from lakeworks.operators.merge import WhenMatched, WhenNotMatched, merge
 from lakeworks.plans.customer_periods import CUSTOMER_PERIODS_SQL, counting_changes
 from lakeworks.plans.customers import ATTRIBUTES, CURRENT_COLUMNS, EMAIL_PATTERN, KEY, sequence_number
 from lakeworks.schemas import CUSTOMER_FEED
@@ -129,6 +130,18 @@ def customer_cleanup_trial(spark: SparkSession, data_dir: str, clone_at: int | N
     )
 
 
+def customer_merge_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the newest landed file will make of the customer table, without writing
+    it: deletes, updates and inserts in one merge over the version before. Rows
+    without an id can't be matched and are left out."""
+    history = build_history(spark, data_dir)
+    newest = history.versions.agg(F.max("source")).first()[0]
+    table = history.snapshot(max(0, history.latest() - 1)).where(F.col(KEY).isNotNull())
+    changes = file_changes(read_table(spark, data_dir, "customer_feed").where(F.col("arrival_file") == newest)).where(F.col(KEY).isNotNull())
+    deleted = F.col(f"`s.{DELETED}`")
+    return merge(table, changes, [KEY], [WhenMatched(deleted, delete=True), WhenMatched(), WhenNotMatched(~deleted)])
+
+
 class NotErased(Exception):
     """A customer who is to be erased is still named somewhere."""
 

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeworks.functions.names import register_search_key
 from lakeworks.operators import cdc
 from lakeworks.operators.quality import DROP, FAIL, WARN, Rule, apply_rules, rejected_rows, rule_metrics
 from lakeworks.session import scratch_dir
@@ -149,3 +150,10 @@ def customers_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CUSTOMERS_BY_STATE_SQL = f"SELECT state, COUNT(*) AS customer_count FROM ({CUSTOMERS_CURRENT_SQL}) GROUP BY state"
+
+
+def customer_search_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A key for every current customer's name, by which service staff find the
+    customer however the name was typed."""
+    function = register_search_key(spark)
+    return customers_current(spark, data_dir).where("name is not null").selectExpr(f"{function}(name) AS name_key", KEY, "name", "city")

@@ -164,6 +164,30 @@ SELECT order_id, order_status, status_timestamp, arrival_file FROM (
 """
 
 
+#: What customers read for each status.
+PROGRESS = {
+    "placed": "received",
+    "packed": "in preparation",
+    "shipped": "on its way",
+    "out_for_delivery": "on its way",
+}
+
+
+def order_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order's latest status in the words of the customer's order page; other
+    statuses read as they are."""
+    return latest_order_status(spark, data_dir).na.replace(PROGRESS, subset=["order_status"]).select(
+        "order_id", F.col("order_status").alias("progress"), F.timestamp_seconds("status_timestamp").alias("since")
+    )
+
+
+ORDER_PROGRESS_SQL = f"""
+SELECT order_id, CASE order_status {" ".join(f"WHEN '{status}' THEN '{text}'" for status, text in PROGRESS.items())} ELSE order_status END AS progress,
+       make_timestamp(status_timestamp * 1000000) AS since
+FROM ({LATEST_ORDER_STATUS_SQL})
+"""
+
+
 def insert_new_orders(table: DataFrame, batch: DataFrame) -> DataFrame:
     """One file's insert-only merge: the file's rows for orders not yet in
     the table (all of them, repeats included) are appended."""
@@ -241,7 +265,8 @@ def order_day_overwrite(spark: SparkSession, data_dir: str, day: str = "2023-02-
         "notifications",
         F.to_date(F.try_to_timestamp("order_timestamp", F.lit(ORDER_TIME_FORMAT))).alias("order_date"),
     )
-    rows.write.mode("overwrite").partitionBy("order_date").parquet(path)
+    # a day is written by one task, or by several if it is large
+    rows.hint("rebalance", "order_date").write.mode("overwrite").partitionBy("order_date").parquet(path)
     table = spark.read.parquet(path)
     replacement = table.where(F.col("order_date") == F.lit(day).cast("date")).distinct()
     replacement_path = scratch_dir(spark, "orders_day_batch")

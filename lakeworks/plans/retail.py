@@ -191,7 +191,10 @@ def monthly_product_sales(spark: SparkSession, data_dir: str, table: str = "mont
     )
     if not spark.catalog.databaseExists(REPORTS):
         spark.sql(f"CREATE SCHEMA {REPORTS} LOCATION '{scratch_dir(spark, REPORTS)}'")
-    sales.write.mode("overwrite").saveAsTable(f"{REPORTS}.{table}")
+    # computed in full before the table is replaced, so a failed run leaves the old rows
+    staged = scratch_dir(spark, table)
+    sales.write.parquet(staged)
+    spark.read.parquet(staged).write.mode("overwrite").saveAsTable(f"{REPORTS}.{table}")
     return spark.table(f"{REPORTS}.{table}")
 
 

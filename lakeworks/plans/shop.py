@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeworks.operators.cleaning import dedupe_coalesce, null_profile
+from lakeworks.operators.cleaning import dedupe_coalesce, null_profile, value_profile
 from lakeworks.plans.clickstream import EVENT_TYPE_PIVOT_SQL, event_type_pivot
+from lakeworks.session import scratch_dir
 from lakeworks.sources.tables import read_table
 
 # Catalogue item ids: kind, tier and size codes, in the column order of the
@@ -161,11 +162,13 @@ def user_key_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key checks on the deduplicated users: row and distinct counts, whether
     user ids are unique and whether each email belongs to one user.
 
-    Both checks start from one (user, email) aggregate; the per-user and
+    Both checks start from one stored (user, email) aggregate; the per-user and
     per-email results are single rows combined by a union and a final
     aggregate, so nothing is collected and no row pairs are formed."""
     users = clean_users(spark, data_dir)
-    pairs = users.groupBy("user_id", "email").agg(F.count(F.lit(1)).alias("n")).cache()
+    path = scratch_dir(spark, "user_emails")
+    users.groupBy("user_id", "email").agg(F.count(F.lit(1)).alias("n")).write.parquet(path)
+    pairs = spark.read.parquet(path)
     per_user = (
         pairs.groupBy("user_id")
         .agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("pairs"))
@@ -595,3 +598,35 @@ USER_CONTACT_LIST_SQL = """
 SELECT DISTINCT user_id, COALESCE(lower(trim(email)), '') AS email, user_first_touch_timestamp
 FROM web_users WHERE user_id IS NOT NULL
 """
+
+
+WARRANTY_MONTHS = 24
+
+
+def warranty_register(spark: SparkSession, data_dir: str, months: int = WARRANTY_MONTHS) -> DataFrame:
+    """Every purchased item line with the last day of its warranty. Months count by
+    the calendar: a purchase on the 31st ends on the last day of a shorter month."""
+    lines = read_table(spark, data_dir, "purchases").where("transaction_timestamp is not null").select(
+        "order_id", "email", F.timestamp_micros("transaction_timestamp").cast("date").alias("bought"), F.explode("items").alias("item"))
+    return lines.select("order_id", "email", "item.item_id", "item.quantity", "bought", F.add_months("bought", months).alias("warranty_end"))
+
+
+WARRANTY_REGISTER_SQL = f"""
+WITH l AS (SELECT order_id, email, CAST(make_timestamp(transaction_timestamp) AS DATE) AS bought, unnest(items) AS i
+           FROM purchases WHERE transaction_timestamp IS NOT NULL)
+SELECT order_id, email, i.item_id AS item_id, i.quantity AS quantity, bought, CAST(bought + INTERVAL {WARRANTY_MONTHS} MONTH AS DATE) AS warranty_end FROM l
+"""
+
+PURCHASE_FIGURES = ["purchase_revenue_in_usd", "total_item_quantity", "unique_items"]
+
+
+def purchase_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How varied the figures of purchases are, to notice copied or default values."""
+    return value_profile(read_table(spark, data_dir, "purchases"), PURCHASE_FIGURES)
+
+
+PURCHASE_VALUE_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, COUNT({c}) AS value_count, COUNT(DISTINCT {c}) AS distinct_values, "
+    f"CAST(SUM({c}) AS DOUBLE) AS total, CAST(SUM(DISTINCT {c}) AS DOUBLE) AS distinct_total FROM purchases"
+    for c in PURCHASE_FIGURES
+)

@@ -15,6 +15,10 @@ def _versions(spark: SparkSession, root: str) -> list[str]:
     return sorted(f.getPath().getParent().getName() for f in found or [])
 
 
+def has_versions(spark: SparkSession, root: str) -> bool:
+    return bool(_versions(spark, root))
+
+
 def published(spark: SparkSession, root: str) -> DataFrame:
     """The newest complete version."""
     return spark.read.parquet(os.path.join(root, _versions(spark, root)[-1]))

@@ -9,13 +9,18 @@ processing-time trigger.
 
 from __future__ import annotations
 
+import json
+import os
 import re
 from collections.abc import Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakeworks.sources.published import has_versions, publish, published
+
 
 def file_stream(
     spark: SparkSession, source_dir: str, schema: T.StructType, fmt: str = "json",
@@ -71,7 +76,7 @@ def run_batches(stream: DataFrame, handle, checkpoint_dir: str) -> list[str]:
 
 
 def hinted_schema(
-    spark: SparkSession, sample_dir: str, fmt: str, hints: Mapping[str, T.DataType] | None = None,
+    spark: SparkSession, sample_dir: str | list[str], fmt: str, hints: Mapping[str, T.DataType] | None = None,
     options: Mapping[str, str] | None = None,
 ) -> T.StructType:
     """A schema for a file stream: inferred from all records already landed,
@@ -85,3 +90,51 @@ def hinted_schema(
     missing = [T.StructField(n, t, True) for n, t in hints.items() if n not in inferred.fieldNames()]
     inferred = T.StructType(list(inferred.fields) + missing)
     return T.StructType([T.StructField(f.name, hints.get(f.name, f.dataType), True) for f in inferred.fields])
+
+
+#: Numeric types from narrow to wide.
+NUMBERS = [T.LongType(), T.DoubleType()]
+
+
+def widen(one: T.DataType, other: T.DataType) -> T.DataType:
+    """The narrowest type that holds the values of both; text holds everything."""
+    if one == other:
+        return one
+    if isinstance(one, T.StructType) and isinstance(other, T.StructType):
+        both = {f.name: f.dataType for f in one.fields}
+        for f in other.fields:
+            both[f.name] = widen(both[f.name], f.dataType) if f.name in both else f.dataType
+        return T.StructType([T.StructField(name, kind) for name, kind in both.items()])
+    if isinstance(one, T.ArrayType) and isinstance(other, T.ArrayType):
+        return T.ArrayType(widen(one.elementType, other.elementType))
+    if one in NUMBERS and other in NUMBERS:
+        return max(one, other, key=NUMBERS.index)
+    return T.StringType()
+
+
+def growing_schema(spark: SparkSession, landing_dir: str, root: str, hints: Mapping[str, T.DataType] | None = None,
+                   files_per_batch: int = 1000) -> T.StructType:
+    """The schema of all JSON files that have landed, kept under ``root``.
+
+    Types are inferred from files that are new since the last run and widen the
+    stored schema, so old files are never read again and their values still fit.
+    ``hints`` fix the types of named fields. A file that is read twice after a
+    failure changes nothing."""
+    stored = os.path.join(root, "schema")
+    lines = T.StructType([T.StructField("value", T.StringType())])
+    stream = file_stream(spark, landing_dir, lines, "text", {"maxFilesPerTrigger": str(files_per_batch)})
+
+    def current() -> T.StructType:
+        return T.StructType.fromJson(json.loads(published(spark, stored).first()["schema"]))
+
+    def take(batch: DataFrame, _: int) -> None:
+        files = [unquote(r[0]) for r in batch.select("_source_path").distinct().collect()]  # at most files_per_batch
+        if files:
+            found = hinted_schema(spark, files, "json", hints)
+            if has_versions(spark, stored):
+                found = widen(current(), found)
+            fixed = T.StructType([T.StructField(f.name, (hints or {}).get(f.name, f.dataType)) for f in found.fields])
+            publish(spark.createDataFrame([(fixed.json(),)], "schema string"), stored)
+
+    run_batches(stream, take, os.path.join(root, "_stream"))
+    return current() if has_versions(spark, stored) else T.StructType([])
