@@ -1,7 +1,8 @@
 """Nearest neighbours by a block matrix join.
 
-Vectors are packed into blocks. Every block of queries meets every block of
-candidates once, as a tile: a product of int8 codes gives all inner products of
+Vectors are packed into blocks, and blocks lie on a grid of query groups and
+candidate groups. Every block of queries meets every block of candidates in one cell,
+as a tile: a product of int8 codes gives all inner products of
 the tile with a bound on their error. Pairs whose upper bound stays below the
 k-th best lower bound, or below the k-th best score so far, cannot be among the
 k nearest; the others are computed from the original vectors in double
@@ -12,6 +13,7 @@ and the heaps of all tasks are merged, so the result is exact.
 from __future__ import annotations
 
 import heapq
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -115,7 +117,15 @@ def _search(k: int):
     return run
 
 
-def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
+def _grid(tasks: int, ratio: float) -> tuple[int, int]:
+    """Rows (groups of queries) and columns (groups of candidates) of a grid of
+    about ``tasks`` cells. A query is sent to every column and a candidate to every
+    row; with ``ratio`` candidates a query, this shape sends the least."""
+    columns = min(tasks, max(1, round(math.sqrt(tasks * ratio))))
+    return -(-tasks // columns), columns
+
+
+def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, ratio: float = 1) -> DataFrame:
     """(query_id, rank, vec_id, score): the k vectors (vec_id, embedding) with
     the largest inner product for every query (vec_id, embedding).
 
@@ -123,15 +133,19 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     itself: rows with its vec_id are passed over. Only vectors of the query's
     length count. See ``_blocks`` for vectors that take no part. Rows that
     repeat a vec_id are as many neighbours; a repeated query is answered once,
-    with its neighbours repeated likewise.
+    with its neighbours repeated likewise. ``ratio``, about how many vectors there
+    are for a query, only decides how the work is laid out.
     """
     spark = vectors.sparkSession
     checkpoint_root(spark)
     several = spark.sparkContext.defaultParallelism * 2
-    blocks = _blocks(vectors, CANDIDATES).withColumn("part", F.pmod(F.xxhash64("ids"), F.lit(several)))
+    rows, columns = _grid(several, ratio)
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+    group = lambda ids, count: F.pmod(F.xxhash64(ids), F.lit(count)).cast("int")
+    blocks = _blocks(vectors, CANDIDATES).select("*", group("ids", columns).alias("column"), every(rows).alias("row"))
     asked = _blocks(queries.coalesce(max(1, several // 8)), QUERIES).select(
-        "size", F.col("ids").alias("q_ids"), F.col("vectors").alias("q_vectors"), F.explode(F.sequence(F.lit(0).cast("long"), F.lit(several - 1).cast("long"))).alias("part"))
-    tiles = asked.join(blocks, ["part", "size"]).select("q_ids", "q_vectors", "ids", "vectors")
+        "size", F.col("ids").alias("q_ids"), F.col("vectors").alias("q_vectors"), group("ids", rows).alias("row"), every(columns).alias("column"))
+    tiles = asked.join(blocks, ["row", "column", "size"]).select("q_ids", "q_vectors", "ids", "vectors")
     best = F.slice(F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("minus"), "vec_id"))), 1, k)
     merged = tiles.mapInArrow(_search(k), "query_id long, vec_id long, score double").groupBy("query_id").agg(best.alias("best"))
     return merged.select("query_id", F.posexplode("best")).select(
@@ -141,4 +155,4 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth one."""
     vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet").select("vec_id", "embedding")
-    return nearest(vectors, vectors.where("vec_id % 20 = 0"))
+    return nearest(vectors, vectors.where("vec_id % 20 = 0"), ratio=20)
