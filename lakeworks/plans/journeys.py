@@ -194,15 +194,16 @@ def revenue_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Visits are reduced to one row per buyer and day. A purchase is joined with the
     29 whole days before it, and single visits are compared only on the two days that
-    are partly inside, so a crawler's events never meet all of its purchases."""
+    are partly inside, so a crawler's events never meet all of its purchases. Both
+    sides of every join grow with the shop, so none is broadcast: they are shuffled."""
     email = F.lower(F.trim("email")).alias("email")
     purchases = read_table(spark, data_dir, "purchases").select(
         "order_id", email, F.col("transaction_timestamp").alias("end"), F.coalesce("purchase_revenue_in_usd", F.lit(0.0)).alias("revenue"))
     timed = purchases.where("email is not null and end is not null").select("order_id", "email", "end")
-    users = read_table(spark, data_dir, "web_users").where("user_id is not null").select("user_id", email).distinct().join(timed, "email", "left_semi")
+    users = read_table(spark, data_dir, "web_users").where("user_id is not null").select("user_id", email).distinct().join(timed.hint("merge"), "email", "left_semi")
     visits = (
         read_table(spark, data_dir, "web_events").where("traffic_source is not null and event_timestamp is not null")
-        .select("user_id", F.col("event_timestamp").alias("at"), "traffic_source").join(users, "user_id")
+        .select("user_id", F.col("event_timestamp").alias("at"), "traffic_source").join(users.hint("merge"), "user_id")
         .select("email", F.floor(F.col("at") / DAY).alias("day"), "at", "traffic_source")
     )
     source = F.col("traffic_source")
@@ -221,14 +222,14 @@ def revenue_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
     days = visits.groupBy("email", "day").agg(*[value.alias(name) for name, value in found.items()])
     today = F.floor(F.col("end") / DAY)
-    between = timed.select("order_id", "email", F.explode(F.sequence(today - (ATTRIBUTION_DAYS - 1), today - 1)).alias("day")).join(days, ["email", "day"])
+    between = timed.select("order_id", "email", F.explode(F.sequence(today - (ATTRIBUTION_DAYS - 1), today - 1)).alias("day")).join(days.hint("merge"), ["email", "day"])
     touched = (
         between.select("order_id", *found).unionByName(partly(F.col("end"), True)).unionByName(partly(F.col("end") - ATTRIBUTION_DAYS * DAY, False))
         .groupBy("order_id").agg(
             F.min("first").getField("traffic_source").alias("first"), F.min("last").getField("traffic_source").alias("last"),
             F.array_distinct(F.flatten(F.collect_list("sources"))).alias("sources"))  # at most 31 short lists
     )
-    credited = purchases.select("order_id", "revenue").join(touched, "order_id", "left").withColumn("traffic_source", F.explode_outer("sources"))
+    credited = purchases.select("order_id", "revenue").join(touched.hint("merge"), "order_id", "left").withColumn("traffic_source", F.explode_outer("sources"))
     whole = lambda place: F.sum(F.when(F.col(place).eqNullSafe(source), F.col("revenue")).otherwise(0.0))
     return credited.groupBy("traffic_source").agg(
         F.count("*").alias("purchases"), whole("first").alias("first_revenue"), whole("last").alias("last_revenue"),

@@ -106,3 +106,9 @@ def test_forecasts_without_sales(spark, sf0001, tmp_path):
         read_table(spark, sf0001, name).where(F.lit(name == "products")).write.parquet(f"{tmp_path}/{name}.parquet")
     assert {r.expected_units for r in forecasts.demand_forecast(spark, str(tmp_path)).collect()} == {0.0}
     assert forecasts.repeat_purchase_scores(spark, str(tmp_path)).count() == 0
+
+
+def test_attribution_sends_no_table_through_the_driver(spark, sf0001):
+    # The tables are tiny, so any join that may be broadcast would be.
+    plan = journeys.revenue_attribution(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "Join" in plan and "Broadcast" not in plan
