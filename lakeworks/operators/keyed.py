@@ -45,11 +45,14 @@ class KeyedTable:
         place, files = self._place(*pattern)
         return sorted(f.getPath().getName() for f in files.globStatus(place) or [])
 
+    def merges(self) -> list[int]:
+        """The numbers of all merges."""
+        return sorted(int(name.removesuffix(".json")) for name in self._names("_contents", "*.json"))
+
     def contents(self, before: int | None = None) -> dict[int, int]:
         """For each bucket the merge that wrote it last, of all merges or of those
         with a lower number than ``before``."""
-        done = [int(name.removesuffix(".json")) for name in self._names("_contents", "*.json")]
-        done = [n for n in done if before is None or n < before]
+        done = [n for n in self.merges() if before is None or n < before]
         if not done:
             return {}
         place, files = self._place("_contents", f"{max(done):09d}.json")
@@ -77,32 +80,34 @@ class KeyedTable:
         folders = [os.path.join(self.path, f"merge={merge}", f"{BUCKET}={bucket}") for bucket, merge in sorted(contents.items())]
         return self.spark.read.schema(self.schema).parquet(*folders)
 
-    def rows(self) -> DataFrame:
-        """The whole table as it is now."""
-        return self._read(self.contents())
+    def rows(self, merge: int | None = None) -> DataFrame:
+        """The whole table as it is now, or as it was after a merge."""
+        return self._read(self.contents(None if merge is None else merge + 1))
 
     def _bucket(self) -> Column:
         return F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
 
-    def merge(self, number: int, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+    def merge(self, number: int, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], count: int = 1) -> None:
         """Replace the buckets that hold keys of ``changes`` by ``combine(stored
-        rows of these buckets, changes)``, which must keep each row's key."""
+        rows of these buckets, changes)``, which must keep each row's key. If it does
+        several merges at once, ``count`` numbers are taken from ``number`` on."""
         changes = changes.persist()
         try:
             before = self.contents(number)
             touched = {r[0] for r in changes.select(self._bucket()).distinct().collect()}  # at most one row a bucket
             stored = self._read({b: m for b, m in before.items() if b in touched})
             inside = F.when(self._bucket().isin(touched), self._bucket()).otherwise(F.raise_error(F.lit("a merge must keep the keys of its rows")).cast("int"))
-            self._write(number, combine(stored, changes), {b: m for b, m in before.items() if b not in touched}, inside)
+            self._write(number, combine(stored, changes), {b: m for b, m in before.items() if b not in touched}, inside, count)
         finally:
             changes.unpersist()
 
-    def _write(self, number: int, rows: DataFrame, kept: dict[int, int], bucket: Column) -> None:
+    def _write(self, number: int, rows: DataFrame, kept: dict[int, int], bucket: Column, count: int = 1) -> None:
         placed = rows.select(*self.schema.fieldNames(), bucket.alias(BUCKET))
         # buckets are written by one task each, or by several where they are large
         placed.hint("rebalance", BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(os.path.join(self.path, f"merge={number}"))
         written = {int(name.partition("=")[2]) for name in self._names(f"merge={number}", f"{BUCKET}=*")}
-        self._publish(number, kept | dict.fromkeys(sorted(written), number))
+        for merge in range(number, number + count):
+            self._publish(merge, kept | dict.fromkeys(sorted(written), number))
 
     def load(self, rows: DataFrame) -> None:
         """Fill a new table, as merge 0."""

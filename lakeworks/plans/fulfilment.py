@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -62,22 +62,33 @@ BOARD = T.StructType([
 ])
 
 
-def merge_board(status: DataFrame, board: DataFrame | None = None) -> DataFrame:
-    """The stored board after some more status rows: per order whether it was
-    ever closed, its latest change and its first time. Closed orders stay in it,
-    so a late change never reopens one; files may land in any order or twice."""
+def board_changes(status: DataFrame, *more: str) -> DataFrame:
+    """Status rows as changes of the board, with ``more`` of their columns."""
     change = F.struct("status_timestamp", "order_status")
-    rows = status.select(
-        "order_id", F.col("order_status").isin(CLOSED).alias("closed"), change.alias("latest"), F.col("status_timestamp").alias("first")
+    return status.select(
+        "order_id", F.col("order_status").isin(CLOSED).alias("closed"), change.alias("latest"), F.col("status_timestamp").alias("first"), *more
     )
+
+
+def board_state() -> dict[str, Column]:
+    """What the board holds of an order: whether it was ever closed, its latest
+    change and its first time. Closed orders stay in it, so a late change never
+    reopens one; files may land in any order or twice."""
+    return {"closed": F.max("closed"), "latest": F.max("latest"), "first": F.min("first")}
+
+
+def merge_board(status: DataFrame, board: DataFrame | None = None) -> DataFrame:
+    """The stored board after some more status rows."""
+    rows = board_changes(status)
     rows = rows if board is None else board.unionByName(rows)
-    return rows.groupBy("order_id").agg(F.max("closed").alias("closed"), F.max("latest").alias("latest"), F.min("first").alias("first"))
+    return rows.groupBy("order_id").agg(*[value.alias(name) for name, value in board_state().items()])
 
 
 def open_orders(board: DataFrame, orders: DataFrame) -> DataFrame:
-    """What readers of the board see: open orders and their customer."""
+    """What readers of the board see: open orders and their customer. Both grow with
+    the shop, so neither is broadcast."""
     customers = orders.where("customer_id is not null").groupBy("order_id").agg(F.max("customer_id").alias("customer_id"))
-    return board.where("not closed").join(customers, "order_id", "left").select(
+    return board.where("not closed").join(customers.hint("merge"), "order_id", "left").select(
         "order_id", "customer_id", "latest.order_status", "latest.status_timestamp", F.timestamp_seconds("first").alias("open_since")
     )
 

@@ -1,9 +1,13 @@
 """Tables that are kept up to date by merging files as they land, one after the other.
 
 Each function runs over the files that landed since its last run and returns the
-table. A file is merged as one batch in the order in which files landed, and only the
-buckets that its keys fall into are read and rewritten (``operators.keyed``). After a
-failure the file is merged again from the same state, so nothing counts twice.
+table. Files are merged in the order in which they landed, and only the buckets that
+their keys fall into are read and rewritten (``operators.keyed``). After a failure they
+are merged again from the same state, so nothing counts twice.
+
+Tables of orders keep the merge of each file as a version (``operators.versioned``), and
+one job does the merges of up to ``BACKLOG`` files, as a job takes longer to start than
+a small file to merge.
 """
 
 from __future__ import annotations
@@ -12,12 +16,15 @@ import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeworks.operators.keyed import KeyedTable
+from lakeworks.operators.quality import apply_rules
+from lakeworks.operators.versioned import FROM, VersionedTable, every_state
 from lakeworks.plans.carts import CART_EVENT, cart_events, carts, merge_carts
-from lakeworks.plans.fulfilment import BOARD, merge_board, open_orders
-from lakeworks.plans.orders import insert_new_orders, refine_status, upsert_latest_status
+from lakeworks.plans.fulfilment import BOARD, board_changes, board_state, open_orders
+from lakeworks.plans.orders import insert_new_orders, status_rules, upsert_latest_status
 from lakeworks.plans.shop import DAILY_PURCHASES, SPEND, merge_daily_spend
 from lakeworks.schemas import EVENT_MESSAGE, ORDER_FEED, ORDER_STATUS
 from lakeworks.streaming.ingest import file_stream, run_batches
@@ -37,6 +44,29 @@ def merge_landed(landing_dir: str, landed: T.StructType, table: KeyedTable, comb
     return table.rows()
 
 
+#: Most files whose merges are done by one job.
+BACKLOG = 1000
+
+
+def merge_each_file(landing_dir: str, landed: T.StructType, table: VersionedTable, combine: Callable[[DataFrame, DataFrame], DataFrame],
+                    changes: Callable[[DataFrame], DataFrame] = lambda batch: batch) -> DataFrame:
+    """Merge landed JSON files into ``table``, one version for each. ``combine`` gets the
+    stored rows and ``changes(landed rows)``; both have the version as ``valid_from``."""
+    stream = file_stream(table.spark, landing_dir, landed, "json", {"maxFilesPerTrigger": str(BACKLOG)}, provenance=False)
+    place = F.struct("_metadata.file_modification_time", "_metadata.file_path")
+
+    def merge(batch: DataFrame, number: int) -> None:
+        first = number * BACKLOG
+        files = sorted(r[0] for r in batch.select("_file").distinct().collect())  # at most BACKLOG
+        if files:
+            numbered = T.StructType([batch.schema["_file"], T.StructField(FROM, T.LongType())])
+            versions = batch.sparkSession.createDataFrame([(file, first + i) for i, file in enumerate(files)], numbered)
+            table.merge(first, len(files), changes(batch.join(F.broadcast(versions), "_file").drop("_file")), combine)
+
+    run_batches(stream.select("*", place.alias("_file")), merge, os.path.join(table.path, "_stream"))
+    return table.rows()
+
+
 def latest_order_status(spark: SparkSession, landing_dir: str, path: str, files_per_merge: int = 1, buckets: int = BUCKETS) -> DataFrame:
     """Each order's latest status."""
     table = KeyedTable(spark, path, ORDER_STATUS, ("order_id",), buckets)
@@ -55,11 +85,12 @@ def user_spend(spark: SparkSession, landing_dir: str, path: str, files_per_merge
     return merge_landed(landing_dir, DAILY_PURCHASES, table, merge_daily_spend, files_per_merge)
 
 
-def open_order_board(spark: SparkSession, landing_dir: str, orders: DataFrame, path: str, files_per_merge: int = 1,
-                     buckets: int = BUCKETS) -> DataFrame:
+def open_order_board(spark: SparkSession, landing_dir: str, orders: DataFrame, path: str, buckets: int = BUCKETS) -> DataFrame:
     """Orders that are neither delivered nor canceled, with their customer."""
-    table = KeyedTable(spark, path, BOARD, ("order_id",), buckets)
-    board = merge_landed(landing_dir, ORDER_STATUS, table, lambda stored, landed: merge_board(refine_status(landed), stored), files_per_merge)
+    board = merge_each_file(
+        landing_dir, ORDER_STATUS, VersionedTable(spark, path, BOARD, "order_id", buckets),
+        lambda stored, changes: every_state(stored, changes, "order_id", board_state()),
+        lambda landed: board_changes(apply_rules(landed, status_rules()), FROM))
     return open_orders(board, orders)
 
 

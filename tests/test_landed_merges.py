@@ -4,7 +4,9 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.testing import assertDataFrameEqual
 
+from lakeworks.operators.versioned import VersionedTable
 from lakeworks.plans import fulfilment, orders, shop
 from lakeworks.sources.tables import read_table
 from lakeworks.streaming import flows, merges
@@ -35,6 +37,22 @@ def test_a_second_run_merges_only_new_files(spark, sf0001, tmp_path, feed, run,
     assert len([f for f in os.listdir(f"{path}/_contents") if f.endswith(".json")]) == files
 
 
+@pytest.mark.parametrize("feed,run,schema,expected", [
+    ("order_status", board, fulfilment.BOARD, lambda landed: fulfilment.merge_board(orders.refine_status(landed))),
+], ids=["open_order_board"])
+def test_one_job_merges_many_files_and_keeps_each_merge(spark, sf0001, tmp_path, feed, run, schema, expected):
+    landing, path = str(tmp_path / "landing"), str(tmp_path / "table")
+    land(spark, sf0001, feed, landing, 1, 99)
+    run(spark, landing, path)
+    assert len([f for f in os.listdir(path) if f.startswith("merge=")]) == 1
+    rows = read_table(spark, sf0001, feed)
+    files = sorted(r[0] for r in rows.select("arrival_file").distinct().collect())
+    table = VersionedTable(spark, path, schema, "order_id", merges.BUCKETS)
+    assert len(table.versions()) == len(files) > 3
+    for version in (0, 2, len(files) - 1):
+        assertDataFrameEqual(table.rows(version), expected(rows.where(F.col("arrival_file") <= files[version])))
+
+
 def test_spend_grows_by_days(spark, sf0001, tmp_path):
     landing, path = str(tmp_path / "landing"), str(tmp_path / "table")
     days = shop.daily_spend(spark, sf0001).withColumn("month_day", F.date_format("day", "MM-dd"))
