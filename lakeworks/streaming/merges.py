@@ -21,10 +21,10 @@ from pyspark.sql import types as T
 
 from lakeworks.operators.keyed import KeyedTable
 from lakeworks.operators.quality import apply_rules
-from lakeworks.operators.versioned import FROM, VersionedTable, every_state
+from lakeworks.operators.versioned import FROM, VersionedTable, every_state, first_rows
 from lakeworks.plans.carts import CART_EVENT, cart_events, carts, merge_carts
 from lakeworks.plans.fulfilment import BOARD, board_changes, board_state, open_orders
-from lakeworks.plans.orders import insert_new_orders, status_rules, upsert_latest_status
+from lakeworks.plans.orders import status_rules, upsert_latest_status
 from lakeworks.plans.shop import DAILY_PURCHASES, SPEND, merge_daily_spend
 from lakeworks.schemas import EVENT_MESSAGE, ORDER_FEED, ORDER_STATUS
 from lakeworks.streaming.ingest import file_stream, run_batches
@@ -73,10 +73,10 @@ def latest_order_status(spark: SparkSession, landing_dir: str, path: str, files_
     return merge_landed(landing_dir, ORDER_STATUS, table, upsert_latest_status, files_per_merge)
 
 
-def first_landed_orders(spark: SparkSession, landing_dir: str, path: str, files_per_merge: int = 1, buckets: int = BUCKETS) -> DataFrame:
+def first_landed_orders(spark: SparkSession, landing_dir: str, path: str, buckets: int = BUCKETS) -> DataFrame:
     """Orders as the first file that holds them has them; later ones are skipped."""
-    table = KeyedTable(spark, path, ORDER_FEED, ("order_id",), buckets)
-    return merge_landed(landing_dir, ORDER_FEED, table, insert_new_orders, files_per_merge)
+    table = VersionedTable(spark, path, ORDER_FEED, "order_id", buckets)
+    return merge_each_file(landing_dir, ORDER_FEED, table, lambda stored, landed: first_rows(stored, landed, "order_id"))
 
 
 def user_spend(spark: SparkSession, landing_dir: str, path: str, files_per_merge: int = 1, buckets: int = BUCKETS) -> DataFrame:

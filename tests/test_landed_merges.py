@@ -3,11 +3,13 @@
 import os
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.testing import assertDataFrameEqual
 
 from lakeworks.operators.versioned import VersionedTable
 from lakeworks.plans import fulfilment, orders, shop
+from lakeworks.schemas import ORDER_FEED
 from lakeworks.sources.tables import read_table
 from lakeworks.streaming import flows, merges
 
@@ -37,9 +39,15 @@ def test_a_second_run_merges_only_new_files(spark, sf0001, tmp_path, feed, run,
     assert len([f for f in os.listdir(f"{path}/_contents") if f.endswith(".json")]) == files
 
 
+def first_landed(rows):
+    first = Window.partitionBy("order_id")
+    return rows.withColumn("first", F.min("arrival_file").over(first)).where("arrival_file = first").drop("first")
+
+
 @pytest.mark.parametrize("feed,run,schema,expected", [
     ("order_status", board, fulfilment.BOARD, lambda landed: fulfilment.merge_board(orders.refine_status(landed))),
-], ids=["open_order_board"])
+    ("order_feed", merges.first_landed_orders, ORDER_FEED, first_landed),
+], ids=["open_order_board", "first_landed_orders"])
 def test_one_job_merges_many_files_and_keeps_each_merge(spark, sf0001, tmp_path, feed, run, schema, expected):
     landing, path = str(tmp_path / "landing"), str(tmp_path / "table")
     land(spark, sf0001, feed, landing, 1, 99)
