@@ -65,8 +65,7 @@ def every_state(stored: DataFrame, changes: DataFrame, key: str, state: Mapping[
 def first_rows(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     """``stored`` after insert-only merges: each inserts its rows, repeats included,
     whose key no earlier version has."""
-    first = changes.groupBy(F.col(key).alias("_key")).agg(F.min(FROM).alias("_first"))
-    known = stored.select(F.col(key).alias("_key")).distinct()
-    new = first.join(known, F.col("_key").eqNullSafe(known["_key"]), "left_anti")
-    inserted = changes.join(new, F.col(key).eqNullSafe(F.col("_key")) & (F.col(FROM) == F.col("_first")), "left_semi")
+    arrivals = stored.select(F.col(key).alias("_key"), FROM).unionByName(changes.select(F.col(key).alias("_key"), FROM))
+    first = arrivals.groupBy("_key").agg(F.min(FROM).alias("_first"))
+    inserted = changes.join(first.hint("merge"), F.col(key).eqNullSafe(F.col("_key")) & (F.col(FROM) == F.col("_first")), "left_semi")
     return stored.unionByName(inserted.withColumn(TO, F.lit(None).cast("long")))

@@ -48,12 +48,12 @@ def first_landed(rows):
     ("order_status", board, fulfilment.BOARD, lambda landed: fulfilment.merge_board(orders.refine_status(landed))),
     ("order_feed", merges.first_landed_orders, ORDER_FEED, first_landed),
 ], ids=["open_order_board", "first_landed_orders"])
-def test_one_job_merges_many_files_and_keeps_each_merge(spark, sf0001, tmp_path, feed, run, schema, expected):
+def test_one_job_merges_many_files_and_keeps_each_merge(spark, sf001, tmp_path, feed, run, schema, expected):
     landing, path = str(tmp_path / "landing"), str(tmp_path / "table")
-    land(spark, sf0001, feed, landing, 1, 99)
+    land(spark, sf001, feed, landing, 1, 99)
     run(spark, landing, path)
     assert len([f for f in os.listdir(path) if f.startswith("merge=")]) == 1
-    rows = read_table(spark, sf0001, feed)
+    rows = read_table(spark, sf001, feed)
     files = sorted(r[0] for r in rows.select("arrival_file").distinct().collect())
     table = VersionedTable(spark, path, schema, "order_id", merges.BUCKETS)
     assert len(table.versions()) == len(files) > 3
