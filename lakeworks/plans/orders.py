@@ -147,6 +147,17 @@ def upsert_latest_status(table: DataFrame, batch: DataFrame) -> DataFrame:
     return pick_latest(table.unionByName(timed), ["order_id"], _status_order())
 
 
+#: An order's latest status as it is stored: the greatest struct is the latest.
+LATEST_STATUS = T.StructType([
+    ORDER_STATUS["order_id"], T.StructField("latest", T.StructType([ORDER_STATUS[c] for c in ("status_timestamp", "arrival_file", "order_status")])),
+])
+
+
+def latest_status_changes(status: DataFrame, *more: str) -> DataFrame:
+    """Status rows that have a time as they are stored, with ``more`` of their columns."""
+    return status.where("status_timestamp is not null").select("order_id", F.struct(*_status_order()).alias("latest"), *more)
+
+
 def latest_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's latest status. The winner doesn't depend on how rows are
     split into files, so one aggregate over all landed rows equals merging them

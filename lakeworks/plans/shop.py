@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -470,6 +470,18 @@ DAILY_PURCHASES = T.StructType([
 ])
 
 
+def spend_changes(purchases: DataFrame, *more: str) -> DataFrame:
+    """Purchases as additions to the spend table, with ``more`` of their columns."""
+    return purchases.where("email is not null").select(
+        "email", F.lit(1).cast("long").alias("order_count"), F.col("purchase_revenue_in_usd").alias("total_revenue"),
+        F.col("day").alias("first_day"), F.col("day").alias("last_day"), *more)
+
+
+def spend_state() -> dict[str, Column]:
+    """What the spend table holds of an email, from additions or earlier results."""
+    return {"order_count": F.sum("order_count"), "total_revenue": F.sum("total_revenue"), "first_day": F.min("first_day"), "last_day": F.max("last_day")}
+
+
 def merge_daily_spend(table: DataFrame, purchases: DataFrame) -> DataFrame:
     """Merge some days' purchases into the spend table: a known email adds their
     count and revenue and widens its span of days; a new one is inserted. Days

@@ -39,6 +39,11 @@ def test_a_second_run_merges_only_new_files(spark, sf0001, tmp_path, feed, run,
     assert len([f for f in os.listdir(f"{path}/_contents") if f.endswith(".json")]) == files
 
 
+def latest_status(rows):
+    latest = F.max(F.struct("status_timestamp", "arrival_file", "order_status"))
+    return rows.where("status_timestamp is not null").groupBy("order_id").agg(latest.alias("latest"))
+
+
 def first_landed(rows):
     first = Window.partitionBy("order_id")
     return rows.withColumn("first", F.min("arrival_file").over(first)).where("arrival_file = first").drop("first")
@@ -47,7 +52,8 @@ def first_landed(rows):
 @pytest.mark.parametrize("feed,run,schema,expected", [
     ("order_status", board, fulfilment.BOARD, lambda landed: fulfilment.merge_board(orders.refine_status(landed))),
     ("order_feed", merges.first_landed_orders, ORDER_FEED, first_landed),
-], ids=["open_order_board", "first_landed_orders"])
+    ("order_status", merges.latest_order_status, orders.LATEST_STATUS, latest_status),
+], ids=["open_order_board", "first_landed_orders", "latest_order_status"])
 def test_one_job_merges_many_files_and_keeps_each_merge(spark, sf001, tmp_path, feed, run, schema, expected):
     landing, path = str(tmp_path / "landing"), str(tmp_path / "table")
     land(spark, sf001, feed, landing, 1, 99)
@@ -70,6 +76,17 @@ def test_spend_grows_by_days(spark, sf0001, tmp_path):
     assert_same(spend, duck(sf0001), shop.USER_SPEND_UPSERT_SQL)
 
 
+def test_one_job_adds_up_many_days(spark, sf0001, tmp_path):
+    landing, path = str(tmp_path / "landing"), str(tmp_path / "table")
+    days = shop.daily_spend(spark, sf0001).withColumn("landed_day", F.col("day").cast("string"))
+    write_in_order(days, "landed_day", landing)
+    assert_same(merges.user_spend(spark, landing, path), duck(sf0001), shop.USER_SPEND_UPSERT_SQL)
+    assert len([f for f in os.listdir(path) if f.startswith("merge=")]) == 1
+    landed = sorted(r[0] for r in days.select("day").distinct().collect())
+    after = VersionedTable(spark, path, shop.SPEND, "email", merges.BUCKETS).rows(20)
+    assert after.agg(F.sum("order_count")).first()[0] == days.where(F.col("day") <= landed[20]).count()
+
+
 def test_customers_of_other_buckets_are_left_alone(spark, tmp_path):
     # Made-up customers for the test.
     def change(i, stamp):
