@@ -2,6 +2,7 @@
 and what late data does to them."""
 
 import os
+import re
 
 import pyarrow.parquet as pq
 import pytest
@@ -76,6 +77,19 @@ def test_a_change_with_an_unreadable_time_is_kept(spark, tmp_path):
     assert_same(got, duck(str(tmp_path)), periods.CUSTOMER_PERIODS_SQL)
 
 
+@pytest.mark.parametrize("module,run,sql,table,limit,each,keys", [
+    (monitoring, monitoring.heartrate_outliers, monitoring.HEARTRATE_OUTLIERS_SQL, "recordings", "READINGS_PER_TASK", 20, r"mrn#\w+, block#\w+"),
+], ids=["heartrate_outliers"])
+def test_more_rows_go_to_more_tasks(spark, sf0001, monkeypatch, module, run, sql, table, limit, each, keys):
+    monkeypatch.setattr(module, limit, each)
+    found = run(spark, sf0001)
+    tasks = -(-read_table(spark, sf0001, table).count() // each)
+    assert tasks > 8  # the session's own number
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert str(tasks) in re.findall(rf"hashpartitioning\({keys}, (\d+)\)", plan)
+    assert_same(found, duck(sf0001), sql)
+
+
 def test_outliers_of_any_size(spark, tmp_path):
     # Made-up readings for the test: steady ones with many decimals, and single ones far away.
     rows = [(1, m, r, float(t * 86400 + 1), "f") for m, base in ((1, 70.123456789), (2, 3e9), (3, 0.1)) for t in range(100)
