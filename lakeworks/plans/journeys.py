@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lakeworks.session import task_count
 from lakeworks.sources.tables import read_table
 
 #: Longest pause inside a session, in microseconds (30 minutes).
@@ -142,15 +143,24 @@ SELECT cohort_month, months_since, cohort_users, buyers, buyers / cohort_users A
 """
 
 
+#: Purchases whose buyers' offers one task works out, for a catalogue of some dozen products.
+PURCHASES_PER_TASK = 10_000
+#: Up to so many products their pairs are few enough to be sent to every task.
+SMALL_CATALOGUE = 1000
+
+
 def product_offers(spark: SparkSession, data_dir: str, offers: int = 3) -> DataFrame:
     """For every buyer, the products to offer next, by how many buyers of the
     buyer's products also have them.
 
     Buyers with the same set of products share one row of work: pairs of products
-    and scores are formed per distinct set, whose size the catalogue bounds."""
+    and scores are formed per distinct set, whose size the catalogue bounds. A set is
+    scored against the whole catalogue within one task, and the number of tasks grows
+    with the purchases, so a task's memory doesn't."""
+    purchases = read_table(spark, data_dir, "purchases")
     products = read_table(spark, data_dir, "products").select("item_id", F.col("name").alias("item_name"))
     baskets = (
-        read_table(spark, data_dir, "purchases").where("email is not null")
+        purchases.where("email is not null")
         .select("email", F.explode("items.item_id").alias("item_id"))
         .join(products, "item_id", "left_semi")
         .groupBy("email").agg(F.sort_array(F.collect_set("item_id")).alias("basket"))
@@ -161,9 +171,12 @@ def product_offers(spark: SparkSession, data_dir: str, offers: int = 3) -> DataF
         .select("has", "buyers", F.explode("basket").alias("item_id")).where("has <> item_id")
         .groupBy("has", "item_id").agg(F.sum("buyers").alias("together"))
     )
+    if products.count() <= SMALL_CATALOGUE:
+        together = F.broadcast(together)
     best = Window.partitionBy("basket").orderBy(F.desc("score"), "item_id")
     chosen = (
-        sets.select("basket", F.explode("basket").alias("has")).join(together, "has")
+        sets.repartition(task_count(purchases, PURCHASES_PER_TASK), "basket")
+        .select("basket", F.explode("basket").alias("has")).join(together, "has")
         .where(~F.array_contains("basket", F.col("item_id")))
         .groupBy("basket", "item_id").agg(F.sum("together").alias("score"))
         .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= offers)

@@ -79,7 +79,8 @@ def test_a_change_with_an_unreadable_time_is_kept(spark, tmp_path):
 
 @pytest.mark.parametrize("module,run,sql,table,limit,each,keys", [
     (monitoring, monitoring.heartrate_outliers, monitoring.HEARTRATE_OUTLIERS_SQL, "recordings", "READINGS_PER_TASK", 20, r"mrn#\w+, block#\w+"),
-], ids=["heartrate_outliers"])
+    (journeys, journeys.product_offers, journeys.PRODUCT_OFFERS_SQL, "purchases", "PURCHASES_PER_TASK", 2, r"basket#\w+"),
+], ids=["heartrate_outliers", "product_offers"])
 def test_more_rows_go_to_more_tasks(spark, sf0001, monkeypatch, module, run, sql, table, limit, each, keys):
     monkeypatch.setattr(module, limit, each)
     found = run(spark, sf0001)
