@@ -8,12 +8,12 @@ its entries, for all phrases of a batch at once. A phrase is only counted if bot
 phrases that are one word shorter may be frequent, as it can't be more frequent
 than these.
 
-Frequent fingerprints are kept in a bitmap of fixed size. A last pass looks up the
-phrases whose bits are set. Each batch keeps a pointer to one occurrence of each
-fingerprint, compares the others with it byte by byte, and hands on the text that
-pointers show with its count. So no two phrases are ever counted as one: shared
-fingerprints or bits only let some rare phrases through, which their exact counts
-then drop.
+Frequent fingerprints are kept in a bitmap of fixed size, with two bits for each. A
+last pass looks up the phrases whose bits are set. Each batch keeps a pointer to one
+occurrence of each fingerprint, compares the others with it byte by byte, and hands on
+the text that pointers show with its count. So no two phrases are ever counted as one:
+shared fingerprints or bits only let some rare phrases through, which their exact
+counts then drop.
 """
 
 from __future__ import annotations
@@ -46,6 +46,9 @@ _WORD = ~(_BREAK | np.isin(np.arange(256), list(b" \t")))
 BITS = 1 << 26
 #: The part of a fingerprint that is shuffled. Shorter ones take less room, and shared ones do no harm.
 _MARK = np.uint64((1 << 40) - 1)
+#: A fingerprint's bits are named by its last digits and by those this far before them. With one bit
+#: each, the rare phrases let through would grow with the square of the corpus.
+SECOND = 14
 #: Words that one step hashes, and fingerprints that a task gathers before it counts them.
 CHUNK, GATHERED = 1 << 19, 1 << 22
 #: Parts in which a language's phrases are ranked before the best of each are ranked together.
@@ -100,11 +103,18 @@ def _chunks(batch: pa.RecordBatch, width: int) -> Iterator[tuple[Chunk, int, pa.
         yield Chunk(data, words, own, piece, lang, salts), min(CHUNK, len(words.starts) - a), langs.dictionary
 
 
-def _known(bits: np.ndarray, marks: np.ndarray) -> np.ndarray:
+def _set(bits: np.ndarray, marks: np.ndarray) -> np.ndarray:
     at = marks & np.uint64(64 * len(bits) - 1)
     return (bits[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
+def _known(bits: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    """Whether both bits of each fingerprint are set."""
+    known = _set(bits, marks)
+    known[known] = _set(bits, (marks[known] & _MARK) >> np.uint64(SECOND))
+    return known
+
+
 def release_shuffles(spark: SparkSession) -> None:
     """Delete the shuffle files of finished steps now. Spark does so once the
     driver has collected its garbage, which can take until the disks are full."""
@@ -139,6 +149,7 @@ def _frequent(docs: DataFrame, n: int, least: int, bits: np.ndarray) -> np.ndarr
     # already counted in each task, so the shuffle comes first and keeps the order, which compresses better
     counted = docs.mapInArrow(run, "mark long, n long").repartition("mark")
     found = counted.groupBy("mark").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    found = found.select(F.explode(F.array("mark", F.shiftright("mark", SECOND))).alias("mark"))
     at = F.col("mark").bitwiseAND(BITS - 1)
     set_bits = found.groupBy(F.shiftright(at, 6).alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, cast(mark & 63 as int))")).alias("bits")).toArrow()
     del counted, found
@@ -176,7 +187,7 @@ def phrase_counts(docs: DataFrame, longest: int = LONGEST, least: int = LEAST) -
         for batch in pieces(batches):
             for chunk, first, langs in _chunks(batch, longest):
                 total = np.bincount(chunk.lang[:first], minlength=len(langs))
-                yield rows(langs, np.arange(len(langs)), 0, pa.nulls(len(langs), pa.large_string()), total)
+                yield rows(langs, np.arange(len(langs)), pa.nulls(len(langs), pa.large_string()), total)
                 for n in range(1, longest + 1):
                     at = np.flatnonzero(chunk.whole(n, first))
                     marks = chunk.marks(n)[at]
@@ -190,14 +201,16 @@ def phrase_counts(docs: DataFrame, longest: int = LONGEST, least: int = LEAST) -
                     same[same] = _same(chunk.data, a[same], chunk.starts[shown[same]], length[same])
                     for own, many in ((pointer, np.bincount(which[same], minlength=len(pointer))), (np.flatnonzero(~same), None)):
                         many = np.ones(len(own), np.int64) if many is None else many
-                        yield rows(langs, chunk.lang[at[own]], n, strings(chunk.data, a[own], b[own]), many)
+                        order = np.lexsort((length[own], chunk.lang[at[own]]))  # rows that are alike compress better side by side
+                        own, many = own[order], many[order]
+                        yield rows(langs, chunk.lang[at[own]], strings(chunk.data, a[own], b[own]), many)
 
-    def rows(langs: pa.Array, lang: np.ndarray, n: int, phrase: pa.Array, many: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch([langs.take(pa.array(lang)).cast(pa.string()), pa.array(np.full(len(lang), n, np.int32)), phrase.cast(pa.string()),
-                                pa.array(many.astype(np.int64))], ["lang", "words", "phrase", "n"])
+    def rows(langs: pa.Array, lang: np.ndarray, phrase: pa.Array, many: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch([langs.take(pa.array(lang)).cast(pa.string()), phrase.cast(pa.string()), pa.array(many.astype(np.int64))], ["lang", "phrase", "n"])
 
-    found = docs.mapInArrow(run, "lang string, words int, phrase string, n long")
-    return found.groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("words") == 0))
+    found = docs.mapInArrow(run, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    words = F.expr("coalesce(length(phrase) - length(replace(phrase, ' ')) + 1, 0)")
+    return found.select("lang", words.alias("words"), "phrase", "n").where((F.col("n") >= least) | F.col("phrase").isNull())
 
 
 def collocations(docs: DataFrame, longest: int = LONGEST, least: int = LEAST, top: int = TOP) -> DataFrame:
@@ -219,13 +232,14 @@ def collocations(docs: DataFrame, longest: int = LONGEST, least: int = LEAST, to
     able = counts.where("words > 1").select("lang", "phrase", "words", F.col("n").alias("a"))
 
     cuts = able.withColumn("cut", F.explode(F.expr("sequence(1, words - 1)")))
-    cuts = cuts.withColumn("left", F.expr("substring_index(phrase, ' ', cut)")).withColumn("right", F.expr("substring_index(phrase, ' ', cut - words)"))
-    for side, name in (("left", "l"), ("right", "r")):
-        cuts = cuts.join(phrases.select("lang", F.col("phrase").alias(side), F.col("n").alias(name)), ["lang", side])
+    for name, count in (("l", "cut"), ("r", "cut - words")):
+        cuts = cuts.withColumn("part", F.expr(f"substring_index(phrase, ' ', {count})"))
+        cuts = cuts.join(phrases.select("lang", F.col("phrase").alias("part"), F.col("n").alias(name)), ["lang", "part"]).drop("part")
     exact = {c: F.col(c).cast("decimal(16,0)") for c in "alr"}
     score = F.expr("(a16 * a16 * 1000000) div (l16 * r16)")
     cuts = cuts.withColumns({f"{c}16": e for c, e in exact.items()}).withColumn("score", score)
-    scored = cuts.groupBy("lang", "phrase", "words", "a").agg(F.min(F.struct("score", "cut", "l", "r")).alias("low"))
+    # by the columns that the next join needs, so its rows are in place
+    scored = cuts.groupBy("lang", "phrase").agg(F.min("a").alias("a"), F.min(F.struct("score", "cut", "l", "r")).alias("low"))
 
     parts = F.expr("flatten(transform(sequence(2, words - 1), k -> transform(sequence(1, words - k + 1), i -> array_join(slice(split(phrase, ' '), i, k), ' '))))")
     longer = able.where("words > 2").select("lang", F.explode(parts).alias("phrase"), "a").groupBy("lang", "phrase").agg(F.max("a").alias("within"))

@@ -63,3 +63,11 @@ def test_phrases_with_one_fingerprint_are_counted_apart(spark, docs, patched):
 def test_longer_phrases(spark, docs):
     frame = spark.createDataFrame(docs, "text string, lang string")
     assert {tuple(r) for r in col.collocations(frame, longest=4, least=5).collect()} == slow(docs, longest=4, least=5)
+
+
+def test_few_rare_phrases_pass_for_frequent_ones(spark, patched):
+    patched(col, BITS=1 << 14)
+    frame = spark.createDataFrame([(" ".join(f"w{i}" for i in range(1000)), "en")] * 10, "text string, lang string")
+    bits = col._frequent(frame, 1, 10, np.zeros(col.BITS >> 6, np.uint64))
+    others = np.random.default_rng(5).integers(0, 1 << 63, 100_000).astype(np.uint64)
+    assert 0 < col._known(bits, others).mean() < 0.03  # 1,000 of 16,384 bits are 6 %
