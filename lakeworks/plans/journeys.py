revenue_attribution: shuffle visits once and purchases twice, not to every day

Symptom: the query wrote 266 MB and read 308 MB of shuffle data for 0.06 GB of tables.
Evidence: each purchase was copied to all of the 29 whole days before it and shuffled so often. Visits were shuffled to their buyer and day for each of three uses, and the events twice before that, as the plans of these uses differed in one null filter.
Fix: whole days are joined by the block of 29 days that they lie in, of which a purchase needs at most two. All three uses of the visits share one shuffle. A day keeps a time span for each source instead of arrays.
Effect: at 1 GB of input CPU 679 -> 571 s, shuffle 2.91 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.26 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 269 -> 269 MB; at 6 GB of input CPU 2366 -> 1469 s, shuffle 17.83 -> 7.56 GB, spill 0.37 -> 0.11 GB, read 2.69 -> 1.56 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 1074 -> 940 MB; with hot keys, at 1 GB of input CPU 681 -> 473 s, shuffle 2.88 -> 1.16 GB, spill 0.01 -> 0.00 GB, read 0.44 -> 0.26 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -205,19 +205,26 @@ def revenue_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     first visit's source, all to the last one's, or shared between all of them.
     Visits count for 30 days; revenue without a visit goes to a null source.
 
-    Visits are reduced to one row per buyer and day. A purchase is joined with the
-    29 whole days before it, and single visits are compared only on the two days that
-    are partly inside, so a crawler's events never meet all of its purchases. Both
-    sides of every join grow with the shop, so none is broadcast: they are shuffled."""
+    Visits are reduced to one row per buyer, day and source. A purchase is joined with
+    those of the 29 whole days before it, and single visits are compared only on the two
+    days that are partly inside, so a crawler's events never meet all of its purchases.
+    Whole days are found by the blocks of 29 days that they lie in, as a purchase needs
+    at most two of these. Both sides of every join grow with the shop, so none is
+    broadcast: they are shuffled."""
     email = F.lower(F.trim("email")).alias("email")
     purchases = read_table(spark, data_dir, "purchases").select(
         "order_id", email, F.col("transaction_timestamp").alias("end"), F.coalesce("purchase_revenue_in_usd", F.lit(0.0)).alias("revenue"))
     timed = purchases.where("email is not null and end is not null").select("order_id", "email", "end")
     users = read_table(spark, data_dir, "web_users").where("user_id is not null").select("user_id", email).distinct().join(timed.hint("merge"), "email", "left_semi")
+    whole_days = ATTRIBUTION_DAYS - 1
+    block = lambda day: F.floor(day / whole_days)
     visits = (
         read_table(spark, data_dir, "web_events").where("traffic_source is not null and event_timestamp is not null")
         .select("user_id", F.col("event_timestamp").alias("at"), "traffic_source").join(users.hint("merge"), "user_id")
         .select("email", F.floor(F.col("at") / DAY).alias("day"), "at", "traffic_source")
+        # The join by blocks looks for nulls, of which there are none. Doing so for all
+        # three uses of the visits lets them share one shuffle.
+        .where(block(F.col("day")).isNotNull()).repartition("email", "day")
     )
     source = F.col("traffic_source")
     found = {  # structs order by time, then by source
@@ -228,19 +235,23 @@ def revenue_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def partly(edge: Column, ascending: bool) -> DataFrame:
         """What a purchase finds on the day of ``edge``, on its own side of it."""
-        marks = timed.select("order_id", "email", edge.alias("at")).withColumn("day", F.floor(F.col("at") / DAY))
+        marks = timed.select("order_id", "email", edge.alias("at")).withColumn("day", F.floor(F.col("at") / DAY)).repartition("email", "day")
         span = Window.partitionBy("email", "day").orderBy(F.col("at") if ascending else -F.col("at")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
         rows = visits.unionByName(marks, allowMissingColumns=True).select("order_id", *[value.over(span).alias(name) for name, value in found.items()])
         return rows.where("order_id is not null and first is not null")
 
-    days = visits.groupBy("email", "day").agg(*[value.alias(name) for name, value in found.items()])
+    days = visits.groupBy("email", "day", source).agg(F.min("at").alias("from"), F.max("at").alias("to")).withColumn("block", block(F.col("day")))
     today = F.floor(F.col("end") / DAY)
-    between = timed.select("order_id", "email", F.explode(F.sequence(today - (ATTRIBUTION_DAYS - 1), today - 1)).alias("day")).join(days.hint("merge"), ["email", "day"])
+    between = (
+        timed.select("order_id", "email", today.alias("today"), F.explode(F.sequence(block(today - whole_days), block(today - 1))).alias("block"))
+        .join(days.hint("merge"), ["email", "block"]).where(F.col("day").between(F.col("today") - whole_days, F.col("today") - 1))
+        .select("order_id", F.struct(F.col("from").alias("at"), source).alias("first"), F.struct(-F.col("to"), source).alias("last"), F.array(source).alias("sources"))
+    )
     touched = (
-        between.select("order_id", *found).unionByName(partly(F.col("end"), True)).unionByName(partly(F.col("end") - ATTRIBUTION_DAYS * DAY, False))
+        between.unionByName(partly(F.col("end"), True)).unionByName(partly(F.col("end") - ATTRIBUTION_DAYS * DAY, False))
         .groupBy("order_id").agg(
             F.min("first").getField("traffic_source").alias("first"), F.min("last").getField("traffic_source").alias("last"),
-            F.array_distinct(F.flatten(F.collect_list("sources"))).alias("sources"))  # at most 31 short lists
+            F.array_distinct(F.flatten(F.collect_list("sources"))).alias("sources"))
     )
     credited = purchases.select("order_id", "revenue").join(touched.hint("merge"), "order_id", "left").withColumn("traffic_source", F.explode_outer("sources"))
     whole = lambda place: F.sum(F.when(F.col(place).eqNullSafe(source), F.col("revenue")).otherwise(0.0))

@@ -3,7 +3,10 @@ against what then happened."""
 
 import datetime as dt
 import os
+import random
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -112,3 +115,26 @@ def test_attribution_sends_no_table_through_the_driver(spark, sf0001):
     # The tables are tiny, so any join that may be broadcast would be.
     plan = journeys.revenue_attribution(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "Join" in plan and "Broadcast" not in plan
+
+
+def test_attribution_at_the_edges_of_thirty_days(spark, tmp_path):
+    # Made-up visits and purchases for the test, on whole and odd hours around 1970; ids and rows repeat.
+    rng, hour = random.Random(4), journeys.HOUR
+    at = lambda: rng.choice([None, *[rng.randrange(-60, 100) * 24 * hour + rng.choice([-1, 0, 1, 5 * hour]) for _ in range(30)]])
+    tables = {
+        "web_users": {"user_id": [*"aabbcd", None], "email": ["A@example.com", "b@example.com", " b@example.com", "b@example.com", None, "d@example.com", "a@example.com"]},
+        "web_events": {"user_id": [rng.choice([*"aabcd", None]) for _ in range(300)], "event_timestamp": [at() for _ in range(300)], "traffic_source": [rng.choice(["x", "y", "z", None]) for _ in range(300)]},
+        "purchases": {"order_id": list(range(200)), "email": [rng.choice(["a@example.com ", "B@example.com", "d@example.com", "e@example.com", None]) for _ in range(200)],
+                      "transaction_timestamp": [at() for _ in range(200)], "purchase_revenue_in_usd": [rng.choice([None, 2.0, 7.5]) for _ in range(200)]},
+    }
+    for name, columns in tables.items():
+        table = pa.table(columns)
+        pq.write_table(pa.concat_tables([table, table]) if name != "purchases" else table, f"{tmp_path}/{name}.parquet")
+    assert assert_same(journeys.revenue_attribution(spark, str(tmp_path)), duck(str(tmp_path)), journeys.REVENUE_ATTRIBUTION_SQL) == 4
+
+
+def test_attribution_shuffles_events_once(spark, sf0001):
+    found = journeys.revenue_attribution(spark, sf0001)
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    assert plan.count("web_events.parquet") == 1
