@@ -20,7 +20,7 @@ def value_text(col: str = "value") -> Column:
 def is_json_object(text: Column) -> Column:
     """True when the text is one well-formed JSON object (false for arrays,
     scalars, truncated or malformed text, and text after the object)."""
-    return F.json_object_keys(text).isNotNull() & is_json(text)
+    return F.ltrim(text, F.lit(" \t\n\r")).startswith("{") & is_json(text)
 
 
 def is_json(text: Column) -> Column:

@@ -35,9 +35,12 @@ def cart_events(messages: DataFrame) -> DataFrame:
     events = decode_messages(messages).select(*RECORD_KEY, "event.user_id", "event.event_name", F.col("event.event_timestamp").alias("at"), "event.items")
     listed = F.transform(F.filter("items", lambda i: i.item_id.isNotNull()), lambda i: F.struct(i.item_id.alias("item_id"), F.coalesce(i.quantity, F.lit(0)).alias("quantity")))
     whole_cart = F.array(F.struct(F.lit(None).cast("string").alias("item_id"), F.lit(0).cast("long").alias("quantity")))
+    complete = F.col("user_id").isNotNull() & F.col("at").isNotNull()
+    lines = F.when(complete, F.when(F.col("event_name") == BUY, whole_cart).otherwise(listed))
     return (
-        events.where(F.col("user_id").isNotNull() & F.col("at").isNotNull() & F.col("event_name").isin(ADD, REMOVE, BUY))
-        .select("*", F.posexplode(F.when(F.col("event_name") == BUY, whole_cart).otherwise(listed)).alias("line", "item"))
+        # Filters move down to the text and parse it once for each condition, so there is only the one that drops most.
+        events.where(F.col("event_name").isin(ADD, REMOVE, BUY))
+        .select("*", F.posexplode(lines).alias("line", "item"))
         .select("user_id", "item.item_id", "event_name", "at", "item.quantity", *RECORD_KEY, "line")
     )
 

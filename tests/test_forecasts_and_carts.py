@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lakeworks.plans import carts, customer_history, feeds, forecasts, journeys
 from lakeworks.plans.retail import product_sales
-from lakeworks.schemas import CUSTOMER_FEED
+from lakeworks.schemas import CUSTOMER_FEED, EVENT_MESSAGE
 from lakeworks.sources.tables import read_table
 from lakeworks.streaming import merges
 
@@ -57,6 +57,24 @@ def test_late_removals_and_late_additions(spark):
     assert {(r.item_id, r.quantity) for r in carts.carts(table).collect()} == {("a", 1), ("b", 3)}
 
 
+def test_only_complete_cart_events_count_and_others_are_parsed_once(spark):
+    # Made-up messages for the test; the last record comes twice.
+    texts = [
+        '{"user_id":"u","event_name":"add_item","event_timestamp":1,"items":[{"item_id":"a"},{"quantity":2},{"item_id":"b","quantity":3}]}',
+        '{"user_id":"u","event_name":"finalize","event_timestamp":2}', '{"user_id":"u","event_name":"remove_item","event_timestamp":3,"items":[]}',
+        '{"event_name":"finalize","event_timestamp":4}', '{"user_id":"u","event_name":"finalize"}', '{"user_id":"u","event_timestamp":6}',
+        '{"user_id":"u","event_name":"main","event_timestamp":7,"items":[{"item_id":"a"}]}', '{"user_id":"u","event_name":"finalize","event_timestamp":8} x', None, "",
+        ' {"user_id":"v","event_name":"remove_item","event_timestamp":9,"items":[{"item_id":"a","quantity":1}]}',
+    ]
+    rows = [(None, i, 0, i, "t", None if text is None else text.encode()) for i, text in enumerate(texts)]
+    found = carts.cart_events(spark.createDataFrame([*rows, rows[-1]], EVENT_MESSAGE))
+    assert {(r.user_id, r.item_id, r.event_name, r.at, r.quantity, r.line) for r in found.collect()} == {
+        ("u", "a", "add_item", 1, 0, 0), ("u", "b", "add_item", 1, 3, 1), ("u", None, "finalize", 2, 0, 0), ("v", "a", "remove_item", 9, 1, 0)}
+    assert found.count() == 4
+    # once to see which events concern carts, once more for these
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 2
+
+
 def test_erased_customers_are_in_no_version(spark, tmp_path):
     # Made-up customers for the test: b is deleted, c comes back, a stays.
     def change(key, operation, time, file):

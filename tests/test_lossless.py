@@ -23,7 +23,8 @@ def test_one_wide_number_sets_the_type(spark, tmp_path):
 
 
 def test_text_after_an_object_is_no_json(spark):
-    rows = [('{"user_id":"u"}', True), ('{"user_id":"u"} junk', False), ('{"a":1},{"a":2}', False), ("[1]", False), ('{"a":', False), (None, False)]
+    rows = [('{"user_id":"u"}', True), ('{"user_id":"u"} junk', False), ('{"a":1},{"a":2}', False), ("[1]", False), ('{"a":', False), (None, False),
+            ("", False), ('"{}"', False), (' \t\r\n{}', True), ("\xa0{}", False), ('[{"a":1}]', False)]
     got = spark.createDataFrame(rows, "text string, ok boolean").select("ok", F.coalesce(is_json_object(F.col("text")), F.lit(False)).alias("found")).collect()
     assert [r.ok for r in got] == [r.found for r in got]
 
